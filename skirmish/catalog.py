@@ -19,7 +19,7 @@ PACKAGES = ("game", "sources", "plans", "streaming", "analytics", "models")
 
 _METRES = re.compile(r"metres\((\w+), (\w+)\)")
 _HAVERSINE = (
-    r"2 * 6371000 * asin(sqrt(least(1, abs(pow(sin(radians(\2.latitude - \1.latitude) / 2), 2)"
+    r"2 * 6371000 * asin(sqrt(least(1, greatest(0, pow(sin(radians(\2.latitude - \1.latitude) / 2), 2)"
     r" + cos(radians(\1.latitude)) * cos(radians(\2.latitude))"
     r" * pow(sin(radians(\2.longitude - \1.longitude) / 2), 2)))))"
 )

@@ -53,6 +53,11 @@ def decode_positions(messages: DataFrame, *keep: ColumnOrName) -> DataFrame:
     return fields.withColumnRenamed("deviceId", "device_id").withColumns(coordinates)
 
 
+def to_readings(messages: DataFrame) -> DataFrame:
+    """The inverse of `to_messages`: one reading per message, received when the broker got it."""
+    return decode_positions(messages, F.col("kafka_ts").alias("received_at")).select(*schemas.READINGS.names)
+
+
 def is_valid_position() -> Column:
     """A reading needs a device and a time. Nothing else is checked."""
     return F.col("device_id").isNotNull() & F.col("ts").isNotNull()

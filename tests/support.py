@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,7 +20,6 @@ from skirmish.sources.snapshot import SCHEMAS
 EPOCH = dt.datetime(1970, 1, 1)
 # Saturday, 6 January 2024, midnight UTC.
 SATURDAY_MS = 1_704_499_200_000
-METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
 
 
 def sample_dir(name: str) -> str:
@@ -33,6 +33,7 @@ def instant(epoch_ms: float) -> dt.datetime:
 
 
 def arrow_table(schema: T.StructType, rows: Iterable[tuple | dict]) -> pa.Table:
+    """Tuples or dicts in the given schema."""
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
@@ -43,6 +44,13 @@ def frame(spark: SparkSession, schema: T.StructType | str, rows: Iterable[tuple
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def write_snapshot(folder: Path, **tables: Iterable[dict]) -> str:
+    """A snapshot of the given tables, in which all others are empty."""
+    for table, schema in SCHEMAS.items():
+        pq.write_table(arrow_table(schema, tables.get(table, [])), folder / f"{table}.parquet")
+    return str(folder)
+
+
 def _plain(value):
     if isinstance(value, dt.datetime) and value.tzinfo:
         return value.astimezone(dt.UTC).replace(tzinfo=None)
