@@ -63,7 +63,7 @@ def nearest_opponent(readings: DataFrame, crowd_rows: int = CROWD_ROWS) -> DataF
     with a hundredth of the candidates, and only the rest look further.
     """
     everyone = materialize(fixes(readings, "faction").select("*", _interval()))
-    if has_crowd([everyone], SEARCH_RADIUS_M, ["interval"], crowd_rows=crowd_rows):
+    if has_crowd(everyone, SEARCH_RADIUS_M, ["interval"], crowd_rows):
         # The margin takes in opponents who tie, to the millimetre, with one just inside the range.
         nearby = materialize(_search(everyone, everyone, ALERT_RADIUS_M + 2 * _MILLIMETRE, crowd_rows))
         is_settled = F.col("nb_in_range") > 0

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from skirmish.functions.clock import MINUTE_MS, floor_to
 from skirmish.game.curation import encounters
 from skirmish.operators.communities import modularity_communities
-from skirmish.operators.graph import both_ways, connected_components, pagerank, simple_links
+from skirmish.operators.components import connected_components
+from skirmish.operators.graph import both_ways, simple_links
+from skirmish.operators.pagerank import pagerank
 from skirmish.scratch import materialize, store
 
 # Even in a small game, nobody counts as a hub with fewer partners than this.

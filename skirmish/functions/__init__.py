@@ -1,5 +1,9 @@
 """Column expressions, all built from Spark's own functions."""
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +13,8 @@ type ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """`value` itself, or the column that it names."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    """Whether every condition holds, which is true if there are none."""
+    return reduce(and_, conditions, F.lit(True))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skirmish.functions.clock import DAY_MS, floor_div
-from skirmish.scratch import store
+from skirmish.scratch import materialize, store
 
 INITIAL_RATING = 1500.0
 K_FACTOR = 32.0
@@ -25,24 +25,25 @@ def player_ratings(duels: DataFrame) -> DataFrame:
     pairings = store(pairings.hint("rebalance", "day").sortWithinPartitions("day"), days=F.collect_set("day"))
     records = store(
         pairings.rows.groupBy("device_id").agg(
-            F.lit(INITIAL_RATING).alias("rating"),
-            F.sum("bouts").alias("nb_duels"),
-            F.count_distinct("day").alias("nb_dates"),
+            F.sum("bouts").alias("nb_duels"), F.count_distinct("day").alias("nb_dates")
         )
     )
+
     expected = 1 / (1 + F.pow(F.lit(10.0), (F.col("opposing") - F.col("rating")) / RATING_SCALE))
-    change = K_FACTOR * F.sum(F.col("wins") - F.col("bouts") * expected) / F.sum("bouts")
+    surprise = (F.col("wins") - F.col("bouts") * expected).alias("surprise")
+    change = K_FACTOR * F.coalesce(F.sum("surprise") / F.sum("bouts"), F.lit(0.0))
+    evening = (F.max("rating") + change).alias("rating")
 
-    ratings = records
+    ratings = records.rows.select("device_id", F.lit(INITIAL_RATING).alias("rating"))
     for day in sorted(pairings.metrics["days"]):
-        morning = ratings.lookup.select("device_id", "rating")
-        changes = (
+        # There is one rating per record, so the measured size of the records bounds both.
+        morning = F.broadcast(ratings) if records.is_small else ratings
+        surprises = (
             pairings.rows.where(F.col("day") == day)
             .join(morning, "device_id")
             .join(morning.toDF("opponent", "opposing"), "opponent")
-            .groupBy("device_id")
-            .agg(change.alias("change"))
+            .select("device_id", "bouts", surprise)
         )
-        updated = F.col("rating") + F.coalesce("change", F.lit(0.0))
-        ratings = store(ratings.rows.join(changes, "device_id", "left").withColumn("rating", updated).drop("change"))
-    return ratings.rows
+        everyone = ratings.unionByName(surprises, allowMissingColumns=True)
+        ratings = materialize(everyone.groupBy("device_id").agg(evening))
+    return ratings.join(records.rows, "device_id")

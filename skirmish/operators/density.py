@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skirmish.functions.geo import haversine_m, to_xyz
-from skirmish.operators.graph import connected_components
-from skirmish.operators.proximity import in_cubes, pairs_within
+from skirmish.operators.components import connected_components
+from skirmish.operators.grid import in_cubes
+from skirmish.operators.proximity import pairs_within
 from skirmish.scratch import Stored, materialize, store
 
 _AXES = "xyz"
@@ -43,7 +44,7 @@ def dense_clusters(points: DataFrame, radius_m: float, min_points: int) -> DataF
     core = points.join(fringe.lookup, "id", "left_anti")
 
     cubes = store(_summaries(core))
-    components = connected_components(_cube_links(core, cubes.rows, radius_m).toDF("a", "b"))
+    components = connected_components(materialize(_cube_links(core, cubes.rows, radius_m)).toDF("a", "b"))
     grouped = materialize(
         cubes.rows.join(components.withColumnRenamed("node", "cube"), "cube", "left").select(
             "cube", "least_id", F.coalesce("component", "cube").alias("component")

@@ -1,21 +1,13 @@
-"""Connected components and PageRank of an undirected graph, given as links between nodes `a` and `b`.
+"""Undirected graphs, given as tables of links between nodes `a` and `b`.
 
-Everything is joins and partial aggregates, so a node is never gathered with its neighbours. Node
-tables are broadcast when measured small; otherwise both sides of a join are stored tables, between
-which adaptive execution splits the links of a hub over several tasks.
+The graph operators are joins and partial aggregates, so a hub is never gathered with its neighbours.
+Node tables are broadcast when measured small. Otherwise both sides of a join are stored tables,
+between which adaptive execution splits the links of a hub over several tasks.
 """
 
-import itertools
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skirmish.scratch import Stored, materialize, store
-
-_STEPS_PER_CHECK = 5
-_MAX_RANK_STEPS = 200
-
 
 def both_ways(links: DataFrame, *keep: str) -> DataFrame:
     """Each link from either end, as `node` and `neighbour`."""
@@ -27,94 +19,3 @@ def simple_links(links: DataFrame, *scope: str) -> DataFrame:
     """Each link between two different nodes once, the lesser node as `a`."""
     ordered = links.select(*scope, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return ordered.where(F.col("a") != F.col("b")).distinct()
-
-
-def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Each linked `node` with its `component`, named after one of its members.
-
-    There is a separate graph for each value of the `scope` columns. In every pass each node merges
-    into whichever of itself and its neighbours has the least hash. That shrinks any graph, a long
-    chain included, by a constant factor, so passes are logarithmic in number and ever cheaper
-    (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
-    """
-    node = [*scope, "node"]
-    remaining = store(simple_links(links, *scope))
-    merges: list[Stored] = []
-    while remaining.count or not merges:
-        bids = [
-            F.struct(F.xxhash64(end, F.lit(len(merges))).alias("hash"), F.col(end).alias("node"))
-            for end in ("node", "neighbour")
-        ]
-        leaders = both_ways(remaining.rows, *scope).groupBy(*node).agg(F.min(F.least(*bids)).alias("bid"))
-        merges.append(store(leaders.select(*node, F.col("bid.node").alias("component"))))
-        contracted = remaining.rows
-        for end in "ab":
-            merged = contracted.withColumnRenamed(end, "node").join(merges[-1].lookup, node)
-            contracted = merged.drop("node").withColumnRenamed("component", end)
-        remaining = store(simple_links(contracted, *scope))
-
-    labels = merges[0].rows
-    for merge in merges[1:]:
-        onward = merge.lookup.toDF(*scope, "component", "merged_into")
-        labels = labels.join(onward, [*scope, "component"], "left").select(
-            *node, F.coalesce("merged_into", "component").alias("component")
-        )
-    return labels
-
-
-def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
-    """Each linked `node` with its `degree` and its `rank`. Ranks average 1.
-
-    Every rank is within the relative `tolerance` of the exact one: iteration stops only once the
-    residual proves it. On an undirected graph the update has real eigenvalues, so Chebyshev
-    extrapolation applies and needs under a third of the steps of plain power iteration.
-    """
-    base = 1 - damping
-    edges = materialize(both_ways(simple_links(links)))
-    start = edges.groupBy("node").agg(F.count("*").alias("degree"))
-    state = store(start.withColumns({"rank": F.lit(1.0), "older": F.lit(1.0)}))
-    # Through a loop each node passes its own values on, so that a step reads the last one only once.
-    routes = edges.unionByName(state.rows.select("node", F.col("node").alias("neighbour")))
-    is_loop = F.col("sender") == F.col("node")
-
-    def step(ranks: DataFrame, weight: float) -> DataFrame:
-        received = (
-            routes.join(F.broadcast(ranks) if state.is_small else ranks, "node")
-            .withColumnsRenamed({"node": "sender", "neighbour": "node"})
-            .groupBy("node")
-            .agg(
-                (base + damping * F.sum(F.when(~is_loop, F.col("rank") / F.col("degree")))).alias("update"),
-                *(F.max(F.when(is_loop, F.col(name))).alias(name) for name in ("degree", "rank", "older")),
-            )
-        )
-        return received.select(
-            "node",
-            "degree",
-            (F.col("older") + weight * (F.col("update") - F.col("older"))).alias("rank"),
-            F.col("rank").alias("older"),
-            "update",
-        )
-
-    weights = _chebyshev_weights(damping)
-    steps_per_check = _STEPS_PER_CHECK if state.is_small else 1
-    residual = F.abs(F.col("update") - F.col("older"))
-    for _ in range(_MAX_RANK_STEPS // steps_per_check):
-        ranks = state.rows
-        for weight in itertools.islice(weights, steps_per_check):
-            ranks = step(ranks, weight)
-        state = store(
-            ranks,
-            by_node=F.max(residual) / base,
-            by_link=F.try_divide(F.max(residual / F.col("degree")), base * F.min(F.abs("update") / F.col("degree"))),
-        )
-        if not state.count or min(bound for bound in state.metrics.values() if bound is not None) <= tolerance:
-            return state.rows.select("node", "degree", F.col("update").alias("rank"))
-    raise RuntimeError(f"ranks did not come within {tolerance} in {_MAX_RANK_STEPS} steps")
-
-
-def _chebyshev_weights(damping: float):
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - damping**2 * weight / 4)
-        yield weight

@@ -1,38 +1,33 @@
 """An exact distance join on the sphere, written as an equi-join on grid cells.
 
-Points are placed in a grid of cubes around the centre of the Earth, which needs no special case at
-the poles or at longitude 180. A left row sits in its own cube. A right row visits every cube that
-its radius reaches into, between two and three on average. A chord is never longer than its arc, so
-no pair is missed, and a left row has one cube, so no pair is found twice.
-
-Cubes that hold a crowd are joined differently. Their rows are sorted and cut into small blocks, and
-each pair of blocks that can hold a match becomes a tile, which any task may work on. A stadium thus
-spreads over the cluster, and a stuck device or a rally of one faction costs no comparisons at all.
+A left row sits in its own cell. A right row visits every cell that its radius reaches into. A chord
+is never longer than its arc, so no pair is missed, and a left row has one cell, so no pair is found
+twice.
+
+Players are mostly far apart, so cells are wide and few rows visit more than one. The cells that hold
+a crowd are cut into narrow ones and joined tile by tile, which spreads a stadium over the cluster.
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skirmish.functions import all_of
 from skirmish.functions.clock import floor_div
-from skirmish.functions.geo import haversine_m, is_finite, to_xyz
-from skirmish.scratch import materialize, store
+from skirmish.functions.geo import EARTH_RADIUS_M, haversine_m, is_finite
+from skirmish.operators.grid import MIN_CUBE_M, in_cubes
+from skirmish.operators.tiles import suffixed, tiled_candidates
+from skirmish.scratch import store
 
 CROWD_ROWS = 1_000
-_BLOCK_ROWS = 256
-_TILES_PER_TASK = 256
-
-# Three signed cube indices share one long, which holds the Earth for cubes of 8 m or more.
-_AXIS_BITS = 21
-_MIN_CUBE_M = 8.0
-# Wider cubes mean fewer copies to shuffle but more candidates to measure.
-_RADII_PER_CUBE = 6
-_WIDE_CUBE_M = 300.0
+
+# Wider cells mean fewer copies to shuffle but more candidates to measure.
+_RADII_PER_WIDE_CUBE = 16
+_RADII_PER_NARROW_CUBE = 3
 _TOLERANCES_PER_SLOT = 4
 _ROUNDING_MARGIN_M = 0.001
 
@@ -59,32 +54,38 @@ def pairs_within(
         close: an integer column, and the most by which the two rows may differ in it.
         differ: columns in which the two rows must differ.
         ascending: columns in which the left row must be the lesser.
-        crowd_rows: the number of rows above which a cube counts as crowded, or None if the caller
+        crowd_rows: the number of rows above which a cell counts as crowded, or None if the caller
             knows that none is. It never affects the result.
     """
-    grid = _Grid(radius_m, same, close)
-    cell, compared = grid.cell, [*differ, *ascending]
-    sides = [left] if right is left else [left, right]
-    residents = grid.place(left.where(_all(map(F.isnotnull, compared))), visiting=False)
-    visitors = grid.place(right.where(_all(map(F.isnotnull, compared))), visiting=True)
-
-    if crowd_rows is None or not has_crowd(sides, radius_m, same, close, crowd_rows):
-        candidates = _suffixed(residents, "_a", cell).join(_suffixed(visitors, "_b", cell), cell)
+    near = _Nearness(radius_m, same, close)
+    is_comparable = all_of(map(F.isnotnull, [*differ, *ascending]))
+    residents = near.in_cells(left.where(is_comparable), visiting=False)
+    visitors = near.in_cells(right.where(is_comparable), visiting=True)
+
+    # In a self-join all visitors live next door, so counting the residents tells if there is a crowd.
+    is_self_join = right is left
+    if crowd_rows is None or _crowded([residents] if is_self_join else [residents, visitors], crowd_rows).isEmpty():
+        candidates = _cell_mates(residents, visitors)
     else:
-        crowds = store(_crowded(residents.select(*cell).union(visitors.select(*cell)), crowd_rows)).lookup
-        calm_a = _suffixed(residents.join(crowds, cell, "left_anti"), "_a", cell)
-        calm_b = _suffixed(visitors.join(crowds, cell, "left_anti"), "_b", cell)
-        blocks_a = _in_blocks(residents.join(crowds, cell, "left_semi"), cell, compared)
-        blocks_b = _in_blocks(visitors.join(crowds, cell, "left_semi"), cell, compared)
-        tiled = _join_tiles(blocks_a, blocks_b, cell, differ, ascending)
-        candidates = calm_a.join(calm_b, cell).unionByName(tiled)
-
-    conditions = [F.col(f"{name}_a") < F.col(f"{name}_b") for name in ascending]
+        crowds = store(_crowded([visitors] if is_self_join else [residents, visitors], crowd_rows)).lookup
+        calm = _cell_mates(residents.join(crowds, "_cell", "anti"), visitors.join(crowds, "_cell", "anti"))
+        tiled = tiled_candidates(
+            near.in_narrow_cubes(residents.join(crowds, "_cell", "semi"), visiting=False),
+            near.in_narrow_cubes(visitors.join(crowds, "_cell", "semi"), visiting=True),
+            ["_cell", "_cube"],
+            differ,
+            ascending,
+        )
+        candidates = calm.unionByName(tiled.drop("_cube"))
+
+    conditions = near.cheap_tests()
+    conditions += [F.col(f"{name}_a") < F.col(f"{name}_b") for name in ascending]
     conditions += [F.col(f"{name}_a") != F.col(f"{name}_b") for name in differ]
-    if close:
-        name, tolerance = close
-        conditions.append(F.abs(F.col(f"{name}_a") - F.col(f"{name}_b")) <= tolerance)
-    return within_radius(candidates.where(_all(conditions)), radius_m).drop("_slot", "_cube")
+    return (
+        within_radius(candidates.where(all_of(conditions)), radius_m)
+        .drop("_cell", *(f"{name}_b" for name in same))
+        .withColumnsRenamed({f"{name}_a": name for name in same})
+    )
 
 
 def within_radius(pairs: DataFrame, radius_m: float) -> DataFrame:
@@ -93,37 +94,14 @@ def within_radius(pairs: DataFrame, radius_m: float) -> DataFrame:
     return pairs.withColumn("distance_m", distance).where(F.col("distance_m") < radius_m)
 
 
-def has_crowd(
-    sides: Sequence[DataFrame],
-    radius_m: float,
-    same: Sequence[str] = (),
-    close: tuple[str, int] | None = None,
-    crowd_rows: int = CROWD_ROWS,
-) -> bool:
-    """Whether the tables together put more than `crowd_rows` rows in one cell of a join's grid."""
-    grid = _Grid(radius_m, same, close)
-    cells = [grid.place(rows, visiting=False).select(F.xxhash64(*grid.cell).alias("cell")) for rows in sides]
-    return not _crowded(reduce(DataFrame.union, cells), crowd_rows).isEmpty()
-
-
-def in_cubes(rows: DataFrame, cube_m: float, reach_m: float = 0.0) -> DataFrame:
-    """Each row once for every grid cube within `reach_m` of it on all axes, numbered in `_cube`."""
-    if cube_m < _MIN_CUBE_M:
-        raise ValueError(f"cubes must be at least {_MIN_CUBE_M} m wide, not {cube_m}")
-    axes = ("_x", "_y", "_z")
-    rows = rows.withColumns({axis: metres / cube_m for axis, metres in zip(axes, to_xyz(), strict=True)})
-    if reach_m:
-        reach = reach_m / cube_m
-        for axis in axes:
-            reached = F.sequence(F.floor(F.col(axis) - reach), F.floor(F.col(axis) + reach))
-            rows = rows.withColumn(axis, F.explode(reached))
-    x, y, z = map(F.floor, axes)
-    return rows.withColumn("_cube", (x * 2**_AXIS_BITS + y) * 2**_AXIS_BITS + z).drop(*axes)
+def has_crowd(rows: DataFrame, radius_m: float, same: Sequence[str] = (), crowd_rows: int = CROWD_ROWS) -> bool:
+    """Whether a join of `rows` with themselves would find more than `crowd_rows` in one cell."""
+    return not _crowded([_Nearness(radius_m, same, None).in_cells(rows, visiting=False)], crowd_rows).isEmpty()
 
 
 @dataclass(frozen=True)
-class _Grid:
-    """The cells of one join: a cube in space, a slot of the `close` column, and the `same` columns."""
+class _Nearness:
+    """When two rows are near, and the cells that follow from it."""
 
     radius_m: float
     same: Sequence[str]
@@ -134,75 +112,60 @@ class _Grid:
             raise ValueError(f"the radius must be positive and finite, not {self.radius_m}")
 
     @property
-    def cell(self) -> list[str]:
-        return ["_cube", *(["_slot"] if self.close else []), *self.same]
-
-    def place(self, rows: DataFrame, visiting: bool) -> DataFrame:
-        """Each usable row in its own cell or, if `visiting`, in every cell that it can find a match in."""
-        reach_m = self.radius_m + _ROUNDING_MARGIN_M
-        cube_m = max(_MIN_CUBE_M, 2 * reach_m, min(_RADII_PER_CUBE * reach_m, _WIDE_CUBE_M))
-        usable = rows.where(is_finite("latitude") & is_finite("longitude"))
-        placed = in_cubes(usable, cube_m, reach_m if visiting else 0.0)
+    def _reach_m(self) -> float:
+        return self.radius_m + _ROUNDING_MARGIN_M
+
+    def in_cells(self, rows: DataFrame, visiting: bool) -> DataFrame:
+        """Each usable row in its own `_cell` or, if `visiting`, in every cell that can hold a match.
+
+        A cell stands for a wide cube, a slot of the `close` column and the `same` columns. They are
+        hashed into one number, the kind of key that Spark sorts fastest. A collision merely adds
+        candidates, since the cells of any one row always differ in their cube or their slot's parity.
+        """
+        usable = all_of([is_finite("latitude"), is_finite("longitude"), *map(F.isnotnull, self.same)])
+        placed = self._in_cubes(rows.where(usable), _RADII_PER_WIDE_CUBE, visiting)
+        hashed = F.xxhash64("_slot", *self.same).bitwiseXOR(F.col("_cube"))
+        return (
+            placed.withColumn("_slot", self._slot(visiting))
+            .withColumn("_cell", F.shiftleft(hashed, 1) + F.pmod("_slot", F.lit(2)))
+            .drop("_slot", "_cube")
+        )
+
+    def in_narrow_cubes(self, rows: DataFrame, visiting: bool) -> DataFrame:
+        """Like `in_cells`, for the `_cube`s that a crowded cell is cut into."""
+        return self._in_cubes(rows, _RADII_PER_NARROW_CUBE, visiting)
+
+    def cheap_tests(self) -> list[Column]:
+        """What a pair must pass before its distance is worth working out."""
+        north_a, north_b = F.col("latitude_a"), F.col("latitude_b")
+        beyond_pole = F.greatest(F.abs(north_a), F.abs(north_b)) > 90
+        tests = [(F.abs(north_a - north_b) < math.degrees(self._reach_m / EARTH_RADIUS_M)) | beyond_pole]
+        # Written as an equality, each of these would become a second join key.
+        tests += [F.col(f"{name}_a").between(F.col(f"{name}_b"), F.col(f"{name}_b")) for name in self.same]
+        if self.close:
+            name, tolerance = self.close
+            tests.append(F.abs(F.col(f"{name}_a") - F.col(f"{name}_b")) <= tolerance)
+        return tests
+
+    def _in_cubes(self, rows: DataFrame, radii: int, visiting: bool) -> DataFrame:
+        return in_cubes(rows, max(radii * self._reach_m, MIN_CUBE_M), self._reach_m if visiting else 0.0)
+
+    def _slot(self, visiting: bool) -> Column:
         if self.close is None:
-            return placed
+            return F.lit(0)
         name, tolerance = self.close
         width = max(_TOLERANCES_PER_SLOT * tolerance, 1)
         if not visiting:
-            return placed.withColumn("_slot", floor_div(name, width))
+            return floor_div(name, width)
         first, last = floor_div(F.col(name) - tolerance, width), floor_div(F.col(name) + tolerance, width)
-        return placed.withColumn("_slot", F.explode(F.sequence(first, last)))
-
-
-def _crowded(cells: DataFrame, crowd_rows: int) -> DataFrame:
-    return cells.groupBy(*cells.columns).count().where(F.col("count") > crowd_rows).drop("count")
-
-
-def _in_blocks(rows: DataFrame, cell: Sequence[str], compared: Sequence[str]) -> DataFrame:
-    """Number runs of similar rows in `_block`. The origin of a row splits even a heap of copies."""
-    ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*cell, *compared, "_origin")
-    block = floor_div("_serial", _BLOCK_ROWS)
-    numbered = ordered.withColumn("_serial", F.monotonically_increasing_id())
-    return materialize(numbered.drop("_origin")).withColumn("_block", block).drop("_serial")
-
-
-def _join_tiles(
-    blocks_a: DataFrame,
-    blocks_b: DataFrame,
-    cell: Sequence[str],
-    differ: Sequence[str],
-    ascending: Sequence[str],
-) -> DataFrame:
-    """The candidates from those pairs of blocks whose value ranges allow a match."""
-
-    def ranges(blocks: DataFrame, suffix: str) -> DataFrame:
-        lows = [F.min(name).alias(f"{name}_low") for name in (*differ, *ascending)]
-        highs = [F.max(name).alias(f"{name}_high") for name in (*differ, *ascending)]
-        summary = blocks.groupBy(*cell, "_block").agg(F.count("*").alias("size"), *lows, *highs)
-        return _suffixed(summary, suffix, cell)
-
-    def some_less(name: str, lesser: str, greater: str) -> Column:
-        return F.col(f"{name}_low_{lesser}") < F.col(f"{name}_high_{greater}")
-
-    possible = [some_less(name, "a", "b") for name in ascending]
-    possible += [some_less(name, "a", "b") | some_less(name, "b", "a") for name in differ]
-    tile = [*cell, "_block_a", "_block_b"]
-    block_pairs = ranges(blocks_a, "_a").join(ranges(blocks_b, "_b"), list(cell))
-    tiles = store(block_pairs.where(_all(possible)).select(*tile))
-
-    # Tiles are light to move and heavy to compute, so the task count follows work instead of bytes.
-    cores = blocks_a.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, tiles.count // _TILES_PER_TASK)
-
-    def dealt(blocks: DataFrame, suffix: str) -> DataFrame:
-        rows = _suffixed(blocks, suffix, cell)
-        return rows.join(tiles.lookup, [*cell, f"_block{suffix}"]).repartition(tasks, *tile)
-
-    return dealt(blocks_a, "_a").hint("merge").join(dealt(blocks_b, "_b"), tile).drop("_block_a", "_block_b")
+        return F.explode(F.sequence(first, last))
 
 
-def _suffixed(rows: DataFrame, suffix: str, shared: Sequence[str]) -> DataFrame:
-    return rows.toDF(*(name if name in shared else name + suffix for name in rows.columns))
+def _crowded(sides: Sequence[DataFrame], crowd_rows: int) -> DataFrame:
+    cells = reduce(DataFrame.union, (rows.select("_cell") for rows in sides))
+    return cells.groupBy("_cell").agg(F.count("_cell").alias("rows")).where(F.col("rows") > crowd_rows).drop("rows")
 
 
-def _all(conditions: Iterable[Column]) -> Column:
-    return reduce(and_, conditions, F.lit(True))
+def _cell_mates(residents: DataFrame, visitors: DataFrame) -> DataFrame:
+    # Both sides grow with the data, and the optimizer's estimates do not count a visitor's copies.
+    return suffixed(residents, "_a", ["_cell"]).hint("merge").join(suffixed(visitors, "_b", ["_cell"]), "_cell")

@@ -9,21 +9,23 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+JOB_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Streaming state grows with the number of devices, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Recording the source line of every expression would add a delay to each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _overrides_lock = threading.Lock()
 _overrides: dict[tuple[int, str], tuple[int, str | None]] = {}
 
 
 def build_session(job: str) -> SparkSession:
     """A session for one command-line job. The master and the sizing come from `spark-submit`."""
-    return (
-        SparkSession.builder.appName(f"skirmish-{job}")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config(
-            "spark.sql.streaming.stateStore.providerClass",
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        )
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(f"skirmish-{job}").config(map=JOB_SETTINGS).getOrCreate()
 
 
 @contextmanager
