@@ -232,11 +232,10 @@ def refresh(job: Job) -> None:
     gold.refresh_marts(job.lake, curation.decode_positions(delivered), job.feed)
 
 
-@command("merge-combats", DATABASE, LAKE)
+@command("merge-combats", DATABASE, LAKE, FEED)
 def merge_combats(job: Job) -> None:
-    """Merge the operational results into silver combats and rebuild the two combat marts."""
-    silver.merge_combats(job.lake, job.database.read(COMBAT_RESULTS))
-    gold.build_combat_marts(job.lake)
+    """Merge the operational results into silver combats and update the combat marts."""
+    gold.refresh_combat_marts(job.lake, job.database.read(COMBAT_RESULTS), job.feed)
 
 
 @command(

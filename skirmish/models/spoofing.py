@@ -12,7 +12,7 @@ SPRINT_MPS = 12.0
 OFF_BEAT_MS = 10 * SECOND_MS
 
 # Each signal is the share of a device's steps or duels that show some trait.
-SIGNALS = ("jumps", "speeding", "frozen", "off_beat", "wins", "farmed", "thrown")
+SIGNALS = ("jumps", "speeding", "frozen", "off_beat", "farmed", "thrown")
 
 _RANK_PRECISION = 10_000
 
@@ -73,15 +73,12 @@ def _movement_signals(readings: DataFrame) -> DataFrame:
 
 
 def _result_signals(duels: DataFrame) -> DataFrame:
-    """Traded wins show as a lopsided record against one partner, beyond the first duel with them."""
+    """Traded wins show as a lopsided record against one partner. Beating many players is only skill."""
     lead = F.sum(F.when(F.col("won"), 1).otherwise(-1))
-    rivalries = duels.groupBy("device_id", "opponent").agg(
-        F.count("*").alias("bouts"), F.count_if("won").alias("wins"), lead.alias("lead")
-    )
+    rivalries = duels.groupBy("device_id", "opponent").agg(F.count("*").alias("bouts"), lead.alias("lead"))
     return _one_row_per_signal(
         rivalries.groupBy("device_id").agg(
             F.sum("bouts").alias("trials"),
-            F.sum("wins").alias("wins"),
             F.greatest(F.max("lead") - 1, F.lit(0)).alias("farmed"),
             F.greatest(-F.min("lead") - 1, F.lit(0)).alias("thrown"),
         )

@@ -152,28 +152,25 @@ class Database:
             transaction.execute(f"ALTER TABLE {self._name(table)} ALTER COLUMN id RESTART WITH {following}")
 
     def position(self, job: str) -> int | None:
-        """The position that `job` stored with its last append, or None if it never appended."""
+        """The position that `job` stored last, or None if it never stored one."""
         with self.transaction() as transaction:
             return transaction.number(f"SELECT reached FROM {self._name(_PROGRESS)} WHERE job = {_key(job)}")
 
+    def register(self, job: str, position: int) -> None:
+        """Store the first position of a job that has none yet."""
+        with self.transaction() as transaction:
+            self._advance(transaction, job, None, position)
+
     def append_once(self, rows: DataFrame, table: str, job: str, previous: int | None, position: int) -> int:
         """Append rows and move `job` from `previous` to `position`, in one transaction.
 
         The table assigns `id` and `created_at`. Readers see all of the rows or none. If another
         run has moved the job in the meantime, nothing is stored and the call fails.
         """
-        progress, columns = self._name(_PROGRESS), ", ".join(rows.columns)
+        columns = ", ".join(rows.columns)
         with self._staged(rows) as staging, self.transaction() as transaction:
-            if previous is None:
-                transaction.execute(f"INSERT INTO {progress} VALUES ({_key(job)}, {position:d})")
-            elif not transaction.execute(
-                f"UPDATE {progress} SET reached = {position:d} "
-                f"WHERE job = {_key(job)} AND reached = {previous:d}"
-            ):
-                raise RuntimeError(f"another run of {job} has moved on from position {previous}")
-            return transaction.execute(
-                f"INSERT INTO {self._name(table)} ({columns}) SELECT {columns} FROM {staging}"
-            )
+            self._advance(transaction, job, previous, position)
+            return transaction.execute(f"INSERT INTO {self._name(table)} ({columns}) SELECT {columns} FROM {staging}")
 
     def purge(self, table: str, archived: DataFrame) -> int:
         """Delete exactly the rows of `archived`, which were read from the table; return how many.
@@ -198,6 +195,15 @@ class Database:
         with self.transaction() as transaction:
             transaction.execute(f"TRUNCATE TABLE {self._name(table)}")
 
+    def _advance(self, transaction: Transaction, job: str, previous: int | None, position: int) -> None:
+        progress = self._name(_PROGRESS)
+        if previous is None:
+            transaction.execute(f"INSERT INTO {progress} VALUES ({_key(job)}, {position:d})")
+        elif not transaction.execute(
+            f"UPDATE {progress} SET reached = {position:d} WHERE job = {_key(job)} AND reached = {previous:d}"
+        ):
+            raise RuntimeError(f"another run of {job} has moved on from position {previous}")
+
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
         """A private table that holds exactly `rows`, for the length of the block.

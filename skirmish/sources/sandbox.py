@@ -16,6 +16,14 @@ DATABASE_SETTING = "spark.skirmish.sandbox.database"
 
 # Derby latches the page that it appends to, so further writers only wait for each other.
 _EMBEDDED_CONNECTIONS = 2
+# Derby's defaults suit single-row transactions. These suit bulk loads.
+_EMBEDDED_TUNING = {
+    "derby.storage.pageSize": "32768",
+    "derby.storage.pageCacheSize": "256",
+    "derby.storage.logBufferSize": "1048576",
+    "derby.storage.indexStats.auto": "false",
+    "derby.language.sequence.preallocator": "100000",
+}
 
 
 def scratch_lake(spark: SparkSession) -> Lake:
@@ -36,7 +44,8 @@ def scratch_database(spark: SparkSession) -> Database:
         folder = scratch_folder(spark, "database").local_path()
         if folder is None or spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {DATABASE_SETTING} to a JDBC URL that every executor can reach")
-        java_class(spark, "java.lang.System").setProperty("derby.stream.error.file", f"{folder}/derby.log")
+        for name, value in {**_EMBEDDED_TUNING, "derby.stream.error.file": f"{folder}/derby.log"}.items():
+            java_class(spark, "java.lang.System").setProperty(name, value)
         database = Database(spark, f"jdbc:derby:{folder}/game;create=true", connections=_EMBEDDED_CONNECTIONS)
     database.create_tables()
     return database

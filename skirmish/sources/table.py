@@ -1,10 +1,10 @@
 """A folder of Avro or Parquet files with a declared schema, and restart-safe ways to change it."""
 
+import dataclasses
 import json
 import logging
 import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.range(0).selectExpr(*columns).limit(0)
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Table:
     """One table of the lake. It has one writer at a time; every write returns its row count.
 
@@ -94,14 +94,15 @@ class Table:
     def append_once(self, rows: DataFrame, staging: Location) -> int:
         """Add rows exactly once, however often the call is repeated with the same `staging` folder.
 
-        The files are completed there and then moved in, so a repeat only moves what is left.
+        The files are completed there and then moved in, so a repeat only moves what is left. This is
+        the one write that may run beside another, as long as that one rewrites other partitions.
         """
-        self.recover()
         written = 0
         complete = staging / "_staged"
         if not complete.exists():
             written = self._write(rows, staging, "overwrite")
             complete.make_folder()
+        self.recover(only=dataclasses.replace(self, location=staging).partitions() if self.partition_by else None)
         self.location.make_folder()
         depth = len(self.partition_by)
         for file in staging.glob("*=*/" * depth + "part-*"):
@@ -154,11 +155,12 @@ class Table:
             self.append(staged.rows)
         return staged
 
-    def recover(self) -> None:
-        """Finish an interrupted rewrite, if there is one. Every write begins with this."""
+    def recover(self, only: Collection[str] | None = None) -> None:
+        """Finish an interrupted rewrite, unless it is of partitions outside `only`. Every write does this first."""
         if (self.location / "_spark_metadata").exists():
             raise ValueError(f"{self.location} belongs to a streaming file sink, which would hide new files")
-        if pending := self._interrupted_rewrite():
+        pending = self._interrupted_rewrite()
+        if pending and (only is None or set(only) & set(pending["partitions"])):
             log.warning("finishing an interrupted rewrite of %s", self.location)
             self._publish(pending["entry"])
 

@@ -12,9 +12,9 @@ from skirmish.plans import archive, gold, resolver
 from skirmish.session import setting
 from skirmish.sources.database import ALERTS
 from skirmish.sources.sandbox import Sandbox, scratch_lake
-from skirmish.sources.topic import open_topic
+from skirmish.sources.table import Table
 from skirmish.streaming import detector, devices, factions, ingest, unanswered
-from skirmish.streaming.replay import replay
+from skirmish.streaming.replay import SMALL_DELIVERY_BYTES, replay
 
 _MESSAGES = ["position_messages"]
 _READINGS = ["position_readings"]
@@ -55,12 +55,15 @@ def land_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings that a subscriber receives after the recording has been published to a topic."""
-    box = Sandbox(spark, data_dir)
-    topic = open_topic(spark, str(box.lake.root / "topic"))
-    topic.publish(curation.to_messages(box.load("position_readings")))
-    ingest.start_raw_ingest(topic.stream(), box.lake).awaitTermination()
-    return curation.decode_positions(box.lake.bronze_positions.read_or_empty(), "kafka_ts")
+    """The readings that a subscriber gets from the topic, from its earliest offset on."""
+    lake = scratch_lake(spark)
+    received = Table(lake.root / "received", schemas.READINGS)
+
+    def start(messages: DataFrame):
+        return ingest.land_stream(curation.to_readings(messages), received, lake.checkpoint("subscriber"))
+
+    replay(spark, data_dir, _MESSAGES, start)
+    return received.read_or_empty()
 
 
 def stream_curate_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +114,10 @@ def stream_faction_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_faction_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings and devices per faction, in ten-minute windows that start every five minutes."""
     lake = scratch_lake(spark)
+    start = partial(factions.start_faction_activity, lake=lake)
     # Counts are written as they change, so an extra batch just to expire state would add nothing.
     with setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
-        replay(spark, data_dir, _READINGS, partial(factions.start_faction_activity, lake=lake))
+        replay(spark, data_dir, _READINGS, start, bytes_per_core=SMALL_DELIVERY_BYTES)
     return lake.faction_activity.read_or_empty().drop("date")
 
 
@@ -135,6 +139,7 @@ def stream_unanswered_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that got no result within five minutes."""
     box = Sandbox(spark, data_dir)
     tables = ["alerts", "combat_results"]
-    finished = replay(spark, data_dir, tables, partial(unanswered.start_answer_watch, lake=box.lake))
+    start = partial(unanswered.start_answer_watch, lake=box.lake)
+    finished = replay(spark, data_dir, tables, start, bytes_per_core=SMALL_DELIVERY_BYTES)
     unanswered.close_answer_watch(finished, *map(box.load, tables), box.lake)
     return box.lake.unanswered_alerts.read()

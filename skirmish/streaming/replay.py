@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,18 +11,23 @@ from pyspark.sql.streaming import StreamingQuery
 from skirmish.scratch import scratch_folder
 from skirmish.session import setting
 from skirmish.sources import snapshot
+from skirmish.sources.files import Location
 
 DELIVERIES_SETTING = "spark.skirmish.replay.deliveries"
 
-ARRIVAL_COLUMNS = {
+# Compressed input per core in one delivery. Jobs that hold rows in a state store take small ones,
+# because state only expires between batches.
+LARGE_DELIVERY_BYTES = 128 * 2**20
+SMALL_DELIVERY_BYTES = 8 * 2**20
+
+_ARRIVAL_COLUMNS = {
     "position_messages": "kafka_ts",
     "position_readings": "received_at",
     "alerts": "created_at",
     "combat_results": "created_at",
 }
-
-# Compressed input per core and delivery. It bounds the state that one micro-batch can build up.
-_DELIVERY_BYTES_PER_CORE = 8 * 2**20
+# Small row groups let every core read a part of a delivery, even if one task wrote all of it.
+_ROW_GROUP_BYTES = 2 * 2**20
 
 
 def replay(
@@ -30,6 +36,7 @@ def replay(
     tables: Sequence[str],
     start: Callable[..., StreamingQuery],
     min_deliveries: int = 1,
+    bytes_per_core: int = LARGE_DELIVERY_BYTES,
 ) -> StreamingQuery:
     """Call `start` with one stream per snapshot table until all is consumed; return the last query.
 
@@ -40,9 +47,7 @@ def replay(
     cores = spark.sparkContext.defaultParallelism
     nbytes = sum(snapshot.locate(spark, data_dir, table).nbytes() for table in tables)
     deliveries = max(
-        math.ceil(nbytes / (cores * _DELIVERY_BYTES_PER_CORE)),
-        int(spark.conf.get(DELIVERIES_SETTING, "1")),
-        min_deliveries,
+        math.ceil(nbytes / (cores * bytes_per_core)), int(spark.conf.get(DELIVERIES_SETTING, "1")), min_deliveries
     )
 
     def consume(paths: dict[str, str]) -> StreamingQuery:
@@ -52,33 +57,34 @@ def replay(
         query.awaitTermination()
         return query
 
-    if deliveries == 1:
+    def arrivals(table: str) -> DataFrame:
+        return snapshot.load(spark, data_dir, table).withColumn("arrival", F.unix_millis(_ARRIVAL_COLUMNS[table]))
+
+    cuts = _cuts(arrivals(tables[0]), deliveries) if deliveries > 1 else []
+    if not cuts:
         # As a pattern, the name can be streamed whether it is one file or a folder.
         return consume({table: f"{data_dir}/{{{table}}}.parquet" for table in tables})
 
     folder = scratch_folder(spark, "replay")
-    cuts = _cuts(snapshot.load(spark, data_dir, tables[0]), ARRIVAL_COLUMNS[tables[0]], deliveries)
-    for table in tables:
-        rows = _with_delivery(snapshot.load(spark, data_dir, table), ARRIVAL_COLUMNS[table], cuts)
-        rows.hint("rebalance", "delivery").write.parquet(str(folder / table), partitionBy="delivery")
-        (folder / "inbox" / table).make_folder()
-    last_with_rows = None
+    inboxes = {table: folder / "inbox" / table for table in tables}
+    for table, inbox in inboxes.items():
+        _write_deliveries(arrivals(table), cuts, folder / table)
+        inbox.make_folder()
     for delivery in range(len(cuts) + 1):
-        files = {table: (folder / table).glob(f"delivery={delivery}/part-*") for table in tables}
-        for table in tables:
-            for file in files[table]:
-                file.move_to(folder / "inbox" / table / f"{delivery}-{file.name}")
-        if any(files.values()) or last_with_rows is None:
-            last_with_rows = consume({table: str(folder / "inbox" / table) for table in tables})
-    return last_with_rows
+        for table, inbox in inboxes.items():
+            for file in (folder / table).glob(f"delivery={delivery}/part-*"):
+                file.move_to(inbox / f"{delivery}-{file.name}")
+        query = consume({table: str(inbox) for table, inbox in inboxes.items()})
+    return query
 
 
-def _cuts(rows: DataFrame, arrival: str, deliveries: int) -> list[int]:
-    """Arrival times, in microseconds, that divide the rows into about equal parts."""
+def _cuts(rows: DataFrame, deliveries: int) -> list[int]:
+    """The arrival times at which deliveries of about equal size begin, but for the first."""
     shares = [part / deliveries for part in range(1, deliveries)]
-    return sorted(set(rows.agg(F.percentile_approx(F.unix_micros(arrival), shares)).first()[0] or []))
+    return sorted(set(rows.agg(F.percentile_approx("arrival", shares)).first()[0] or []))
 
 
-def _with_delivery(rows: DataFrame, arrival: str, cuts: Sequence[int]) -> DataFrame:
-    passed = F.filter(F.lit(list(cuts)).cast("array<long>"), lambda cut: cut <= F.unix_micros(arrival))
-    return rows.withColumn("delivery", F.size(passed))
+def _write_deliveries(rows: DataFrame, cuts: Sequence[int], folder: Location) -> None:
+    numbering = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="arrival", outputCol="delivery")
+    numbered = numbering.transform(rows).withColumn("delivery", F.col("delivery").cast("int")).drop("arrival")
+    numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(str(folder), partitionBy="delivery")

@@ -1,3 +1,3 @@
-SELECT received_at AS kafka_ts, ts, device_id, if(isfinite(latitude), latitude, NULL) AS latitude,
-       if(isfinite(longitude), longitude, NULL) AS longitude, faction, status
-FROM position_readings
+SELECT ts, device_id, latitude, longitude, faction, status, kafka_ts AS received_at
+FROM decoded
+WHERE origin = 'topic'
