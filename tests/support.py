@@ -1,14 +1,19 @@
 """Helpers for building small inputs and comparing results."""
 
+import contextlib
 import datetime as dt
+import io
+import itertools
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -102,6 +107,49 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     assert len(actual) == len(expected), f"{len(actual)} rows against {len(expected)}"
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def files_in(folder: object) -> set[Path]:
+    """The data files below a local folder. No two writes give a file the same name."""
+    return set(Path(str(folder)).rglob("part-*"))
+
+
+class Crash(Exception):
+    """Stands for the sudden end of a job."""
+
+
+@contextlib.contextmanager
+def crash_in(owner: object, method: str, *, after: bool = False, skip: int = 0) -> Iterator[None]:
+    """Expect the block to fail because it crashes before, or `after`, the call that follows `skip` good ones."""
+    original, calls = getattr(owner, method), itertools.count()
+
+    def crashing(*args, **kwargs):
+        if next(calls) < skip:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Crash("crashed on purpose")
+
+    with mock.patch.object(owner, method, crashing), pytest.raises(Exception, match="crashed on purpose"):
+        yield
+
+
+def groups_of(links: Iterable[tuple]) -> set[frozenset]:
+    """The connected components of a small graph."""
+    group_of: dict[object, set] = {}
+    for a, b in links:
+        small, large = sorted((group_of.setdefault(a, {a}), group_of.setdefault(b, {b})), key=len)
+        if small is not large:
+            large |= small
+            group_of |= dict.fromkeys(small, large)
+    return {frozenset(group) for group in {id(group): group for group in group_of.values()}.values()}
+
+
 def metres(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
     """Great-circle distance by way of the chord, as a check that shares no formula with the library."""
     chord = math.dist(unit_vector(lat1, lon1), unit_vector(lat2, lon2))
