@@ -1,82 +1,16 @@
-"""Is the data complete, on time and consistent?"""
+"""Are the stored alerts and results consistent, on time and borne out by the readings?"""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skirmish import schemas
-from skirmish.functions.clock import MINUTE_MS, date_of, delay_ms, utc_date
+from skirmish.functions.clock import MINUTE_MS, utc_date
 from skirmish.functions.geo import haversine_m
-from skirmish.functions.payload import json_type
 from skirmish.game.curation import ENCOUNTER_KEY, encounters, fixes
 from skirmish.operators.running import distribution, exact_percentile
-from skirmish.operators.sequences import with_latest, with_previous
-from skirmish.rules import ALERT_RADIUS_M, DETECTION_TARGET_MS
-from skirmish.session import setting
+from skirmish.operators.sequences import with_latest
+from skirmish.rules import ALERT_RADIUS_M, ANSWER_TARGET_MS, DETECTION_TARGET_MS
 
 MAX_FIX_AGE_MS = MINUTE_MS
-_OFFSETS_PER_BLOCK = 2**18
-
-
-def offset_gaps(records: DataFrame) -> DataFrame:
-    """Each range of offsets that the records lack, with the broker times on either side of it."""
-    partition = ["topic", "msg_partition"]
-    held = records.groupBy(*partition, "msg_offset").agg(F.min("kafka_ts").alias("kafka_ts"))
-    before, after = F.col("prev_msg_offset"), F.col("msg_offset")
-    return (
-        with_previous(held, partition, ["kafka_ts"], order="msg_offset", block=_OFFSETS_PER_BLOCK)
-        .where(after > before + 1)
-        .select(
-            *partition,
-            (before + 1).alias("first_missing"),
-            (after - 1).alias("last_missing"),
-            (after - before - 1).alias("nb_missing"),
-            F.col("prev_kafka_ts").alias("before_ts"),
-            F.col("kafka_ts").alias("after_ts"),
-        )
-    )
-
-
-def payload_field_drift(bronze: DataFrame) -> DataFrame:
-    """Every top-level field and JSON type in the payloads, and whether the read schema expects it."""
-    with setting(bronze.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
-        fields = F.try_variant_get(F.try_parse_json("msg_value"), "$", "map<string,variant>")
-        entries = bronze.select("ingest_date", F.explode(fields).alias("field_name", "value"))
-    expected = [
-        f"{field.name}:{'string' if field.dataType == schemas.TEXT else 'number'}" for field in schemas.PAYLOAD
-    ]
-    return (
-        entries.select("ingest_date", "field_name", F.schema_of_variant("value").alias("spelled"))
-        .groupBy("field_name", json_type("spelled").alias("json_type"))
-        .agg(
-            F.count("*").alias("nb_messages"),
-            F.min("ingest_date").alias("first_date"),
-            F.max("ingest_date").alias("last_date"),
-        )
-        .withColumn("expected", F.concat_ws(":", "field_name", "json_type").isin(expected))
-    )
-
-
-def late_arrivals(readings: DataFrame) -> DataFrame:
-    """Per event date and arrival date: what arrived, and how complete the event date then was."""
-    deliveries = (
-        readings.where(F.col("ts").isNotNull())
-        .groupBy(utc_date("ts").alias("event_date"), date_of("received_at").alias("arrival_date"))
-        .agg(
-            F.count("*").alias("nb_readings"),
-            F.count_distinct("device_id").alias("nb_devices"),
-            F.max(delay_ms("received_at")).alias("max_delay_ms"),
-        )
-    )
-    event_date, arrived = Window.partitionBy("event_date"), F.sum("nb_readings")
-    return deliveries.select(
-        "event_date",
-        "arrival_date",
-        F.datediff("arrival_date", "event_date").alias("days_late"),
-        "nb_readings",
-        "nb_devices",
-        "max_delay_ms",
-        (arrived.over(event_date.orderBy("arrival_date")) / arrived.over(event_date)).alias("complete_share"),
-    )
 
 
 def reconcile(alerts: DataFrame, combats: DataFrame) -> DataFrame:
@@ -100,14 +34,24 @@ def reconcile(alerts: DataFrame, combats: DataFrame) -> DataFrame:
 
 def detection_latency(alerts: DataFrame) -> DataFrame:
     """Each day's exact percentiles of the time from an encounter to its first stored alert."""
-    latencies = (
-        alerts.groupBy(*ENCOUNTER_KEY)
-        .agg(F.min(delay_ms("created_at")).alias("latency"))
-        .select(utc_date("ts").alias("date"), "latency")
-    )
-    on_time = F.when(F.col("latency") <= DETECTION_TARGET_MS, F.col("count")).otherwise(0)
+    latencies = _first_stored(alerts, "alert_ms").withColumn("latency", F.col("alert_ms") - F.col("ts"))
+    return _daily_percentiles(latencies, DETECTION_TARGET_MS)
+
+
+def resolution_latency(alerts: DataFrame, combats: DataFrame) -> DataFrame:
+    """The same for the time from an encounter's first alert to its first result, where it has both."""
+    answered = _first_stored(alerts, "alert_ms").join(_first_stored(combats, "result_ms"), list(ENCOUNTER_KEY))
+    return _daily_percentiles(answered.withColumn("latency", F.col("result_ms") - F.col("alert_ms")), ANSWER_TARGET_MS)
+
+
+def _first_stored(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy(*ENCOUNTER_KEY).agg(F.min(F.unix_millis("created_at")).alias(name))
+
+
+def _daily_percentiles(latencies: DataFrame, target_ms: int) -> DataFrame:
+    on_time = F.when(F.col("latency") <= target_ms, F.col("count")).otherwise(0)
     return (
-        distribution(latencies, ["date"], "latency")
+        distribution(latencies.withColumn("date", utc_date("ts")), ["date"], "latency")
         .groupBy("date")
         .agg(
             F.sum("count").alias("nb_alerts"),

@@ -16,18 +16,22 @@ ACTIVITY_SPANS_DAYS = (1, 7, 28)
 _SWEEP_BLOCK_MS = 10 * MINUTE_MS
 
 
+def missed_reports(gap_ms: Column) -> Column:
+    """How many reports should have come within a gap, to the nearest whole one."""
+    return F.greatest(floor_div(gap_ms + REPORT_INTERVAL_MS // 2, REPORT_INTERVAL_MS) - 1, F.lit(0))
+
+
 def play_sessions(readings: DataFrame) -> DataFrame:
     """Each device's stretches of play, and how many reports went missing in them."""
     reports = valid_positions(readings).select(*READING_KEY).distinct()
     gap = F.coalesce(F.col("ts") - F.col("prev_ts"), F.lit(0))
-    missed = F.greatest(floor_div(gap + REPORT_INTERVAL_MS // 2, REPORT_INTERVAL_MS) - 1, F.lit(0))
     return sessions(
         with_recent(reports, ["device_id"], [], SESSION_GAP_MS),
         ["device_id"],
         SESSION_GAP_MS,
         nb_readings=(F.sum, F.lit(1)),
         longest_gap_ms=(F.max, gap),
-        nb_missed=(F.sum, missed),
+        nb_missed=(F.sum, missed_reports(gap)),
     )
 
 

@@ -9,6 +9,7 @@ from skirmish.analytics import (
     engagement,
     estimates,
     factions,
+    intake,
     movement,
     networks,
     players,
@@ -40,17 +41,27 @@ def _pooled(spark: SparkSession, data_dir: str, first: str, second: str) -> Data
 
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranges of offsets that are neither in the lake nor still on the topic."""
-    return audits.offset_gaps(_pooled(spark, data_dir, "bronze_positions", "position_messages"))
+    return intake.offset_gaps(_pooled(spark, data_dir, "bronze_positions", "position_messages"))
 
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, misspelt and mistyped payload fields that the read schema silently drops."""
-    return audits.payload_field_drift(load(spark, data_dir, "bronze_positions"))
+    return intake.payload_field_drift(load(spark, data_dir, "bronze_positions"))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after their day readings keep arriving."""
-    return audits.late_arrivals(_readings(spark, data_dir))
+    return intake.late_arrivals(_readings(spark, data_dir))
+
+
+def device_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each bracelet's clock is off, day by day."""
+    return intake.clock_offsets(_readings(spark, data_dir))
+
+
+def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly each day's messages spread over the topic's partitions, and which keys weigh most."""
+    return intake.partition_load(load(spark, data_dir, "position_messages"))
 
 
 def alert_combat_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +75,12 @@ def detection_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.detection_latency(_pooled(spark, data_dir, "alerts", "archived_alerts"))
 
 
+def resolution_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each day's alerts waited for their result."""
+    alerts = _pooled(spark, data_dir, "alerts", "archived_alerts")
+    return audits.resolution_latency(alerts, _pooled(spark, data_dir, "combat_results", "archived_combats"))
+
+
 def alert_position_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived alert checked against the last known positions of both devices."""
     return audits.audit_alert_positions(_alerts(spark, data_dir), _readings(spark, data_dir))
@@ -139,6 +156,11 @@ def territory_control(spark: SparkSession, data_dir: str) -> DataFrame:
     return territory.territory_control(_readings(spark, data_dir))
 
 
+def signal_dead_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map cells in which reports go missing."""
+    return territory.signal_dead_zones(_readings(spark, data_dir))
+
+
 def battle_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Battlefields as dense clusters of combats, and the stray fights outside them."""
     return territory.battle_zones(_combats(spark, data_dir))

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skirmish.analytics.engagement import SESSION_GAP_MS, missed_reports
 from skirmish.functions.clock import utc_date, week_start
 from skirmish.functions.geo import map_cell, on_earth
 from skirmish.game.curation import dedupe_combats, fixes
 from skirmish.operators.density import dense_clusters
 from skirmish.operators.ranking import top_per_group
+from skirmish.operators.sequences import with_recent
 from skirmish.rules import ALERT_RADIUS_M
 
 TOP_CELLS = 10
@@ -66,6 +68,30 @@ def territory_control(readings: DataFrame) -> DataFrame:
     )
 
 
+def signal_dead_zones(readings: DataFrame) -> DataFrame:
+    """The map cells in which bracelets lose their signal, and the share of reports that it costs there.
+
+    Reports that go missing within a play session are charged to the cell of the last fix before them.
+    """
+    steps = with_recent(fixes(readings), ["device_id"], ["latitude", "longitude"], SESSION_GAP_MS)
+    departures = steps.where(F.col("prev_ts").isNotNull()).select(
+        "device_id",
+        F.col("prev_latitude").alias("latitude"),
+        F.col("prev_longitude").alias("longitude"),
+        missed_reports(F.col("ts") - F.col("prev_ts")).alias("missed"),
+    )
+    return (
+        _in_cells(departures)
+        .groupBy(*_CELL)
+        .agg(
+            F.sum("missed").alias("nb_missed"),
+            F.count_distinct(F.when(F.col("missed") > 0, F.col("device_id"))).alias("nb_devices"),
+            (F.sum("missed") / (F.sum("missed") + F.count("*"))).alias("missed_share"),
+        )
+        .where(F.col("nb_missed") > 0)
+    )
+
+
 def battle_zones(
     combats: DataFrame, radius_m: float = ALERT_RADIUS_M, min_combats: int = MIN_ZONE_COMBATS
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from skirmish import schemas
 from skirmish.catalog import all_queries
 from skirmish.game import curation
-from skirmish.plans import archive, compaction, gold, quarantine, reports, resolver, silver, weekly
+from skirmish.plans import adoption, archive, compaction, gold, quarantine, reports, resolver, silver, weekly
 from skirmish.rules import ALERT_RADIUS_M
 from skirmish.scratch import scratch_scope
 from skirmish.session import build_session
@@ -189,6 +189,12 @@ def archive_database(job: Job) -> None:
     archive.archive_and_purge(job.database, job.lake)
 
 
+@command("adopt", Option("--source", "bronze folder of the other lake", required=True), LAKE)
+def adopt(job: Job) -> None:
+    """Copy a bronze zone that other tools wrote into this lake."""
+    adoption.adopt_bronze(Location(job.spark, job.options.source), job.lake)
+
+
 @command("silver", LAKE)
 def rebuild_silver(job: Job) -> None:
     """Rebuild the silver zone from bronze."""

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from skirmish import schemas
 from skirmish.functions import ColumnOrName
-from skirmish.functions.clock import date_of, is_weekend, utc_date, utc_hour
+from skirmish.functions.clock import date_of, delay_ms, is_weekend, utc_date, utc_hour
 from skirmish.functions.geo import on_earth
 from skirmish.functions.payload import encode_position, finite_or_null, parse_position
 from skirmish.operators.ranking import keep_least
+from skirmish.rules import MAX_CLOCK_OFFSET_MS
 
 # What identifies a row. `ts` leads because Spark sorts fastest on a number that rarely repeats.
 READING_KEY = ("ts", "device_id")
@@ -63,6 +64,11 @@ def is_valid_position() -> Column:
     return F.col("device_id").isNotNull() & F.col("ts").isNotNull()
 
 
+def is_timely() -> Column:
+    """Whether a reading is valid and arrived within ten minutes, either way, of its own time."""
+    return is_valid_position() & (F.abs(delay_ms("received_at")) <= MAX_CLOCK_OFFSET_MS)
+
+
 def valid_positions(readings: DataFrame) -> DataFrame:
     """The readings that silver accepts."""
     return readings.where(is_valid_position())

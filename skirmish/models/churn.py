@@ -18,12 +18,8 @@ def predict_player_churn(readings: DataFrame) -> DataFrame:
     A logistic regression learns from the same question asked one week earlier, whose answer is known
     by the time the test week starts.
     """
-    test_day = Holdout.of(readings).test_day
-    visits = materialize(
-        readings.where(F.col("device_id").isNotNull())
-        .groupBy("device_id", arrival_day().alias("day"))
-        .count()
-    )
+    visits = materialize(readings.groupBy("device_id", arrival_day().alias("day")).count())
+    test_day = Holdout.of(visits, "day").test_day
     examples = store(_players_as_of(visits, test_day - WEEK_DAYS), leavers=F.count_if("churned"))
     leavers = examples.metrics["leavers"]
     if min(leavers, examples.count - leavers) < MIN_EXAMPLES_PER_CLASS:
@@ -43,7 +39,7 @@ def _players_as_of(visits: DataFrame, day: int) -> DataFrame:
     """What was known about each player on the morning of `day`, and whether they then stayed away."""
     past_day = F.when(F.col("day") < day, F.col("day"))
     return (
-        visits.where(F.col("day") < day + WEEK_DAYS)
+        visits.where(F.col("device_id").isNotNull() & (F.col("day") < day + WEEK_DAYS))
         .groupBy("device_id")
         .agg(
             (day - F.max(past_day)).cast("int").alias("days_idle"),

@@ -1,10 +1,12 @@
 """The last week of a recording, which forecasts are tested on and never learn from."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skirmish.functions import ColumnOrName
 from skirmish.functions.clock import DAY_MS, floor_div
 
 WEEK_DAYS = 7
@@ -23,6 +25,7 @@ class Holdout:
     test_day: int
 
     @classmethod
-    def of(cls, readings: DataFrame) -> "Holdout":
-        first, last = readings.agg(F.min(arrival_day()), F.max(arrival_day())).first()
+    def of(cls, rows: DataFrame, day: ColumnOrName) -> Self:
+        """The split of the readings, or of any aggregate of them that keeps their arrival `day`."""
+        first, last = rows.agg(F.min(day), F.max(day)).first()
         return cls(first or 0, (last or 0) - WEEK_DAYS + 1)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skirmish.functions.clock import DAY_MS, SECOND_MS
 from skirmish.functions.geo import to_degrees, to_xyz
 from skirmish.game.curation import fixes
-from skirmish.models.holdout import Holdout
+from skirmish.models.holdout import Holdout, arrival_day
 from skirmish.operators.sequences import with_recent
 
 MIN_STEP_MS, MAX_STEP_MS = 10 * SECOND_MS, 20 * SECOND_MS
@@ -25,7 +25,7 @@ def predict_next_position(readings: DataFrame) -> DataFrame:
     The prediction repeats a share of the last step. That momentum is learned from earlier weeks for
     each combination of the last two step lengths, by minimising the capped miss distance.
     """
-    cutoff = Holdout.of(readings).test_day * DAY_MS
+    cutoff = Holdout.of(readings, arrival_day()).test_day * DAY_MS
 
     past = _tracks(readings.where(F.col("ts") < cutoff), depth=3)
     examples = past.where(_is_regular("", "prev_") & _is_regular("prev_", "prev2_"))

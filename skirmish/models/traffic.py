@@ -1,10 +1,11 @@
 """The number of messages to expect in each hour of the coming week."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skirmish.functions.clock import HOUR_MS, floor_div, is_weekend, utc_date, utc_hour
 from skirmish.models.holdout import WEEK_DAYS, Holdout
+from skirmish.scratch import materialize
 
 # How many days of evidence it takes to believe half of a day type's own level, and of its own shape.
 LEVEL_PRIOR_DAYS = 1.0
@@ -18,9 +19,9 @@ def forecast_hourly_load(readings: DataFrame) -> DataFrame:
     drawn towards that day type's own shape as history grows. After the first count, the work is one
     row per hour of the calendar.
     """
-    holdout = Holdout.of(readings)
+    loads = materialize(readings.groupBy(floor_div(F.unix_millis("received_at"), HOUR_MS).alias("id")).count())
+    holdout = Holdout.of(loads, floor_div("id", 24))
     first_day, end_day = min(holdout.first_day, holdout.test_day), holdout.test_day + WEEK_DAYS
-    loads = readings.groupBy(floor_div(F.unix_millis("received_at"), HOUR_MS).alias("id")).count()
     start_ms = F.col("id") * HOUR_MS
     hours = (
         readings.sparkSession.range(first_day * 24, end_day * 24)
@@ -35,12 +36,12 @@ def forecast_hourly_load(readings: DataFrame) -> DataFrame:
     )
     past = F.when(F.col("day").between(holdout.first_day, holdout.test_day - 1), F.col("actual"))
 
-    def mean(*by: str):
+    def mean(*by: str) -> Column:
         return F.coalesce(F.avg(past).over(Window.partitionBy(*by)), F.lit(0.0))
 
     days = F.count(past).over(Window.partitionBy("is_weekend", "hour"))
 
-    def shrunk(own, prior, prior_days: float):
+    def shrunk(own: Column, prior: Column | float, prior_days: float) -> Column:
         return (days * own + prior_days * prior) / (days + prior_days)
 
     level = shrunk(F.coalesce(F.try_divide(mean("is_weekend"), mean()), F.lit(1.0)), 1.0, LEVEL_PRIOR_DAYS)

@@ -8,7 +8,7 @@ are tried first and points are compared in full only where that settles nothing.
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skirmish.functions.geo import haversine_m, to_xyz
@@ -29,37 +29,56 @@ def dense_clusters(points: DataFrame, radius_m: float, min_points: int) -> DataF
     points linked by chains of near ones form a cluster, named after their least id. Any other point
     joins the least cluster that has a core point near it.
     """
+    points = _in_small_cubes(points, radius_m, min_points)
+    fringe = _fringe_neighbours(points, radius_m, min_points)
+    core = points.join(fringe.lookup, "id", "left_anti")
+    clustered = core.join(_cube_clusters(core, radius_m).lookup, "cube").select("id", "cluster")
+    attached = (
+        fringe.rows.join(clustered.toDF("neighbour", "cluster"), "neighbour", "left")
+        .groupBy("id")
+        .agg(F.lit(False).alias("is_core"), F.min("cluster").alias("cluster"))
+    )
+    return clustered.select("id", F.lit(True).alias("is_core"), "cluster").unionByName(attached)
+
+
+def _in_small_cubes(points: DataFrame, radius_m: float, min_points: int) -> DataFrame:
+    """Each point with its `cube`, whether that `is_thin`, and the id of its `stand_in`.
+
+    The points of a cube that is not thin all share one fate, so the least stands in for them.
+    """
     cube_m = 0.999 * radius_m / math.sqrt(3)
-    points = materialize(in_cubes(points.select(*_POINT), cube_m).withColumnRenamed("_cube", "cube"))
-
-    # Thin cubes hold few points each, so any point is near only a bounded number of them.
-    thin_cubes = points.groupBy("cube").count().where(F.col("count") < min_points)
-    thin = materialize(points.join(thin_cubes, "cube", "left_semi"))
-    fringe = store(
-        pairs_within(thin, points, radius_m)
-        .groupBy(*(F.col(f"{name}_a").alias(name) for name in _POINT))
+    placed = materialize(in_cubes(points.select(*_POINT), cube_m).withColumnRenamed("_cube", "cube"))
+    cubes = store(placed.groupBy("cube").agg((F.count("*") < min_points).alias("is_thin"), F.min("id").alias("least")))
+    stand_in = F.when(F.col("is_thin"), F.col("id")).otherwise(F.col("least"))
+    return placed.join(cubes.lookup, "cube").select(*_POINT, "cube", "is_thin", stand_in.alias("stand_in"))
+
+
+def _fringe_neighbours(points: DataFrame, radius_m: float, min_points: int) -> Stored:
+    """The `id` of each point that is not core, with the stand-in of each `neighbour`, itself included.
+
+    Only points of thin cubes need counting, and any point is near only a bounded number of those.
+    """
+    return store(
+        pairs_within(points.where("is_thin"), points, radius_m)
+        .groupBy(F.col("id_a").alias("id"), F.col("stand_in_b").alias("neighbour"))
         .count()
-        .where(F.col("count") < min_points)
+        .withColumn("nb_near", F.sum("count").over(Window.partitionBy("id")))
+        .where(F.col("nb_near") < min_points)
+        .select("id", "neighbour")
     )
-    core = points.join(fringe.lookup, "id", "left_anti")
 
-    cubes = store(_summaries(core))
-    components = connected_components(materialize(_cube_links(core, cubes.rows, radius_m)).toDF("a", "b"))
+
+def _cube_clusters(core: DataFrame, radius_m: float) -> Stored:
+    """The `cluster` of each `cube` that holds a core point."""
+    cubes = materialize(_summaries(core))
+    components = connected_components(_cube_links(core, cubes, radius_m).toDF("a", "b"))
     grouped = materialize(
-        cubes.rows.join(components.withColumnRenamed("node", "cube"), "cube", "left").select(
+        cubes.join(components.withColumnRenamed("node", "cube"), "cube", "left").select(
             "cube", "least_id", F.coalesce("component", "cube").alias("component")
         )
     )
     names = grouped.groupBy("component").agg(F.min("least_id").alias("cluster"))
-    clustered = core.join(store(grouped.join(names, "component").select("cube", "cluster")).lookup, "cube")
-
-    reached = pairs_within(fringe.rows, clustered, radius_m).select("id_a", "cluster_b").toDF("id", "cluster")
-    attached = (
-        reached.unionByName(fringe.rows.select("id"), allowMissingColumns=True)
-        .groupBy("id")
-        .agg(F.lit(False).alias("is_core"), F.min("cluster").alias("cluster"))
-    )
-    return clustered.select("id", F.lit(True).alias("is_core"), "cluster").unionByName(attached)
+    return store(grouped.join(store(names).lookup, "component").select("cube", "cluster"))
 
 
 def _summaries(core: DataFrame) -> DataFrame:
@@ -81,11 +100,10 @@ def _cube_links(core: DataFrame, cubes: DataFrame, radius_m: float) -> DataFrame
     """The pairs of cubes that hold two near core points."""
     is_near = F.col("distance_m") < radius_m
 
-    # First try the one point by which each cube is known. Those of linked cubes are under three
-    # radii apart, and cubes are too large to form a crowd.
+    # First try the one point by which each cube is known. Those of linked cubes are under three radii apart.
     spans = [(F.col(f"box_a.low_{axis}"), F.col(f"box_a.high_{axis}")) for axis in _AXES]
     neighbours = store(
-        pairs_within(cubes, cubes, 3 * radius_m, ascending=["cube"], crowd_rows=None)
+        pairs_within(cubes, cubes, 3 * radius_m, ascending=["cube"])
         .where(_gap_m(spans, "box_b") < radius_m)
         .select(*_CUBES, "box_a", "box_b", is_near.alias("is_linked"))
     )
@@ -103,12 +121,12 @@ def _cube_links(core: DataFrame, cubes: DataFrame, radius_m: float) -> DataFrame
     )
 
     # Only then compare every place that is within reach of the other box.
-    places = materialize(
-        _facing(core, retried, radius_m).select(*_CUBES, "side", "latitude", "longitude").distinct()
-    )
-    compared = pairs_within(*(places.where(F.col("side") == side) for side in "ab"), radius_m, same=_CUBES)
-    settled = neighbours.rows.unionByName(retried.rows).where("is_linked")
-    return settled.select(*_CUBES).unionByName(compared.select(*_CUBES))
+    links = neighbours.rows.unionByName(retried.rows).where("is_linked").select(*_CUBES)
+    places = store(_facing(core, retried, radius_m).select(*_CUBES, "side", "latitude", "longitude").distinct())
+    if not places.count:
+        return links
+    compared = pairs_within(*(places.rows.where(F.col("side") == side) for side in "ab"), radius_m, same=_CUBES)
+    return links.unionByName(materialize(compared.select(*_CUBES).distinct()))
 
 
 def _facing(core: DataFrame, pairs: Stored, radius_m: float) -> DataFrame:
@@ -117,7 +135,7 @@ def _facing(core: DataFrame, pairs: Stored, radius_m: float) -> DataFrame:
         F.struct(F.lit(own).alias("side"), F.col(f"cube_{own}").alias("cube"), F.col(f"box_{far}").alias("far"))
         for own, far in ("ab", "ba")
     ]
-    open_sides = pairs.rows.where(~F.col("is_linked")).select("*", F.inline(F.array(*sides)))
+    open_sides = pairs.lookup.where(~F.col("is_linked")).select("*", F.inline(F.array(*sides)))
     position = to_xyz()
     remoteness = sum(
         (metres - (F.col(f"far.low_{axis}") + F.col(f"far.high_{axis}")) / 2) ** 2

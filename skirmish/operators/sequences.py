@@ -11,19 +11,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skirmish.functions import ColumnOrName
-from skirmish.functions.clock import HOUR_MS, floor_div
+from skirmish.functions.clock import HOUR_MS, MINUTE_MS, floor_div
 
 type Measure = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
 
+# A key with one row per millisecond at most fits an hour into one task. Others get shorter blocks.
+_SHORT_BLOCK_MS = 5 * MINUTE_MS
+
 
 def _in_own_block(rows: DataFrame, order: str, block: int) -> DataFrame:
     return rows.withColumn("_block", floor_div(order, block))
 
 
-def _lent_forward(rows: DataFrame, reach_ms: int) -> DataFrame:
-    """Each row in its own hour, and again in any later hour that begins within `reach_ms` of it."""
-    hours = F.sequence(floor_div("ts", HOUR_MS), floor_div(F.col("ts") + reach_ms, HOUR_MS))
-    return rows.withColumn("_block", F.explode(hours))
+def _lent_forward(rows: DataFrame, reach_ms: int, block_ms: int = HOUR_MS) -> DataFrame:
+    """Each row in its own block, and again in any later block that begins within `reach_ms` of it."""
+    blocks = F.sequence(floor_div("ts", block_ms), floor_div(F.col("ts") + reach_ms, block_ms))
+    return rows.withColumn("_block", F.explode(blocks))
 
 
 def _without_lent_rows(rows: DataFrame, order: str = "ts", block: int = HOUR_MS) -> DataFrame:
@@ -75,8 +78,8 @@ def with_latest(rows: DataFrame, facts: DataFrame, keys: Sequence[str], max_age_
     Both sides are merged in time order, so the work is linear however many facts lie in the span.
     """
     details = F.struct(*(name for name in facts.columns if name not in keys))
-    offered = _lent_forward(facts.select(*keys, "ts", details.alias("_fact")), max_age_ms)
-    merged = _in_own_block(rows, "ts", HOUR_MS).unionByName(offered, allowMissingColumns=True)
+    offered = _lent_forward(facts.select(*keys, "ts", details.alias("_fact")), max_age_ms, _SHORT_BLOCK_MS)
+    merged = _in_own_block(rows, "ts", _SHORT_BLOCK_MS).unionByName(offered, allowMissingColumns=True)
     is_asking = F.col("_fact").isNull()
     so_far = (
         Window.partitionBy("_block", *keys).orderBy("ts", is_asking).rowsBetween(Window.unboundedPreceding, 0)
@@ -146,7 +149,7 @@ def runs(
     block = Window.partitionBy("_block", *keys)
     by_row, by_piece = block.orderBy("ts", *tie_break), block.orderBy("_piece")
     pieces = (
-        _in_own_block(rows, "ts", HOUR_MS)
+        _in_own_block(rows, "ts", _SHORT_BLOCK_MS if tie_break else HOUR_MS)
         .withColumn("_piece", numbered(carries_on(by_row, "ts", "ts"), by_row))
         .groupBy("_block", *keys, "_piece", value)
         .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("nb_rows"))

@@ -24,18 +24,20 @@ def throttle(events: DataFrame, keys: Sequence[str], cooldown_ms: int) -> DataFr
     `events` has at most one row per key and `ts`, which bounds the size of a block. Suppressed events
     do not extend the cooldown.
     """
-    block = ["_block", *keys]
+    block, block_ms = ["_block", *keys], _COOLDOWNS_PER_BLOCK * cooldown_ms
     through_cooldown = (
         Window.partitionBy(*block).orderBy("ts").rangeBetween(Window.unboundedPreceding, cooldown_ms - 1)
     )
     # `resume` is the position in the block of the first event after an event's cooldown.
     blocks = (
-        events.withColumn("_block", floor_div("ts", _COOLDOWNS_PER_BLOCK * cooldown_ms))
+        events.withColumn("_block", floor_div("ts", block_ms))
         .withColumn("resume", F.count("*").over(through_cooldown).cast("int"))
         .groupBy(*block)
         .agg(F.sort_array(F.collect_list(F.struct("ts", "resume"))).alias("events"))
     )
-    started = blocks.join(_cooldown_ends(blocks, keys, cooldown_ms), block).withColumn(
+    # Most blocks fall quiet in time, and only the others need chaining.
+    spills_over = floor_div(F.element_at("events", -1)["ts"] + cooldown_ms, block_ms) > F.col("_block")
+    started = blocks.join(_cooldown_ends(blocks.where(spills_over), keys, cooldown_ms), block, "left").withColumn(
         "first", F.size(F.filter("events", lambda event: event["ts"] < F.col("free_at")))
     )
 
@@ -71,7 +73,7 @@ def _kept_positions(first: Column) -> Column:
 
 
 def _cooldown_ends(blocks: DataFrame, keys: Sequence[str], cooldown_ms: int) -> DataFrame:
-    """For each block, `free_at`: when the cooldown that earlier blocks leave behind ends."""
+    """For the block after each of `blocks`, `free_at`: when the cooldown that it inherits ends."""
 
     def advance(position: Column, _: Column) -> Column:
         resume = _event(position)["resume"]
@@ -93,6 +95,7 @@ def _cooldown_ends(blocks: DataFrame, keys: Sequence[str], cooldown_ms: int) ->
         blocks.select(*keys, summary.alias("summary"))
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("summary")).alias("blocks"))
-        .select(*keys, F.col("blocks._block").alias("_block"), ends.alias("free_at"))
+        .select(*keys, F.col("blocks._block").alias("_block"), F.slice(ends, 2, F.size("blocks")).alias("free_at"))
         .select(*keys, F.inline(F.arrays_zip("_block", "free_at")))
+        .withColumn("_block", F.col("_block") + 1)
     )

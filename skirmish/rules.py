@@ -9,6 +9,12 @@ REPORT_INTERVAL_MS = 15_000
 # How long after a reading its alert should be in the database.
 DETECTION_TARGET_MS = 15_000
 
+# A reading is timely if its own time and its arrival differ by no more than this, either way.
+MAX_CLOCK_OFFSET_MS = 600_000
+
+# How long after an alert its combat result is expected at the latest.
+ANSWER_TARGET_MS = 300_000
+
 # Column widths of the operational database, in characters.
 MAX_DEVICE_LENGTH = 64
 MAX_FACTION_LENGTH = 32

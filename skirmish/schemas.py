@@ -46,6 +46,8 @@ COMBATS = schema(schema(id=LONG), NEW_COMBATS, created_at=TIMESTAMP)
 
 # Bronze zone
 BRONZE_POSITIONS = schema(schema(msg_key=TEXT, msg_value=TEXT), _BROKER_FIELDS, ingest_date=DATE)
+# The same rows under Kafka's own column names, as other tools land them.
+TOPIC_DUMP = schema(key=TEXT, value=TEXT, topic=TEXT, partition=INT, offset=LONG, kafka_ts=TIMESTAMP, ingest_date=DATE)
 BRONZE_ALERTS = schema(ALERTS, ingest_date=DATE)
 BRONZE_COMBATS = schema(COMBATS, ingest_date=DATE)
 

@@ -6,6 +6,7 @@ optimizer sees their true size. Only folders made here are ever removed.
 """
 
 import contextvars
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -98,9 +99,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def _row_bytes(schema: T.StructType) -> Column:
-    """An upper bound on a row's size in memory; nested values count as unbounded."""
-    if not all(isinstance(field.dataType, T.AtomicType) for field in schema):
-        return F.lit(float("inf"))
-    sized = [field.name for field in schema if isinstance(field.dataType, T.StringType | T.BinaryType)]
-    lengths = "".join(f" + coalesce(octet_length(`{name}`), 0)" for name in sized)
-    return F.expr(f"{_BYTES_PER_FIELD * len(schema)}D{lengths}")
+    """An upper bound on a row's size in memory. Arrays and maps count as unbounded."""
+    leaves = dict(_leaves(schema))
+    if not all(isinstance(kind, T.AtomicType) for kind in leaves.values()):
+        return F.lit(math.inf)
+    sized = [path for path, kind in leaves.items() if isinstance(kind, T.StringType | T.BinaryType)]
+    lengths = "".join(f" + coalesce(octet_length({path}), 0)" for path in sized)
+    return F.expr(f"{_BYTES_PER_FIELD * len(leaves)}D{lengths}")
+
+
+def _leaves(schema: T.StructType, prefix: str = "") -> Iterator[tuple[str, T.DataType]]:
+    for field in schema:
+        path = f"{prefix}`{field.name}`"
+        if isinstance(field.dataType, T.StructType):
+            yield from _leaves(field.dataType, f"{path}.")
+        else:
+            yield path, field.dataType

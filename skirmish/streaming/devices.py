@@ -8,12 +8,11 @@ from skirmish import schemas
 from skirmish.functions.clock import date_of, delay_ms, floor_div
 from skirmish.functions.geo import on_earth
 from skirmish.game.curation import valid_positions
-from skirmish.rules import REPORT_INTERVAL_MS
+from skirmish.rules import MAX_CLOCK_OFFSET_MS, REPORT_INTERVAL_MS
 from skirmish.scratch import store
 from skirmish.session import in_parallel
 from skirmish.sources.lake import Lake
 from skirmish.streaming.batches import Batch, start_batches
-from skirmish.streaming.detector import MAX_CLOCK_OFFSET_MS
 
 STATE_BUCKETS = 16
 SILENCE_US = 4 * REPORT_INTERVAL_MS * 1000

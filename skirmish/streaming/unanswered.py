@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skirmish.functions.clock import MINUTE_MS, floor_div
+from skirmish.functions.clock import floor_div
 from skirmish.game.curation import ENCOUNTER_KEY
+from skirmish.rules import ANSWER_TARGET_MS
 from skirmish.sources.lake import Lake
 from skirmish.streaming.ingest import land_stream
 
-WAIT_MS = 5 * MINUTE_MS
 LATENESS = "5 seconds"
 
 
@@ -19,7 +19,7 @@ def unanswered_alerts(alerts: DataFrame, results: DataFrame, lateness: str = LAT
     Works on tables, and on streams that come in `created_at` order, give or take `lateness`. The
     five-minute slot is part of the join key, so an encounter that is stored over and over is split.
     """
-    slot = floor_div(F.unix_millis("created_at"), WAIT_MS)
+    slot = floor_div(F.unix_millis("created_at"), ANSWER_TARGET_MS)
     asked = alerts.withWatermark("created_at", lateness).select(
         F.col("id").alias("alert_id"), *ENCOUNTER_KEY, "created_at", slot.alias("slot")
     )
@@ -30,7 +30,7 @@ def unanswered_alerts(alerts: DataFrame, results: DataFrame, lateness: str = LAT
         .withColumn("slot", F.explode(F.array(slot - 1, slot)))
     )
     answers = answers.toDF(*(f"answer_{name}" for name in answers.columns))
-    deadline = F.col("created_at") + F.expr(f"INTERVAL {WAIT_MS} MILLISECONDS")
+    deadline = F.col("created_at") + F.expr(f"INTERVAL {ANSWER_TARGET_MS} MILLISECONDS")
     answered = [F.col(name) == F.col(f"answer_{name}") for name in (*ENCOUNTER_KEY, "slot")]
     answered.append(F.col("answer_created_at").between(F.col("created_at"), deadline))
     return (
@@ -55,7 +55,7 @@ def close_answer_watch(finished: StreamingQuery, alerts: DataFrame, results: Dat
     """
     progress = finished.lastProgress
     if watermark := progress and progress["eventTime"].get("watermark"):
-        still_open = F.to_timestamp(F.lit(watermark)) - F.expr(f"INTERVAL {2 * WAIT_MS} MILLISECONDS")
+        still_open = F.to_timestamp(F.lit(watermark)) - F.expr(f"INTERVAL {2 * ANSWER_TARGET_MS} MILLISECONDS")
         alerts, results = (rows.where(F.col("created_at") >= still_open) for rows in (alerts, results))
     flagged = lake.unanswered_alerts.read_or_empty()
     return lake.unanswered_alerts.append(

@@ -4,7 +4,11 @@ import json
 
 import pytest
 
+from skirmish import schemas
 from skirmish.cli import build_parser, main
+from skirmish.game.curation import raw_envelope
+from skirmish.sources.table import AVRO
+from skirmish.sources.topic import open_topic
 from tests.made_up import DAY_MS, alert, combat, reading
 from tests.support import assert_same_rows, rows_of, write_snapshot
 
@@ -70,6 +74,15 @@ def test_live_tables_are_filled_from_the_topic_and_from_exports(deployment, tmp_
     assert database.read("alerts").count() == 1
 
 
+def test_a_bronze_zone_written_by_a_plain_file_sink_is_adopted(deployment, spark, tmp_path, lake):
+    publish(tmp_path, reading("a"), reading("b", at_ms=-1))
+    dump = raw_envelope(open_topic(spark, str(tmp_path / "topic")).stream()).toDF(*schemas.TOPIC_DUMP.names)
+    sink = dump.writeStream.format(AVRO).partitionBy("ingest_date").trigger(availableNow=True)
+    sink.start(f"{tmp_path}/old/positions", checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
+    run(f"adopt --source {tmp_path}/old", f"adopt --source {tmp_path}/old", "silver")
+    assert_same_rows(lake.silver_positions.read().select("device_id"), [("a",), ("b",)])
+
+
 def test_a_query_is_printed_or_saved(spark, tmp_path, capsys):
     snapshot = write_snapshot(tmp_path, archived_combats=[combat(1)])
     run(f"query faction_ranking --snapshot {snapshot}")

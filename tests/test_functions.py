@@ -54,6 +54,13 @@ def test_payload_has_six_fields_in_order_and_nulls_for_what_json_cannot_hold(spa
     assert text == json.dumps(expected | {"faction": None, "status": ""}, separators=(",", ":"), ensure_ascii=False)
 
 
+def test_a_payload_cut_off_anywhere_has_no_fields(spark):
+    # This payload and its faults are made up for the test.
+    whole = '{"latitude":"x","ts":1,"firmware":{"v":[1,true]},"deviceId":7,"longitude":-2.5e1,"faction":"r\\u00e9d"}'
+    cut_off = frame(spark, "msg_value STRING", [(whole[:length],) for length in range(len(whole))])
+    assert set(rows_of(decode_positions(cut_off))) == {(None,) * 6}
+
+
 def test_unreadable_fields_are_null_and_the_others_are_kept(spark):
     nothing = (None, None, None, None)
     # These corrupted payloads are made up for the test.

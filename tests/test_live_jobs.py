@@ -101,14 +101,14 @@ def test_detector_pairs_an_interval_across_batches_and_repeats_nothing_after_a_c
         detector.start_detector(topic.after(messages(readings)), database, lake).awaitTermination()
 
     with crash_in(Database, "append_once"):
-        deliver(reading("a", "red"), reading("x" * 65, "blue"))
+        deliver(reading("a", "red"), reading("A", "blue"), reading("x" * 65, "blue"))
     with crash_in(Database, "append_once", after=True, skip=1):
         deliver(reading("b", "blue", 14_999), reading("d", "green", 15_000))
-    assert stored_pairs(database) == ["ab"]
+    assert stored_pairs(database) == ["Aa", "ab"]
     deliver(reading("e", "green", DAY_MS))
     # This message comes from a partition of the topic that lags by a day.
     deliver(reading("c", "blue", 1))
-    assert stored_pairs(database) == ["ab", "ac"]
+    assert stored_pairs(database) == ["Aa", "ab", "ac"]
     assert rows_of(lake.refused_alerts.read().select("device_a", "violation")) == [("a", "device_too_long")]
 
 
