@@ -121,17 +121,17 @@ def rolling_active_devices(readings: DataFrame) -> DataFrame:
         change(F.least(F.date_add("date", span), next_visit), span, F.lit(False)) for span in ACTIVITY_SPANS_DAYS
     ]
     visitors = F.count_if(F.col("expired").isNull())
+    spans = {f"active_{span}d": visitors - F.count_if(F.col("expired") == span) for span in ACTIVITY_SPANS_DAYS}
     daily = (
         visits.select(F.inline(F.array(*changes)))
         .groupBy("date")
         .agg(
             visitors.alias("visitors"),
             F.count_if("is_new").alias("new_devices"),
-            *((visitors - F.count_if(F.col("expired") == span)).alias(f"active_{span}d") for span in ACTIVITY_SPANS_DAYS),
+            *(net_change.alias(name) for name, net_change in spans.items()),
         )
     )
     calendar = Window.orderBy("date")
-    spans = [f"active_{span}d" for span in ACTIVITY_SPANS_DAYS]
     levels = daily.select(
         F.col("date").alias("since"),
         F.date_sub(F.lead("date").over(calendar), 1).alias("until"),

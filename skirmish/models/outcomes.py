@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skirmish.game.curation import ENCOUNTER_KEY, dedupe_combats
+from skirmish.game.curation import ENCOUNTER_KEY, dedupe_combats, encounters
 from skirmish.operators.ranking import keep_least
 from skirmish.scratch import Stored, materialize, store
 
@@ -16,11 +16,13 @@ _FACTIONS = ["faction_a", "faction_b"]
 _DEVICES = ["device_a", "device_b"]
 
 
-def with_outcome(alerts: DataFrame, combats: DataFrame) -> DataFrame:
-    """Add `a_won`, by the first stored result of the alert's encounter, or null without one."""
-    results = dedupe_combats(combats).select(*ENCOUNTER_KEY, "winner_faction")
-    joined = alerts.join(results, list(ENCOUNTER_KEY), "left")
-    return joined.withColumn("a_won", F.col("winner_faction") == F.col("faction_a")).drop("winner_faction")
+def with_outcome(alerts: DataFrame, combats: DataFrame, trained_on: DataFrame) -> DataFrame:
+    """Add `a_won`, null without a result, and `is_test`: whether that result was new to the model."""
+    seen = encounters(trained_on).withColumn("is_test", F.lit(False))
+    # Against a stored table, adaptive execution can split the alerts of a much repeated encounter.
+    results = store(_winners(combats).join(seen, list(ENCOUNTER_KEY), "left").fillna({"is_test": True}))
+    judged = alerts.join(results.lookup, list(ENCOUNTER_KEY), "left").fillna({"is_test": False})
+    return judged.withColumn("a_won", _a_won()).drop("winner_faction")
 
 
 class WinnerModel:
@@ -32,10 +34,10 @@ class WinnerModel:
     """
 
     def __init__(self, alerts: DataFrame, combats: DataFrame):
-        fights = with_outcome(keep_least(alerts, ENCOUNTER_KEY, ["id"]), combats).where("a_won IS NOT NULL")
+        fights = keep_least(alerts, ENCOUNTER_KEY, ["id"]).join(_winners(combats), list(ENCOUNTER_KEY))
         pairings = materialize(
             fights.groupBy(*_DEVICES, *_FACTIONS).agg(
-                F.count_if("a_won").alias("wins"), F.count_if(~F.col("a_won")).alias("losses")
+                F.count_if(_a_won()).alias("wins"), F.count_if(~_a_won()).alias("losses")
             )
         )
         self._matchups = _matchup_odds(pairings)
@@ -73,6 +75,14 @@ class WinnerModel:
         return rows
 
 
+def _winners(combats: DataFrame) -> DataFrame:
+    return dedupe_combats(combats).select(*ENCOUNTER_KEY, "winner_faction")
+
+
+def _a_won() -> Column:
+    return F.col("winner_faction") == F.col("faction_a")
+
+
 def _matchup_odds(pairings: DataFrame) -> Stored:
     """Which side is `a` means nothing, so each fight also counts for the mirrored matchup."""
     mirrored = pairings.select(*reversed(_FACTIONS), "losses", "wins")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skirmish.game.curation import ENCOUNTER_KEY, dedupe_combats, encounters
+from skirmish.game.curation import dedupe_combats
 from skirmish.game.resolution import duels
 from skirmish.models import churn, elo, motion, outcomes, segments, spoofing, strength, traffic
 from skirmish.sources.snapshot import load
@@ -27,13 +27,8 @@ def predict_combat_winner(spark: SparkSession, data_dir: str) -> DataFrame:
     """The odds of each operational alert as learned from the archive, beside its real outcome."""
     past_alerts, past_combats = _archive(spark, data_dir)
     predicted = outcomes.WinnerModel(past_alerts, past_combats).predict(load(spark, data_dir, "alerts"))
-    trained_on = encounters(past_combats).withColumn("was_seen", F.lit(True))
-    is_test = F.col("a_won").isNotNull() & F.col("was_seen").isNull()
-    return (
-        outcomes.with_outcome(predicted, load(spark, data_dir, "combat_results"))
-        .join(trained_on, list(ENCOUNTER_KEY), "left")
-        .select(F.col("id").alias("alert_id"), "p_a_wins", "a_won", is_test.alias("is_test"))
-    )
+    judged = outcomes.with_outcome(predicted, load(spark, data_dir, "combat_results"), past_combats)
+    return judged.select(F.col("id").alias("alert_id"), "p_a_wins", "a_won", "is_test")
 
 
 def predict_player_churn(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,13 @@
-"""Faction strength by the Bradley-Terry model."""
+"""Faction strength by the Bradley-Terry model.
+
+Spark reduces the combats to wins per matchup. The model has one parameter per faction and is fitted
+as a regression would be: each step only needs sums over the matchups.
+"""
 
 import sys
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skirmish.scratch import store
+from skirmish.scratch import Stored, store
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -18,48 +24,70 @@ MAX_LOCAL_MATCHUPS = 100_000
 _MAX_NEWTON_STEPS = 500
 _LOG_TOLERANCE = 1e-7
 
-# Adds up, over all matchups, a function of their winner indices, loser indices and win counts.
-type Summation = Callable[[Callable[..., np.ndarray]], np.ndarray]
+
+class _Matchups(NamedTuple):
+    """Some of the matchups, between factions numbered below `size`."""
+
+    winner: np.ndarray
+    loser: np.ndarray
+    wins: np.ndarray
+    size: int
+
+    def lead(self, values: np.ndarray) -> np.ndarray:
+        """By how much each winner's value exceeds its loser's."""
+        return values[self.winner] - values[self.loser]
+
+    def per_faction(self, to_winner: np.ndarray, to_loser: np.ndarray) -> np.ndarray:
+        """The total that each faction is given."""
+        return np.bincount(self.winner, to_winner, self.size) + np.bincount(self.loser, to_loser, self.size)
+
+
+# Adds up a function of some matchups over all of them.
+type _Summation = Callable[[Callable[[_Matchups], np.ndarray]], np.ndarray]
 
 
 def faction_strength(combats: DataFrame, max_local_matchups: int = MAX_LOCAL_MATCHUPS) -> DataFrame:
     """Each faction's `strength` s, such that it beats one of strength t with probability s / (s + t).
 
-    One drawn combat against strength 1 is added per faction, which keeps the unbeaten finite.
-    Combats are first reduced to wins per matchup, normally a few dozen rows. Should there be more
-    than `max_local_matchups`, they stay on the cluster and only one number per faction leaves it.
+    One drawn combat against strength 1 is added per faction, which keeps the unbeaten finite. There
+    are normally a few dozen matchups. Beyond `max_local_matchups` they stay on the cluster.
     """
-    spark = combats.sparkSession
     contested = combats.where(F.col("winner_faction") != F.col("loser_faction"))
     matchups = store(contested.groupBy("winner_faction", "loser_faction").count())
-    sides = matchups.rows.select(F.explode(F.array("winner_faction", "loser_faction")))
-    names = sorted(name for (name,) in sides.distinct().collect())
-    index = {name: position for position, name in enumerate(names)}
-
-    def as_arrays(rows: Iterable) -> list[np.ndarray]:
-        numbered = [(index[winner], index[loser], wins) for winner, loser, wins in rows]
-        return [np.array(numbered, dtype=np.int64).reshape(-1, 3).T]
-
-    def table(total: Summation) -> DataFrame:
-        def record(winner, loser, wins):
-            return np.stack([np.bincount(side, wins, len(names)) for side in (winner, loser)])
-
-        wins, losses = total(record).astype(np.int64)
-        strength = np.exp(_log_strengths(total, len(names)))
-        columns = [pa.array(names, pa.string()), wins + losses, wins, strength]
-        return spark.createDataFrame(pa.table(columns, names=["faction", "nb_combats", "nb_wins", "strength"]))
+    wins = F.when(F.col("faction") == F.col("winner_faction"), F.col("count")).otherwise(0)
+    records = store(
+        matchups.rows.withColumn("faction", F.explode(F.array("winner_faction", "loser_faction")))
+        .groupBy("faction")
+        .agg(F.sum("count").alias("nb_combats"), F.sum(wins).alias("nb_wins"))
+    )
+    if not records.is_small:
+        raise ValueError(f"a model of {records.count} factions does not fit in memory")
+    model = records.rows.toArrow()
+    with _summation(matchups, model["faction"].to_pylist(), max_local_matchups) as total:
+        strengths = np.exp(_log_strengths(total, records.count))
+    return combats.sparkSession.createDataFrame(model.append_column("strength", pa.array(strengths)))
+
+
+@contextmanager
+def _summation(matchups: Stored, factions: list[str], max_local_matchups: int) -> Iterator[_Summation]:
+    number = {name: position for position, name in enumerate(factions)}
+
+    def numbered(rows: Iterable[tuple[str, str, int]]) -> _Matchups:
+        table = np.array([(number[winner], number[loser], wins) for winner, loser, wins in rows], dtype=np.int64)
+        return _Matchups(*table.reshape(-1, 3).T, len(number))
 
     if matchups.count <= max_local_matchups:
-        (arrays,) = as_arrays(matchups.rows.collect())
-        return table(lambda term: term(*arrays))
-    parts = matchups.rows.rdd.mapPartitions(as_arrays).cache()
+        everything = numbered(matchups.rows.collect())
+        yield lambda term: term(everything)
+        return
+    parts = matchups.rows.rdd.mapPartitions(lambda rows: [numbered(rows)]).cache()
     try:
-        return table(lambda term: parts.map(lambda arrays: term(*arrays)).treeReduce(np.add))
+        yield lambda term: parts.map(term).treeReduce(np.add)
     finally:
         parts.unpersist()
 
 
-def _log_strengths(total: Summation, size: int) -> np.ndarray:
+def _log_strengths(total: _Summation, size: int) -> np.ndarray:
     """Maximise the concave log likelihood by Newton's method, damped while it is far from the top."""
     level = np.zeros(size)
     for _ in range(_MAX_NEWTON_STEPS):
@@ -71,30 +99,20 @@ def _log_strengths(total: Summation, size: int) -> np.ndarray:
     raise RuntimeError(f"strengths did not settle in {_MAX_NEWTON_STEPS} steps")
 
 
-def _newton_step(total: Summation, level: np.ndarray) -> np.ndarray:
-    size = len(level)
-    beats_anchor = _logistic(level)
-    anchoring = beats_anchor * _logistic(-level)
-
-    def spread(winner, loser, amount, sign):
-        return np.bincount(winner, amount, size) + sign * np.bincount(loser, amount, size)
-
-    def stiffness(winner, loser, wins):
-        lead = level[winner] - level[loser]
-        return wins * _logistic(lead) * _logistic(-lead)
+def _newton_step(total: _Summation, level: np.ndarray) -> np.ndarray:
+    def gradient_and_diagonal(part: _Matchups) -> np.ndarray:
+        surprise, weight = part.wins * _logistic(-part.lead(level)), part.wins * _slope(part.lead(level))
+        return np.stack([part.per_faction(surprise, -surprise), part.per_faction(weight, weight)])
 
-    def slopes(winner, loser, wins):
-        surprise = wins * _logistic(level[loser] - level[winner])
-        return np.stack([spread(winner, loser, surprise, -1), spread(winner, loser, stiffness(winner, loser, wins), 1)])
+    def curvature_along(direction: np.ndarray) -> np.ndarray:
+        def term(part: _Matchups) -> np.ndarray:
+            pull = part.wins * _slope(part.lead(level)) * part.lead(direction)
+            return part.per_faction(pull, -pull)
 
-    def curvature(direction: np.ndarray) -> np.ndarray:
-        def term(winner, loser, wins):
-            return spread(winner, loser, stiffness(winner, loser, wins) * (direction[winner] - direction[loser]), -1)
+        return total(term) + _slope(level) * direction
 
-        return total(term) + anchoring * direction
-
-    gradient, diagonal = total(slopes)
-    return _conjugate_gradient(curvature, gradient + 0.5 - beats_anchor, diagonal + anchoring)
+    gradient, diagonal = total(gradient_and_diagonal)
+    return _conjugate_gradient(curvature_along, gradient + 0.5 - _logistic(level), diagonal + _slope(level))
 
 
 def _conjugate_gradient(
@@ -117,3 +135,8 @@ def _conjugate_gradient(
 
 def _logistic(value: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0.0, -value))
+
+
+def _slope(value: np.ndarray) -> np.ndarray:
+    """The derivative of the logistic function."""
+    return _logistic(value) * _logistic(-value)

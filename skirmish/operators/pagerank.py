@@ -22,11 +22,13 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
     """
     base = 1 - damping
     edges = materialize(both_ways(simple_links(links)))
-    start = edges.groupBy("node").agg(F.count("*").alias("degree"))
-    state = store(start.withColumns({"rank": F.lit(1.0), "older": F.lit(1.0)}))
+    nodes = store(edges.groupBy("node").agg(F.count("*").alias("degree")), mean_degree=F.avg("degree"))
+    # Without directions, rank mostly follows degree, which makes a good first guess.
+    guess = base + damping * F.col("degree") / (nodes.metrics["mean_degree"] or 1.0)
+    ranks = nodes.rows.withColumns({"rank": guess, "older": guess})
 
     # Through a loop each node passes its own values on, so that a step reads the last one only once.
-    routes = edges.unionByName(state.rows.select("node", F.col("node").alias("neighbour")))
+    routes = edges.unionByName(nodes.rows.select("node", F.col("node").alias("neighbour")))
     is_loop = F.col("sender") == F.col("node")
     update = (base + damping * F.sum(F.when(~is_loop, F.col("rank") / F.col("degree")))).alias("update")
     own = [F.max(F.when(is_loop, F.col(name))).alias(name) for name in ("degree", "rank", "older")]
@@ -34,7 +36,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
 
     def step(ranks: DataFrame, weight: float) -> DataFrame:
         return (
-            routes.join(F.broadcast(ranks) if state.is_small else ranks, "node")
+            routes.join(F.broadcast(ranks) if nodes.is_small else ranks, "node")
             .withColumnsRenamed({"node": "sender", "neighbour": "node"})
             .groupBy("node")
             .agg(update, *own)
@@ -46,14 +48,14 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
     by_link = F.try_divide(F.max(F.abs(advance) / F.col("degree")), base * F.min(F.abs("update") / F.col("degree")))
 
     weights = _chebyshev_weights(damping)
-    steps_per_check = _STEPS_PER_CHECK if state.is_small else 1
+    steps_per_check = _STEPS_PER_CHECK if nodes.is_small else 1
     for _ in range(_MAX_STEPS // steps_per_check):
-        ranks = state.rows
         for weight in itertools.islice(weights, steps_per_check):
             ranks = step(ranks, weight)
         state = store(ranks, error=F.least(by_node, by_link))
+        ranks = state.rows
         if not state.count or state.metrics["error"] <= tolerance:
-            return state.rows.select("node", "degree", F.col("update").alias("rank"))
+            return ranks.select("node", "degree", F.col("update").alias("rank"))
     raise RuntimeError(f"ranks did not come within {tolerance} in {_MAX_STEPS} steps")
 
 

@@ -10,7 +10,7 @@ from skirmish.functions.clock import date_of
 from skirmish.game import curation, detection, feed, marts
 from skirmish.game.curation import ENCOUNTER_KEY
 from skirmish.plans import archive, compaction, gold, quarantine, reports, resolver, silver, weekly
-from skirmish.scratch import materialize
+from skirmish.scratch import materialize, store
 from skirmish.session import in_parallel
 from skirmish.sources.database import COMBAT_RESULTS
 from skirmish.sources.lake import Lake
@@ -82,8 +82,8 @@ def resolve_new_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     box.restore("alerts")
     resolver.resolve_new_alerts(box.database, box.lake)
     notifications = resolver.released_notifications(box.database, box.lake)
-    stored = notifications.join(box.database.read(COMBAT_RESULTS), schemas.NEW_COMBATS.names, "left_semi")
-    return stored.select(*notifications.columns)
+    combats = store(box.database.read(COMBAT_RESULTS).select(*schemas.NEW_COMBATS.names).distinct())
+    return notifications.join(combats.lookup, schemas.NEW_COMBATS.names, "left_semi").select(*notifications.columns)
 
 
 def archive_and_purge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ JOB_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Live and iterative jobs run the same plans over and over, so their compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the source line of every expression would add a delay to each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,9 +1,7 @@
 """A folder of Avro or Parquet files with a declared schema, and restart-safe ways to change it."""
 
 import dataclasses
-import json
 import logging
-import uuid
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skirmish import schemas
+from skirmish.functions import ColumnOrName
 from skirmish.scratch import Stored, store
 from skirmish.session import setting
 from skirmish.sources.files import Location
+from skirmish.sources.journal import Journal, Rewrite
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +34,11 @@ def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.range(0).selectExpr(*columns).limit(0)
 
 
+def partition_list(column: ColumnOrName) -> Column:
+    """An aggregate: the distinct values of a partition column, in the form that `Table` takes them."""
+    return F.collect_set(column).cast("array<string>")
+
+
 @dataclasses.dataclass(frozen=True)
 class Table:
     """One table of the lake. It has one writer at a time; every write returns its row count.
@@ -53,7 +58,7 @@ class Table:
         return self.location.spark
 
     def exists(self) -> bool:
-        return self.location.exists() or self._interrupted_rewrite() is not None
+        return self.location.exists() or self._journal.pending() is not None
 
     def partitions(self, only: Collection[str] | None = None) -> dict[str, Location]:
         """The folder of each stored partition, or of each that is also in `only`."""
@@ -71,25 +76,30 @@ class Table:
         With `only`, the files of other partitions are not even listed. After an interrupted
         rewrite, its partitions are served from the journal, so the table is always complete.
         """
-        pending = self._interrupted_rewrite()
+        pending = self._journal.pending()
         if pending is None:
             return self._scan(only)
-        journaled = self._journaled(pending["entry"])
         if not self.partition_by:
-            return journaled
-        if only is not None:
-            journaled = journaled.where(self._label.isin(*only))
-        intact = set(self.partitions() if only is None else only) - set(pending["partitions"])
-        return self._scan(intact).unionByName(journaled)
+            return pending.rows
+        intact = self._scan(set(self.partitions(only)) - pending.partitions)
+        return intact.unionByName(pending.rows if only is None else pending.rows.where(self.is_in(only)))
 
     def read_or_empty(self) -> DataFrame:
         """The whole table, or no rows if it does not exist yet."""
         return self.read() if self.exists() else empty_frame(self.spark, self.schema)
 
+    def is_in(self, partitions: Collection[str]) -> Column:
+        """Whether a row belongs in one of the partitions."""
+        return self._label.isin(*partitions)
+
+    def stage(self, rows: DataFrame, **metrics: Column) -> Stored:
+        """Compute `rows` once; the metric `partitions` lists those of this table that they touch."""
+        return store(rows, partitions=partition_list(self.partition_by[0]), **metrics)
+
     def append(self, rows: DataFrame) -> int:
         """Add rows."""
         self.recover()
-        return self._write(rows, self.location, "append")
+        return self._write(rows, "append")
 
     def append_once(self, rows: DataFrame, staging: Location) -> int:
         """Add rows exactly once, however often the call is repeated with the same `staging` folder.
@@ -97,12 +107,12 @@ class Table:
         The files are completed there and then moved in, so a repeat only moves what is left. This is
         the one write that may run beside another, as long as that one rewrites other partitions.
         """
+        staged, complete = dataclasses.replace(self, location=staging), staging / "_staged"
         written = 0
-        complete = staging / "_staged"
         if not complete.exists():
-            written = self._write(rows, staging, "overwrite")
+            written = staged._write(rows, "overwrite")
             complete.make_folder()
-        self.recover(only=dataclasses.replace(self, location=staging).partitions() if self.partition_by else None)
+        self.recover(only=staged.partitions() if self.partition_by else None)
         self.location.make_folder()
         depth = len(self.partition_by)
         for file in staging.glob("*=*/" * depth + "part-*"):
@@ -112,144 +122,120 @@ class Table:
     def replace(self, rows: DataFrame) -> int:
         """Replace the whole table with rows that can be computed again without it."""
         self.recover()
-        return self._write(rows, self.location, "overwrite")
+        return self._write(rows, "overwrite")
 
     def replace_partitions(self, rows: DataFrame) -> int:
         """Like `replace`, but only the folders that `rows` has rows for are replaced."""
         self.recover()
-        return self._write(rows, self.location, "overwrite", overwrite_mode="dynamic")
+        return self._write(rows, "overwrite", "dynamic")
 
     def rewrite(self, rows: DataFrame, partitions: Collection[str] = ()) -> int:
         """Replace `partitions`, or an unpartitioned table, with rows derived from the table itself.
 
-        The rows are first written to a journal. Whenever the job stops, readers get either the old
-        rows or the new ones, and the next write finishes the job.
+        Each of the partitions must keep some row. Whenever the job stops, readers get either the
+        old rows or the new ones, and the next write finishes the job.
         """
         self.recover()
-        entry = uuid.uuid4().hex
-        rows.select(*self.schema.names).write.parquet(str(self._journal / entry))
-        self._pending.write_text(json.dumps({"entry": entry, "partitions": sorted(partitions)}))
-        written = self._publish(entry)
-        (self._journal / entry).remove()
+        committed = self._journal.commit(rows, partitions)
+        written = self._publish(committed)
+        committed.folder.remove()
         return written
 
-    def stage(self, rows: DataFrame, **metrics: Column) -> Stored:
-        """Compute `rows` once; the metric `partitions` lists those of this table that they touch."""
-        return store(rows, partitions=F.collect_set(self.partition_by[0]).cast("array<string>"), **metrics)
-
-    def upsert(self, changes: DataFrame, key: Sequence[str]) -> Stored:
+    def upsert(self, changes: DataFrame, key: Sequence[str]) -> int:
         """Insert or replace rows by `key`, rewriting only the partitions that they fall in.
 
-        A key must always fall in the same partition. Returns the changes as they were applied.
+        A key must always fall in the same partition.
         """
         self.recover()
-        staged = self.stage(changes)
+        staged = self.stage(changes.select(*self.schema.names))
         touched = staged.metrics["partitions"]
         if self.partitions(touched):
-            current = self.read(touched)
-            changed = staged.lookup
-            same_key = [current[name].eqNullSafe(changed[name]) for name in key]
-            kept = current.join(changed, same_key, "left_anti")
-            self.rewrite(kept.unionByName(staged.rows.select(*self.schema.names)), touched)
+            current, changed = self.read(touched), staged.lookup
+            kept = current.join(changed, [current[name].eqNullSafe(changed[name]) for name in key], "left_anti")
+            self.rewrite(kept.unionByName(staged.rows), touched)
         elif touched:
             self.append(staged.rows)
-        return staged
+        return staged.count
 
     def recover(self, only: Collection[str] | None = None) -> None:
         """Finish an interrupted rewrite, unless it is of partitions outside `only`. Every write does this first."""
         if (self.location / "_spark_metadata").exists():
             raise ValueError(f"{self.location} belongs to a streaming file sink, which would hide new files")
-        pending = self._interrupted_rewrite()
-        if pending and (only is None or set(only) & set(pending["partitions"])):
+        pending = self._journal.pending()
+        if pending and (only is None or pending.partitions.intersection(only)):
             log.warning("finishing an interrupted rewrite of %s", self.location)
-            self._publish(pending["entry"])
+            self._publish(pending)
 
     @property
     def _label(self) -> Column:
         return F.col(self.partition_by[0]).cast("string")
 
     @property
-    def _journal(self) -> Location:
-        return self.location.parent / "_journal" / self.location.name
+    def _journal(self) -> Journal:
+        return Journal(self.location.parent / "_journal" / self.location.name, self.schema)
 
     @property
-    def _pending(self) -> Location:
-        return self._journal / "pending.json"
-
-    def _interrupted_rewrite(self) -> dict | None:
-        pending = self._pending
-        return json.loads(pending.read_text()) if pending.exists() else None
-
-    def _journaled(self, entry: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(str(self._journal / entry))
+    def _text_partition(self) -> str | None:
+        return next((name for name in self.partition_by if self.schema[name].dataType == schemas.TEXT), None)
 
     def _folder_pattern(self, only: Collection[str] | None) -> str:
         labels = "*" if only is None else "{" + ",".join(only) + "}"
         return f"{self.partition_by[0]}={labels}"
 
-    def _publish(self, entry: str) -> int:
-        rows = self._journaled(entry)
-        written = self._write(rows, self.location, "overwrite", overwrite_mode="dynamic")
-        if len(self.partition_by) > 1:
-            # A dynamic overwrite leaves alone a subfolder that has lost its last row.
-            subfolders = self._filed(rows).select(*self.partition_by).distinct()
-            for label, expected in subfolders.groupBy(self._label).count().collect():
-                folder = self.location / f"{self.partition_by[0]}={label}"
-                if len(folder.glob("*=*")) > expected:
-                    own = self._filed(rows.where(self._label == label)).drop(self.partition_by[0])
-                    _save(own, folder, self.file_format, self.partition_by[1:], "overwrite", "static")
-        self._pending.write_text(json.dumps(None))
-        return written
-
     def _scan(self, only: Collection[str] | None) -> DataFrame:
         folders = [self.location] if only is None else self.partitions(only).values()
         if not folders:
             return empty_frame(self.spark, self.schema)
         paths = [str(folder) for folder in folders]
         reader = self.spark.read.format(self.file_format).option("basePath", str(self.location))
-        text = self._text_partition()
+        text = self._text_partition
         # Restoring unfiled text costs the pruning on that column, so it is done only when needed.
         if text and self.location.count(f"{self._folder_pattern(only)}/{text}={_UNFILED}"):
             rows = reader.schema(schemas.schema(self.schema, **{_FULL_TEXT: schemas.TEXT})).load(paths)
             return rows.withColumn(text, F.coalesce(_FULL_TEXT, text)).select(*self.schema.names)
         return reader.schema(self.schema).load(paths).select(*self.schema.names)
 
-    def _text_partition(self) -> str | None:
-        return next((name for name in self.partition_by if self.schema[name].dataType == schemas.TEXT), None)
-
     def _filed(self, rows: DataFrame) -> DataFrame:
         """The rows as they are stored, with a usable folder name for any partition text."""
         rows = rows.select(*self.schema.names)
-        name = self._text_partition()
+        name = self._text_partition
         if name is None:
             return rows
         text = F.col(name)
         # The folder names that Spark and Hadoop give a meaning to all end in an underscore.
         unfit = (F.octet_length(text) > _MAX_LABEL_BYTES) | text.endswith("_") | text.contains("\0")
-        label = F.when(unfit, _UNFILED).otherwise(text)
+        label = F.when(unfit, _UNFILED).otherwise(F.nullif(text, F.lit("")))
         return rows.withColumns({_FULL_TEXT: F.when(unfit, text), name: label})
 
-    def _write(self, rows: DataFrame, target: Location, mode: str, overwrite_mode: str = "static") -> int:
-        written = _save(self._filed(rows), target, self.file_format, self.partition_by, mode, overwrite_mode)
+    def _write(self, rows: DataFrame, mode: str, overwrite_mode: str = "static") -> int:
+        """Write few, evenly sized files: rebalancing splits a heavy partition and gathers light ones."""
+        rows = self._filed(rows)
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
+        seen = Observation()
+        writer = rows.observe(seen, F.count("*").alias("rows")).write.format(self.file_format).mode(mode)
+        writer = writer.partitionBy(*self.partition_by).option("partitionOverwriteMode", overwrite_mode)
+        # Opening files dominates a small write, so its folders stay spread over several tasks.
+        with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16KB"):
+            writer.save(str(self.location))
+        written = seen.get["rows"]
         log.info("wrote %d rows to %s", written, self.location)
         return written
 
+    def _publish(self, rewrite: Rewrite) -> int:
+        written = self._write(rewrite.rows, "overwrite", "dynamic")
+        if len(self.partition_by) > 1:
+            # A dynamic overwrite leaves alone a subfolder that has lost its last row. Such a
+            # partition is replaced once more, as a table of its own.
+            subfolders = self._filed(rewrite.rows).select(*self.partition_by).distinct()
+            for label, expected in subfolders.groupBy(self._label).count().collect():
+                inner = self._as_table(label)
+                if len(inner.partitions()) > expected:
+                    inner._write(rewrite.rows.where(self.is_in([label])), "overwrite")
+        self._journal.settle()
+        return written
 
-def _save(
-    rows: DataFrame,
-    target: Location,
-    file_format: str,
-    partition_by: Sequence[str],
-    mode: str,
-    overwrite_mode: str,
-) -> int:
-    """Write few, evenly sized files: rebalancing splits a heavy partition and gathers light ones."""
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
-    seen = Observation()
-    writer = rows.observe(seen, F.count("*").alias("rows")).write.format(file_format).mode(mode)
-    writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", overwrite_mode)
-    # Opening files dominates a small write, so its folders stay spread over several tasks.
-    with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16KB"):
-        writer.save(str(target))
-    return seen.get["rows"]
+    def _as_table(self, partition: str) -> "Table":
+        outer, *inner = self.partition_by
+        schema = T.StructType([field for field in self.schema if field.name != outer])
+        return Table(self.location / f"{outer}={partition}", schema, tuple(inner), self.file_format)

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skirmish import schemas
-from skirmish.analytics import audits, encounters, estimates, queries
+from skirmish.analytics import encounters, estimates, intake, queries
 from skirmish.catalog import plain_sql
 from skirmish.functions.geo import EARTH_RADIUS_M
 from skirmish.operators.polyline import douglas_peucker
@@ -28,8 +28,8 @@ def metres_to_arc(place: tuple, start: tuple, end: tuple) -> float:
         between = [x + share * (y - x) for x, y in zip(a, b, strict=True)]
         return math.dist(point, [value / (math.hypot(*between) or 1.0) for value in between])
 
-    low, high = 0.0, 1.0
-    while (high - low) * metres(*start, *end) > 0.001:
+    low, high, length_m = 0.0, 1.0, metres(*start, *end)
+    while (high - low) * length_m > 0.001:
         left, right = (2 * low + high) / 3, (low + 2 * high) / 3
         low, high = (low, right) if chord(left) < chord(right) else (left, high)
     return EARTH_RADIUS_M * min(chord(0.0), chord(low), chord(1.0))
@@ -80,7 +80,7 @@ def test_nearest_opponent_is_the_same_when_searched_as_in_a_crowd(spark, snapsho
 def test_a_repeated_name_does_not_hide_the_other_fields_of_a_payload(spark):
     # This faulty payload is made up for the test.
     bronze = frame(spark, schemas.BRONZE_POSITIONS, [{"msg_value": '{"ts":1,"ts":2,"Status":null}'}])
-    fields = audits.payload_field_drift(bronze).select("field_name", "json_type", "expected")
+    fields = intake.payload_field_drift(bronze).select("field_name", "json_type", "expected")
     assert_same_rows(fields, [("ts", "number", True), ("Status", "null", False)])
 
 

@@ -150,6 +150,14 @@ def test_merging_the_same_results_again_rewrites_no_file(spark, lake):
     assert files_in(lake.silver_combats.location) == files
 
 
+def test_a_merge_rewrites_only_the_dates_on_which_a_stored_row_changes(spark, lake):
+    silver.merge_combats(lake, frame(spark, schemas.COMBATS, [combat(5), combat(6, DAY_MS)]))
+    only_added_to = files_in(lake.silver_combats.location / "date=2024-01-06")
+    silver.merge_combats(lake, frame(spark, schemas.COMBATS, [combat(7, 1), combat(1, DAY_MS), combat(8, DAY_MS + 1)]))
+    assert only_added_to < files_in(lake.silver_combats.location)
+    assert_same_rows(lake.silver_combats.read().select("id"), [(1,), (5,), (7,), (8,)])
+
+
 @pytest.mark.parametrize("skip", [1, 2], ids=["while silver is rewritten", "before the marts are"])
 def test_a_refresh_may_be_stopped_and_repeated_and_reads_no_other_date(spark, lake, skip):
     lake.silver_positions.replace(curation.curate_readings(frame(spark, schemas.READINGS, READINGS)))

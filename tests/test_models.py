@@ -165,8 +165,11 @@ def test_load_forecast_is_zero_without_history(spark):
 def test_what_happens_in_the_test_week_changes_no_prediction(spark, season, predict, outcome):
     readings = load(spark, season, "position_readings")
     quieter = readings.where((F.col("received_at") < start_of_test_week(season)) | (F.hash("device_id") > 0))
-    whole, thinned = ({row[:-1]: row[-1] for row in rows_of(predict(rows).drop(outcome))} for rows in (readings, quieter))
-    assert thinned == pytest.approx(whole)
+
+    def predictions(rows) -> dict[tuple, float]:
+        return {row[:-1]: row[-1] for row in rows_of(predict(rows).drop(outcome))}
+
+    assert predictions(quieter) == pytest.approx(predictions(readings))
 
 
 def test_next_position_is_as_good_as_staying_put_or_carrying_on(spark, season):
@@ -174,7 +177,8 @@ def test_next_position_is_as_good_as_staying_put_or_carrying_on(spark, season):
     cases = select(
         season,
         f"""SELECT device_id, ts, lead(ts) OVER track - ts, [latitude, longitude],
-                   [2 * latitude - from_latitude, 2 * longitude - from_longitude], lead([latitude, longitude]) OVER track
+                   [2 * latitude - from_latitude, 2 * longitude - from_longitude],
+                   lead([latitude, longitude]) OVER track
             FROM steps WINDOW track AS (PARTITION BY device_id ORDER BY ts)
             QUALIFY ts >= {cutoff} AND ts - from_ts BETWEEN 10000 AND 20000""",
     )

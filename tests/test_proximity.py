@@ -63,7 +63,8 @@ def test_applies_every_kind_of_condition_and_keeps_repeats(spark, crowd_rows):
 
 
 def test_coordinates_out_of_range_wrap_and_those_not_finite_match_nothing(spark):
-    places = [(91.0, 181.0), (89.0, 1.0), (0.0, 360.0), (0.0, 0.0), *[(math.nan, 0.0), (0.0, math.inf), (None, 0.0)] * 2]
+    places = [(91.0, 181.0), (89.0, 1.0), (0.0, 360.0), (0.0, 0.0)]
+    places += [(math.nan, 0.0), (0.0, math.inf), (None, 0.0)] * 2
     table = frame(spark, "id INT, latitude DOUBLE, longitude DOUBLE", [(n, *place) for n, place in enumerate(places)])
     assert_same_rows(pairs_within(table, table, 50.0, ascending=["id"]).select("id_a", "id_b"), [(0, 1), (2, 3)])
 

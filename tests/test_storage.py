@@ -194,5 +194,5 @@ def test_a_kafka_address_gives_the_connector_its_options(spark):
     assert topic.read_options() == servers | subscription
     assert topic.write_options() == servers | {"topic": "tracks", "kafka.acks": "all"}
 
-    columns = "key BINARY, value BINARY, topic STRING, partition INT, offset LONG, timestamp TIMESTAMP, timestampType INT"
-    assert from_kafka(frame(spark, columns, [])).schema == schemas.MESSAGES
+    columns = "key BINARY, value BINARY, topic STRING, partition INT, offset LONG, timestamp TIMESTAMP"
+    assert from_kafka(frame(spark, f"{columns}, timestampType INT", [])).schema == schemas.MESSAGES
