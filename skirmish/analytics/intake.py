@@ -92,12 +92,12 @@ def clock_offsets(readings: DataFrame) -> DataFrame:
     )
 
 
-def partition_load(messages: DataFrame) -> DataFrame:
+def partition_load(bronze: DataFrame) -> DataFrame:
     """Per day and partition of the topic: its share of the messages, and the key that sends it the most."""
     partition = ["date", "topic", "msg_partition"]
     per_key = (
-        messages.withColumn("date", date_of("kafka_ts"))
-        .groupBy(*partition, F.col("msg_key").cast("string").alias("key"))
+        bronze.withColumnRenamed("ingest_date", "date")
+        .groupBy(*partition, "msg_key")
         .agg(F.count("*").alias("messages"), F.sum(F.octet_length("msg_value")).alias("bytes"))
     )
     whole_topic = F.sum("nb_messages").over(Window.partitionBy("date", "topic"))
@@ -106,7 +106,7 @@ def partition_load(messages: DataFrame) -> DataFrame:
         .agg(
             F.sum("messages").alias("nb_messages"),
             F.coalesce(F.sum("bytes"), F.lit(0)).alias("nb_bytes"),
-            F.min(F.struct(-F.col("messages"), "key"))["key"].alias("top_key"),
+            F.min(F.struct(-F.col("messages"), "msg_key"))["msg_key"].alias("top_key"),
             (F.max("messages") / F.sum("messages")).alias("top_key_share"),
         )
         .withColumn("topic_share", F.col("nb_messages") / whole_topic)

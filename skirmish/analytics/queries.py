@@ -60,8 +60,8 @@ def device_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How evenly each day's messages spread over the topic's partitions, and which keys weigh most."""
-    return intake.partition_load(load(spark, data_dir, "position_messages"))
+    """How evenly each day's landed messages spread over the topic's partitions, and which keys weigh most."""
+    return intake.partition_load(load(spark, data_dir, "bronze_positions"))
 
 
 def alert_combat_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 WITH sent AS (
     SELECT *, count(*) OVER (PARTITION BY ingest_date, topic, msg_partition, msg_key) AS of_key,
            count(*) OVER (PARTITION BY ingest_date, topic) AS of_topic
-    FROM payloads WHERE origin = 'topic'
+    FROM bronze_positions
 )
 SELECT ingest_date AS date, topic, msg_partition, count(*) AS nb_messages,
        coalesce(sum(strlen(msg_value)), 0)::BIGINT AS nb_bytes,

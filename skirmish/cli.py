@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from skirmish import schemas
 from skirmish.catalog import all_queries
 from skirmish.game import curation
-from skirmish.plans import adoption, archive, compaction, gold, quarantine, reports, resolver, silver, weekly
+from skirmish.plans import adoption, archive, compaction, export, gold, quarantine, reports, resolver, silver, weekly
 from skirmish.rules import ALERT_RADIUS_M
 from skirmish.scratch import scratch_scope
 from skirmish.session import build_session
@@ -263,6 +263,20 @@ def audit(job: Job) -> None:
     tally.orderBy("ingest_date", ascending=False).show(job.options.rows, truncate=False)
 
 
+@command(
+    "export",
+    LAKE,
+    Option("--output", "new folder for the snapshot", required=True),
+    Option("--database", "JDBC URL of the operational database, to include its tables", "SKIRMISH_DATABASE"),
+    Option("--since", "first ingest date to export", type=date.fromisoformat, default=date.min),
+    Option("--before", "first ingest date to leave out", type=date.fromisoformat, default=date.max),
+)
+def export_snapshot(job: Job) -> None:
+    """Take a snapshot of bronze and the database."""
+    database = job.database if job.options.database else None
+    export.export_snapshot(job.lake, database, job.options.output, job.options.since, job.options.before)
+
+
 @command(
     "query",
     Option("name", "one of: %(choices)s", choices=all_queries(), metavar="NAME"),

@@ -29,7 +29,7 @@ def compact(bronze: Table, since: date = date.min, before: date = date.max) -> C
     point leaves the table complete and readable.
     """
     bronze.recover()
-    days = [day for day in bronze.partitions() if since <= date.fromisoformat(day) < before]
+    days = bronze.dates(since, before)
     files_before = bronze.file_count(days)
     if not files_before:
         return Compaction()

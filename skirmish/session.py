@@ -9,12 +9,12 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Streaming state grows with the number of devices, so it is kept off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    # Streaming state grows with the number of devices, so it is kept off the heap and saved as changes.
+    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Live and iterative jobs run the same plans over and over, so their compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the source line of every expression would add a delay to each micro-batch.

@@ -10,7 +10,7 @@ from skirmish.session import in_parallel
 from skirmish.sources.database import TABLES, Database
 from skirmish.sources.files import java_class
 from skirmish.sources.lake import Lake
-from skirmish.sources.snapshot import load
+from skirmish.sources.snapshot import bronze_tables, load
 
 DATABASE_SETTING = "spark.skirmish.sandbox.database"
 
@@ -69,11 +69,7 @@ class Sandbox:
 
     def restore(self, *tables: str) -> None:
         """Put each named table back where it was exported from: the database or the bronze zone."""
-        bronze = {
-            "bronze_positions": self.lake.bronze_positions,
-            "archived_alerts": self.lake.bronze_alerts,
-            "archived_combats": self.lake.bronze_combats,
-        }
+        bronze = bronze_tables(self.lake)
         jobs = {}
         for table in tables:
             write = partial(self.database.restore, table=table) if table in TABLES else bronze[table].append

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skirmish import schemas
 from skirmish.sources.files import Location
+from skirmish.sources.lake import Lake
+from skirmish.sources.table import Table
 
 SCHEMAS = {
     "position_readings": schemas.READINGS,
@@ -16,6 +18,15 @@ SCHEMAS = {
 }
 
 
+def bronze_tables(lake: Lake) -> dict[str, Table]:
+    """The bronze tables of a lake, by their names in a snapshot."""
+    return {
+        "bronze_positions": lake.bronze_positions,
+        "archived_alerts": lake.bronze_alerts,
+        "archived_combats": lake.bronze_combats,
+    }
+
+
 def locate(spark: SparkSession, data_dir: str, table: str) -> Location:
     """The file, or folder of files, that holds one table of the snapshot."""
     return Location(spark, data_dir) / f"{table}.parquet"

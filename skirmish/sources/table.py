@@ -3,6 +3,7 @@
 import dataclasses
 import logging
 from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +66,10 @@ class Table:
         folders = self.location.glob(self._folder_pattern(only))
         return {folder.name.partition("=")[2]: folder for folder in folders}
 
+    def dates(self, since: date, before: date) -> list[str]:
+        """The stored partitions of a table by date, from `since` up to but excluding `before`."""
+        return [day for day in self.partitions() if since <= date.fromisoformat(day) < before]
+
     def file_count(self, only: Collection[str] | None = None) -> int:
         """The number of data files in all partitions, or in those in `only`."""
         subfolders = "/*=*" * (len(self.partition_by) - 1)

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from skirmish.session import JOB_SETTINGS
+from skirmish.session import JOB_SETTINGS, STATE_STORE_SETTING
 from skirmish.sources.database import Database
 from skirmish.sources.lake import Lake
 from skirmish.sources.sandbox import scratch_database
@@ -16,9 +16,11 @@ from tests.support import sample_dir, write_snapshot
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session that retries a failed task once. Its time zone is far from UTC, which must not matter."""
+    # The default state store opens much faster. The test of the live commands uses the real one.
+    settings = {name: value for name, value in JOB_SETTINGS.items() if name != STATE_STORE_SETTING}
     session = (
         SparkSession.builder.master("local[*,2]")
-        .config(map=JOB_SETTINGS)
+        .config(map=settings)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

@@ -1,12 +1,15 @@
 """The commands, run in the order in which data flows."""
 
 import json
+from collections.abc import Iterator
 
 import pytest
 
 from skirmish import schemas
 from skirmish.cli import build_parser, main
 from skirmish.game.curation import raw_envelope
+from skirmish.game.queries import row_counts
+from skirmish.session import JOB_SETTINGS, STATE_STORE_SETTING, setting
 from skirmish.sources.table import AVRO
 from skirmish.sources.topic import open_topic
 from tests.made_up import DAY_MS, alert, combat, reading
@@ -14,10 +17,12 @@ from tests.support import assert_same_rows, rows_of, write_snapshot
 
 
 @pytest.fixture
-def deployment(monkeypatch, tmp_path, database, lake) -> None:
+def deployment(monkeypatch, spark, tmp_path, database, lake) -> Iterator[None]:
     monkeypatch.setenv("SKIRMISH_LAKE", str(lake.root))
     monkeypatch.setenv("SKIRMISH_DATABASE", database.url)
     monkeypatch.setenv("SKIRMISH_TOPIC", str(tmp_path / "topic"))
+    with setting(spark, STATE_STORE_SETTING, JOB_SETTINGS[STATE_STORE_SETTING]):
+        yield
 
 
 def run(*commands: str) -> None:
@@ -50,6 +55,10 @@ def test_from_readings_to_the_dashboard_and_on_through_a_second_day(deployment,
     assert lake.feed.read_text() == refreshed
     assert rows_of(lake.rejected_messages.read().select("reason")) == [("no_device",)]
 
+    run(f"export --output {tmp_path}/monday --since 2024-01-08")
+    sizes = {table: count for table, count in rows_of(row_counts(lake.spark, f"{tmp_path}/monday")) if count}
+    assert sizes == {"position_readings": 2, "bronze_positions": 2, "archived_alerts": 1, "archived_combats": 1}
+
 
 def test_live_tables_are_filled_from_the_topic_and_from_exports(deployment, tmp_path, lake, database):
     publish(tmp_path, reading("a", "red"), reading("b", "blue"), reading("a", "red", 90_000))
