@@ -64,7 +64,8 @@ def _movement_signals(readings: DataFrame) -> DataFrame:
     return _one_row_per_signal(
         steps.agg(
             F.count("step_ms").alias("trials"),
-            F.count_if(is_impossible()).alias("jumps"),
+            # One bad fix makes two jumps, out and back, and happens to everyone.
+            F.greatest(F.count_if(is_impossible()) - 2, F.lit(0)).alias("jumps"),
             F.count_if((F.col("speed_mps") > SPRINT_MPS) & ~is_impossible()).alias("speeding"),
             F.count_if(F.col("step_m") == 0).alias("frozen"),
             F.count_if(F.col("step_ms") < OFF_BEAT_MS).alias("off_beat"),

@@ -236,7 +236,7 @@ def test_cheats_rank_above_a_champion_and_a_player_with_one_bad_fix(spark, tmp_p
 
     honest = [f"honest {number}" for number in range(30)]
     readings = [row for device in honest[1:] for row in track(device, [20.0 * step for step in range(60)])]
-    readings += track(honest[0], [9_000.0 if step == 7 else 20.0 * step for step in range(60)])
+    readings += track(honest[0], [0.0, 9_000.0, 40.0, 60.0])
     readings += track("teleporter", [5_000.0 * (step % 2) for step in range(60)])
     bouts = [pair for a, b in itertools.pairwise(honest) for pair in [(a, b), (b, a)] * 3] + [("farmer", "dummy")] * 40
     bouts += [("champion", device) for device in honest] * 2
@@ -249,6 +249,7 @@ def test_cheats_rank_above_a_champion_and_a_player_with_one_bad_fix(spark, tmp_p
     ranked = rows_of(queries.spoofing_scores(spark, data_dir).orderBy("place").select("device_id", "top_signal"))
     assert len(ranked) == len(honest) + 4
     assert dict(ranked[:3]) == {"teleporter": "jumps", "farmer": "farmed", "dummy": "thrown"}
+    assert dict(ranked)[honest[0]] != "jumps"
 
 
 @pytest.mark.parametrize(
