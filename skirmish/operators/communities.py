@@ -4,7 +4,7 @@ All nodes weigh their options at once, in joins and partial aggregates. When few
 each community becomes one node of a smaller graph and the same is done again.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skirmish.operators.graph import both_ways
@@ -73,7 +73,7 @@ def _sweep(edges: DataFrame, labels: Stored, total: float, seed: int) -> Stored:
     gain = F.round(F.col("pull") - F.col("strength") * others / total, 9)
 
     # Moves only go from a lighter community to a heavier one, or neighbours would swap for ever.
-    def standing(community: str, volume: str):
+    def standing(community: str, volume: str) -> Column:
         return F.struct(F.round(volume, 9).alias("volume"), F.xxhash64(community, F.lit(seed)).alias("luck"))
 
     choices = (

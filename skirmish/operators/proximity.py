@@ -94,6 +94,15 @@ def within_radius(pairs: DataFrame, radius_m: float) -> DataFrame:
     return pairs.withColumn("distance_m", distance).where(F.col("distance_m") < radius_m)
 
 
+def possibly_near(
+    rows: DataFrame, others: DataFrame, radius_m: float, same: Sequence[str] = (), close: tuple[str, int] | None = None
+) -> DataFrame:
+    """Some of `rows`, including all that have a match among `others`. If those are few, `rows` are not shuffled."""
+    near = _Nearness(radius_m, same, close)
+    reached = store(near.in_cells(others, visiting=True).select("_cell").distinct())
+    return near.in_cells(rows, visiting=False).join(reached.lookup, "_cell", "semi").drop("_cell")
+
+
 def has_crowd(rows: DataFrame, radius_m: float, same: Sequence[str] = (), crowd_rows: int = CROWD_ROWS) -> bool:
     """Whether a join of `rows` with themselves would find more than `crowd_rows` in one cell."""
     return not _crowded([_Nearness(radius_m, same, None).in_cells(rows, visiting=False)], crowd_rows).isEmpty()

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from skirmish.functions.payload import is_json_object
@@ -57,7 +57,7 @@ def audit_payloads(bronze: DataFrame, quarantine: Table) -> DataFrame:
         .withColumn("is_kept", ~is_rejected & (F.col("ingest_date") == first_day))
     )
 
-    def messages_with(why: str | None):
+    def messages_with(why: str | None) -> Column:
         return F.sum(F.when(F.col("reason").eqNullSafe(why), F.col("count")).otherwise(0))
 
     return copies.groupBy("ingest_date").agg(

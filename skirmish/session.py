@@ -30,6 +30,11 @@ def build_session(job: str) -> SparkSession:
     return SparkSession.builder.appName(f"skirmish-{job}").config(map=JOB_SETTINGS).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Hold a session setting for the length of a block; the last thread to leave restores it."""

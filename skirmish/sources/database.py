@@ -38,12 +38,13 @@ class _Dialect:
     jdbc_class: str
     double_type: str
     units_per_character: int
+    stores_nul: bool
 
 
 _DIALECTS = {
-    "postgresql": _Dialect("org.postgresql.Driver", "DOUBLE PRECISION", 1),
+    "postgresql": _Dialect("org.postgresql.Driver", "DOUBLE PRECISION", 1, stores_nul=False),
     # Derby's doubles cannot hold NaN, so they are kept as text, and it counts UTF-16 units.
-    "derby": _Dialect("org.apache.derby.iapi.jdbc.AutoloadedDriver", "VARCHAR(32)", 2),
+    "derby": _Dialect("org.apache.derby.iapi.jdbc.AutoloadedDriver", "VARCHAR(32)", 2, stores_nul=True),
 }
 
 
@@ -66,6 +67,7 @@ class Transaction:
         return None if text is None else int(text)
 
     def table_names(self) -> set[str]:
+        """The tables of the current schema, in lower case."""
         listing = self._connection.getMetaData().getTables(None, self._connection.getSchema(), "%", None)
         names = set()
         with closing(listing):
@@ -74,6 +76,7 @@ class Transaction:
         return names
 
     def undo(self) -> None:
+        """Take back the statements so far."""
         self._connection.rollback()
 
 
@@ -91,8 +94,14 @@ class Database:
     connections: int = 16
     table_prefix: str = ""
 
+    @property
+    def stores_nul(self) -> bool:
+        """Whether text may hold the character with code 0."""
+        return self._dialect.stores_nul
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
+        """Commit what the block does, or nothing if it raises."""
         properties = java_class(self.spark, "java.util.Properties")()
         for name, value in self.options.items():
             properties.setProperty(name, value)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -63,20 +64,19 @@ class Location:
         return self._path.toUri().getPath() if self._fs.getScheme() == "file" else None
 
     def read_text(self) -> str:
-        stream = self._fs.open(self._path)
-        try:
+        with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8")
-        finally:
-            stream.close()
 
     def write_text(self, text: str) -> None:
         """Replace this file in one step: a reader sees the old text or the new, never a part."""
         draft = self.parent / f"_{self.name}.{uuid.uuid4().hex}"
-        stream = self._fs.create(draft._path)
-        try:
+        with closing(self._fs.create(draft._path)) as stream:
             stream.write(text.encode("utf-8"))
-        finally:
-            stream.close()
+        if not self._fs.rename(draft._path, self._path):
+            self._overwrite_with(draft)
+
+    def _overwrite_with(self, draft: Location) -> None:
+        """Stores such as HDFS only rename onto an existing file through this second interface."""
         rename = java_class(self.spark, "org.apache.hadoop.fs.Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE

@@ -1,12 +1,13 @@
 """A throwaway lake and database, for running a job against a snapshot without touching production."""
 
+import os
 import uuid
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skirmish.scratch import scratch_folder
-from skirmish.session import in_parallel
+from skirmish.session import in_parallel, is_local
 from skirmish.sources.database import TABLES, Database
 from skirmish.sources.files import java_class
 from skirmish.sources.lake import Lake
@@ -16,13 +17,14 @@ DATABASE_SETTING = "spark.skirmish.sandbox.database"
 
 # Derby latches the page that it appends to, so further writers only wait for each other.
 _EMBEDDED_CONNECTIONS = 2
-# Derby's defaults suit single-row transactions. These suit bulk loads.
+# Derby's defaults suit single-row transactions. These suit bulk loads, and leave no log file behind.
 _EMBEDDED_TUNING = {
     "derby.storage.pageSize": "32768",
     "derby.storage.pageCacheSize": "256",
     "derby.storage.logBufferSize": "1048576",
     "derby.storage.indexStats.auto": "false",
     "derby.language.sequence.preallocator": "100000",
+    "derby.stream.error.file": os.devnull,
 }
 
 
@@ -41,16 +43,22 @@ def scratch_database(spark: SparkSession) -> Database:
     if url := spark.conf.get(DATABASE_SETTING, None):
         database = Database(spark, url, table_prefix=f"sandbox_{uuid.uuid4().hex[:12]}_")
     else:
-        folder = scratch_folder(spark, "database").local_path()
-        if folder is None or spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {DATABASE_SETTING} to a JDBC URL that every executor can reach")
-        for name, value in {**_EMBEDDED_TUNING, "derby.stream.error.file": f"{folder}/derby.log"}.items():
-            java_class(spark, "java.lang.System").setProperty(name, value)
-        database = Database(spark, f"jdbc:derby:{folder}/game;create=true", connections=_EMBEDDED_CONNECTIONS)
+        database = _embedded_database(spark)
     database.create_tables()
     return database
 
 
+def _embedded_database(spark: SparkSession) -> Database:
+    """Derby keeps its files in scratch space if that is a local disk, and in memory otherwise."""
+    if not is_local(spark):
+        raise RuntimeError(f"set {DATABASE_SETTING} to a JDBC URL that every executor can reach")
+    for name, value in _EMBEDDED_TUNING.items():
+        java_class(spark, "java.lang.System").setProperty(name, value)
+    folder = scratch_folder(spark, "database")
+    place = folder.local_path() or f"memory:{folder.name}"
+    return Database(spark, f"jdbc:derby:{place}/game;create=true", connections=_EMBEDDED_CONNECTIONS)
+
+
 class Sandbox:
     """A scratch lake and database into which tables of a snapshot are restored unchanged."""
 

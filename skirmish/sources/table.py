@@ -184,8 +184,9 @@ class Table:
         return next((name for name in self.partition_by if self.schema[name].dataType == schemas.TEXT), None)
 
     def _folder_pattern(self, only: Collection[str] | None) -> str:
-        labels = "*" if only is None else "{" + ",".join(only) + "}"
-        return f"{self.partition_by[0]}={labels}"
+        """A single partition is named outright, which spares listing the folders of all others."""
+        labels = ["*"] if only is None else list(only)
+        return f"{self.partition_by[0]}=" + (labels[0] if len(labels) == 1 else "{" + ",".join(labels) + "}")
 
     def _scan(self, only: Collection[str] | None) -> DataFrame:
         folders = [self.location] if only is None else self.partitions(only).values()

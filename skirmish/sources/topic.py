@@ -1,6 +1,8 @@
 """The positions topic: Kafka, or a folder of Parquet files with the same records."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,6 @@ from skirmish.scratch import materialize
 from skirmish.sources.files import Location
 from skirmish.sources.table import Table
 
-_KAFKA_SCHEME = "kafka://"
 _MESSAGES_PER_BLOCK = 1_000_000
 
 # Spark's names for the fields of a Kafka record, and ours.
@@ -33,32 +34,35 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a Kafka cluster. Needs the spark-sql-kafka package."""
+    """A topic on a Kafka cluster. Needs the spark-sql-kafka package, to which any `options` are passed on."""
 
     spark: SparkSession
     servers: str
     name: str = TOPIC_NAME
     max_per_trigger: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read_options(self) -> dict[str, str]:
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            # Otherwise there is one task per partition, however much one device floods its own.
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
         }
         if self.max_per_trigger:
             options["maxOffsetsPerTrigger"] = str(self.max_per_trigger)
-        return options
+        return {**options, **self.options}
 
     def write_options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all"}
+        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all", **self.options}
 
     def stream(self) -> DataFrame:
         """Every message from the earliest offset on, at most `max_per_trigger` in a batch."""
         return from_kafka(self.spark.readStream.format("kafka").options(**self.read_options()).load())
 
     def publish(self, messages: DataFrame) -> None:
-        """Send `msg_key` and `msg_value`. The producer picks the partition by key."""
+        """Send `msg_key` and `msg_value`. The producer picks the partition by key and stamps the time."""
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         records.write.format("kafka").options(**self.write_options()).save()
 
@@ -113,8 +117,9 @@ type Topic = KafkaTopic | FileTopic
 
 
 def open_topic(spark: SparkSession, address: str, max_per_trigger: int | None = None) -> Topic:
-    """The topic at `kafka://host:port[,host:port][/name]`, or the folder that `address` names."""
-    if address.startswith(_KAFKA_SCHEME):
-        servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
-        return KafkaTopic(spark, servers, name or TOPIC_NAME, max_per_trigger)
+    """The topic at `kafka://host:port[,host:port][/name][?option=value&...]`, or the folder that `address` names."""
+    parts = urlsplit(address)
+    if parts.scheme == "kafka":
+        name = parts.path.strip("/") or TOPIC_NAME
+        return KafkaTopic(spark, parts.netloc, name, max_per_trigger, dict(parse_qsl(parts.query)))
     return FileTopic(Location(spark, address), max_per_trigger=max_per_trigger)

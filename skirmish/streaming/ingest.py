@@ -1,15 +1,21 @@
 """From the topic into the lake."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skirmish.game.curation import READING_KEY, curate_positions, raw_envelope
+from skirmish.scratch import Stored
 from skirmish.sources.files import Location
 from skirmish.sources.lake import Lake
 from skirmish.sources.table import Table
 from skirmish.streaming.batches import Batch, start_batches
 
+_MAX_PUSHED_SPANS = 100
+
 
 def land_stream(
     stream: DataFrame, table: Table, checkpoint: Location, every_s: float | None = None
@@ -35,11 +41,21 @@ def start_curation(messages: DataFrame, lake: Lake, every_s: float | None = None
     silver = lake.silver_positions
 
     def add_new(batch: Batch) -> None:
-        arrived = silver.stage(curate_positions(batch.rows), first=F.min("ts"), last=F.max("ts"))
-        in_span = F.col("ts").between(arrived.metrics["first"], arrived.metrics["last"])
-        known = silver.read(arrived.metrics["partitions"]).where(in_span).select(*READING_KEY)
-        if arrived.is_small:
-            known = known.join(arrived.lookup, list(READING_KEY), "left_semi")
-        silver.append(arrived.rows.join(known, list(READING_KEY), "left_anti"))
+        silver.recover()
+        silver.append(_not_yet_stored(silver.stage(curate_positions(batch.rows)), silver))
 
     return start_batches(messages, lake.checkpoint("curation"), add_new, every_s)
+
+
+def _not_yet_stored(arrived: Stored, silver: Table) -> DataFrame:
+    dates = silver.partitions(arrived.metrics["partitions"])
+    if not dates:
+        return arrived.rows
+    known = silver.read(dates).select(*READING_KEY)
+    if len(dates) <= _MAX_PUSHED_SPANS:
+        # With a span per date, files that end before it are skipped even if some clock shows 1970.
+        spans = arrived.rows.where(silver.is_in(dates)).groupBy("date").agg(F.min("ts"), F.max("ts")).collect()
+        known = known.where(reduce(or_, (F.col("ts").between(first, last) for _, first, last in spans)))
+    if arrived.is_small:
+        known = known.join(arrived.lookup, list(READING_KEY), "left_semi")
+    return arrived.rows.join(known, list(READING_KEY), "left_anti")

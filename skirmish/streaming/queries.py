@@ -1,9 +1,11 @@
 """Each live job rehearsed on a snapshot: the recording is replayed, and the outcome is read back."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from skirmish import schemas
 from skirmish.game import curation
@@ -21,7 +23,7 @@ _READINGS = ["position_readings"]
 _RESUMED_DELIVERIES = 3
 
 
-def _detected(spark: SparkSession, data_dir: str, start_detector) -> Sandbox:
+def _detected(spark: SparkSession, data_dir: str, start_detector: Callable[..., StreamingQuery]) -> Sandbox:
     """A sandbox whose database holds the alerts that a detector raises on the recorded messages."""
     box = Sandbox(spark, data_dir)
     replay(spark, data_dir, _MESSAGES, partial(start_detector, database=box.database, lake=box.lake))
@@ -46,7 +48,7 @@ def land_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze alerts after the operational alerts have been archived as a stream."""
     lake = scratch_lake(spark)
 
-    def start(alerts: DataFrame):
+    def start(alerts: DataFrame) -> StreamingQuery:
         dated = curation.with_archive_date(alerts)
         return ingest.land_stream(dated, lake.bronze_alerts, lake.checkpoint("alert-archive"))
 
@@ -59,7 +61,7 @@ def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = scratch_lake(spark)
     received = Table(lake.root / "received", schemas.READINGS)
 
-    def start(messages: DataFrame):
+    def start(messages: DataFrame) -> StreamingQuery:
         return ingest.land_stream(curation.to_readings(messages), received, lake.checkpoint("subscriber"))
 
     replay(spark, data_dir, _MESSAGES, start)

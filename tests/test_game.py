@@ -55,13 +55,15 @@ def test_first_broken_constraint_is_named_and_lengths_count_code_points(spark):
         alert(2, ts=None, device_a="x" * 65),
         alert(3, device_b="x" * 64 + " ", faction_a="y" * 33),
         alert(4, faction_b="y" * 33),
+        alert(5, device_b="b\0"),
     ]
-    checked = detection.check_contract(frame(spark, schemas.ALERTS, alerts))
+    checked = detection.check_contract(frame(spark, schemas.ALERTS, alerts), allow_nul=False)
     assert dict(rows_of(checked.select("id", "violation"))) == {
         1: None,
         2: "null_ts",
         3: "device_too_long",
         4: "faction_too_long",
+        5: "nul_character",
     }
 
 

@@ -6,6 +6,7 @@ import math
 from collections import defaultdict
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark import TaskContext
@@ -162,6 +163,14 @@ def test_a_file_is_replaced_without_leaving_a_draft(spark, tmp_path):
     assert [path.name for path in tmp_path.glob("[!.]*")] == ["feed.json"]
 
 
+def test_a_file_is_also_replaced_where_a_plain_rename_refuses(spark, tmp_path):
+    file = Location(spark, tmp_path / "feed.json")
+    file.write_text("old")
+    with mock.patch.object(file._fs, "rename", lambda source, target: False):
+        file.write_text("new")
+    assert file.read_text() == "new"
+
+
 def test_a_key_keeps_its_partition_and_offsets_continue_in_order(spark, tmp_path):
     topic = open_topic(spark, str(tmp_path / "topic"))
     readings = [reading(f"band-{number % 40}", at_ms=number) for number in range(400)]
@@ -188,9 +197,10 @@ def test_published_readings_decode_to_what_they_were(spark, snapshots, snapshot)
 
 
 def test_a_kafka_address_gives_the_connector_its_options(spark):
-    topic = open_topic(spark, "kafka://one.invalid:9092,two.invalid:9092/tracks", max_per_trigger=500)
-    servers = {"kafka.bootstrap.servers": "one.invalid:9092,two.invalid:9092"}
+    topic = open_topic(spark, "kafka://one.invalid:9092,two.invalid:9092/tracks?kafka.security.protocol=SSL", 500)
+    servers = {"kafka.bootstrap.servers": "one.invalid:9092,two.invalid:9092", "kafka.security.protocol": "SSL"}
     subscription = {"subscribe": "tracks", "startingOffsets": "earliest", "maxOffsetsPerTrigger": "500"}
+    subscription["minPartitions"] = str(spark.sparkContext.defaultParallelism)
     assert topic.read_options() == servers | subscription
     assert topic.write_options() == servers | {"topic": "tracks", "kafka.acks": "all"}
 
