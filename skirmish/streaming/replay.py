@@ -26,6 +26,7 @@ _ARRIVAL_COLUMNS = {
     "alerts": "created_at",
     "combat_results": "created_at",
 }
+_BYTES_PER_PARTITION = 16 * 2**20
 # Small row groups let every core read a part of a delivery, even if one task wrote all of it.
 _ROW_GROUP_BYTES = 2 * 2**20
 
@@ -49,10 +50,12 @@ def replay(
     deliveries = max(
         math.ceil(nbytes / (cores * bytes_per_core)), int(spark.conf.get(DELIVERIES_SETTING, "1")), min_deliveries
     )
+    # A stream cannot merge small partitions as it runs, so their number follows the size of a delivery.
+    partitions = max(cores, nbytes // (deliveries * _BYTES_PER_PARTITION))
 
     def consume(paths: dict[str, str]) -> StreamingQuery:
         streams = [spark.readStream.schema(snapshot.SCHEMAS[table]).parquet(paths[table]) for table in tables]
-        with setting(spark, "spark.sql.shuffle.partitions", str(cores)):
+        with setting(spark, "spark.sql.shuffle.partitions", str(partitions)):
             query = start(*streams)
         query.awaitTermination()
         return query

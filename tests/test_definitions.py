@@ -45,6 +45,7 @@ def assert_as_defined(outcome: tuple[list[str], list[tuple]], name: str, data_di
 @pytest.mark.parametrize("name", DEFINED)
 def test_query_matches_its_definition(outcome, snapshots, name, snapshot):
     assert_as_defined(outcome, name, snapshots[snapshot])
+    assert outcome[1] or snapshot == "empty", "the data gives this query nothing to find"
 
 
 @pytest.mark.parametrize(("snapshot", "deliveries"), [("awkward", 4)])

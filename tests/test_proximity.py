@@ -76,8 +76,8 @@ def test_refuses_a_meaningless_radius(spark, radius_m):
         pairs_within(table, table, radius_m)
 
 
-def test_copies_of_one_row_are_not_compared_with_each_other(spark):
-    copies = 50_000
+def test_neither_copies_of_one_row_nor_their_blocks_are_compared_with_each_other(spark):
+    copies = 800_000
     rows = spark.range(copies + 1).select(F.lit(1).alias("spot"), (F.col("id") == copies).alias("is_other"))
     candidates = tiled_candidates(rows, rows, ["spot"], ascending=["is_other"], block_rows=16)
     [(compared, matched)] = rows_of(candidates.selectExpr("count(*)", "count_if(is_other_a < is_other_b)"))
