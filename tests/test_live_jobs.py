@@ -1,7 +1,7 @@
 """The live jobs, delivery by delivery: what they show in between, and what a crash leaves behind."""
 
 import itertools
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from pathlib import Path
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skirmish import schemas
+from skirmish.session import setting
 from skirmish.sources.database import ALERTS, Database
 from skirmish.sources.files import Location
 from skirmish.sources.table import Table
@@ -40,8 +41,10 @@ class Inbox:
 
 
 @pytest.fixture
-def inbox(spark, tmp_path_factory) -> Callable[[T.StructType], Inbox]:
-    return lambda schema: Inbox(spark, tmp_path_factory.mktemp("inbox"), schema)
+def inbox(spark, tmp_path_factory) -> Iterator[Callable[[T.StructType], Inbox]]:
+    """Makes inboxes. Their streams get two partitions, since each costs a state store per batch."""
+    with setting(spark, "spark.sql.shuffle.partitions", "2"):
+        yield lambda schema: Inbox(spark, tmp_path_factory.mktemp("inbox"), schema)
 
 
 def stored_pairs(database: Database) -> list[str]:
