@@ -35,7 +35,7 @@ def throttle(events: DataFrame, keys: Sequence[str], cooldown_ms: int) -> DataFr
         .groupBy(*block)
         .agg(F.sort_array(F.collect_list(F.struct("ts", "resume"))).alias("events"))
     )
-    # Most blocks fall quiet in time, and only the others need chaining.
+    # Most blocks fall quiet in time, and only the others need chaining. After a quiet one `free_at` is null.
     spills_over = floor_div(F.element_at("events", -1)["ts"] + cooldown_ms, block_ms) > F.col("_block")
     started = blocks.join(_cooldown_ends(blocks.where(spills_over), keys, cooldown_ms), block, "left").withColumn(
         "first", F.size(F.filter("events", lambda event: event["ts"] < F.col("free_at")))

@@ -2,6 +2,7 @@
 
 import dataclasses
 import logging
+import secrets
 from collections.abc import Collection, Sequence
 from datetime import date
 
@@ -221,6 +222,8 @@ class Table:
         seen = Observation()
         writer = rows.observe(seen, F.count("*").alias("rows")).write.format(self.file_format).mode(mode)
         writer = writer.partitionBy(*self.partition_by).option("partitionOverwriteMode", overwrite_mode)
+        # Hadoop commits every finished task of an attempt, so a write must not share a killed one's number.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         # Opening files dominates a small write, so its folders stay spread over several tasks.
         with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16KB"):
             writer.save(str(self.location))

@@ -99,6 +99,13 @@ def test_an_interrupted_append_is_completed_and_never_repeated(spark, table):
         assert_same_rows(table.read(), STORED)
 
 
+def test_an_append_does_not_commit_the_files_of_a_killed_one(spark, table):
+    left_behind = dataclasses.replace(table, location=table.location / "_temporary/0/task_0_0001_m_000000")
+    left_behind.append(frame(spark, SCHEMA, STORED))
+    table.append(frame(spark, SCHEMA, STORED))
+    assert_same_rows(table.read(), STORED)
+
+
 def test_a_stream_appends_beside_a_rewrite_of_other_dates_without_joining_in(spark, table):
     table.append(frame(spark, SCHEMA, STORED[:1] * 2))
     with crash_in(Location, "write_text", after=True):
