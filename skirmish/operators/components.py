@@ -35,10 +35,13 @@ def connected_components(
     merge, remaining = _contract(links.where(F.col("a") != F.col("b")), scope, seed=0)
     labels, merges = merge.rows, []
     while _has_larger_graph(remaining, scope, max_links_in_memory):
-        merge, remaining = _contract(remaining.rows, scope, seed=len(merges) + 1)
+        merge, contracted = _contract(remaining.rows, scope, seed=len(merges) + 1)
+        remaining.release()
+        remaining = contracted
         merges.append(merge)
     if remaining.count:
         merges.append(store(_finish(remaining.rows, scope)))
+    remaining.release()
 
     for merge in merges:
         onward = merge.lookup.toDF(*scope, "component", "merged_into")
@@ -77,7 +80,7 @@ def _finish(links: DataFrame, scope: Sequence[str]) -> DataFrame:
             graph = batch["ends"].value_parent_indices().to_numpy()
             name = ends.dictionary_encode().indices.to_numpy()
             _, first, node = np.unique(graph * len(ends) + name, return_index=True, return_inverse=True)
-            root = _roots(node[0::2], node[1::2], len(first))
+            root = least_connected(node[0::2], node[1::2], len(first))
             columns = [batch[column].take(graph[first]) for column in scope]
             yield pa.RecordBatch.from_arrays([*columns, ends.take(first), ends.take(first[root])], schema.names)
 
@@ -85,7 +88,7 @@ def _finish(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     return graphs.mapInArrow(label, schema)
 
 
-def _roots(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+def least_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
     """For nodes numbered below `size`, the least node that the links from `a` to `b` connect each to."""
     root = np.arange(size)
     while not np.array_equal(root[a], root[b]):

@@ -68,6 +68,7 @@ class Stored:
     count: int
     nbytes: float
     metrics: dict[str, Any]
+    folder: Location
 
     @property
     def is_small(self) -> bool:
@@ -78,18 +79,22 @@ class Stored:
         """The rows as the second side of a join: broadcast if measured small, shuffled otherwise."""
         return F.broadcast(self.rows) if self.is_small else self.rows
 
+    def release(self) -> None:
+        """Free the table's storage, once everything that reads it has been written."""
+        self.folder.remove()
+
 
 def store(rows: DataFrame, **metrics: Column) -> Stored:
     """Write `rows` to scratch space, taking their size and the aggregates `metrics` on the way."""
     spark = rows.sparkSession
-    path = str(scratch_folder(spark, "step"))
+    folder = scratch_folder(spark, "step")
     seen = Observation()
     measures = {"_count": F.count("*"), "_nbytes": F.sum(_row_bytes(rows.schema)), **metrics}
     observed = rows.observe(seen, *(measure.alias(name) for name, measure in measures.items()))
-    observed.write.mode("append").parquet(path)
+    observed.write.mode("append").parquet(str(folder))
     values = dict(seen.get)
-    written = spark.read.schema(rows.schema).parquet(path)
-    return Stored(written, values.pop("_count"), values.pop("_nbytes") or 0.0, values)
+    written = spark.read.schema(rows.schema).parquet(str(folder))
+    return Stored(written, values.pop("_count"), values.pop("_nbytes") or 0.0, values, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
