@@ -19,7 +19,7 @@ SLICE_BYTES = 2 * 2**20
 ROW_BYTES = 64
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-type Fields = list[pa.Array | np.ndarray | list]
+Fields = list[pa.Array | np.ndarray | list]
 
 
 def text_of(column: str = "text") -> Column:

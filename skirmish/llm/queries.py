@@ -4,11 +4,13 @@ The folder holds `<table>.parquet` for `documents` (doc_id, text, lang, source,
 (doc_id, quality), `benchmark` (item_id, text) and `pages` (page_id, url, html).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skirmish.llm import jaccard, suffixes
-from skirmish.llm.tables import load
+from skirmish.llm import bpe, decontamination, extraction, jaccard, language, licenses, pii, quality, rules, suffixes
+from skirmish.llm.pii_examples import labelled_examples
+from skirmish.llm.tables import in_fold, load
+from skirmish.scratch import materialize
 
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +18,35 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.similarity_classes(load(spark, data_dir, "documents"), width=3, threshold=0.9)
 
 
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair of a document and a benchmark item that it holds, as it is or with other values."""
+    return decontamination.find_contamination(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict. A fifth of the labels is held out of training."""
+    docs, held_out = load(spark, data_dir, "documents").select("doc_id", "text"), in_fold(0, of=5)
+    network = quality.fit_quality(docs, load(spark, data_dir, "labels").where(~held_out))
+    return quality.score_quality(docs, network).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= quality.KEEP_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language and its spans by language. A quarter is held out of training."""
+    docs, held_out = load(spark, data_dir, "documents"), in_fold(2, of=4)
+    return language.identify_languages(docs, language.fit_languages(docs.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "lang_pred",
+        F.col("lang_score").alias("score"),
+        _listed(F.col("lang_spans"), "lang").alias("spans"),
+    )
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all repeated strings of 200 bytes go, and a digest of the rest."""
     cleaned = suffixes.remove_repeats(load(spark, data_dir, "documents"), min_bytes=200)
@@ -26,3 +57,56 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def byte_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
+    encoded = bpe.encode(load(spark, data_dir, "documents"), bpe.read_vocabulary(), packed=True, round_trip=True)
+    return encoded.select(
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as plain text."""
+    articles = extraction.extract_main_text(load(spark, data_dir, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and its verdict under cutoffs that the labels certify for its language."""
+    measured = materialize(rules.measure_texts(load(spark, data_dir, "documents"), stratum="lang"))
+    judged = rules.apply_rules(measured, rules.calibrate_rules(measured, load(spark, data_dir, "labels")))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those that patterns found."""
+    found = pii.find_pii(load(spark, data_dir, "documents"), pii.fit_tagger(labelled_examples(spark)))
+    matched = F.filter("pii", lambda span: span.by_pattern)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(_listed(matched, "kind"), 256).alias("base_sha256"),
+        _listed(F.col("pii"), "kind").alias("spans"),
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences, their category, and the legal sentences that show them."""
+    return licenses.scan_licenses(load(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.array_join("licenses", ",").alias("licenses"),
+        F.col("license_category").alias("category"),
+        F.array_join("license_sentences", ",").alias("sentences"),
+    )
+
+
+def _listed(spans: Column, label: str) -> Column:
+    """Spans as `label:start:stop`, joined by commas."""
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span[label], span.start, span.stop)), ",")
