@@ -132,9 +132,7 @@ def _nest(tokens: list[int], classes: list[dict]) -> dict[int, dict]:
 def _main_text(page: Page, classes: list[dict]) -> str:
     template = _nest(page.tokens, classes)
     blocks = [block for block in page.blocks if not block.element.furniture]
-    if not blocks:
-        return ""
-    held = {token: template[token]["held"] for block in blocks if (token := block.element.holder.token) in template}
+    held = {token: totals["held"] for token, totals in template.items()}
     fixed = {block.token: block.element.holder.token for block in blocks if block.token in template}
     if sum(template[token]["prose"] for token in fixed) > (1 - _LEAST_SLOT_SHARE) * sum(held.values()):
         # Pages that differ in next to nothing are copies of one article, not fillings of one template.
@@ -142,13 +140,14 @@ def _main_text(page: Page, classes: list[dict]) -> str:
     for token, holder in fixed.items():
         if holder in held:
             held[holder] -= template[token]["prose"]
+    usual = {token: prose / template[token]["count"] for token, prose in held.items()}
 
     slots = [block for block in blocks if block.token not in fixed and not _lists_links(block, template)]
-    weights = defaultdict(float)
-    for block in slots:
-        weights[block.element.holder] += block.prose
-    weights |= {own: held[own.token] / template[own.token]["count"] for own in weights if own.token in held}
-    return "\n".join(block.text for block in _article(page, slots, weights)) if slots else ""
+    body = _body(slots, usual)
+    if not body:
+        return ""
+    labels = set(blocks).difference(slots)
+    return "\n".join(block.text for block in _article(page, body, slots, labels, template))
 
 
 def _lists_links(block: Block, template: dict[int, dict]) -> bool:
@@ -157,17 +156,55 @@ def _lists_links(block: Block, template: dict[int, dict]) -> bool:
     return bool(totals) and block.element.tag != "h1" and totals["prose"] < _LEAST_PROSE_SHARE * totals["chars"]
 
 
-def _article(page: Page, slots: list[Block], weights: dict[Element, float]) -> list[Block]:
-    """The slots in and around the container with the most prose."""
+def _body(slots: list[Block], usual: dict[int, float]) -> list[Element]:
+    """The container whose slots usually hold the most prose, or several like siblings that share it."""
+    own = defaultdict(int)
+    for block in slots:
+        own[block.element.holder] += block.prose
+    weights = {holder: usual.get(holder.token, prose) for holder, prose in own.items()}
+    declared = {block.element.holder for block in slots if block.element.in_main or block.element.tag == "h1"}
+    if not weights:
+        return []
+    best = max(weights, key=lambda holder: weights[holder] * (_DECLARED_WEIGHT if holder in declared else 1))
+    if best not in declared and best.token in usual and weights[best] < _LEAST_SLOT_SHARE * max(usual.values()):
+        # The part of the template that holds the host's articles is empty or missing here.
+        return []
+    alike = [other for other in weights if (other.parent, other.label) == (best.parent, best.label)]
+    return alike if not best.article and weights[best] < _LEAST_SIBLING_SHARE * sum(map(weights.get, alike)) else [best]
+
+
+def _article(page: Page, body: list[Element], slots: list[Block], labels: set[Block], template: dict) -> list[Block]:
+    """The slots in and around the body, less the site's fixtures there, such as adverts and comments.
+
+    A fixture is a branch off the body that the template labels with text of its own, or a container of the
+    template that follows the start of the text and holds nothing that only articles have.
+    """
+    region = body[0].article or (body[0] if len(body) == 1 else body[0].parent)
+    roles = Counter()
+    for block in slots:
+        roles[block.element.token] += (1 + block.prose) * (block.element.holder in body)
+    [(main_role, _)] = roles.most_common(1)
+    paragraphs = [block for block in slots if block.element.token == main_role]
     titles = [block for block in slots if block.element.tag == "h1"]
-    titled = {block.element.holder for block in titles}
-    best = max(weights, key=lambda own: weights[own] * (_DECLARED_WEIGHT if own.in_main or own in titled else 1))
-    alike = sum(weight for other, weight in weights.items() if (other.parent, other.label) == (best.parent, best.label))
-    region = best.article or (best.parent if weights[best] < _LEAST_SIBLING_SHARE * alike else best)
-    inside = {region}
+    spine = set()
+    for element in (*body, *(block.element for block in titles + paragraphs)):
+        while element and element not in spine:
+            spine.add(element)
+            element = element.parent
+
+    branch = {region: None}
     for element in page.elements:
-        if element.parent in inside:
-            inside.add(element)
-    if not any(title.element in inside for title in titles):
-        inside.update(title.element for title in titles if title.element.parent is region.parent)
-    return [block for block in slots if block.element in inside]
+        if element.parent in branch:
+            branch[element] = None if element in spine else branch[element.parent] or element
+    later = slots[slots.index(paragraphs[0]) :]
+    fixtures = {top for block in later if (top := branch.get(block.element)) and top.tag == "div" and top.token in template}
+    fixtures |= {branch.get(block.element) for block in labels}
+    fixtures -= {None, *(branch.get(block.element) for block in slots if _is_exhibit(block.element))}
+
+    if not any(title.element in branch for title in titles):
+        branch |= {title.element: None for title in titles if title.element.parent is region.parent}
+    return [block for block in slots if block.element in branch and branch[block.element] not in fixtures]
+
+
+def _is_exhibit(element: Element) -> bool:
+    return element.tag in ("pre", "td", "th", "figcaption", "blockquote")

@@ -57,7 +57,7 @@ class Element:
     n_unnamed: int = 0
 
 
-@dataclass(slots=True)
+@dataclass(eq=False, slots=True)
 class Block:
     """A block of text, and how many of its characters are `prose` and not the text of links."""
 
@@ -134,7 +134,8 @@ def _child(parent: Element, tag: str, attributes: str) -> Element:
         parent.n_unnamed += 1
         role = f"{tag} {parent.n_unnamed}"
     hints = FURNITURE_WORDS.intersection(names) | FURNITURE_TAGS.intersection([tag])
-    furniture = parent.furniture or hidden or bool(hints - {"header"} if parent.article else hints)
+    is_hinted = bool(hints - {"header"} if parent.article else hints)
+    furniture = hidden or tag != "main" and (parent.furniture or is_hinted)
     token = _token(parent, f"<{role}") if tag in BLOCKS else parent.token
     in_main = parent.in_main or tag in ("main", "article")
     element = Element(tag, label, token, parent, parent.holder, parent.article, in_main, furniture)

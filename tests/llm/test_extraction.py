@@ -11,13 +11,15 @@ from skirmish.llm.extraction import extract_main_text
 from tests.llm.made_up import by_id, prose, with_clashes
 
 PAGES = "page_id long, url string, html string"
-# Made-up sites. Nothing in the markup of the first three says which part is the article.
+# Made-up sites. Nothing in the markup of the first four says which part is the article.
 LAYOUTS = {
     "bare.test": "<body><div><a href=/>Home</a> <a href=/x>{noise}</a></div><div>{noise}</div>"
     "<div>{article}<p>Thanks for reading, and see you soon</p></div><div>{fixed}</div>",
     "coded.test": "<div class=x1><p>{fixed}</div><div class=k><div class=q>Posted in News</div>{article}"
     "<ul><li><a href=/a>{noise}</a><li><a href=/b>More</a></ul></div><div class=z><p>{noise}<p>{noise}</div>",
     "table.test": "<table><tr><td>{fixed}<td>{article}<td>{noise}</table>",
+    "busy.test": "<div class=w>{article}<div class=g7>{noise}</div><section><h3>Have your say</h3><p>{noise}</section>"
+    "<div class=t><div class=r><b>{noise}</b><p>{noise}</div><div class=r><p>{noise}</div></div></div>",
     "modern.test": '<body class="has-sidebar"><header><h1>Site</h1></header><div id="cookie-bar">{noise}</div>'
     '<main><article class="post tag-social">{article}<aside>{noise}</aside><form><label>Mail</label></form>'
     '<section id="comments"><p>{noise} {fixed}</p></section></article></main><footer>{noise}</footer>',
@@ -34,9 +36,11 @@ def test_articles_are_told_from_each_hosts_template(spark):
     for host, layout in LAYOUTS.items():
         for number in range(12):
             blocks = [common] * (number % 2) + [prose(rng, rng.randint(1, 60)) for _ in range(rng.randint(1, 5))]
-            markup = layout.format(article="".join(f"<p>{block}</p>" for block in blocks), noise=prose(rng, 6), fixed=fixed)
+            markup = layout.format(article="".join(f"<p>{block}</p>" for block in blocks), noise=prose(rng, 5), fixed=fixed)
             rows.append((len(rows), f"https://{host.upper() if number % 3 else host}/{number}", markup))
             expected.append("\n".join(blocks))
+    rows.append((len(rows), "https://table.test/index", LAYOUTS["table.test"].format(article="", noise="Hi", fixed=fixed)))
+    expected.append("")
     found = by_id(extract_main_text(spark.createDataFrame(rows, PAGES)), "page_id")
     assert [found[page_id].text for page_id in range(len(rows))] == expected
 
