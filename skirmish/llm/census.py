@@ -5,6 +5,9 @@ is dealt into blocks of bounded size. A block counts its own keys, so a hot key
 sends each range of the key space one packed request. The range's task adds up all requests and
 answers each with one byte per key, in the order asked. A block is a function of its rows alone, so
 it can derive its keys again to read the answers, on any executor and after any retry.
+
+No task hears from more than `FAN_IN` senders. Beyond that many blocks, relays stand between: each merges
+the requests of some blocks, asks on their behalf like a block, and hands the answers back down.
 """
 
 import math
@@ -13,15 +16,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skirmish.llm.arrays import cut, utf8
+from skirmish.llm.arrays import cut, mix, utf8
 from skirmish.llm.frames import ROW_BYTES
 
 BLOCK_BYTES = 2 * 2**20
 REQUESTS = "block long, bucket long, tags binary, counts binary"
 MAX_LEVEL = 63
+FAN_IN = 2**14
+_ANSWERS = "block long, bucket long, levels binary"
 _BLOCKS_PER_TASK = 8
 
 
@@ -32,9 +38,9 @@ class Blocks:
     rows: DataFrame
     count: int
 
-    def buckets(self, keys_per_byte: float) -> int:
-        """How many ranges of the key space give each about as many keys as a block has bytes."""
-        return math.ceil(self.count * keys_per_byte)
+    def census(self, keys_per_byte: float) -> "Census":
+        """A census in which each task counts about as many keys as a block has bytes."""
+        return Census(self.count, math.ceil(min(self.count, FAN_IN) * keys_per_byte) or 1, FAN_IN)
 
     def apply(self, work: Callable[[int, pa.RecordBatch], pa.Table], schema: str) -> DataFrame:
         """`work(block, documents)` for every block."""
@@ -64,42 +70,76 @@ def _ordered(docs: pa.Table) -> pa.RecordBatch:
     return docs.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks().to_batches()[0]
 
 
-def ask(block: int, keys: np.ndarray, buckets: int, tags: np.ndarray | None = None) -> pa.Table:
-    """A block's requests for its 64-bit hashed `keys`.
-
-    Within its bucket a key is known by its tag, by default its low 32 bits. Keys that share a bucket
-    and a tag are counted together, so a count is never too low. 64-bit `tags` rule that out in practice.
-    """
-    if tags is None:
-        distinct, counts = np.unique(keys, return_counts=True)
-        tags = distinct.astype(np.uint32)
-    else:
-        distinct, first, counts = np.unique(keys, return_index=True, return_counts=True)
-        tags = tags[first]
-    bucket = ((distinct >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-    starts = np.flatnonzero(np.diff(bucket, prepend=-1))
-    bounds = np.append(starts, len(bucket))
-    return pa.table(
-        {
-            "block": np.full(len(starts), block),
-            "bucket": bucket[starts],
-            "tags": cut(tags.view(np.uint8), bounds * tags.itemsize).cast(pa.binary()),
-            "counts": cut(np.minimum(counts, 255).astype(np.uint8), bounds).cast(pa.binary()),
-        }
-    )
+@dataclass(frozen=True)
+class Census:
+    """One count among a number of `senders`, with the key space cut into a number of `buckets`."""
+
+    senders: int
+    buckets: int
+    fan_in: int
+
+    def ask(self, block: int, keys: np.ndarray, tags: np.ndarray | None = None, uses: np.ndarray | None = None) -> pa.Table:
+        """A block's requests for its 64-bit hashed `keys`, each of which it `uses` once unless told otherwise.
+
+        Within its bucket a key is known by its tag, by default its low 32 bits. Keys that share a bucket
+        and a tag are counted together, so a count is never too low. 64-bit `tags` rule that out in practice.
+        """
+        if tags is None and self.senders <= self.fan_in:
+            distinct, counts = np.unique(keys, return_counts=True)
+            tags = distinct.astype(np.uint32)
+        else:
+            distinct, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
+            tags, counts = distinct if tags is None else tags[first], np.bincount(inverse, uses)
+        bucket = ((distinct >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)).astype(np.int64)
+        starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+        bounds = np.append(starts, len(bucket))
+        return pa.table(
+            {
+                "block": np.full(len(starts), block),
+                "bucket": bucket[starts],
+                "tags": cut(tags.view(np.uint8), bounds * tags.itemsize).cast(pa.binary()),
+                "counts": cut(np.minimum(counts, 255).astype(np.uint8), bounds).cast(pa.binary()),
+            }
+        )
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """One row of `block`, `bucket` and packed `levels` for each request."""
+        if self.senders <= self.fan_in:
+            return requests.groupBy("bucket").applyInArrow(_add_up, _ANSWERS)
+        relays = math.ceil(self.senders / self.fan_in)
+        upper = Census(relays, min(relays, self.fan_in), self.fan_in)
+
+        def pass_up(key: tuple, asked: pa.Table) -> pa.Table:
+            tags, counts, _ = _unpacked(asked)
+            merged = upper.ask(key[1].as_py(), mix(tags), mix(tags), counts)
+            return merged.set_column(1, "bucket", pc.add(merged["bucket"], key[0].as_py() * upper.buckets))
+
+        def pass_down(asked: pa.Table, answers: pa.Table) -> pa.Table:
+            tags, _, bounds = _unpacked(asked)
+            return _answers(asked, levels(mix(tags), answers), bounds)
+
+        below = requests.withColumn("relay", F.expr(f"block div {self.fan_in}")).groupBy("bucket", "relay")
+        above = upper.answer(below.applyInArrow(pass_up, REQUESTS))
+        returning = above.withColumn("origin", F.expr(f"bucket div {upper.buckets}")).groupBy("origin", "block")
+        return below.cogroup(returning).applyInArrow(pass_down, _ANSWERS)
+
+
+def _unpacked(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tags and counts of some requests end to end, and where each request starts."""
+    counts, bounds = utf8(requests["counts"].combine_chunks())
+    tags, _ = utf8(requests["tags"].combine_chunks())
+    return tags.view(f"u{len(tags) // len(counts)}"), counts, bounds
 
 
-def answer(requests: DataFrame) -> DataFrame:
-    """One row of `block`, `bucket` and packed `levels` for each request."""
-    return requests.groupBy("bucket").applyInArrow(_add_up, "block long, bucket long, levels binary")
+def _answers(requests: pa.Table, level: np.ndarray, bounds: np.ndarray) -> pa.Table:
+    return requests.select(["block", "bucket"]).append_column("levels", cut(level, bounds).cast(pa.binary()))
 
 
 def _add_up(requests: pa.Table) -> pa.Table:
-    counts, bounds = utf8(requests["counts"].combine_chunks())
-    tags, _ = utf8(requests["tags"].combine_chunks())
-    key = pa.array(tags.view(f"u{len(tags) // len(counts)}")).dictionary_encode().indices.to_numpy()
+    tags, counts, bounds = _unpacked(requests)
+    key = pa.array(tags).dictionary_encode().indices.to_numpy()
     level = np.minimum(np.ceil(2 * np.log2(np.bincount(key, counts))), MAX_LEVEL).astype(np.uint8)
-    return requests.select(["block", "bucket"]).append_column("levels", cut(level[key], bounds).cast(pa.binary()))
+    return _answers(requests, level[key], bounds)
 
 
 def levels(keys: np.ndarray, answers: pa.Table) -> np.ndarray:

@@ -92,10 +92,10 @@ def _rank_rare_first(docs: DataFrame, width: int, least: Fraction, block_bytes:
     One twin per block carries the shared `ngrams`, as numbers that ascend with corpus frequency.
     """
     blocks = census.in_blocks(docs, block_bytes)
-    buckets = blocks.buckets(keys_per_byte=1 / 4)
+    count = blocks.census(keys_per_byte=1 / 4)
 
     def ask(block: int, rows: pa.RecordBatch) -> pa.Table:
-        return census.ask(block, _shingles(rows["text"], width)[1], buckets)
+        return count.ask(block, _shingles(rows["text"], width)[1])
 
     def rank(_: int, rows: pa.RecordBatch, answers: pa.Table) -> pa.Table:
         row, keys = _shingles(rows["text"], width)
@@ -124,7 +124,7 @@ def _rank_rare_first(docs: DataFrame, width: int, least: Fraction, block_bytes:
             }
         )
 
-    return blocks.apply_with(census.answer(blocks.apply(ask, census.REQUESTS)), rank, _RANKED)
+    return blocks.apply_with(count.answer(blocks.apply(ask, census.REQUESTS)), rank, _RANKED)
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

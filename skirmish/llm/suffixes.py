@@ -49,13 +49,12 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, block_bytes: int = cen
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     scale, blocks = _Scale(min_bytes), census.in_blocks(docs, block_bytes)
-    buckets = blocks.buckets(keys_per_byte=4 / (scale.stretch + 1))
-    seeds = settle(_shared_seeds(blocks, scale, buckets))
+    seeds = settle(_shared_seeds(blocks, scale))
     proven = _double(seeds.rows, scale)
     doubtful = _doubtful_windows(seeds.rows, proven.rows, min_bytes)
     seeds.release()
-    window_buckets = 2 * (doubtful.metrics["windows"] or 0) // block_bytes + 1
-    return _cut_out(blocks, proven.rows, doubtful.rows, min_bytes, window_buckets)
+    count = blocks.census(keys_per_byte=2 * (doubtful.metrics["windows"] or 0) / (blocks.count * block_bytes))
+    return _cut_out(blocks, count, proven.rows, doubtful.rows, min_bytes)
 
 
 @dataclass(frozen=True)
@@ -121,16 +120,17 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _shared_seeds(blocks: census.Blocks, scale: _Scale, buckets: int) -> DataFrame:
+def _shared_seeds(blocks: census.Blocks, scale: _Scale) -> DataFrame:
     """The suffixes that may lie in a repeat, with their seed's hash as `first` and `second`.
 
     A window that holds a unique seed is unique. Of the windows that an anchor stands for, the
     `n_windows` that remain begin `lead` bytes before it.
     """
+    count = blocks.census(keys_per_byte=4 / (scale.stretch + 1))
 
     def ask(block: int, rows: pa.RecordBatch) -> pa.Table:
         texts = _Texts(rows)
-        return census.ask(block, texts.digests(texts.anchors(scale)[0], scale.seed)[0], buckets)
+        return count.ask(block, texts.digests(texts.anchors(scale)[0], scale.seed)[0])
 
     def keep_shared(block: int, rows: pa.RecordBatch, answers: pa.Table) -> pa.Table:
         texts = _Texts(rows)
@@ -150,7 +150,7 @@ def _shared_seeds(blocks: census.Blocks, scale: _Scale, buckets: int) -> DataFra
         }
         return pa.table(columns).filter(shared & (anchor + scale.seed <= reach))
 
-    return blocks.apply_with(census.answer(blocks.apply(ask, census.REQUESTS)), keep_shared, _SEEDS)
+    return blocks.apply_with(count.answer(blocks.apply(ask, census.REQUESTS)), keep_shared, _SEEDS)
 
 
 def _by_block(rows: DataFrame):
@@ -252,7 +252,9 @@ def _doubtful_windows(seeds: DataFrame, proven: DataFrame, window: int) -> Store
     return doubtful
 
 
-def _cut_out(blocks: census.Blocks, proven: DataFrame, doubtful: DataFrame, window: int, buckets: int) -> DataFrame:
+def _cut_out(
+    blocks: census.Blocks, count: census.Census, proven: DataFrame, doubtful: DataFrame, window: int
+) -> DataFrame:
     """Count the doubtful windows, and remove the repeated ones together with the proven ranges."""
 
     def windows(notes: pa.Table) -> np.ndarray:
@@ -261,7 +263,7 @@ def _cut_out(blocks: census.Blocks, proven: DataFrame, doubtful: DataFrame, wind
 
     def ask(block: int, rows: pa.RecordBatch, notes: pa.Table) -> pa.Table:
         keys, tags = _Texts(rows).digests(windows(notes), window)
-        return census.ask(block, keys, buckets, tags)
+        return count.ask(block, keys, tags)
 
     def cut(_: int, rows: pa.RecordBatch, notes: pa.Table) -> pa.Table:
         texts, checked = _Texts(rows), windows(notes)
@@ -282,6 +284,6 @@ def _cut_out(blocks: census.Blocks, proven: DataFrame, doubtful: DataFrame, wind
         )
 
     doubtful, proven = (rows.withColumn("block", F.shiftright("position", _OFFSET_BITS)) for rows in (doubtful, proven))
-    answers = census.answer(blocks.apply_with(doubtful, ask, census.REQUESTS))
+    answers = count.answer(blocks.apply_with(doubtful, ask, census.REQUESTS))
     notes = answers.unionByName(doubtful, allowMissingColumns=True).unionByName(proven, allowMissingColumns=True)
     return blocks.apply_with(notes, cut, _RESULT)

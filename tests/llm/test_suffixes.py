@@ -58,7 +58,7 @@ def test_matches_counting_every_window_of_the_sample(spark):
 def test_doubling_alone_proves_all_but_the_ends_of_a_long_repeat(spark):
     text = prose(random.Random(1), 200_000)
     scale = suffixes._Scale(200)
-    seeds = suffixes._shared_seeds(census.in_blocks(corpus(spark, [text, text])), scale, buckets=2)
+    seeds = suffixes._shared_seeds(census.in_blocks(corpus(spark, [text, text])), scale)
     proven = sum(row.stop - row.position for row in suffixes._double(seeds, scale).rows.collect())
     assert 0.999 * 2 * len(text) < proven <= 2 * len(text)
 
