@@ -78,7 +78,9 @@ class Census:
     buckets: int
     fan_in: int
 
-    def ask(self, block: int, keys: np.ndarray, tags: np.ndarray | None = None, uses: np.ndarray | None = None) -> pa.Table:
+    def ask(
+        self, block: int, keys: np.ndarray, tags: np.ndarray | None = None, uses: np.ndarray | None = None
+    ) -> pa.Table:
         """A block's requests for its 64-bit hashed `keys`, each of which it `uses` once unless told otherwise.
 
         Within its bucket a key is known by its tag, by default its low 32 bits. Keys that share a bucket

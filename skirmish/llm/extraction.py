@@ -197,7 +197,9 @@ def _article(page: Page, body: list[Element], slots: list[Block], labels: set[Bl
         if element.parent in branch:
             branch[element] = None if element in spine else branch[element.parent] or element
     later = slots[slots.index(paragraphs[0]) :]
-    fixtures = {top for block in later if (top := branch.get(block.element)) and top.tag == "div" and top.token in template}
+    fixtures = {
+        top for block in later if (top := branch.get(block.element)) and top.tag == "div" and top.token in template
+    }
     fixtures |= {branch.get(block.element) for block in labels}
     fixtures -= {None, *(branch.get(block.element) for block in slots if _is_exhibit(block.element))}
 

@@ -8,6 +8,7 @@ and cards or phone numbers in looser forms. Spark applies both to each whole tex
 import re
 import string
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,8 @@ def fit_tagger(examples: DataFrame, max_examples: int = 5000, max_chars: int = 5
     """
     short = examples.select(text_of().alias("text"), "spans").where(F.length("text") <= max_chars)
     sample = short.orderBy(F.xxhash64("text", "spans")).limit(max_examples).toArrow()
-    spans = [[(span["kind"], span["start"], span["stop"]) for span in own or [] if span] for own in sample["spans"].to_pylist()]
+    fields = itemgetter("kind", "start", "stop")
+    spans = [[fields(span) for span in own or [] if span] for own in sample["spans"].to_pylist()]
     return crf.train(sample["text"].combine_chunks(), [[span for span in own if None not in span] for own in spans])
 
 

@@ -15,7 +15,9 @@ FORMATS = {
     "email": ("~@~.~", "~.~@~.~", "~.##@~#.~.~", "~_~##@~.~", "^.^@~-~.~", "~+~@~.~"),
     "ip": ("&.&.&.&",),
     "card": ("################", "###############", "#### #### #### ####", "####-####-####-####"),
-    "phone": ("+# (###) ###-####", "(###) ###-####", "###-###-####", "###.###.####", "+## ## #### ####", "0# ## ## ## ##"),
+    "phone": (
+        "+# (###) ###-####", "(###) ###-####", "###-###-####", "###.###.####", "+## ## #### ####", "0# ## ## ## ##"
+    ),
     "secret": ("%%%%", "%%%%%", "%%%%%%%%", "****", "~_*****", "~-****", "!!!!#!!#!!!##!!!!#!!"),
     "national_id": ("###-##-####",),
     "iban": ("!!####################", "!!## #### #### #### #### ##"),
@@ -31,7 +33,9 @@ CONTEXTS = {
     "secret": ('token = "{}"', "token={}", 'api_key: "{}"', "secret = '{}'", "password: {}", "Bearer {}", "key {}"),
     "national_id": ("{}", "SSN {}", "social security number: {}"),
     "iban": ("{}", "IBAN {}", "account: {}"),
-    "name": ("Mr. {}", "Mrs. {}", "Ms. {}", "Dr. {}", "Dear {},", "my name is {}", "Name: {}", "signed by {}", "contact {}"),
+    "name": (
+        "Mr. {}", "Mrs. {}", "Ms. {}", "Dr. {}", "Dear {},", "my name is {}", "Name: {}", "signed by {}", "contact {}"
+    ),
     "address": ("{}", "lives at {}", "address: {}"),
 }
 # Text that resembles personal data and is not.

@@ -63,7 +63,10 @@ def byte_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     encoded = bpe.encode(load(spark, data_dir, "documents"), bpe.read_vocabulary(), packed=True, round_trip=True)
     return encoded.select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -78,7 +81,9 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     measured = materialize(rules.measure_texts(load(spark, data_dir, "documents"), stratum="lang"))
     judged = rules.apply_rules(measured, rules.calibrate_rules(measured, load(spark, data_dir, "labels")))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    return judged.select(
+        "doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules")
+    )
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,9 @@ def vocabulary() -> bpe.Vocabulary:
 
 
 def by_tiktoken(vocabulary: bpe.Vocabulary, texts: list[str | None]) -> list[list[int]]:
-    encoding = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
+    )
     return [encoding.encode_ordinary(text or "") for text in texts]
 
 

@@ -22,7 +22,9 @@ def test_levels_follow_the_counts(spark, monkeypatch, fan_in):
         return count.ask(block, arrays.hashes(rows["text"]))
 
     def read(_, rows, answers):
-        return pa.table({"doc_id": rows["doc_id"], "level": census.levels(arrays.hashes(rows["text"]), answers).astype(int)})
+        return pa.table(
+            {"doc_id": rows["doc_id"], "level": census.levels(arrays.hashes(rows["text"]), answers).astype(int)}
+        )
 
     found = blocks.apply_with(count.answer(blocks.apply(ask, census.REQUESTS)), read, "doc_id long, level long")
     seen = Counter(texts)

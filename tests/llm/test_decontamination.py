@@ -23,7 +23,9 @@ def test_copies_and_consistent_variants_are_found(spark):
         "copy": (ITEM, 0),
         "upper case": (ITEM.upper(), 0),
         "lower case, rewrapped": (ITEM.lower().replace(" ", "\n").replace(",", " —"), 0),
-        "new values": (QUESTION.format("Mary Jane", 4.5, "km", "Émile", "nine", "km", "Mary Jane", "Émile", "Mary Jane"), 0),
+        "new values": (
+            QUESTION.format("Mary Jane", 4.5, "km", "Émile", "nine", "km", "Mary Jane", "Émile", "Mary Jane"), 0
+        ),
         "strangers": (QUESTION.format("Bo", 4, "km", "Cy", 9, "hours", "Di", "Ed", "Flo"), None),
         "one person": (QUESTION.format("Bo", 4, "km", "Bo", 9, "hours", "Bo", "Bo", "Bo"), None),
         "short item": (SHORT, 1),
@@ -39,7 +41,9 @@ def test_copies_and_consistent_variants_are_found(spark):
     found = find_contamination(docs.union(docs), items.union(items)).collect()
     expected = [(doc_id, item) for doc_id, (_, item) in enumerate(cases.values()) if item is not None]
     assert sorted((row.doc_id, row.item_id) for row in found) == expected
-    assert {row.doc_id: (row.coverage, row.n_changed) for row in found if row.doc_id in (0, 3)} == {0: (1, 0), 3: (1, 9)}
+    assert {row.doc_id: (row.coverage, row.n_changed) for row in found if row.doc_id in (0, 3)} == {
+        0: (1, 0), 3: (1, 9)
+    }
 
 
 def test_two_variants_in_one_text_are_judged_apart(spark):

@@ -36,10 +36,14 @@ def test_articles_are_told_from_each_hosts_template(spark):
     for host, layout in LAYOUTS.items():
         for number in range(12):
             blocks = [common] * (number % 2) + [prose(rng, rng.randint(1, 60)) for _ in range(rng.randint(1, 5))]
-            markup = layout.format(article="".join(f"<p>{block}</p>" for block in blocks), noise=prose(rng, 5), fixed=fixed)
+            markup = layout.format(
+                article="".join(f"<p>{block}</p>" for block in blocks), noise=prose(rng, 5), fixed=fixed
+            )
             rows.append((len(rows), f"https://{host.upper() if number % 3 else host}/{number}", markup))
             expected.append("\n".join(blocks))
-    rows.append((len(rows), "https://table.test/index", LAYOUTS["table.test"].format(article="", noise="Hi", fixed=fixed)))
+    rows.append(
+        (len(rows), "https://table.test/index", LAYOUTS["table.test"].format(article="", noise="Hi", fixed=fixed))
+    )
     expected.append("")
     found = by_id(extract_main_text(spark.createDataFrame(rows, PAGES)), "page_id")
     assert [found[page_id].text for page_id in range(len(rows))] == expected
@@ -51,7 +55,9 @@ def test_odd_rows_and_a_host_of_copies(spark):
     rows += [(2, None, "<p>No address"), (3, "not a url", None), (None, "http://a.test", ""), (4, "//a.test", "<p>".join(book))]
     found = extract_main_text(with_clashes(spark.createDataFrame(rows, PAGES), "host", "text", "template")).collect()
     assert len(found) == len(rows)
-    assert {row.page_id: row.text for row in found} == {1: "The one article.", 2: "No address", 3: "", None: "", 4: "\n".join(book)}
+    assert {row.page_id: row.text for row in found} == {
+        1: "The one article.", 2: "No address", 3: "", None: "", 4: "\n".join(book)
+    }
     assert extract_main_text(spark.createDataFrame([], PAGES)).collect() == []
 
 

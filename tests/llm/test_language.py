@@ -36,7 +36,9 @@ def test_spans_follow_changes_of_language_but_not_single_words(spark, model):
     parts = [prose(rng, count, syllables=LANGUAGES[lang]) for lang, count in (("bb", 20), ("cc", 1), ("aa", 30_000))]
     parts[2] += " Ung. Kalo miter sunka."
     row = identify_languages(corpus(spark, [" 😀 ".join(parts)]), model).first()
-    assert [(span.lang, row.text[span.start : span.stop + 1]) for span in row.lang_spans] == [*zip(("bb", "cc", "aa"), parts)]
+    assert [(span.lang, row.text[span.start : span.stop + 1]) for span in row.lang_spans] == [
+        *zip(("bb", "cc", "aa"), parts)
+    ]
     assert row.lang_pred == "aa" and 0.99 < row.lang_score < 1
 
 

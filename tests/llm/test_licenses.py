@@ -19,7 +19,8 @@ NOTICES = {
     "# Permission is hereby granted, free of charge, to any person\n# obtaining a copy of this software.\n#\n"
     "# The above copyright notice and this permission notice shall be included in all copies.": (["MIT"], "permissive"),
     "You can redistribute it under the terms of the GNU General Public License as published by the Free Software "
-    "Foundation; either version 2 of the License, or (at your option) any later version.": (["GPL-2.0-or-later"], "copyleft"),
+    "Foundation; either version 2 of the License, "
+    "or (at your option) any later version.": (["GPL-2.0-or-later"], "copyleft"),
     "Distributed under the GNU Lesser General Public Licence v2.1.": (["LGPL-2.1"], "copyleft"),
     "Subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "copyleft"),
     "// SPDX-License-Identifier: MIT OR Apache-2.0\nint main() {}": (["Apache-2.0", "MIT"], "permissive"),

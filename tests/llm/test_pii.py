@@ -70,9 +70,13 @@ def test_decoding_only_contested_tokens_changes_nothing(tagger, unseen, monkeypa
 def test_masking_leaves_everything_else(spark, tagger):
     clean = prose(random.Random(1), 200_000)
     cases = {
-        "héllo 😀 write to jo.e@mail.example.com, or call (555) 010-4477 today": "héllo 😀 write to [EMAIL], or call [PHONE] today",
+        "héllo 😀 write to jo.e@mail.example.com, or call (555) 010-4477 today": (
+            "héllo 😀 write to [EMAIL], or call [PHONE] today"
+        ),
         'set token = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b" on 10.0.0.12': 'set token = "[SECRET]" on [IP]',
-        "hello, my name is Élodie Marchand and my SSN 078-05-1120 is lost": "hello, my name is [NAME] and my SSN [NATIONAL_ID] is lost",
+        "hello, my name is Élodie Marchand and my SSN 078-05-1120 is lost": (
+            "hello, my name is [NAME] and my SSN [NATIONAL_ID] is lost"
+        ),
         f"{clean} 4111111111111111": f"{clean} [CARD]",
     }
     cases |= {text: text for text in (None, "", "Version 2.0 came out on 2021-03-04 at 10:30.", "a" * 300_000 + "@")}

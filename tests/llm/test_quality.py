@@ -34,7 +34,9 @@ def test_unseen_texts_are_classified(spark, network):
 
 def test_a_clean_start_does_not_save_a_long_text(spark, network):
     rng = random.Random(2)
-    docs = with_clashes(corpus(spark, [prose(rng, 20_000) + junk(rng, 400_000), prose(rng, 50_000)]), "quality_score", "row")
+    docs = with_clashes(
+        corpus(spark, [prose(rng, 20_000) + junk(rng, 400_000), prose(rng, 50_000)]), "quality_score", "row"
+    )
     kept = quality.drop_low_quality(docs, network)
     assert kept.columns == docs.columns
     assert [(row.doc_id, row.quality_score) for row in kept.collect()] == [(1, "extra")]

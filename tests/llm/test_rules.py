@@ -27,7 +27,9 @@ def counted_by_hand(text: str) -> tuple:
 
 def made_up_measures(spark, rows):
     """Rows of a stratum, a number of symbols in 1,000 characters, and a label."""
-    table = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "doc_id long, stratum string, n_symbols long, quality int")
+    table = spark.createDataFrame(
+        [(n, *row) for n, row in enumerate(rows)], "doc_id long, stratum string, n_symbols long, quality int"
+    )
     fixed = {"word_chars": 1000, "n_words": 200, "n_lines": 1, "n_capitals": 0, "n_dup_lines": 0, "n_repeat_words": 0}
     measured = table.drop("quality").withColumns({name: F.lit(value) for name, value in fixed.items()})
     return measured.withColumn("base_failed", F.lit(False)), table.select("doc_id", "quality")
@@ -39,7 +41,9 @@ def test_counts_match_counting_by_hand(spark):
     texts += ["".join(rng.choices(["a", "b", "#", "😀", " ", " ", "\n", "\x0b", "\xa0"], k=300)) for _ in range(40)]
     measured = rules.measure_texts(with_clashes(corpus(spark, texts), "lang", "words", "n_words"))
     rows = by_id(measured)
-    assert [tuple(rows[n][name] for name in COUNTS) for n in range(len(texts))] == [counted_by_hand(text or "") for text in texts]
+    assert [tuple(rows[n][name] for name in COUNTS) for n in range(len(texts))] == [
+        counted_by_hand(text or "") for text in texts
+    ]
 
 
 def test_the_binomial_tail_is_exact(spark):
@@ -52,13 +56,16 @@ def test_the_binomial_tail_is_exact(spark):
 def test_each_stratum_gets_the_cutoff_that_its_labels_certify(spark):
     rng = random.Random(1)
     rows = [("few", 10, 1)] * 50 + [("few", 500, 0)] * 50 + [("few", 500, None)]
-    for stratum, good, bad in (("prose", (0, 50), (150, 300)), (None, (0, 300), (400, 600)), ("murky", (0, 500), (250, 750))):
-        rows += [(stratum, rng.randint(*good), 1) for _ in range(3000)] + [(stratum, rng.randint(*bad), 0) for _ in range(6000)]
+    for stratum, good, bad in (
+        ("prose", (0, 50), (150, 300)), (None, (0, 300), (400, 600)), ("murky", (0, 500), (250, 750))
+    ):
+        rows += [(stratum, rng.randint(*good), 1) for _ in range(3000)]
+        rows += [(stratum, rng.randint(*bad), 0) for _ in range(6000)]
     measured, labels = made_up_measures(spark, rows)
     judged = rules.apply_rules(measured, rules.calibrate_rules(measured, labels.where("doc_id % 2 = 0")))
     unseen = judged.join(labels.where("doc_id % 2 = 1"), "doc_id").groupBy("stratum", "quality")
     rejected = {(row[0], row[1]): row[2] for row in unseen.agg(F.avg((~F.col("kept")).cast("int"))).collect()}
-    assert [rejected[stratum, quality] for stratum in ("prose", None, "few") for quality in (1, 0)] == [0, 1, 0, 1, 0, 0]
+    assert [rejected[stratum, good] for stratum in ("prose", None, "few") for good in (1, 0)] == [0, 1, 0, 1, 0, 0]
     assert rejected["murky", 1] <= 0.1 / len(rules.RULES) and rejected["murky", 0] > 0.45
 
 
