@@ -1,21 +1,16 @@
 """The web of who meets whom."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skirmish.functions.clock import MINUTE_MS, floor_to
 from skirmish.game.curation import encounters
-from skirmish.operators.communities import modularity_communities
+from skirmish.operators.communities import local_communities
 from skirmish.operators.components import connected_components
 from skirmish.operators.graph import both_ways, simple_links
 from skirmish.operators.pagerank import pagerank
 from skirmish.scratch import materialize, store
 
-# Even in a small game, nobody counts as a hub with fewer partners than this.
-MIN_HUB_PARTNERS = 30
-
 
 def _links(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("device_a") != F.col("device_b")).withColumnsRenamed({"device_a": "a", "device_b": "b"})
@@ -66,22 +61,14 @@ def play_communities(alerts: DataFrame) -> DataFrame:
     """The community of players who mostly meet each other that each player belongs to.
 
     Returns `community_id` (its least device), `community_size`, the `inside_share` of the player's
-    encounters that were within it, and `is_hub`. A hub has more partners than the square root of all
-    partnerships, which no local player reaches but a shared factory id does. It stays alone, so that
-    it cannot tie towns together. Repeat meetings count logarithmically.
+    encounters that were within it, and `is_hub`. A hub, such as a shared factory id, has many times the
+    partners of those it meets, and cannot tie their towns together. Repeat meetings count
+    logarithmically. Players elsewhere, however many, never change a community.
     """
     meetings = _links(encounters(alerts)).groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    links = store(meetings.count())
-    edges = both_ways(links.rows, "count")
-    is_hub = F.count("*") > max(math.sqrt(2 * links.count), MIN_HUB_PARTNERS)
-    players = materialize(edges.groupBy("node").agg(is_hub.alias("is_hub")))
-
-    # By their definition there are fewer hubs than the square root of the number of links.
-    hubs = F.broadcast(players.where("is_hub").select("node"))
-    local = links.rows.join(hubs.toDF("a"), "a", "left_anti").join(hubs.toDF("b"), "b", "left_anti")
-    found = modularity_communities(local.withColumn("weight", F.log1p("count")))
-    members = store(players.join(found, "node", "left").withColumn("community", F.coalesce("community", "node")))
-
+    links = materialize(meetings.count())
+    edges = both_ways(links, "count")
+    members = store(local_communities(links.withColumn("weight", F.log1p("count"))))
     communities = store(
         members.rows.groupBy("community").agg(F.min("node").alias("community_id"), F.count("*").alias("community_size"))
     )

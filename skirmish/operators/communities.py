@@ -1,85 +1,77 @@
-"""Community detection by multilevel modularity optimisation (Blondel et al., 2008).
+"""Community detection by rules that look only at a node's surroundings.
 
-All nodes weigh their options at once, in joins and partial aggregates. When few still want to move,
-each community becomes one node of a smaller graph and the same is done again.
+A link counts for more the more partners its two ends share, which MinHash estimates without listing
+them (Satuluri, Parthasarathy and Ruan, "Local graph sparsification for scalable clustering", 2011). So
+the links of a traveller or a hub weigh little, though none is dropped. Then, pass after pass, every
+group joins the group that it is tied to most, unless it mostly keeps to itself. Each pass leaves fewer
+groups, so the search always ends, and no rule knows the size of the graph.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skirmish.operators.components import connected_components
 from skirmish.operators.graph import both_ways
 from skirmish.scratch import Stored, store
 
-_MAX_SWEEPS = 4
-_MAX_LEVELS = 8
-# A level ends when fewer than this share of its nodes moved in a sweep.
-_SETTLED_SHARE = 0.1
+# A hub has over this many times the partners that its partners typically have.
+HUB_RATIO = 4
+# A group joins another if their tie is at least this share of the ties among its own members.
+JOINING_SHARE = 0.15
 
+_MIN_HASHES = 32
 
-def modularity_communities(links: DataFrame) -> DataFrame:
-    """Each `node` of the links `a`, `b`, `weight` with its `community`, named after some node."""
-    finest = store(both_ways(links, "weight"), total=F.sum("weight"))
-    total = finest.metrics["total"] or 1.0
-    edges, membership = finest, None
-    for _ in range(_MAX_LEVELS):
-        alone = edges.rows.groupBy("node").agg(F.sum("weight").alias("strength"))
-        labels, has_moved = _settle(edges.rows, store(alone.withColumn("community", F.col("node"))), total)
-        if membership is None:
-            membership = labels.rows
-        elif has_moved:
-            membership = _relabelled(membership, "community", labels)
-        if not has_moved:
-            break
-        coarse = _relabelled(_relabelled(edges.rows, "node", labels), "neighbour", labels)
-        edges = store(coarse.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
-    # Single nodes that were swept along with their group get one chance to leave it.
-    return _sweep(finest.rows, store(membership), total, 0).rows.select("node", "community")
 
+def local_communities(links: DataFrame) -> DataFrame:
+    """Each `node` of the links `a`, `b`, `weight` with its `community`, named after some node, and `is_hub`.
 
-def _relabelled(rows: DataFrame, column: str, labels: Stored) -> DataFrame:
-    mapping = labels.lookup.select(F.col("node").alias(column), F.col("community").alias("_label"))
-    return rows.join(mapping, column).withColumn(column, F.col("_label")).drop("_label")
+    Anyone may join a hub. A hub itself only joins a group that holds most of its ties.
+    """
+    ties = store(_embedded_ties(links))
+    is_hub = F.avg("log_ratio") > math.log(HUB_RATIO) + 1e-9
+    nodes = store(ties.rows.groupBy("node").agg(is_hub.alias("is_hub")))
+    members = nodes.rows.withColumn("community", F.col("node"))
+    edges = ties.rows.join(nodes.lookup, "node").withColumn("of_hubs", F.col("tie") * F.col("is_hub").cast("int"))
+    while (joins := store(_joins(edges))).count:
+        merged = store(connected_components(joins.rows))
+        members = _relabelled(members, "community", merged)
+        coarse = _relabelled(_relabelled(edges, "node", merged), "neighbour", merged).groupBy("node", "neighbour")
+        finer, ties = ties, store(coarse.agg(F.sum("tie").alias("tie"), F.sum("of_hubs").alias("of_hubs")))
+        edges = ties.rows
+        finer.release()
+        joins.release()
+    return members
 
 
-def _settle(edges: DataFrame, labels: Stored, total: float) -> tuple[Stored, bool]:
-    has_moved = False
-    for sweep in range(_MAX_SWEEPS):
-        labels = _sweep(edges, labels, total, sweep)
-        has_moved |= labels.metrics["moved"] > 0
-        if labels.metrics["moved"] <= _SETTLED_SHARE * labels.count:
-            break
-    return labels, has_moved
+def _embedded_ties(links: DataFrame) -> DataFrame:
+    """Each link from either end, with its `tie` and the logarithm of the ratio of its ends' degrees."""
+    edges = both_ways(links, "weight")
+    least = [f"min(least(hash(node, {seed}), hash(neighbour, {seed})))" for seed in range(_MIN_HASHES)]
+    signature = F.expr(f"struct({', '.join(least)})").alias("signature")
+    circles = store(edges.groupBy("node").agg(F.count("*").alias("degree"), signature)).lookup
+    alike = F.expr(" + ".join(f"int(signature.col{n} = theirs.col{n})" for n in range(1, _MIN_HASHES + 1)))
+    # Whole numbers add up to the same in any order, so equal ties are always broken the same way.
+    tie = F.ceil(100 * F.col("weight") * (1 + alike) ** 2)
+    ends = edges.join(circles, "node").join(circles.toDF("neighbour", "their_degree", "theirs"), "neighbour")
+    return ends.select(
+        "node", "neighbour", tie.alias("tie"), F.log(F.col("degree") / F.col("their_degree")).alias("log_ratio")
+    )
 
 
-def _sweep(edges: DataFrame, labels: Stored, total: float, seed: int) -> Stored:
-    """Move every node to the neighbouring community that raises modularity most."""
-    volumes = labels.rows.groupBy("community").agg(F.sum("strength").alias("volume"))
-    members = labels.rows.select("node", "strength", "community").join(volumes, "community")
-    members = F.broadcast(members) if labels.is_small else members
-    offers = members.select(
-        F.col("node").alias("neighbour"), F.col("community").alias("option"), F.col("volume").alias("size")
+def _joins(edges: DataFrame) -> DataFrame:
+    """A link from each group `a` to the group `b` that it joins."""
+    is_inner = F.col("node") == F.col("neighbour")
+    groups = edges.groupBy("node").agg(
+        F.max(F.when(~is_inner, F.struct("tie", "neighbour"))).alias("best"),
+        (F.sum(F.when(is_inner, F.col("tie")).otherwise(0)) / 2).alias("inner"),
+        F.sum("of_hubs").alias("of_hubs"),
     )
-    outward = edges.where(F.col("node") != F.col("neighbour"))
-    staying = labels.rows.select("node", F.col("node").alias("neighbour"), F.lit(0.0).alias("weight"))
-    pulls = (
-        outward.unionByName(staying)
-        .join(offers, "neighbour")
-        .groupBy("node", "option")
-        .agg(F.sum("weight").alias("pull"), F.max("size").alias("size"))
-        .join(members, "node")
-    )
-    stays = F.col("option") == F.col("community")
-    others = F.col("size") - F.when(stays, F.col("strength")).otherwise(0.0)
-    gain = F.round(F.col("pull") - F.col("strength") * others / total, 9)
+    is_drawn = (F.col("best.tie") >= JOINING_SHARE * F.col("inner")) & (2 * F.col("best.tie") > F.col("of_hubs"))
+    return groups.where(is_drawn).select(F.col("node").alias("a"), F.col("best.neighbour").alias("b"))
 
-    # Moves only go from a lighter community to a heavier one, or neighbours would swap for ever.
-    def standing(community: str, volume: str) -> Column:
-        return F.struct(F.round(volume, 9).alias("volume"), F.xxhash64(community, F.lit(seed)).alias("luck"))
 
-    choices = (
-        pulls.where(stays | (standing("option", "size") > standing("community", "volume")))
-        .groupBy("node", "strength")
-        .agg(F.max(F.struct(gain, stays.alias("stays"), "option")).alias("best"))
-        .select("node", "strength", F.col("best.option").alias("community"), "best.stays")
-    )
-    return store(choices, moved=F.count_if(~F.col("stays")))
+def _relabelled(rows: DataFrame, column: str, merged: Stored) -> DataFrame:
+    renamed = rows.join(merged.lookup.toDF(column, "_label"), column, "left")
+    return renamed.withColumn(column, F.coalesce("_label", column)).drop("_label")

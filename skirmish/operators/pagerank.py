@@ -47,12 +47,14 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
     by_node = F.max(F.abs(advance)) / base
     by_link = F.try_divide(F.max(F.abs(advance) / F.col("degree")), base * F.min(F.abs("update") / F.col("degree")))
 
-    weights = _chebyshev_weights(damping)
+    weights, state = _chebyshev_weights(damping), None
     steps_per_check = _STEPS_PER_CHECK if nodes.is_small else 1
     for _ in range(_MAX_STEPS // steps_per_check):
         for weight in itertools.islice(weights, steps_per_check):
             ranks = step(ranks, weight)
-        state = store(ranks, error=F.least(by_node, by_link))
+        earlier, state = state, store(ranks, error=F.least(by_node, by_link))
+        if earlier:
+            earlier.release()
         ranks = state.rows
         if not state.count or state.metrics["error"] <= tolerance:
             return ranks.select("node", "degree", F.col("update").alias("rank"))

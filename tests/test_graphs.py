@@ -72,9 +72,10 @@ def test_player_influence(spark, snapshots):
     assert_solves_the_rank_equations(rows_of(queries.player_influence(spark, snapshots["awkward"])), links)
 
 
-def test_travellers_and_a_shared_id_do_not_merge_towns(spark):
+@pytest.mark.parametrize("nb_towns", [5, 500])
+def test_travellers_and_a_shared_id_do_not_merge_towns(spark, nb_towns):
     chance = random.Random(9)
-    towns = [[f"town {town} player {number}" for number in range(14)] for town in range(5)]
+    towns = [[f"town {town} player {number}" for number in range(14)] for town in range(nb_towns)]
     meetings = [pair for town in towns for pair in itertools.combinations(town, 2) if chance.random() < 0.6] * 2
     meetings += [(here[0], there[1]) for here, there in itertools.pairwise(towns)]
     meetings += [("factory", player) for town in towns for player in town] * 5
@@ -87,6 +88,18 @@ def test_travellers_and_a_shared_id_do_not_merge_towns(spark):
     assert all(0.4 < inside_share < 1 for *_, inside_share, is_hub in found if not is_hub)
 
 
+def test_unrelated_players_change_no_community(spark, snapshots):
+    def communities(meetings: list[tuple]) -> list[tuple]:
+        alerts = [alert(number, number, device_a=a, device_b=b) for number, (a, b) in enumerate(meetings)]
+        return rows_of(play_communities(frame(spark, schemas.ALERTS, alerts)))
+
+    meetings = select(snapshots["sample"], "SELECT device_a, device_b FROM silver_alerts")
+    meetings += [("host", f"guest {number}") for number in range(40)]
+    alone = communities(meetings)
+    assert {row[2] for row in alone if row[0].startswith(("host", "guest"))} == {41}
+    assert set(alone) <= set(communities(meetings + [(f"left {n}", f"right {n}") for n in range(1000)]))
+
+
 def clustered_directly(points: list[tuple], radius_m: float, min_points: int) -> list[tuple]:
     near = {a[0]: {b[0] for b in points if metres(*a[1:], *b[1:]) < radius_m} for a in points}
     core = {point for point, others in near.items() if len(others) >= min_points}
