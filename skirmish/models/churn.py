@@ -6,32 +6,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skirmish.models.holdout import WEEK_DAYS, Holdout, arrival_day
-from skirmish.scratch import materialize, store
+from skirmish.scratch import materialize
 
-# With fewer leavers or stayers than this to learn from, idle time alone gives the estimate.
-MIN_EXAMPLES_PER_CLASS = 20
+# Two imagined players join the examples as a prior: a regular who stays, and a visitor of long ago who does not.
+_PRIOR_COLUMNS = "days_idle, days_known, days_active, nb_readings, churned"
+_PRIOR_PLAYERS = "(1, 14, 10, 500, false), (14, 14, 1, 50, true)"
 
 
 def predict_player_churn(readings: DataFrame) -> DataFrame:
     """For each player seen before the test week: `days_idle`, whether they `churned`, and `p_churn`.
 
     A logistic regression learns from the same question asked one week earlier, whose answer is known
-    by the time the test week starts.
+    by the time the test week starts. Its penalty and its prior keep it sound on few examples or none.
     """
     visits = materialize(readings.groupBy("device_id", arrival_day().alias("day")).count())
     test_day = Holdout.of(visits, "day").test_day
-    examples = store(_players_as_of(visits, test_day - WEEK_DAYS), leavers=F.count_if("churned"))
-    leavers = examples.metrics["leavers"]
-    if min(leavers, examples.count - leavers) < MIN_EXAMPLES_PER_CLASS:
-        chance = F.col("days_idle") / (F.col("days_idle") + WEEK_DAYS)
-    else:
-        training = examples.rows.select(
-            F.col("churned").cast("double").alias("label"),
-            array_to_vector(F.array(*_features())).alias("features"),
-        )
-        model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
-        weighted = (float(weight) * value for weight, value in zip(model.coefficients, _features(), strict=True))
-        chance = 1 / (1 + F.exp(-(model.intercept + sum(weighted))))
+    prior = readings.sparkSession.sql(f"VALUES {_PRIOR_PLAYERS} AS prior({_PRIOR_COLUMNS})")
+    examples = materialize(_players_as_of(visits, test_day - WEEK_DAYS).drop("device_id").unionByName(prior))
+    training = examples.select(
+        F.col("churned").cast("double").alias("label"), array_to_vector(F.array(*_features())).alias("features")
+    )
+    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
+    weighted = (float(weight) * value for weight, value in zip(model.coefficients, _features(), strict=True))
+    chance = 1 / (1 + F.exp(-(model.intercept + sum(weighted))))
     return _players_as_of(visits, test_day).select("device_id", "days_idle", "churned", chance.alias("p_churn"))
 
 

@@ -1,10 +1,13 @@
 """Elo ratings, updated once a day."""
 
+from collections.abc import Iterator
+from graphlib import TopologicalSorter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skirmish.functions.clock import DAY_MS, floor_div
-from skirmish.scratch import materialize, store
+from skirmish.scratch import scratch_folder, store
 
 INITIAL_RATING = 1500.0
 K_FACTOR = 32.0
@@ -16,34 +19,53 @@ def player_ratings(duels: DataFrame) -> DataFrame:
     """Each player's `rating` after all of their duels, with `nb_duels` and `nb_dates`.
 
     A day moves a rating by the mean surprise of that day's duels, judged by the ratings of that
-    morning. Days must follow each other, but each is one parallel join over that day's pairings.
+    morning. One parallel step takes all days whose players have no earlier day left. It appends the
+    ratings that it changed to a ledger, each marked with the day on which it is next `due`.
     """
     pairings = duels.groupBy(floor_div("ts", DAY_MS).alias("day"), "device_id", "opponent").agg(
         F.count("*").alias("bouts"), F.count_if("won").alias("wins")
     )
-    # Stored in day order, so that each step reads only its own day.
-    pairings = store(pairings.hint("rebalance", "day").sortWithinPartitions("day"), days=F.collect_set("day"))
-    records = store(
-        pairings.rows.groupBy("device_id").agg(
-            F.sum("bouts").alias("nb_duels"), F.count_distinct("day").alias("nb_dates")
-        )
-    )
+    # Stored in day order, so that each step reads only its own days.
+    pairings = store(pairings.hint("rebalance", "day").sortWithinPartitions("day"))
+    players = pairings.rows.groupBy("device_id")
+    records = store(players.agg(F.sum("bouts").alias("nb_duels"), F.count_distinct("day").alias("nb_dates")))
+    novices = players.agg(F.lit(INITIAL_RATING).alias("rating"), F.sort_array(F.collect_set("day")).alias("days"))
+
+    folder = str(scratch_folder(duels.sparkSession, "ratings"))
+    ledger = duels.sparkSession.read.schema("device_id string, rating double, days array<long>, due long")
+
+    def enter(ratings: DataFrame) -> None:
+        ratings.withColumn("due", F.get("days", 0)).sortWithinPartitions("due").write.parquet(folder, mode="append")
 
     expected = 1 / (1 + F.pow(F.lit(10.0), (F.col("opposing") - F.col("rating")) / RATING_SCALE))
     surprise = (F.col("wins") - F.col("bouts") * expected).alias("surprise")
-    change = K_FACTOR * F.coalesce(F.sum("surprise") / F.sum("bouts"), F.lit(0.0))
-    evening = (F.max("rating") + change).alias("rating")
+    evening = (F.max("rating") + K_FACTOR * F.sum("surprise") / F.sum("bouts")).alias("rating")
 
-    ratings = records.rows.select("device_id", F.lit(INITIAL_RATING).alias("rating"))
-    for day in sorted(pairings.metrics["days"]):
-        # There is one rating per record, so the measured size of the records bounds both.
-        morning = F.broadcast(ratings) if records.is_small else ratings
+    enter(novices)
+    for days in _steps(ledger.parquet(folder)):
+        playing = ledger.parquet(folder).where(F.col("due").isin(*days))
+        # A step has at most one rating per record, so the measured size of the records bounds both.
+        morning = playing.select("device_id", "rating")
+        morning = F.broadcast(morning) if records.is_small else morning
         surprises = (
-            pairings.rows.where(F.col("day") == day)
+            pairings.rows.where(F.col("day").isin(*days))
             .join(morning, "device_id")
             .join(morning.toDF("opponent", "opposing"), "opponent")
             .select("device_id", "bouts", surprise)
         )
-        everyone = ratings.unionByName(surprises, allowMissingColumns=True)
-        ratings = materialize(everyone.groupBy("device_id").agg(evening))
-    return ratings.join(records.rows, "device_id")
+        played = playing.unionByName(surprises, allowMissingColumns=True).groupBy("device_id")
+        enter(played.agg(evening, F.max(F.slice("days", 2, F.size("days"))).alias("days")))
+    pairings.release()
+    final = ledger.parquet(folder).where(F.col("due").isNull())
+    return final.select("device_id", "rating").join(records.rows, "device_id")
+
+
+def _steps(players: DataFrame) -> Iterator[tuple[int, ...]]:
+    """The days of each step. What is collected is the calendar: each day, and the days that it waits for."""
+    visits = players.select(F.posexplode("days").alias("place", "day"), "days")
+    waits = visits.groupBy("day").agg(F.collect_set(F.get("days", F.col("place") - 1)))
+    order = TopologicalSorter(dict(waits.collect()))
+    order.prepare()
+    while days := order.get_ready():
+        yield days
+        order.done(*days)

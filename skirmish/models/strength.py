@@ -1,142 +1,118 @@
 """Faction strength by the Bradley-Terry model.
 
-Spark reduces the combats to wins per matchup. The model has one parameter per faction and is fitted
-as a regression would be: each step only needs sums over the matchups.
+Factions are free text, so there may be any number of them, and the model is a table with a row for each.
+It is fitted by Newton's method, each step solved by conjugate gradients. An iteration is one join with
+the matchups and one aggregate. Only the few sums that steer the search leave the cluster.
 """
 
-import sys
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
-from typing import NamedTuple
+import math
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skirmish.scratch import Stored, store
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_MAX_STEPS = 500
+# Newton's method squares the error, so an exact step this short leaves less than a hundredth of a percent.
+_LAST_STEP = 0.005
+_ROUGH_STEP, _ROUGH, _EXACT = 0.3, 1e-3, 1e-16
 
-MAX_LOCAL_MATCHUPS = 100_000
-_MAX_NEWTON_STEPS = 500
-_LOG_TOLERANCE = 1e-7
 
-
-class _Matchups(NamedTuple):
-    """Some of the matchups, between factions numbered below `size`."""
-
-    winner: np.ndarray
-    loser: np.ndarray
-    wins: np.ndarray
-    size: int
-
-    def lead(self, values: np.ndarray) -> np.ndarray:
-        """By how much each winner's value exceeds its loser's."""
-        return values[self.winner] - values[self.loser]
-
-    def per_faction(self, to_winner: np.ndarray, to_loser: np.ndarray) -> np.ndarray:
-        """The total that each faction is given."""
-        return np.bincount(self.winner, to_winner, self.size) + np.bincount(self.loser, to_loser, self.size)
-
-
-# Adds up a function of some matchups over all of them.
-type _Summation = Callable[[Callable[[_Matchups], np.ndarray]], np.ndarray]
-
-
-def faction_strength(combats: DataFrame, max_local_matchups: int = MAX_LOCAL_MATCHUPS) -> DataFrame:
+def faction_strength(combats: DataFrame) -> DataFrame:
     """Each faction's `strength` s, such that it beats one of strength t with probability s / (s + t).
 
-    One drawn combat against strength 1 is added per faction, which keeps the unbeaten finite. There
-    are normally a few dozen matchups. Beyond `max_local_matchups` they stay on the cluster.
+    One drawn combat against strength 1 is added per faction, which keeps the unbeaten finite.
     """
-    contested = combats.where(F.col("winner_faction") != F.col("loser_faction"))
-    matchups = store(contested.groupBy("winner_faction", "loser_faction").count())
-    wins = F.when(F.col("faction") == F.col("winner_faction"), F.col("count")).otherwise(0)
+    sides = (("winner_faction", "loser_faction", 1), ("loser_faction", "winner_faction", 0))
+    seen = [
+        F.struct(F.col(a).alias("faction"), F.col(b).alias("rival"), F.lit(won).alias("won")) for a, b, won in sides
+    ]
+    matchups = store(
+        combats.where(F.col("winner_faction") != F.col("loser_faction"))
+        .select(F.inline(F.array(*seen)))
+        .groupBy("faction", "rival")
+        .agg(F.count("*").alias("bouts"), F.sum("won").alias("wins"))
+    )
     records = store(
-        matchups.rows.withColumn("faction", F.explode(F.array("winner_faction", "loser_faction")))
-        .groupBy("faction")
-        .agg(F.sum("count").alias("nb_combats"), F.sum(wins).alias("nb_wins"))
+        matchups.rows.groupBy("faction").agg(F.sum("bouts").alias("nb_combats"), F.sum("wins").alias("nb_wins"))
     )
-    if not records.is_small:
-        raise ValueError(f"a model of {records.count} factions does not fit in memory")
-    model = records.rows.toArrow()
-    with _summation(matchups, model["faction"].to_pylist(), max_local_matchups) as total:
-        strengths = np.exp(_log_strengths(total, records.count))
-    return combats.sparkSession.createDataFrame(model.append_column("strength", pa.array(strengths)))
-
-
-@contextmanager
-def _summation(matchups: Stored, factions: list[str], max_local_matchups: int) -> Iterator[_Summation]:
-    number = {name: position for position, name in enumerate(factions)}
-
-    def numbered(rows: Iterable[tuple[str, str, int]]) -> _Matchups:
-        table = np.array([(number[winner], number[loser], wins) for winner, loser, wins in rows], dtype=np.int64)
-        return _Matchups(*table.reshape(-1, 3).T, len(number))
-
-    if matchups.count <= max_local_matchups:
-        everything = numbered(matchups.rows.collect())
-        yield lambda term: term(everything)
-        return
-    parts = matchups.rows.rdd.mapPartitions(lambda rows: [numbered(rows)]).cache()
-    try:
-        yield lambda term: parts.map(term).treeReduce(np.add)
-    finally:
-        parts.unpersist()
-
-
-def _log_strengths(total: _Summation, size: int) -> np.ndarray:
-    """Maximise the concave log likelihood by Newton's method, damped while it is far from the top."""
-    level = np.zeros(size)
-    for _ in range(_MAX_NEWTON_STEPS):
-        step = _newton_step(total, level)
-        longest = np.abs(step).max(initial=0.0)
-        if longest < _LOG_TOLERANCE:
-            return level
-        level = level + step * np.log1p(2 * longest) / (2 * longest)
-    raise RuntimeError(f"strengths did not settle in {_MAX_NEWTON_STEPS} steps")
-
-
-def _newton_step(total: _Summation, level: np.ndarray) -> np.ndarray:
-    def gradient_and_diagonal(part: _Matchups) -> np.ndarray:
-        surprise, weight = part.wins * _logistic(-part.lead(level)), part.wins * _slope(part.lead(level))
-        return np.stack([part.per_faction(surprise, -surprise), part.per_faction(weight, weight)])
-
-    def curvature_along(direction: np.ndarray) -> np.ndarray:
-        def term(part: _Matchups) -> np.ndarray:
-            pull = part.wins * _slope(part.lead(level)) * part.lead(direction)
-            return part.per_faction(pull, -pull)
-
-        return total(term) + _slope(level) * direction
-
-    gradient, diagonal = total(gradient_and_diagonal)
-    return _conjugate_gradient(curvature_along, gradient + 0.5 - _logistic(level), diagonal + _slope(level))
-
-
-def _conjugate_gradient(
-    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
-) -> np.ndarray:
-    """Solve `multiply(x) = target` for a positive definite matrix with the given diagonal."""
-    solution, residual = np.zeros_like(target), target
-    direction = residual / diagonal
-    error = first_error = residual @ direction
-    for _ in range(10 * len(target)):
-        if error <= 1e-20 * first_error:
-            break
-        image = multiply(direction)
-        length = error / (direction @ image)
-        solution, residual = solution + length * direction, residual - length * image
-        error, previous = residual @ (residual / diagonal), error
-        direction = residual / diagonal + error / previous * direction
-    return solution
-
-
-def _logistic(value: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0.0, -value))
-
-
-def _slope(value: np.ndarray) -> np.ndarray:
+    odds = (F.col("nb_wins") + 0.5) / (F.col("nb_combats") - F.col("nb_wins") + 0.5)
+    levels, tolerance, previous = records.rows.select("faction", (0.8 * F.log(odds)).alias("level")), _ROUGH, None
+    for _ in range(_MAX_STEPS):
+        solved = _newton_step(matchups.rows, levels, records.is_small, tolerance)
+        if previous:
+            previous.release()
+        longest, previous = solved.metrics["longest"] or 0.0, solved
+        damping = math.log1p(2 * longest) / (2 * longest) if longest > _ROUGH_STEP else 1.0
+        levels = solved.rows.select("faction", (F.col("level") + damping * F.col("step")).alias("level"))
+        if longest < _LAST_STEP and tolerance == _EXACT:
+            return records.rows.join(levels.select("faction", F.exp("level").alias("strength")), "faction")
+        if longest < _ROUGH_STEP:
+            tolerance = _EXACT
+    raise RuntimeError(f"strengths did not settle in {_MAX_STEPS} steps")
+
+
+def _newton_step(matchups: DataFrame, levels: DataFrame, few_factions: bool, tolerance: float) -> Stored:
+    """Each faction's log strength `level`, and the `step` to the top of the likelihood's local parabola.
+
+    The recurrences are those of Chronopoulos and Gear (1989), which need one pass per iteration.
+    """
+
+    def with_rivals(rows: DataFrame, *values: str) -> DataFrame:
+        known = rows.select("faction", *values)
+        known = F.broadcast(known) if few_factions else known
+        return matchups.join(known, "faction").join(known.toDF("rival", *(f"their_{name}" for name in values)), "rival")
+
+    lead = F.col("level") - F.col("their_level")
+    coupling, guess = F.col("bouts") * _slope(lead), F.col("residual") / F.col("diagonal")
+    state = _summed(
+        levels.withColumns({"residual": 0.5 - _logistic(F.col("level")), "diagonal": _slope(F.col("level"))}),
+        with_rivals(levels, "level").withColumns(
+            {"residual": F.col("wins") - F.col("bouts") * _logistic(lead), "diagonal": coupling}
+        ),
+        ["residual", "diagonal"],
+    ).withColumns(dict.fromkeys(("step", "direction", "image"), F.lit(0.0)))
+
+    previous, first_error, length = None, None, 1.0
+    for _ in range(_MAX_STEPS):
+        state = state.withColumn("guess", guess)
+        current = store(
+            _summed(
+                state.withColumn("pull", _slope(F.col("level")) * F.col("guess")),
+                with_rivals(state, "level", "guess").withColumn("pull", coupling * F.expr("guess - their_guess")),
+                ["pull"],
+            ),
+            error=F.sum(F.col("residual") * F.col("guess")),
+            bend=F.sum(F.col("pull") * F.col("guess")),
+            longest=F.max(F.abs("step")),
+        )
+        error = current.metrics["error"] or 0.0
+        first_error, memory = first_error or error, error / previous.metrics["error"] if previous else 0.0
+        if previous:
+            previous.release()
+        if error <= tolerance * first_error:
+            return current
+        previous, length = current, error / (current.metrics["bend"] - memory * error / length)
+        state = (
+            current.rows.withColumn("direction", guess + memory * F.col("direction"))
+            .withColumn("image", F.col("pull") + memory * F.col("image"))
+            .withColumn("step", F.col("step") + length * F.col("direction"))
+            .withColumn("residual", F.col("residual") - length * F.col("image"))
+        )
+    raise RuntimeError(f"a step of the strengths was not found in {_MAX_STEPS} iterations")
+
+
+def _summed(factions: DataFrame, terms: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The row of each faction, with all of its `terms` added to the `columns`."""
+    stacked = factions.unionByName(terms.select("faction", *columns), allowMissingColumns=True)
+    return stacked.groupBy("faction").agg(*(F.sum(name).alias(name) for name in factions.columns[1:]))
+
+
+def _logistic(value: Column) -> Column:
+    return 1 / (1 + F.exp(-value))
+
+
+def _slope(value: Column) -> Column:
     """The derivative of the logistic function."""
-    return _logistic(value) * _logistic(-value)
+    return 0.5 / (1 + F.cosh(value))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skirmish import schemas
-from skirmish.models import churn, motion, queries, strength, traffic
+from skirmish.models import churn, elo, motion, queries, strength, traffic
 from skirmish.sources.snapshot import load
 from tests.made_up import DAY_MS, SQUARE, alert, combat, reading
 from tests.support import assert_same_rows, displaced, frame, metres, rows_of, sample_dir, select, write_snapshot
@@ -45,6 +45,18 @@ def test_ratings_equal_a_day_by_day_calculation(spark, snapshots, monkeypatch, s
     assert_same_rows(queries.player_ratings(spark, snapshots[snapshot]), expected)
 
 
+def test_days_that_share_no_player_are_rated_in_one_step(spark):
+    players = frame(spark, "days ARRAY<LONG>", [([day],) for day in range(60)] + [([3, 70],), ([70, 71],)])
+    assert [sorted(days) for days in elo._steps(players)] == [list(range(60)), [70], [71]]
+
+
+def test_churn_is_learned_from_however_few_players(spark):
+    visits = [("regular", day) for day in range(21)] + [("visitor", 0), ("newcomer", 13)]
+    readings = frame(spark, schemas.READINGS, [reading(player, at_ms=day * DAY_MS) for player, day in visits])
+    chance = dict(rows_of(churn.predict_player_churn(readings).select("device_id", "p_churn")))
+    assert chance["regular"] < chance["newcomer"] < chance["visitor"]
+
+
 def assert_solves_the_strength_equations(found: list[tuple], matchups: Counter) -> None:
     """One more exact Newton step, which is the remaining error, must move no strength by 0.01 percent."""
     index = {row[0]: position for position, row in enumerate(found)}
@@ -68,11 +80,12 @@ def test_strengths_solve_their_equations(spark, snapshots, snapshot):
     assert_solves_the_strength_equations(found, Counter(select(snapshots[snapshot], contested)))
 
 
-@pytest.mark.parametrize("max_local_matchups", [0, 100])
-def test_unbeaten_and_isolated_factions_get_finite_strengths(spark, max_local_matchups):
+@pytest.mark.parametrize("broadcast_limit", [0, 2**20])
+def test_unbeaten_and_isolated_factions_get_finite_strengths(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("skirmish.scratch.BROADCAST_LIMIT_BYTES", broadcast_limit)
     matchups = Counter({("unbeaten", "middle"): 40, ("middle", ""): 3, ("island", "other island"): 1})
     combats = frame(spark, "winner_faction STRING, loser_faction STRING", [*matchups.elements(), ("self", "self")])
-    assert_solves_the_strength_equations(rows_of(strength.faction_strength(combats, max_local_matchups)), matchups)
+    assert_solves_the_strength_equations(rows_of(strength.faction_strength(combats)), matchups)
 
 
 def test_predicted_winners_are_as_good_as_the_record_of_each_matchup(spark, season):
