@@ -21,7 +21,7 @@ from skirmish.functions.clock import floor_div
 from skirmish.functions.geo import EARTH_RADIUS_M, haversine_m, is_finite
 from skirmish.operators.grid import MIN_CUBE_M, in_cubes
 from skirmish.operators.tiles import suffixed, tiled_candidates
-from skirmish.scratch import store
+from skirmish.scratch import materialize, store
 
 CROWD_ROWS = 1_000
 
@@ -62,16 +62,17 @@ def pairs_within(
     residents = near.in_cells(left.where(is_comparable), visiting=False)
     visitors = near.in_cells(right.where(is_comparable), visiting=True)
 
-    # In a self-join all visitors live next door, so counting the residents tells if there is a crowd.
-    is_self_join = right is left
-    if crowd_rows is None or _crowded([residents] if is_self_join else [residents, visitors], crowd_rows).isEmpty():
+    # In a self-join every resident also visits its own cell, so the visitors stand for both sides.
+    sides = [visitors] if right is left else [residents, visitors]
+    crowds = None if crowd_rows is None else store(_crowded(sides, crowd_rows))
+    if crowds is None or not crowds.count:
         candidates = _cell_mates(residents, visitors)
     else:
-        crowds = store(_crowded([visitors] if is_self_join else [residents, visitors], crowd_rows)).lookup
-        calm = _cell_mates(residents.join(crowds, "_cell", "anti"), visitors.join(crowds, "_cell", "anti"))
+        calm = _cell_mates(*(side.join(crowds.lookup, "_cell", "anti") for side in (residents, visitors)))
+        packed = [materialize(side.join(crowds.lookup, "_cell", "semi")) for side in sides]
         tiled = tiled_candidates(
-            near.in_narrow_cubes(residents.join(crowds, "_cell", "semi"), visiting=False),
-            near.in_narrow_cubes(visitors.join(crowds, "_cell", "semi"), visiting=True),
+            near.in_narrow_cubes(near.at_home(packed[0]), visiting=False),
+            near.in_narrow_cubes(packed[-1], visiting=True),
             ["_cell", "_cube"],
             differ,
             ascending,
@@ -140,6 +141,11 @@ class _Nearness:
             .drop("_slot", "_cube")
         )
 
+    def at_home(self, placed: DataFrame) -> DataFrame:
+        """Those rows of `in_cells` that are in their own cell."""
+        homes = self.in_cells(placed.withColumnRenamed("_cell", "_visited"), visiting=False)
+        return homes.where(F.col("_cell") == F.col("_visited")).drop("_visited")
+
     def in_narrow_cubes(self, rows: DataFrame, visiting: bool) -> DataFrame:
         """Like `in_cells`, for the `_cube`s that a crowded cell is cut into."""
         return self._in_cubes(rows, _RADII_PER_NARROW_CUBE, visiting)

@@ -92,3 +92,17 @@ def test_a_crowd_is_shared_out_among_tasks(spark):
     shares = [count for _, count in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
     assert sum(shares) == size * (size - 1) // 2
     assert max(shares) <= 3 * sum(shares) / min(spark.sparkContext.defaultParallelism, 8)
+
+
+def test_a_crowd_costs_one_more_reading_of_the_input(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    points = spark.range(100).selectExpr("id", "greatest(id, 29) / 10D AS latitude", "0D AS longitude")
+    points = points.mapInArrow(counted, points.schema)
+    assert len(pairs_within(points, points, 50.0, ascending=["id"], crowd_rows=12).collect()) == 30 * 29 // 2
+    assert reads.value <= 4 * 100
