@@ -8,12 +8,16 @@ from skirmish.functions.geo import haversine_m, map_cell
 from skirmish.game.curation import fixes
 from skirmish.operators.polyline import simplify
 from skirmish.operators.sequences import with_previous, with_recent
+from skirmish.operators.stays import stays
 
 # A longer step is a gap in the signal, and a faster one is a bad fix.
 MAX_STEP_MS = MINUTE_MS
 MAX_SPEED_MPS = 50.0
 MIN_JUMP_M = 500.0
 TRACK_TOLERANCE_M = 25.0
+STAY_RADIUS_M = 50.0
+MAX_STAY_GAP_MS = 5 * MINUTE_MS
+MIN_STAY_MS = 2 * MINUTE_MS
 
 _PLACE = ("latitude", "longitude")
 
@@ -90,3 +94,9 @@ def cell_flows(readings: DataFrame) -> DataFrame:
 def simplify_tracks(readings: DataFrame, tolerance_m: float = TRACK_TOLERANCE_M) -> DataFrame:
     """The fixes that suffice to redraw each device's hourly track within the tolerance."""
     return simplify(fixes(readings), ["device_id"], tolerance_m, HOUR_MS)
+
+
+def stay_points(readings: DataFrame) -> DataFrame:
+    """Where each player kept within 50 m of one fix for two minutes or more, with no gap of over five."""
+    found = stays(fixes(readings), ["device_id"], STAY_RADIUS_M, MAX_STAY_GAP_MS, MIN_STAY_MS)
+    return found.withColumnRenamed("count", "nb_fixes")

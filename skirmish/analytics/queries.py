@@ -146,6 +146,11 @@ def simplify_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return movement.simplify_tracks(_readings(spark, data_dir))
 
 
+def stay_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where, and for how long, each player stayed put."""
+    return movement.stay_points(_readings(spark, data_dir))
+
+
 def combat_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's ten map cells with the most combats."""
     return territory.combat_hotspots(_combats(spark, data_dir))

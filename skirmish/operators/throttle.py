@@ -1,10 +1,10 @@
 """Rate limiting in batch: keep an event only if the key's last kept event is old enough.
 
 Whether an event is kept depends on every event before it, yet a busy key must not be scanned by one
-task. The past reaches into a block of time through a single number, the moment at which the running
-cooldown ends, and that moment lies within the block's first cooldown. So each block first works out
-how it ends for every way in which it can begin. Only these handovers are chained along the key, and
-the blocks then pick their kept events independently.
+task. Think of an event as a *hop* from its `ts` to the moment `free_at` when its cooldown ends. The past
+reaches into a short block of time only through that moment. So each block works out where it ends for
+every hop that it can begin with. Those are hops again, sixteen times as long, and are solved the same
+way. Once it is known where each block begins, all blocks pick their own events independently.
 """
 
 from collections.abc import Sequence
@@ -13,89 +13,77 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skirmish.functions.clock import floor_div
+from skirmish.scratch import store
 
-_COOLDOWNS_PER_BLOCK = 240
-_NEVER_BLOCKED = -(2**62)
+_HOPS_PER_BLOCK = 16
 
 
 def throttle(events: DataFrame, keys: Sequence[str], cooldown_ms: int) -> DataFrame:
     """The kept events, each with the number that its cooldown suppressed as `nb_suppressed`.
 
-    `events` has at most one row per key and `ts`, which bounds the size of a block. Suppressed events
-    do not extend the cooldown.
+    `events` has at most one row per key and `ts`, so no row of any level holds more than sixteen
+    cooldowns' worth of them. Suppressed events do not extend the cooldown.
     """
-    block, block_ms = ["_block", *keys], _COOLDOWNS_PER_BLOCK * cooldown_ms
-    through_cooldown = (
-        Window.partitionBy(*block).orderBy("ts").rangeBetween(Window.unboundedPreceding, cooldown_ms - 1)
-    )
-    # `resume` is the position in the block of the first event after an event's cooldown.
-    blocks = (
-        events.withColumn("_block", floor_div("ts", block_ms))
-        .withColumn("resume", F.count("*").over(through_cooldown).cast("int"))
-        .groupBy(*block)
-        .agg(F.sort_array(F.collect_list(F.struct("ts", "resume"))).alias("events"))
-    )
-    # Most blocks fall quiet in time, and only the others need chaining. After a quiet one `free_at` is null.
-    spills_over = floor_div(F.element_at("events", -1)["ts"] + cooldown_ms, block_ms) > F.col("_block")
-    started = blocks.join(_cooldown_ends(blocks.where(spills_over), keys, cooldown_ms), block, "left").withColumn(
-        "first", F.size(F.filter("events", lambda event: event["ts"] < F.col("free_at")))
-    )
+    hops = events.select(*keys, "ts", (F.col("ts") + cooldown_ms).alias("free_at"))
+    blocks = _begun_blocks(hops, keys, _HOPS_PER_BLOCK * cooldown_ms, cooldown_ms)
 
     def kept(position: Column) -> Column:
-        suppressed = _event(position)["resume"] - position - 1
-        return F.struct(_event(position)["ts"].alias("ts"), suppressed.alias("suppressed"))
+        return F.struct(_hop(position)["ts"].alias("ts"), (_hop(position)["resume"] - position - 1).alias("suppressed"))
 
     inherited = F.struct((F.col("free_at") - cooldown_ms).alias("ts"), F.col("first").alias("suppressed"))
-    own = F.transform(_kept_positions(F.col("first")), kept)
+    own = F.transform(_walk(F.col("first")), kept)
     tallies = F.when(F.col("first") > 0, F.array_append(own, inherited)).otherwise(own)
-    return (
-        started.select(*keys, F.inline(tallies))
-        .groupBy(*keys, "ts")
-        .agg(F.sum("suppressed").alias("nb_suppressed"))
-    )
+    return blocks.select(*keys, F.inline(tallies)).groupBy(*keys, "ts").agg(F.sum("suppressed").alias("nb_suppressed"))
 
 
-def _event(position: Column | int) -> Column:
-    return F.get("events", position)
+def _begun_blocks(hops: DataFrame, keys: Sequence[str], block_ms: int, cooldown_ms: int) -> DataFrame:
+    """Each block's `hops`, the `free_at` that it inherits, and the position of the `first` hop taken."""
+    start = F.col("_block") * block_ms
+    # Most blocks fall quiet in time, and only the others go up a level. After a quiet one `free_at` is null.
+    spills_over = F.element_at("hops", -1)["free_at"] > start + block_ms
+    blocks = store(
+        _in_blocks(hops, keys, block_ms), chained=F.min(F.when(spills_over, F.col("_block"))) < F.max("_block")
+    )
+    if not blocks.metrics["chained"]:
+        return blocks.rows.withColumns({"free_at": F.lit(None).cast("long"), "first": F.lit(0)})
 
+    def across(first: Column) -> Column:
+        return F.struct(_hop(first)["ts"].alias("ts"), _hop(F.element_at(_walk(first), -1))["free_at"].alias("free_at"))
 
-def _steps() -> Column:
-    """An array with at least as many elements as the block can keep events."""
-    return F.sequence(F.lit(1), F.least(F.size("events"), F.lit(_COOLDOWNS_PER_BLOCK)))
+    possible_firsts = F.sequence(F.lit(0), F.least(_count_before(start + cooldown_ms), F.size("hops") - 1))
+    longer = blocks.rows.where(spills_over).select(*keys, F.inline(F.transform(possible_firsts, across)))
+    taken = _begun_blocks(longer, keys, _HOPS_PER_BLOCK * block_ms, cooldown_ms).select(
+        *keys, F.inline(F.transform(_walk(F.col("first")), _hop))
+    )
+    handovers = taken.select(*keys, (floor_div("ts", block_ms) + 1).alias("_block"), "free_at")
+    return blocks.rows.join(handovers, ["_block", *keys], "left").withColumn("first", _count_before(F.col("free_at")))
 
 
-def _kept_positions(first: Column) -> Column:
-    """The positions of a block's kept events, given the position of the first."""
-    walk = F.aggregate(
-        _steps(), F.array(first), lambda path, _: F.array_append(path, _event(F.element_at(path, -1))["resume"])
+def _in_blocks(hops: DataFrame, keys: Sequence[str], block_ms: int) -> DataFrame:
+    """The hops of each block in order. `resume` is the position of the first that may follow a hop."""
+    ends = [F.struct(F.col(at).alias("at"), F.lit(at == "ts").alias("begins")) for at in ("ts", "free_at")]
+    so_far = Window.partitionBy("_block", *keys).orderBy("at", "begins")
+    return (
+        hops.select("*", floor_div("ts", block_ms).alias("_block"), F.inline(F.array(*ends)))
+        .withColumn("resume", F.count_if("begins").over(so_far).cast("int"))
+        .where(~F.col("begins"))
+        .groupBy("_block", *keys)
+        .agg(F.sort_array(F.collect_list(F.struct("ts", "free_at", "resume"))).alias("hops"))
     )
-    return F.filter(walk, lambda position: position < F.size("events"))
 
 
-def _cooldown_ends(blocks: DataFrame, keys: Sequence[str], cooldown_ms: int) -> DataFrame:
-    """For the block after each of `blocks`, `free_at`: when the cooldown that it inherits ends."""
+def _hop(position: Column) -> Column:
+    return F.get("hops", position)
 
-    def advance(position: Column, _: Column) -> Column:
-        resume = _event(position)["resume"]
-        return F.when(resume < F.size("events"), resume).otherwise(position)
 
-    def handover(first: Column) -> Column:
-        last = F.aggregate(_steps(), first, advance)
-        return F.struct(_event(first)["ts"].alias("ts"), (_event(last)["ts"] + cooldown_ms).alias("free_at"))
+def _count_before(moment: Column) -> Column:
+    return F.size(F.filter("hops", lambda hop: hop["ts"] < moment))
 
-    def pass_on(ends: Column, block: Column) -> Column:
-        free_at = F.element_at(ends, -1)
-        taken = F.get(F.filter(block["handovers"], lambda start: start["ts"] >= free_at), 0)
-        return F.array_append(ends, F.coalesce(taken["free_at"], free_at))
 
-    possible_firsts = F.sequence(F.lit(0), F.least(_event(0)["resume"], F.size("events") - 1))
-    summary = F.struct("_block", F.transform(possible_firsts, handover).alias("handovers"))
-    ends = F.aggregate("blocks", F.array(F.lit(_NEVER_BLOCKED)), pass_on)
-    return (
-        blocks.select(*keys, summary.alias("summary"))
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("summary")).alias("blocks"))
-        .select(*keys, F.col("blocks._block").alias("_block"), F.slice(ends, 2, F.size("blocks")).alias("free_at"))
-        .select(*keys, F.inline(F.arrays_zip("_block", "free_at")))
-        .withColumn("_block", F.col("_block") + 1)
+def _walk(first: Column) -> Column:
+    """The positions of the hops that a block takes, given the position of the first."""
+    steps = F.sequence(F.lit(1), F.least(F.size("hops"), F.lit(_HOPS_PER_BLOCK)))
+    path = F.aggregate(
+        steps, F.array(first), lambda path, _: F.array_append(path, _hop(F.element_at(path, -1))["resume"])
     )
+    return F.filter(path, lambda position: position < F.size("hops"))

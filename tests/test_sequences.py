@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from skirmish.operators import sequences
 from skirmish.operators.running import distribution, exact_percentile, with_running_total
+from skirmish.operators.stays import stays
 from skirmish.operators.throttle import throttle
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, displaced, frame, metres
 
 EVENTS = "key STRING, ts LONG, value INT"
 MINUTE_MS = 60_000
@@ -142,3 +143,21 @@ def test_exact_percentile_is_a_value_that_occurs(spark):
         *(exact_percentile("value", percent) for percent in (5, 50, 95, 96))
     )
     assert_same_rows(percentiles, [(-5, 9, 18, 10**12)])
+
+
+@pytest.mark.parametrize("block_points", [1000, 40])
+def test_stays_do_not_depend_on_where_tracks_are_cut(spark, block_points):
+    chance, points, expected = random.Random(4), [], []
+    for key, stride_m in (("stuck", 0), ("strolling", 9), ("running", 40)):
+        ts, place, runs = 0, (0.0, 179.9999), []
+        for _ in range(200):
+            ts += chance.choice([15_000] * 60 + [300_000, 300_001] * bool(stride_m))
+            place = displaced(*place, chance.gauss(0, stride_m), chance.gauss(0, stride_m))
+            points.append((key, ts, *place))
+            if runs and ts - runs[-1][2] <= 300_000 and metres(*runs[-1][4:], *place) < 50:
+                runs[-1][2:4] = ts, runs[-1][3] + 1
+            else:
+                runs.append([key, ts, ts, 1, *place])
+        expected += [tuple(run) for run in runs if run[2] - run[1] >= 120_000]
+    track = frame(spark, "key STRING, ts LONG, latitude DOUBLE, longitude DOUBLE", points)
+    assert_same_rows(stays(track, ["key"], 50.0, 300_000, 120_000, block_points), expected)
