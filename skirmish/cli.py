@@ -6,28 +6,42 @@ A command is a function of a `Job`. Its name, its help and its options are decla
 import argparse
 import inspect
 import logging
+import math
 import os
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from skirmish import schemas
 from skirmish.catalog import all_queries
-from skirmish.game import curation
-from skirmish.plans import adoption, archive, compaction, export, gold, quarantine, reports, resolver, silver, weekly
-from skirmish.rules import ALERT_RADIUS_M
+from skirmish.game import curation, marts
+from skirmish.plans import (
+    adoption,
+    archive,
+    compaction,
+    erasure,
+    export,
+    gold,
+    quarantine,
+    reports,
+    resolver,
+    silver,
+    weekly,
+)
+from skirmish.rules import ALERT_RADIUS_M, REPORT_INTERVAL_MS
 from skirmish.scratch import scratch_scope
 from skirmish.session import build_session
-from skirmish.sources.database import COMBAT_RESULTS, Database
+from skirmish.sources.database import ALERTS, COMBAT_RESULTS, TABLES, Database
 from skirmish.sources.files import Location
 from skirmish.sources.lake import Lake
 from skirmish.sources.topic import open_topic
-from skirmish.streaming import detector, devices, factions, ingest, unanswered
+from skirmish.streaming import chains, detector, devices, factions, ingest, unanswered
+from skirmish.streaming.feed import feed_stream, follow_database
 
 # Credentials come from the environment only, which keeps them out of process lists and shell histories.
 _CREDENTIALS = {"user": "SKIRMISH_DATABASE_USER", "password": "SKIRMISH_DATABASE_PASSWORD"}
@@ -64,9 +78,9 @@ class Job:
         """The topic as a stream."""
         return open_topic(self.spark, self.options.topic, self.options.max_per_trigger).stream()
 
-    def exported(self, folder: str, schema: T.StructType) -> DataFrame:
-        """A folder that receives Parquet exports of a database table, as a stream."""
-        return self.spark.readStream.schema(schema).parquet(folder)
+    def new_rows(self, table: str, folder: str | None) -> DataFrame:
+        """A database table as a stream: from the lake's feed, or from a folder that receives Parquet exports."""
+        return self.spark.readStream.schema(TABLES[table]).parquet(folder) if folder else feed_stream(self.lake, table)
 
 
 class Option:
@@ -136,10 +150,20 @@ def curate_messages(job: Job) -> None:
     DATABASE,
     Option("--radius", "alert radius in metres", "SKIRMISH_RADIUS", type=float, default=ALERT_RADIUS_M),
     Option("--per-trigger", "pair the messages of each trigger and keep no state", action="store_true"),
+    Option(
+        "--max-apart",
+        "with --per-trigger, do not pair messages that arrived further apart than this; inf pairs all",
+        type=float,
+        default=REPORT_INTERVAL_MS / 1000,
+        metavar="SECONDS",
+    ),
 )
 def detect(job: Job) -> None:
     """Store an alert whenever opposing players come near each other."""
-    start = detector.start_trigger_detector if job.options.per_trigger else detector.start_detector
+    start = detector.start_detector
+    if job.options.per_trigger:
+        max_apart_ms = None if math.isinf(job.options.max_apart) else round(1000 * job.options.max_apart)
+        start = partial(detector.start_trigger_detector, max_apart_ms=max_apart_ms)
     start(job.messages(), job.database, job.lake, job.options.radius, job.options.every).awaitTermination()
 
 
@@ -159,28 +183,51 @@ def watch(job: Job) -> None:
     start(curation.to_readings(job.messages()), job.lake, every_s=job.options.every).awaitTermination()
 
 
-RESULTS = Option("--results", "folder that receives Parquet exports of new combat results", required=True)
+@command("follow", DATABASE, LAKE, EVERY)
+def follow(job: Job) -> None:
+    """Add the new rows of both operational tables to the lake's feed."""
+    follow_database(job.database, job.lake)
+    while job.options.every is not None:
+        time.sleep(job.options.every)
+        follow_database(job.database, job.lake)
+
+
+RESULTS = Option("--results", "folder that receives Parquet exports of new combat results, if not the lake's feed")
 
 
 @command("watch-ranking", RESULTS, LAKE, EVERY)
 def watch_ranking(job: Job) -> None:
     """Keep the live faction ranking current."""
-    results = job.exported(job.options.results, schemas.COMBATS)
+    results = job.new_rows(COMBAT_RESULTS, job.options.results)
     factions.start_live_ranking(results, job.lake, job.options.every).awaitTermination()
 
 
 @command(
     "watch-answers",
-    Option("--alerts", "folder that receives Parquet exports of new alerts", required=True),
+    Option("--alerts", "folder that receives Parquet exports of new alerts, if not the lake's feed"),
     RESULTS,
     LAKE,
     EVERY,
+    Option("--lateness", "seconds to wait for stragglers", type=float, default=unanswered.LATENESS_MS / 1000),
 )
 def watch_answers(job: Job) -> None:
     """Flag alerts that get no combat result within five minutes."""
-    alerts = job.exported(job.options.alerts, schemas.ALERTS)
-    results = job.exported(job.options.results, schemas.COMBATS)
-    unanswered.start_answer_watch(alerts, results, job.lake, job.options.every).awaitTermination()
+    alerts, results = job.new_rows(ALERTS, job.options.alerts), job.new_rows(COMBAT_RESULTS, job.options.results)
+    lateness_ms = round(1000 * job.options.lateness)
+    unanswered.start_answer_watch(alerts, results, job.lake, job.options.every, lateness_ms).awaitTermination()
+
+
+@command("live-ranking", DATABASE, LAKE, EVERY)
+def live_ranking(job: Job) -> None:
+    """Run resolve, follow and watch-ranking in turn."""
+    chains.keep_ranking_live(job.database, job.lake, job.options.every)
+
+
+@command("rank", TOPIC, LAKE, DATABASE, BATCH_LIMIT)
+def rank(job: Job) -> None:
+    """Carry the topic's messages through detection, resolution and the archive to the faction ranking."""
+    detector.start_detector(job.messages(), job.database, job.lake).awaitTermination()
+    marts.top_factions(chains.rank_detected_alerts(job.database, job.lake)).show(truncate=False)
 
 
 @command("archive", DATABASE, LAKE)
@@ -256,6 +303,17 @@ def compact(job: Job) -> None:
     compaction.compact(job.lake.bronze_positions, job.options.since, before)
 
 
+@command(
+    "erase-dormant",
+    LAKE,
+    FEED,
+    Option("--hours", "how long a player must be away", type=float, default=erasure.DORMANCY / timedelta(hours=1)),
+)
+def erase_dormant(job: Job) -> None:
+    """Erase the positions and fights of players who have left from bronze, silver and gold."""
+    erasure.erase_dormant_players(job.lake, timedelta(hours=job.options.hours), job.feed)
+
+
 @command("audit", LAKE, Option("--rows", "how many of the latest days to print", type=int, default=31))
 def audit(job: Job) -> None:
     """Quarantine the bronze messages that silver rejects, and print each day's tally."""

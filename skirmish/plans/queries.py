@@ -9,8 +9,9 @@ from skirmish import schemas
 from skirmish.functions.clock import date_of
 from skirmish.game import curation, detection, feed, marts
 from skirmish.game.curation import ENCOUNTER_KEY
-from skirmish.plans import archive, compaction, gold, quarantine, reports, resolver, silver, weekly
-from skirmish.scratch import materialize, store
+from skirmish.operators.running import numbered
+from skirmish.plans import archive, compaction, erasure, gold, quarantine, reports, resolver, silver, weekly
+from skirmish.scratch import materialize
 from skirmish.session import in_parallel
 from skirmish.sources.database import COMBAT_RESULTS
 from skirmish.sources.lake import Lake
@@ -82,8 +83,10 @@ def resolve_new_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     box.restore("alerts")
     resolver.resolve_new_alerts(box.database, box.lake)
     notifications = resolver.released_notifications(box.database, box.lake)
-    combats = store(box.database.read(COMBAT_RESULTS).select(*schemas.NEW_COMBATS.names).distinct())
-    return notifications.join(combats.lookup, schemas.NEW_COMBATS.names, "left_semi").select(*notifications.columns)
+    # The nth combat is that of the nth alert, so one that was lost or stored twice would show.
+    told = numbered(notifications.select("alert_id", "notification"), "alert_id", "turn")
+    fought = numbered(materialize(box.database.read(COMBAT_RESULTS)), "id", "turn")
+    return told.join(fought, "turn", "full").select(*notifications.columns)
 
 
 def archive_and_purge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +204,7 @@ def dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four standing reports, printed and stacked."""
     lake = _curated_lake(spark, data_dir, "position_readings", "archived_alerts", "archived_combats")
-    gold.build_marts(lake)
+    gold.build_report_marts(lake)
     return reports.run_reports(lake).rows
 
 
@@ -210,3 +213,29 @@ def weekly_lake_run(spark: SparkSession, data_dir: str) -> DataFrame:
     box = Sandbox(spark, data_dir)
     box.restore("bronze_positions", "alerts", "combat_results", "archived_alerts", "archived_combats")
     return weekly.run_weekly(box.database, box.lake).reports
+
+
+def erase_dormant_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of each bronze and silver date before and after players unseen for a week are erased."""
+    box = Sandbox(spark, data_dir)
+    box.restore("bronze_positions", "archived_alerts", "archived_combats")
+    lake, day = box.lake, ["zone", "lake_table", "date"]
+    weekly.run_weekly(None, lake, ["silver", "gold"])
+    zones = {
+        "bronze": (lake.bronze_positions, lake.bronze_alerts, lake.bronze_combats),
+        "silver": (lake.silver_positions, lake.silver_alerts, lake.silver_combats),
+    }
+
+    def dates(tables: Sequence[Table]) -> DataFrame:
+        dated = {
+            table.location.name: table.read().select(F.col(table.partition_by[0]).alias("date")) for table in tables
+        }
+        return marts.stack("lake_table", dated)
+
+    def sizes(name: str) -> DataFrame:
+        rows = marts.stack("zone", {zone: dates(tables) for zone, tables in zones.items()})
+        return rows.groupBy(*day).agg(F.count("*").alias(name))
+
+    before = materialize(sizes("nb_before"))
+    erasure.erase_dormant_players(lake)
+    return before.join(sizes("nb_after"), day, "left").fillna(0, ["nb_after"])

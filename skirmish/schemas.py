@@ -73,6 +73,7 @@ FACTION_RANKING = schema(winner_faction=TEXT, nb_wins=LONG)
 COMBAT_HISTORY = schema(date=DATE, nb_combats=LONG)
 
 # Summaries that later runs build on
+DEVICES = schema(device_id=TEXT)
 DEVICE_HOURS = schema(hour=INT, device_id=TEXT)
 DEVICE_SKETCHES = schema(date=DATE, hour=INT, sketch=BINARY)
 FACTION_MEMBERSHIPS = schema(
@@ -82,9 +83,10 @@ FACTION_MEMBERSHIPS = schema(
 # Quarantine
 REJECTED_MESSAGES = schema(BRONZE_POSITIONS, reason=TEXT)
 REFUSED_ALERTS = schema(schema(round_start=TIMESTAMP), NEW_ALERTS, violation=TEXT)
+LATE_RESULTS = schema(schema(id=LONG), _ENCOUNTER, created_at=TIMESTAMP)
 
 # Tables that the live jobs keep current
-NOTIFICATIONS = schema(schema(alert_id=LONG), NEW_COMBATS, notification=TEXT, after_id=LONG)
+NOTIFICATIONS = schema(schema(alert_id=LONG), NEW_COMBATS, notification=TEXT, id_range=LONG)
 EVENT_TIME_ALERTS = schema(NEW_ALERTS, date=DATE)
 DEVICE_STATE = schema(
     device_id=TEXT,
@@ -102,6 +104,6 @@ FACTION_ACTIVITY = schema(
 )
 LIVE_RANKING = schema(winner_faction=TEXT, nb_wins=LONG, last_win_ts=LONG, place=INT)
 SILENCE_NOTICES = schema(
-    device_id=TEXT, last_heard_at=TIMESTAMP, back_at=TIMESTAMP, silent_ms=LONG, date=DATE
+    device_id=TEXT, last_heard_at=TIMESTAMP, back_at=TIMESTAMP, silent_ms=LONG, withdrawn=BOOLEAN, date=DATE
 )
 UNANSWERED_ALERTS = schema(schema(alert_id=LONG), _ENCOUNTER, created_at=TIMESTAMP)

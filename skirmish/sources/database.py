@@ -8,7 +8,7 @@ import hashlib
 import logging
 import math
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
@@ -152,6 +152,11 @@ class Database:
         typed = [F.col(column.name).cast(column.dataType).alias(column.name) for column in schema]
         return rows.where(F.col("id").between(first, last)).select(*typed)
 
+    def last_id(self, table: str) -> int | None:
+        """The largest id in a table, or None if it is empty."""
+        with self.transaction() as transaction:
+            return transaction.number(f"SELECT MAX(id) FROM {self._name(table)}")
+
     def restore(self, rows: DataFrame, table: str) -> None:
         """Load exported rows, with their own `id` and `created_at`; new ids continue after them."""
         self._insert(rows.select(*TABLES[table].names), self._name(table))
@@ -170,16 +175,27 @@ class Database:
         with self.transaction() as transaction:
             self._advance(transaction, job, None, position)
 
-    def append_once(self, rows: DataFrame, table: str, job: str, previous: int | None, position: int) -> int:
+    def advance(self, job: str, previous: int, position: int) -> None:
+        """Move a job's position. If another run has moved it in the meantime, the call fails."""
+        with self.transaction() as transaction:
+            self._advance(transaction, job, previous, position)
+
+    def append_once(
+        self, rows: DataFrame, table: str, job: str, previous: int | None, position: int, order_by: Sequence[str] = ()
+    ) -> int:
         """Append rows and move `job` from `previous` to `position`, in one transaction.
 
-        The table assigns `id` and `created_at`. Readers see all of the rows or none. If another
-        run has moved the job in the meantime, nothing is stored and the call fails.
+        The table assigns `created_at`, and ids in the order of the `order_by` columns, which it need not
+        have itself. Readers see all of the rows or none. If another run has moved the job in the
+        meantime, nothing is stored and the call fails.
         """
-        columns = ", ".join(rows.columns)
+        columns = ", ".join(name for name in rows.columns if name in TABLES[table].names or name not in order_by)
+        order = f" ORDER BY {', '.join(order_by)}" if order_by else ""
         with self._staged(rows) as staging, self.transaction() as transaction:
             self._advance(transaction, job, previous, position)
-            return transaction.execute(f"INSERT INTO {self._name(table)} ({columns}) SELECT {columns} FROM {staging}")
+            return transaction.execute(
+                f"INSERT INTO {self._name(table)} ({columns}) SELECT {columns} FROM {staging}{order}"
+            )
 
     def purge(self, table: str, archived: DataFrame) -> int:
         """Delete exactly the rows of `archived`, which were read from the table; return how many.
@@ -269,6 +285,11 @@ class Database:
         return {"driver": self._dialect.jdbc_class, "fetchsize": trip, "batchsize": trip, **self.options}
 
 
+def follower(table: str) -> str:
+    """The job whose position is the cursor of the lake's feed into a table."""
+    return f"feed-{table}"
+
+
 def _key(job: str) -> str:
     """A job's name as a SQL literal of fixed width that needs no escaping."""
     return f"'{hashlib.sha256(job.encode()).hexdigest()}'"

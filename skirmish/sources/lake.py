@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 from skirmish import schemas
+from skirmish.sources.changelog import ChangeLog
 from skirmish.sources.files import Location
 from skirmish.sources.table import AVRO, Table
 
@@ -16,6 +17,7 @@ class Lake:
     * `gold/` holds the small aggregates behind the dashboard and the reports.
     * `summaries/` holds what incremental jobs need in order not to reread history.
     * `quarantine/` holds rows that a job could not accept.
+    * `feed/` holds the rows of the operational tables, for the live jobs to follow.
     * `live/` holds what the streaming jobs keep current.
     """
 
@@ -43,18 +45,27 @@ class Lake:
         self.device_hours = self._table("summaries/device_hours", schemas.DEVICE_HOURS)
         self.device_sketches = self._table("summaries/device_sketches", schemas.DEVICE_SKETCHES)
         self.faction_memberships = self._table("summaries/faction_memberships", schemas.FACTION_MEMBERSHIPS)
+        self.devices_to_erase = self._table("summaries/devices_to_erase", schemas.DEVICES)
 
         self.rejected_messages = self._table("quarantine/messages", schemas.REJECTED_MESSAGES)
         self.refused_alerts = self._table("quarantine/alerts", schemas.REFUSED_ALERTS)
         self.refused_replayed_alerts = self._table("quarantine/replayed_alerts", schemas.REFUSED_ALERTS)
         self.untimely_readings = self._table("quarantine/readings", schemas.READINGS)
+        self.late_results = self._table("quarantine/late_results", schemas.LATE_RESULTS)
 
-        self.notifications = self._table("live/notifications", schemas.NOTIFICATIONS, "after_id")
+        self.operational_feeds = {
+            "alerts": self._table("feed/alerts", schemas.ALERTS),
+            "combat_results": self._table("feed/combat_results", schemas.COMBATS),
+        }
+
+        self.notifications = self._table("live/notifications", schemas.NOTIFICATIONS, "id_range")
         self.event_time_alerts = self._table("live/event_time_alerts", schemas.EVENT_TIME_ALERTS, "date")
-        self.device_state = self._table("live/device_state", schemas.DEVICE_STATE, "bucket")
+        self.device_state = ChangeLog(self._table("live/device_state", schemas.DEVICE_STATE, "bucket"), ("device_id",))
         self.faction_activity = self._table("live/faction_activity", schemas.FACTION_ACTIVITY, "date")
         self.live_ranking = self._table("live/faction_ranking", schemas.LIVE_RANKING)
-        self.silence_notices = self._table("live/silence_notices", schemas.SILENCE_NOTICES, "date")
+        self.silence_notices = ChangeLog(
+            self._table("live/silence_notices", schemas.SILENCE_NOTICES, "date"), ("device_id", "last_heard_at")
+        )
         self.unanswered_alerts = self._table("live/unanswered_alerts", schemas.UNANSWERED_ALERTS)
 
     def checkpoint(self, job: str) -> Location:

@@ -29,6 +29,9 @@ _FULL_TEXT = "partition_text"
 # Escaping can triple a label's length, and file systems stop at 255 bytes.
 _MAX_LABEL_BYTES = 80
 
+SPARE_FILES = 32
+_SMALL_FILE_BYTES = 4 * 2**20
+
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """No rows of the given schema, in a form that the optimizer removes from plans."""
@@ -107,23 +110,26 @@ class Table:
         self.recover()
         return self._write(rows, "append")
 
-    def append_once(self, rows: DataFrame, staging: Location) -> int:
-        """Add rows exactly once, however often the call is repeated with the same `staging` folder.
+    def append_once(self, rows: DataFrame, receipt: Location) -> int:
+        """Add rows exactly once, however often the call is repeated with the same `receipt` file.
 
-        The files are completed there and then moved in, so a repeat only moves what is left. This is
+        The rows go straight into the table, through whichever output committer suits its store. The receipt
+        holds a tag that their files are named with, so a repeat adds only what those files lack. This is
         the one write that may run beside another, as long as that one rewrites other partitions.
         """
-        staged, complete = dataclasses.replace(self, location=staging), staging / "_staged"
-        written = 0
-        if not complete.exists():
-            written = staged._write(rows, "overwrite")
-            complete.make_folder()
-        self.recover(only=staged.partitions() if self.partition_by else None)
-        self.location.make_folder()
-        depth = len(self.partition_by)
-        for file in staging.glob("*=*/" * depth + "part-*"):
-            file.move_to(self.location / "/".join(str(file).split("/")[-depth - 1 :]))
-        return written
+        if self.partition_by and self._journal.pending():
+            staged = self.stage(rows)
+            rows = staged.rows
+            self.recover(only=staged.metrics["partitions"])
+        else:
+            self.recover(only=() if self.partition_by else None)
+        if receipt.exists():
+            prefix = receipt.read_text()
+            if landed := self.location.glob("*=*/" * len(self.partition_by) + f"{prefix}-*"):
+                rows = rows.select(*self.schema.names).exceptAll(self._load(landed, self._text_partition))
+        else:
+            receipt.write_text(prefix := f"part-{secrets.token_hex(8)}")
+        return self._write(rows, "append", file_prefix=prefix)
 
     def replace(self, rows: DataFrame) -> int:
         """Replace the whole table with rows that can be computed again without it."""
@@ -138,8 +144,8 @@ class Table:
     def rewrite(self, rows: DataFrame, partitions: Collection[str] = ()) -> int:
         """Replace `partitions`, or an unpartitioned table, with rows derived from the table itself.
 
-        Each of the partitions must keep some row. Whenever the job stops, readers get either the
-        old rows or the new ones, and the next write finishes the job.
+        Whenever the job stops, readers get either the old rows or the new ones, and the next write
+        finishes the job.
         """
         self.recover()
         committed = self._journal.commit(rows, partitions)
@@ -163,6 +169,22 @@ class Table:
             self.append(staged.rows)
         return staged.count
 
+    def merge_small_files(self, partitions: Collection[str]) -> None:
+        """Rewrite those of the partitions that have far more files than their size calls for.
+
+        The allowance grows with the bytes, so a job that calls this after each append rewrites a bounded
+        amount per file that it adds.
+        """
+        cluttered = [
+            label
+            for label, folder in self.partitions(partitions).items()
+            if (spare := self.file_count([label]) - SPARE_FILES) > 0
+            and spare > folder.nbytes() // _SMALL_FILE_BYTES + 4 * folder.count("*=*")
+        ]
+        if cluttered:
+            self.recover()
+            self.rewrite(self.read(cluttered), cluttered)
+
     def recover(self, only: Collection[str] | None = None) -> None:
         """Finish an interrupted rewrite, unless it is of partitions outside `only`. Every write does this first."""
         if (self.location / "_spark_metadata").exists():
@@ -193,14 +215,20 @@ class Table:
         folders = [self.location] if only is None else self.partitions(only).values()
         if not folders:
             return empty_frame(self.spark, self.schema)
-        paths = [str(folder) for folder in folders]
-        reader = self.spark.read.format(self.file_format).option("basePath", str(self.location))
         text = self._text_partition
-        # Restoring unfiled text costs the pruning on that column, so it is done only when needed.
-        if text and self.location.count(f"{self._folder_pattern(only)}/{text}={_UNFILED}"):
-            rows = reader.schema(schemas.schema(self.schema, **{_FULL_TEXT: schemas.TEXT})).load(paths)
-            return rows.withColumn(text, F.coalesce(_FULL_TEXT, text)).select(*self.schema.names)
-        return reader.schema(self.schema).load(paths).select(*self.schema.names)
+        has_unfiled = text and self.location.count(f"{self._folder_pattern(only)}/{text}={_UNFILED}")
+        return self._load(folders, text if has_unfiled else None)
+
+    def _load(self, parts: Collection[Location], unfiled: str | None) -> DataFrame:
+        """Some files or folders of the table, with the text of the partition column `unfiled` restored."""
+        reader = self.spark.read.format(self.file_format).option("basePath", str(self.location))
+        stored = schemas.schema(self.schema, **{_FULL_TEXT: schemas.TEXT}) if unfiled else self.schema
+        rows = reader.schema(stored).load([str(part) for part in parts])
+        if unfiled:
+            # Read as a branch of their own, the few unfiled rows leave filters free to skip all other folders.
+            is_unfiled = F.col(unfiled).eqNullSafe(_UNFILED)
+            rows = rows.where(~is_unfiled).union(rows.where(is_unfiled).withColumn(unfiled, F.col(_FULL_TEXT)))
+        return rows.select(*self.schema.names)
 
     def _filed(self, rows: DataFrame) -> DataFrame:
         """The rows as they are stored, with a usable folder name for any partition text."""
@@ -214,7 +242,7 @@ class Table:
         label = F.when(unfit, _UNFILED).otherwise(F.nullif(text, F.lit("")))
         return rows.withColumns({_FULL_TEXT: F.when(unfit, text), name: label})
 
-    def _write(self, rows: DataFrame, mode: str, overwrite_mode: str = "static") -> int:
+    def _write(self, rows: DataFrame, mode: str, overwrite_mode: str = "static", file_prefix: str = "part") -> int:
         """Write few, evenly sized files: rebalancing splits a heavy partition and gathers light ones."""
         rows = self._filed(rows)
         if self.partition_by:
@@ -224,6 +252,7 @@ class Table:
         writer = writer.partitionBy(*self.partition_by).option("partitionOverwriteMode", overwrite_mode)
         # Hadoop commits every finished task of an attempt, so a write must not share a killed one's number.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer = writer.option("mapreduce.output.basename", file_prefix)
         # Opening files dominates a small write, so its folders stay spread over several tasks.
         with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16KB"):
             writer.save(str(self.location))
@@ -233,13 +262,14 @@ class Table:
 
     def _publish(self, rewrite: Rewrite) -> int:
         written = self._write(rewrite.rows, "overwrite", "dynamic")
-        if len(self.partition_by) > 1:
-            # A dynamic overwrite leaves alone a subfolder that has lost its last row. Such a
-            # partition is replaced once more, as a table of its own.
-            subfolders = self._filed(rewrite.rows).select(*self.partition_by).distinct()
-            for label, expected in subfolders.groupBy(self._label).count().collect():
+        if self.partition_by:
+            # A dynamic overwrite leaves alone a folder that has lost its last row. Such a partition is
+            # replaced once more, as a table of its own.
+            folders = self._filed(rewrite.rows).select(*self.partition_by).distinct()
+            expected = dict(folders.groupBy(self._label).count().collect())
+            for label in self.partitions(rewrite.partitions):
                 inner = self._as_table(label)
-                if len(inner.partitions()) > expected:
+                if (len(inner.partitions()) if inner.partition_by else 1) > expected.get(label, 0):
                     inner._write(rewrite.rows.where(self.is_in([label])), "overwrite")
         self._journal.settle()
         return written

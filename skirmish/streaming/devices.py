@@ -1,6 +1,6 @@
 """Live tables about the bracelets: their latest state, and which of them have gone silent."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,15 +9,20 @@ from skirmish.functions.clock import date_of, delay_ms, floor_div
 from skirmish.functions.geo import on_earth
 from skirmish.game.curation import valid_positions
 from skirmish.rules import MAX_CLOCK_OFFSET_MS, REPORT_INTERVAL_MS
-from skirmish.scratch import store
+from skirmish.scratch import Stored, store
 from skirmish.session import in_parallel
+from skirmish.sources.changelog import ChangeLog
 from skirmish.sources.lake import Lake
+from skirmish.sources.table import Table
 from skirmish.streaming.batches import Batch, start_batches
 
 STATE_BUCKETS = 16
 SILENCE_US = 4 * REPORT_INTERVAL_MS * 1000
 
-_LAST_HEARD = schemas.schema(device_id=schemas.TEXT, last_us=schemas.LONG, has_notice=schemas.BOOLEAN)
+_NEVER_US = 2**62
+_LAST_HEARD = schemas.schema(
+    device_id=schemas.TEXT, first_us=schemas.LONG, last_us=schemas.LONG, has_notice=schemas.BOOLEAN, bucket=schemas.INT
+)
 
 
 def device_state(readings: DataFrame) -> DataFrame:
@@ -49,52 +54,116 @@ def device_state(readings: DataFrame) -> DataFrame:
 
 
 def start_device_state(readings: DataFrame, lake: Lake, every_s: float | None = None) -> StreamingQuery:
-    """Upsert the devices that each batch has heard from. The state is one row per device."""
-    changed = device_state(readings).withColumn("bucket", F.pmod(F.hash("device_id"), F.lit(STATE_BUCKETS)))
+    """Upsert the devices that each batch has heard from, and no others. The state is one row per device."""
 
     def upsert(batch: Batch) -> None:
-        lake.device_state.upsert(batch.rows, ["device_id"])
+        lake.device_state.record(batch.number, batch.rows.withColumn("bucket", _bucket()))
 
-    return start_batches(changed, lake.checkpoint("device-state"), upsert, every_s, "update")
+    return start_batches(device_state(readings), lake.checkpoint("device-state"), upsert, every_s, "update")
 
 
 def start_silence_watch(readings: DataFrame, lake: Lake, every_s: float | None = None) -> StreamingQuery:
     """Store a notice when a device misses four reports, and complete it when the device returns.
 
-    Readings must come in arrival order; the latest arrival of any device is the clock. One row per
-    device is carried from batch to batch.
+    The latest arrival of any device is the clock. If readings from within a silence turn up later, as from
+    a partition that lags, its notice is withdrawn or cut to what remains. A batch writes only the devices
+    that it heard or found silent.
     """
+    checkpoint = lake.checkpoint("silence-watch")
+    last_heard = ChangeLog(Table(checkpoint / "last-heard", _LAST_HEARD, ("bucket",)), ("device_id",))
 
     def watch(batch: Batch) -> None:
         # No silence fits inside a slot, so a device needs one row per slot however much it sends.
         heard = store(
-            batch.rows.groupBy("device_id", floor_div("heard_us", SILENCE_US).alias("slot")).agg(
-                F.min("heard_us").alias("first_us"), F.max("heard_us").alias("last_us")
-            ),
-            now_us=F.max("last_us"),
+            batch.rows.groupBy("device_id", floor_div("heard_us", SILENCE_US).alias("slot"))
+            .agg(F.min("heard_us").alias("first_us"), F.max("heard_us").alias("last_us"))
+            .drop("slot"),
+            now_us=F.greatest(F.max("last_us"), F.lit(batch.noted().get("now_us", -_NEVER_US))),
         )
-        spells = (
-            heard.rows.where(F.col("device_id").isNotNull())
-            .withColumn("has_notice", F.lit(False))
-            .unionByName(batch.carried(_LAST_HEARD), allowMissingColumns=True)
-            .withColumn("back_us", F.lead("first_us").over(Window.partitionBy("device_id").orderBy("slot")))
+        batch.note(now_us=heard.metrics["now_us"])
+        is_overdue = F.col("last_us") < heard.metrics["now_us"] - SILENCE_US
+        known = _concerned(last_heard.read(before=batch.number), heard, is_overdue)
+        gaps = _known_gaps(known, lake.silence_notices, batch.number)
+        spells = store(_spells(heard.rows.dropna(), gaps)).rows
+        devices = spells.groupBy("device_id").agg(
+            F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us")
         )
-        is_back = F.col("back_us").isNotNull()
-        quiet_us = F.coalesce("back_us", F.lit(heard.metrics["now_us"]), "last_us") - F.col("last_us")
-        is_silence = quiet_us > SILENCE_US
-        notices = spells.where(is_silence & (is_back | ~F.col("has_notice"))).select(
+        states = devices.withColumns({"has_notice": is_overdue, "bucket": _bucket()})
+        in_parallel(
+            lake.spark,
+            notices=lambda: lake.silence_notices.record(batch.number, _notices(spells, is_overdue)),
+            last_heard=lambda: last_heard.record(batch.number, states),
+        )
+
+    arrivals = readings.select("device_id", F.unix_micros("received_at").alias("heard_us"))
+    return start_batches(arrivals, checkpoint, watch, every_s)
+
+
+def _bucket() -> Column:
+    return F.pmod(F.hash("device_id"), F.lit(STATE_BUCKETS))
+
+
+def _concerned(states: DataFrame, heard: Stored, is_overdue: Column) -> Stored:
+    """The stored devices that a batch heard, from `heard_us` on, or that have just fallen silent."""
+    earliest = heard.rows.groupBy("device_id").agg(F.min("first_us").alias("heard_us"))
+    compared = states.join(F.broadcast(earliest) if heard.is_small else earliest, "device_id", "left")
+    return store(
+        compared.where(F.col("heard_us").isNotNull() | (is_overdue & ~F.col("has_notice"))),
+        late_us=F.min(F.when(F.col("heard_us") < F.col("last_us"), F.col("heard_us"))),
+    )
+
+
+def _known_gaps(known: Stored, notices: ChangeLog, number: int) -> DataFrame:
+    """When those devices were not heard: before their first reading, after their last, and in silences."""
+
+    def gap(from_us: Column, until_us: Column, has_notice: Column) -> Column:
+        return F.struct(from_us.alias("from_us"), until_us.alias("until_us"), has_notice.alias("has_notice"))
+
+    before = gap(F.lit(None).cast("long"), F.col("first_us"), F.lit(False))
+    after = gap(F.col("last_us"), F.lit(_NEVER_US), F.col("has_notice"))
+    gaps = known.rows.select("device_id", F.inline(F.array(before, after)))
+    if (late_us := known.metrics["late_us"]) is None:
+        return gaps
+    ended = notices.read(before=number).where(F.col("back_at") > F.timestamp_micros(F.lit(late_us)))
+    silence = gap(F.unix_micros("last_heard_at"), F.unix_micros("back_at"), F.lit(True))
+    theirs = ended.join(known.lookup, "device_id", "left_semi")
+    return gaps.union(theirs.select("device_id", F.inline(F.array(silence))))
+
+
+def _spells(heard: DataFrame, gaps: DataFrame) -> DataFrame:
+    """New hearings and the ends of known gaps in order, each with the next hearing and whether a gap follows."""
+    starts = gaps.withColumn("first_us", F.col("from_us")).withColumnRenamed("from_us", "last_us")
+    ends = gaps.where(F.col("until_us") < _NEVER_US).selectExpr(
+        "device_id", "until_us AS first_us", "until_us AS last_us"
+    )
+    in_order = Window.partitionBy("device_id").orderBy("first_us")
+    last_us = F.max("last_us").over(in_order)
+    return starts.unionByName(heard.unionByName(ends), allowMissingColumns=True).withColumns(
+        {
+            "last_us": last_us,
+            "back_us": F.lead("first_us").over(in_order),
+            "in_gap": last_us < F.coalesce(F.max("until_us").over(in_order), F.lit(_NEVER_US)),
+        }
+    )
+
+
+def _notices(spells: DataFrame, is_overdue: Column) -> DataFrame:
+    """The silences among the spells, and as `withdrawn` the earlier notices that are none any more."""
+    is_long = F.coalesce(F.col("back_us") - F.col("last_us") > SILENCE_US, is_overdue)
+    silences = spells.where(F.col("in_gap") & is_long).selectExpr(
+        "device_id", "last_us", "back_us", "false AS withdrawn"
+    )
+    noticed = spells.where("has_notice").selectExpr("device_id", "first_us", "NULL", "true")
+    return (
+        silences.union(noticed)
+        .groupBy("device_id", "last_us")
+        .agg(F.max("back_us").alias("back_us"), F.every("withdrawn").alias("withdrawn"))
+        .select(
             "device_id",
             F.timestamp_micros("last_us").alias("last_heard_at"),
             F.timestamp_micros("back_us").alias("back_at"),
             floor_div(F.col("back_us") - F.col("last_us"), 1000).alias("silent_ms"),
+            "withdrawn",
             date_of(F.timestamp_micros("last_us")).alias("date"),
         )
-        last_heard = spells.where(~is_back).withColumn("has_notice", F.col("has_notice") | is_silence)
-        in_parallel(
-            lake.spark,
-            notices=lambda: lake.silence_notices.upsert(notices, ["device_id", "last_heard_at"]),
-            last_heard=lambda: batch.carry(_LAST_HEARD, last_heard),
-        )
-
-    arrivals = readings.select("device_id", F.unix_micros("received_at").alias("heard_us"))
-    return start_batches(arrivals, lake.checkpoint("silence-watch"), watch, every_s)
+    )

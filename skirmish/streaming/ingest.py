@@ -42,7 +42,9 @@ def start_curation(messages: DataFrame, lake: Lake, every_s: float | None = None
 
     def add_new(batch: Batch) -> None:
         silver.recover()
-        silver.append(_not_yet_stored(silver.stage(curate_positions(batch.rows)), silver))
+        arrived = silver.stage(curate_positions(batch.rows))
+        silver.append(_not_yet_stored(arrived, silver))
+        silver.merge_small_files(arrived.metrics["partitions"])
 
     return start_batches(messages, lake.checkpoint("curation"), add_new, every_s)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,23 +11,25 @@ from pyspark.sql.streaming import StreamingQuery
 from skirmish import schemas
 from skirmish.game import curation
 from skirmish.operators.ranking import with_place
-from skirmish.plans import archive, gold, resolver
+from skirmish.operators.running import numbered
+from skirmish.scratch import store
 from skirmish.session import setting
-from skirmish.sources.database import ALERTS
+from skirmish.sources.database import ALERTS, COMBAT_RESULTS
 from skirmish.sources.sandbox import Sandbox, scratch_lake
 from skirmish.sources.table import Table
-from skirmish.streaming import detector, devices, factions, ingest, unanswered
-from skirmish.streaming.replay import SMALL_DELIVERY_BYTES, replay
+from skirmish.streaming import chains, detector, devices, factions, ingest, unanswered
+from skirmish.streaming.replay import ONE_DELIVERY, SMALL_DELIVERY_BYTES, replay
 
 _MESSAGES = ["position_messages"]
 _READINGS = ["position_readings"]
 _RESUMED_DELIVERIES = 3
+_POLLS = 3
 
 
-def _detected(spark: SparkSession, data_dir: str, start_detector: Callable[..., StreamingQuery]) -> Sandbox:
+def _detected(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], **cutting: float) -> Sandbox:
     """A sandbox whose database holds the alerts that a detector raises on the recorded messages."""
     box = Sandbox(spark, data_dir)
-    replay(spark, data_dir, _MESSAGES, partial(start_detector, database=box.database, lake=box.lake))
+    replay(spark, data_dir, _MESSAGES, partial(start, database=box.database, lake=box.lake), **cutting)
     return box
 
 
@@ -82,21 +85,33 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_alerts_per_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts that the stateless detector stores while it catches up on the whole topic."""
-    box = _detected(spark, data_dir, detector.start_trigger_detector)
+    """The alerts that the stateless detector stores when one trigger catches up on the whole topic."""
+    box = _detected(spark, data_dir, detector.start_trigger_detector, bytes_per_core=ONE_DELIVERY)
     return box.database.read(ALERTS).select(*schemas.NEW_ALERTS.names)
 
 
 def messages_to_faction_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which faction wins most, from raw messages through detection, resolution, archive and gold."""
     box = _detected(spark, data_dir, detector.start_detector)
-    lake = box.lake
-    resolver.resolve_new_alerts(box.database, lake)
-    archive.archive_and_purge(box.database, lake)
-    combats = curation.curate_combats(lake.bronze_combats.read(), curation.REPLAYED_COMBAT_PRECEDENCE)
-    lake.silver_combats.replace(combats)
-    gold.build_combat_marts(lake)
-    return with_place(lake.faction_ranking.read(), F.desc("nb_wins"), "winner_faction")
+    return with_place(chains.rank_detected_alerts(box.database, box.lake), F.desc("nb_wins"), "winner_faction")
+
+
+def alerts_to_live_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's combats in their stored order, each with its winner's total in the live ranking.
+
+    The operational alerts reach the database in id order, over several polls.
+    """
+    box = Sandbox(spark, data_dir)
+    alerts = box.load(ALERTS).where(F.col("id") > 0)
+    shares = [poll / _POLLS for poll in range(1, _POLLS)]
+    last_ids = alerts.agg(F.percentile_approx("id", shares)).first()[0] or []
+    for above, up_to in pairwise([0, *last_ids, 2**63 - 1]):
+        box.database.restore(alerts.where((F.col("id") > above) & (F.col("id") <= up_to)), ALERTS)
+        chains.keep_ranking_live(box.database, box.lake)
+    combats = numbered(box.lake.operational_feeds[COMBAT_RESULTS].read(), "id", "combat_no")
+    ranked = combats.join(store(box.lake.live_ranking.read_or_empty()).lookup, "winner_faction", "left")
+    columns = ("combat_no", *curation.ENCOUNTER_KEY, "winner_faction", "loser_faction", "nb_wins")
+    return ranked.fillna(0, ["nb_wins"]).select(*columns)
 
 
 def stream_event_time_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,21 +142,20 @@ def stream_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bracelet's latest faction, status and position."""
     lake = scratch_lake(spark)
     replay(spark, data_dir, _READINGS, partial(devices.start_device_state, lake=lake))
-    return lake.device_state.read_or_empty().drop("bucket")
+    return lake.device_state.read().drop("bucket")
 
 
 def stream_silent_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time a bracelet went silent for over a minute, and when it came back."""
     lake = scratch_lake(spark)
     replay(spark, data_dir, _READINGS, partial(devices.start_silence_watch, lake=lake))
-    return lake.silence_notices.read_or_empty().drop("date")
+    return lake.silence_notices.read().drop("date")
 
 
 def stream_unanswered_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that got no result within five minutes."""
     box = Sandbox(spark, data_dir)
     tables = ["alerts", "combat_results"]
-    start = partial(unanswered.start_answer_watch, lake=box.lake)
-    finished = replay(spark, data_dir, tables, start, bytes_per_core=SMALL_DELIVERY_BYTES)
-    unanswered.close_answer_watch(finished, *map(box.load, tables), box.lake)
+    replay(spark, data_dir, tables, partial(unanswered.start_answer_watch, lake=box.lake))
+    unanswered.close_answer_watch(*map(box.load, tables), box.lake)
     return box.lake.unanswered_alerts.read()

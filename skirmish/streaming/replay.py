@@ -19,6 +19,8 @@ DELIVERIES_SETTING = "spark.skirmish.replay.deliveries"
 # because state only expires between batches.
 LARGE_DELIVERY_BYTES = 128 * 2**20
 SMALL_DELIVERY_BYTES = 8 * 2**20
+# For a job whose result depends on where a recording is cut.
+ONE_DELIVERY = math.inf
 
 _ARRIVAL_COLUMNS = {
     "position_messages": "kafka_ts",
@@ -37,7 +39,7 @@ def replay(
     tables: Sequence[str],
     start: Callable[..., StreamingQuery],
     min_deliveries: int = 1,
-    bytes_per_core: int = LARGE_DELIVERY_BYTES,
+    bytes_per_core: float = LARGE_DELIVERY_BYTES,
 ) -> StreamingQuery:
     """Call `start` with one stream per snapshot table until all is consumed; return the last query.
 

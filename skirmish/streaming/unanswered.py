@@ -7,57 +7,92 @@ from pyspark.sql.streaming import StreamingQuery
 from skirmish.functions.clock import floor_div
 from skirmish.game.curation import ENCOUNTER_KEY
 from skirmish.rules import ANSWER_TARGET_MS
+from skirmish.scratch import store
 from skirmish.sources.lake import Lake
-from skirmish.streaming.ingest import land_stream
+from skirmish.streaming.batches import Batch, last_note, start_batches
+from skirmish.streaming.history import History
 
-LATENESS = "5 seconds"
+LATENESS_MS = 5_000
+_JOB = "answer-watch"
 
 
-def unanswered_alerts(alerts: DataFrame, results: DataFrame, lateness: str = LATENESS) -> DataFrame:
+def unanswered_alerts(alerts: DataFrame, results: DataFrame) -> DataFrame:
     """The alerts without a result for their encounter from their creation to five minutes later.
 
-    Works on tables, and on streams that come in `created_at` order, give or take `lateness`. The
-    five-minute slot is part of the join key, so an encounter that is stored over and over is split.
+    Only two results can decide that: the last of the alert's own five-minute slot, and the first of the
+    next. So however often an encounter is stored, each alert meets one row, in whichever task holds it.
     """
-    slot = floor_div(F.unix_millis("created_at"), ANSWER_TARGET_MS)
-    asked = alerts.withWatermark("created_at", lateness).select(
-        F.col("id").alias("alert_id"), *ENCOUNTER_KEY, "created_at", slot.alias("slot")
+    created_us, target_us = F.unix_micros("created_at"), 1000 * ANSWER_TARGET_MS
+    slot = floor_div(created_us, target_us)
+    answers = store(
+        results.withColumn("slot", F.explode(F.array(slot - 1, slot)))
+        .groupBy(*ENCOUNTER_KEY, "slot")
+        .agg(
+            F.max(F.when(slot == F.col("slot"), created_us)).alias("last_us"),
+            F.min(F.when(slot > F.col("slot"), created_us)).alias("next_us"),
+        )
     )
-    answers = (
-        results.select(*ENCOUNTER_KEY, "created_at")
-        .withWatermark("created_at", lateness)
-        .dropDuplicates()
-        .withColumn("slot", F.explode(F.array(slot - 1, slot)))
-    )
-    answers = answers.toDF(*(f"answer_{name}" for name in answers.columns))
-    deadline = F.col("created_at") + F.expr(f"INTERVAL {ANSWER_TARGET_MS} MILLISECONDS")
-    answered = [F.col(name) == F.col(f"answer_{name}") for name in (*ENCOUNTER_KEY, "slot")]
-    answered.append(F.col("answer_created_at").between(F.col("created_at"), deadline))
+    is_answered = (F.col("last_us") >= created_us) | (F.col("next_us") <= created_us + target_us)
     return (
-        asked.join(answers, answered, "left")
-        .where(F.col("answer_created_at").isNull())
-        .select("alert_id", *ENCOUNTER_KEY, "created_at")
+        alerts.withColumn("slot", slot)
+        .join(answers.lookup, [*ENCOUNTER_KEY, "slot"], "left")
+        .where(~F.coalesce(is_answered, F.lit(False)))
+        .select(F.col("id").alias("alert_id"), *ENCOUNTER_KEY, "created_at")
     )
 
 
 def start_answer_watch(
-    alerts: DataFrame, results: DataFrame, lake: Lake, every_s: float | None = None, lateness: str = LATENESS
+    alerts: DataFrame, results: DataFrame, lake: Lake, every_s: float | None = None, lateness_ms: int = LATENESS_MS
 ) -> StreamingQuery:
-    """Append each flag once both streams have moved past the alert's five minutes."""
-    flags = unanswered_alerts(alerts, results, lateness)
-    return land_stream(flags, lake.unanswered_alerts, lake.checkpoint("answer-watch"), every_s)
+    """Append each flag once both streams are `lateness_ms` past the alert's five minutes.
+
+    An alert that comes later than that is judged on arrival. A result that does is set aside in
+    `quarantine/late_results`, since its alert may have been flagged already.
+    """
+    created_ms, is_alert = F.unix_millis("created_at"), F.col("is_alert")
+    history = History(created_ms)
+
+    def watch(batch: Batch) -> None:
+        new, spans = history.keep(batch, batch.rows)
+        before = batch.noted()
+        latest = {
+            name: F.max(F.when(side, created_ms)) for name, side in (("alerts", is_alert), ("results", ~is_alert))
+        }
+        seen = new.agg(
+            *(F.greatest(time, F.lit(before.get(name))).alias(name) for name, time in latest.items()),
+            F.least(F.min(created_ms), F.lit(before.get("first"))).alias("first"),
+        ).first()
+        if seen["alerts"] is None or seen["results"] is None:
+            batch.note(**seen.asDict())
+            return
+        # Alerts created before `judged` have been dealt with, and those before `due` will be after this batch.
+        due = min(seen["alerts"], seen["results"]) - lateness_ms - ANSWER_TARGET_MS
+        judged = before.get("due", min(seen["first"], due))
+        due = max(due, judged)
+        batch.note(**seen.asDict(), due=due)
 
+        wanted = [(judged, due), *((low, min(high, judged)) for low, high in spans if low < judged)]
+        earlier = history.earlier(batch, new, [(low, high + ANSWER_TARGET_MS) for low, high in wanted])
+        rows = new if earlier is None else new.unionByName(earlier.where(~is_alert | (created_ms >= judged)))
+        flags = unanswered_alerts(rows.where(is_alert & (created_ms < due)), rows.where(~is_alert))
+        batch.append(lake.unanswered_alerts, flags)
+        if "due" in before and spans and spans[0][0] < judged + ANSWER_TARGET_MS:
+            batch.append(lake.late_results, new.where(~is_alert & (created_ms < judged + ANSWER_TARGET_MS)))
 
-def close_answer_watch(finished: StreamingQuery, alerts: DataFrame, results: DataFrame, lake: Lake) -> int:
+    asked, answered = (
+        stream.select("id", *ENCOUNTER_KEY, "created_at", F.lit(stream is alerts).alias("is_alert"))
+        for stream in (alerts, results)
+    )
+    return start_batches(asked.unionByName(answered), lake.checkpoint(_JOB), watch, every_s)
+
+
+def close_answer_watch(alerts: DataFrame, results: DataFrame, lake: Lake) -> int:
     """After the streams have ended for good, flag the alerts that were still waiting.
 
     `alerts` and `results` are the streams' contents as tables. Only their tails are read.
     """
-    progress = finished.lastProgress
-    if watermark := progress and progress["eventTime"].get("watermark"):
-        still_open = F.to_timestamp(F.lit(watermark)) - F.expr(f"INTERVAL {2 * ANSWER_TARGET_MS} MILLISECONDS")
-        alerts, results = (rows.where(F.col("created_at") >= still_open) for rows in (alerts, results))
+    if (due := last_note(lake.checkpoint(_JOB)).get("due")) is not None:
+        is_open = F.col("created_at") >= F.timestamp_millis(F.lit(due))
+        alerts, results = alerts.where(is_open), results.where(is_open)
     flagged = lake.unanswered_alerts.read_or_empty()
-    return lake.unanswered_alerts.append(
-        unanswered_alerts(alerts, results).join(flagged, "alert_id", "left_anti")
-    )
+    return lake.unanswered_alerts.append(unanswered_alerts(alerts, results).join(flagged, "alert_id", "left_anti"))

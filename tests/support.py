@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from skirmish.catalog import with_shared_terms
 from skirmish.functions.geo import EARTH_RADIUS_M
 from skirmish.sources.snapshot import SCHEMAS
+from skirmish.sources.table import Table
 
 EPOCH = dt.datetime(1970, 1, 1)
 # Saturday, 6 January 2024, midnight UTC.
@@ -139,6 +140,14 @@ def crash_in(owner: object, method: str, *, after: bool = False, skip: int = 0)
         yield
 
 
+@contextlib.contextmanager
+def crash_halfway_through_a_commit(table: Table) -> Iterator[None]:
+    """Expect the block to fail while it first writes to a table, with one of its files still missing."""
+    with crash_in(Table, "_write", after=True):
+        yield
+    min(files_in(table.location)).unlink()
+
+
 def groups_of(links: Iterable[tuple]) -> set[frozenset]:
     """The connected components of a small graph."""
     group_of: dict[object, set] = {}

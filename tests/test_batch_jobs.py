@@ -8,7 +8,7 @@ import pytest
 
 from skirmish import schemas
 from skirmish.game import curation, detection
-from skirmish.plans import archive, compaction, gold, quarantine, reports, resolver, silver, weekly
+from skirmish.plans import archive, compaction, erasure, gold, quarantine, reports, resolver, silver, weekly
 from skirmish.sources.database import ALERTS, COMBAT_RESULTS, Database
 from skirmish.sources.files import Location
 from skirmish.sources.table import Table
@@ -206,3 +206,41 @@ def test_accepted_and_refused_alerts_are_counted(spark, lake, devices, accepted,
     alerts = detection.replay_alerts(frame(spark, schemas.READINGS, [reading(name, name[0]) for name in devices]))
     counts = quarantine.quarantine_alerts(alerts, lake.refused_replayed_alerts)
     assert counts == {"accepted": accepted, "refused": refused}
+
+
+def test_combats_are_numbered_in_the_order_of_their_alerts(database, lake):
+    add_alerts(database, *(alert(number, number) for number in reversed(range(1, 60_000, 7))))
+    resolver.resolve_new_alerts(database, lake)
+    times = rows_of(database.read(COMBAT_RESULTS).orderBy("id").select("ts"))
+    assert times == sorted(times)
+
+
+def test_many_polls_leave_few_files_of_notifications(database, lake, monkeypatch):
+    monkeypatch.setattr("skirmish.sources.table.SPARE_FILES", 2)
+    for number in range(1, 5):
+        add_alerts(database, alert(number))
+        resolver.resolve_new_alerts(database, lake)
+    assert notified(database, lake) == [1, 2, 3, 4] and lake.notifications.file_count() <= 2
+
+
+def test_a_stopped_erasure_finishes_with_the_same_devices(spark, lake):
+    # Two readings of "a" were sent under the key of "gone", and "edge" has been away for exactly a week.
+    relayed = [row | {"msg_key": "gone"} for row in messages([reading("a", "amber"), reading("a", at_ms=DAY_MS)])]
+    own = messages(
+        [reading("gone"), reading("a", "red"), reading("a", at_ms=9 * DAY_MS), reading("edge", at_ms=2 * DAY_MS)]
+    )
+    lake.bronze_positions.append(frame(spark, schemas.BRONZE_POSITIONS, relayed + own * 2))
+    lake.bronze_combats.append(frame(spark, schemas.BRONZE_COMBATS, [combat(1, device_b="gone")]))
+    weekly.run_weekly(None, lake, ["silver", "gold"])
+    untouched = {file for file in files_in(lake.root) if "date=2024-01-15" in str(file)}
+
+    with crash_in(erasure, "build_marts"):
+        erasure.erase_dormant_players(lake)
+    land(lake, [reading(None, at_ms=30 * DAY_MS)])
+    assert erasure.erase_dormant_players(lake) == 1
+
+    assert_same_rows(lake.bronze_positions.read().select("msg_key"), [("a",)] * 4 + [("edge",)] * 2 + [(None,)])
+    assert_same_rows(lake.silver_positions.read(), curation.curate_positions(lake.bronze_positions.read()))
+    assert lake.bronze_combats.read().isEmpty() and lake.devices_to_erase.read().isEmpty()
+    assert json.loads(lake.feed.read_text())["faction_ranking"] == []
+    assert untouched and untouched <= files_in(lake.root)

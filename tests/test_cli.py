@@ -83,6 +83,22 @@ def test_live_tables_are_filled_from_the_topic_and_from_exports(deployment, tmp_
     assert database.read("alerts").count() == 1
 
 
+def test_the_watchers_follow_the_database_without_an_export(deployment, tmp_path, lake):
+    publish(tmp_path, reading("a", "red"), reading("b", "blue", 60_000))
+    run("detect --per-trigger --max-apart inf", "resolve", "follow", "watch-ranking", "watch-answers")
+    assert rows_of(lake.live_ranking.read().select("winner_faction", "nb_wins")) == [("red", 1)]
+
+    publish(tmp_path, reading("c", "red", 9 * DAY_MS), reading("d", "blue", 9 * DAY_MS))
+    run("detect", "live-ranking", "watch-answers", "rank")
+    assert rows_of(lake.live_ranking.read().select("winner_faction", "nb_wins")) == [("red", 2)]
+    assert rows_of(lake.faction_ranking.read()) == [("red", 2)] and lake.unanswered_alerts.read().isEmpty()
+
+    # The fights were stored just now, so only a player without any has been away for long.
+    publish(tmp_path, reading("idle"))
+    run("ingest", "erase-dormant --hours 200")
+    assert_same_rows(lake.bronze_positions.read().select("msg_key"), [(device,) for device in "abcd"])
+
+
 def test_a_bronze_zone_written_by_a_plain_file_sink_is_adopted(deployment, spark, tmp_path, lake):
     publish(tmp_path, reading("a"), reading("b", at_ms=-1))
     dump = raw_envelope(open_topic(spark, str(tmp_path / "topic")).stream()).toDF(*schemas.TOPIC_DUMP.names)

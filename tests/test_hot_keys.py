@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from skirmish.operators import sequences
 from skirmish.operators.running import with_running_total
+from skirmish.operators.throttle import throttle
+from skirmish.scratch import store
 from skirmish.session import setting
 from skirmish.streaming.sightings import first_sightings
+from skirmish.streaming.unanswered import unanswered_alerts
 from tests.support import rows_of
 
 ROWS = 200_000
@@ -48,3 +51,25 @@ def test_copies_in_a_stream_are_dropped_before_they_reach_the_state_store(spark,
     query.awaitTermination()
     [state] = query.recentProgress[0]["stateOperators"]
     assert state["numRowsUpdated"] == 1 and state["customMetrics"]["numDroppedDuplicateRows"] < ROWS / 1_000
+
+
+def test_no_row_of_a_throttle_holds_much_of_an_unbroken_history(one_key, monkeypatch):
+    largest = []
+
+    def measuring(rows: DataFrame, **metrics):
+        stored = store(rows, largest=F.max(F.size("hops")), **metrics)
+        largest.append(stored.metrics["largest"])
+        return stored
+
+    monkeypatch.setattr("skirmish.operators.throttle.store", measuring)
+    kept = throttle(one_key, ["key"], 62_000).groupBy(F.col("ts") % 65_000).agg(F.sum(F.col("nb_suppressed") + 1))
+    assert rows_of(kept) == [(0, ROWS)] and max(largest) < 16 * 15
+
+
+def test_copies_of_one_encounter_are_answered_by_many_tasks(one_key):
+    copies = one_key.selectExpr(
+        "ts AS id", "0L AS ts", "key AS device_a", "key AS device_b", "timestamp_micros(ts div 10) AS created_at"
+    )
+    flags = unanswered_alerts(copies.repartition(8), copies.where(F.col("id") < 5000 * ROWS // 2))
+    shares = [count for _, count in rows_of(flags.groupBy(F.spark_partition_id()).count())]
+    assert sum(shares) == ROWS // 2 and max(shares) < ROWS / 8

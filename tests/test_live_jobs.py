@@ -1,9 +1,10 @@
 """The live jobs, delivery by delivery: what they show in between, and what a crash leaves behind."""
 
 import itertools
+import random
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,15 +13,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skirmish import schemas
+from skirmish.plans.archive import archive_and_purge
 from skirmish.session import setting
-from skirmish.sources.database import ALERTS, Database
-from skirmish.sources.files import Location
+from skirmish.sources.changelog import ChangeLog
+from skirmish.sources.database import ALERTS, COMBAT_RESULTS, Database
 from skirmish.sources.table import Table
-from skirmish.streaming import detector, devices, factions, ingest, queries, unanswered
+from skirmish.streaming import chains, detector, devices, factions, feed, ingest, queries, unanswered
 from skirmish.streaming.batches import Batch, start_batches
 from skirmish.streaming.history import History
 from tests.made_up import DAY_MS, alert, combat, messages, reading
-from tests.support import SATURDAY_MS, arrow_table, assert_same_rows, crash_in, instant, rows_of, select
+from tests.support import (
+    SATURDAY_MS,
+    arrow_table,
+    assert_same_rows,
+    crash_halfway_through_a_commit,
+    crash_in,
+    files_in,
+    frame,
+    instant,
+    rows_of,
+    select,
+)
 
 MINUTE_MS = 60_000
 
@@ -53,13 +66,13 @@ def stored_pairs(database: Database) -> list[str]:
 
 @pytest.mark.parametrize(
     "crash",
-    [partial(crash_in, Location, "move_to", skip=1), partial(crash_in, Batch, "append", after=True)],
+    [crash_halfway_through_a_commit, lambda _: crash_in(Batch, "append", after=True)],
     ids=["halfway through a batch", "before the batch is committed"],
 )
 def test_ingest_lands_each_message_once_despite_a_crash(inbox, lake, crash):
     topic = inbox(schemas.MESSAGES)
     sent = messages([reading("a", at_ms=-1), reading(None), reading("b", at_ms=DAY_MS)])
-    with crash():
+    with crash(lake.bronze_positions):
         ingest.start_raw_ingest(topic.after(sent[:2]), lake).awaitTermination()
     ingest.start_raw_ingest(topic.after(sent[2:]), lake).awaitTermination()
     assert_same_rows(lake.bronze_positions.read(), [tuple(message.values()) for message in sent])
@@ -139,10 +152,10 @@ def test_stateless_detector_catches_up_on_a_whole_topic(spark, snapshots, snapsh
 
 
 def test_event_time_detector_pairs_across_batches_and_sets_untimely_readings_aside(inbox, lake):
-    feed = inbox(schemas.READINGS)
+    source = inbox(schemas.READINGS)
 
     def deliver(*readings: dict) -> None:
-        detector.start_event_time_detector(feed.after(readings), lake).awaitTermination()
+        detector.start_event_time_detector(source.after(readings), lake).awaitTermination()
 
     ten_minutes_on = instant(SATURDAY_MS + 10 * MINUTE_MS)
     deliver(reading("b", "red", -15_000), reading(None, "blue"))
@@ -154,13 +167,63 @@ def test_event_time_detector_pairs_across_batches_and_sets_untimely_readings_asi
 
 
 def test_history_forgets_batches_beyond_its_retention(inbox, lake):
-    feed, history, checkpoint = inbox(schemas.READINGS), History(F.col("ts"), retention_ms=10), lake.checkpoint("job")
-    for at_ms in (0, 5, 12):
-        stream = feed.after([reading("a", at_ms=at_ms)])
-        start_batches(stream, checkpoint, lambda batch: history.add(batch, batch.rows)).awaitTermination()
+    readings, checkpoint = inbox(schemas.READINGS), lake.checkpoint("job")
+    history = History(F.col("ts"), retention_s=10)
+    for now_s in (0, 5, 12):
+        stream = readings.after([reading("a")])
+        with mock.patch("skirmish.streaming.history.time", monotonic=mock.Mock(return_value=now_s)):
+            start_batches(stream, checkpoint, lambda batch: history.add(batch, batch.rows)).awaitTermination()
     assert [folder.name for folder in checkpoint.glob("history/*")] == ["1", "2"]
 
 
+def test_a_message_dated_far_ahead_costs_no_alert(inbox, database, lake):
+    topic = inbox(schemas.MESSAGES)
+    query = detector.start_detector(topic.stream, database, lake, every_s=0.1)
+    for number, row in enumerate([reading("a", "red"), reading("z", "green", 8 * DAY_MS), reading("b", "blue")]):
+        topic.after(messages([row]))
+        while not (lake.checkpoint("detector") / "commits" / number).exists():
+            query.processAllAvailable()
+    query.stop()
+    assert stored_pairs(database) == ["ab"]
+
+
+def test_the_chain_to_the_ranking_gives_the_same_however_it_is_cut_or_repeated(inbox, database, lake):
+    topic = inbox(schemas.MESSAGES)
+
+    def deliver(*readings: dict) -> list[tuple]:
+        detector.start_detector(topic.after(messages(readings)), database, lake).awaitTermination()
+        return rows_of(chains.rank_detected_alerts(database, lake))
+
+    assert deliver(reading("a", "red"), reading("b", "blue")) == [("red", 1)]
+    assert deliver(reading("a", "amber")) == deliver() == [("amber", 1)]
+
+
+@pytest.mark.parametrize("crash", ["read", "advance"], ids=["before landing", "before the cursor moves"])
+def test_the_feed_neither_skips_nor_repeats_a_row(spark, database, lake, crash):
+    def store(*ids: int) -> None:
+        database.restore(frame(spark, schemas.ALERTS, map(alert, ids)), ALERTS)
+
+    store(1, 2)
+    with crash_in(Database, crash):
+        feed.follow_database(database, lake)
+    store(5)
+    assert archive_and_purge(database, lake)["alerts"].count == 0
+    assert feed.follow_database(database, lake) == {ALERTS: 5, COMBAT_RESULTS: 0}
+    assert_same_rows(lake.operational_feeds[ALERTS].read(), database.read(ALERTS))
+
+
+def test_long_running_jobs_keep_few_files(inbox, lake, monkeypatch):
+    monkeypatch.setattr("skirmish.sources.table.SPARE_FILES", 1)
+    topic, results = inbox(schemas.MESSAGES), inbox(schemas.COMBATS)
+    for number in range(6):
+        ingest.start_curation(topic.after(messages([reading("a", at_ms=number)])), lake).awaitTermination()
+    for number in range(2):
+        factions.start_live_ranking(results.after([combat(number, number)]), lake).awaitTermination()
+    assert (lake.silver_positions.read().count(), lake.silver_positions.file_count()) == (6, 1)
+    assert lake.live_ranking.read().first().nb_wins == 2
+    assert len(files_in(lake.checkpoint("live-ranking") / "results")) == 1
+
+
 def test_a_late_result_with_a_smaller_id_takes_a_win_away(inbox, lake):
     results = inbox(schemas.COMBATS)
 
@@ -175,10 +238,10 @@ def test_a_late_result_with_a_smaller_id_takes_a_win_away(inbox, lake):
 
 
 def test_open_windows_are_shown_and_the_slowest_timely_clock_still_counts(inbox, lake):
-    feed = inbox(schemas.READINGS)
+    source = inbox(schemas.READINGS)
 
     def deliver(*readings: dict) -> list[tuple]:
-        factions.start_faction_activity(feed.after(readings), lake).awaitTermination()
+        factions.start_faction_activity(source.after(readings), lake).awaitTermination()
         return rows_of(lake.faction_activity.read().orderBy("window_start").select("nb_positions", "active_devices"))
 
     midnight = {"received_at": instant(SATURDAY_MS)}
@@ -186,38 +249,73 @@ def test_open_windows_are_shown_and_the_slowest_timely_clock_still_counts(inbox,
     found = deliver(reading("slow", at_ms=-10 * MINUTE_MS, **midnight), reading("a"), reading("a", at_ms=1))
     assert found == [(1, 1)] * 2 + [(2, 1)] * 2 + [(1, 1)] * 2
 
+    deliver(reading("ahead", at_ms=60 * MINUTE_MS))
+    # These come from a partition of the topic that lags by an hour.
+    found = deliver(reading("a"), reading("lagging"))
+    assert found == [(1, 1)] * 2 + [(3, 2)] * 2 + [(1, 1)] * 4
+
 
 def test_late_and_future_readings_do_not_change_a_devices_latest_state(inbox, lake):
-    feed = inbox(schemas.READINGS)
-    with crash_in(Table, "upsert", after=True):
-        devices.start_device_state(feed.after([reading("a", None, 9, latitude=None)]), lake).awaitTermination()
+    source = inbox(schemas.READINGS)
+    with crash_in(ChangeLog, "record", after=True):
+        devices.start_device_state(source.after([reading("a", None, 9, latitude=None)]), lake).awaitTermination()
     stale = [reading("a", "old", 1, latitude=1.0, longitude=2.0), reading("a", "future", ts=SATURDAY_MS + DAY_MS)]
-    devices.start_device_state(feed.after(stale), lake).awaitTermination()
+    devices.start_device_state(source.after(stale), lake).awaitTermination()
     expected = ("a", SATURDAY_MS + 1, SATURDAY_MS + 9, None, "ACTIVE", SATURDAY_MS + 1, 1.0, 2.0)
     assert rows_of(lake.device_state.read().drop("bucket")) == [expected]
 
 
 def test_a_silence_is_noticed_at_once_and_completed_on_return(inbox, lake):
-    feed = inbox(schemas.READINGS)
+    source = inbox(schemas.READINGS)
 
     def deliver(*readings: dict) -> list[tuple]:
-        devices.start_silence_watch(feed.after(readings), lake).awaitTermination()
-        return rows_of(lake.silence_notices.read_or_empty().select("device_id", "silent_ms"))
+        devices.start_silence_watch(source.after(readings), lake).awaitTermination()
+        return rows_of(lake.silence_notices.read().select("device_id", "silent_ms"))
 
     assert deliver(reading("a"), reading(None, at_ms=MINUTE_MS)) == []
     assert deliver(reading(None, at_ms=MINUTE_MS + 1)) == [("a", None)]
-    with crash_in(Table, "upsert", after=True):
+    with crash_in(ChangeLog, "record", after=True):
         deliver(reading("a", at_ms=DAY_MS))
     assert deliver() == [("a", DAY_MS)]
 
 
+def test_silences_are_the_same_when_readings_come_in_any_order(inbox, lake):
+    chance, source = random.Random(3), inbox(schemas.READINGS)
+    heard = {f"d{n}": sorted(chance.sample(range(0, 20 * MINUTE_MS, 15_000), 4 * n)) for n in range(1, 21)}
+    readings = [reading(device, at_ms=at) for device, times in heard.items() for at in times]
+    chance.shuffle(readings)
+    for part in range(3):
+        devices.start_silence_watch(source.after(readings[part::3]), lake).awaitTermination()
+    expected = [
+        (device, instant(SATURDAY_MS + last), back and back - last)
+        for device, times in heard.items()
+        for last, back in itertools.pairwise([*times, None])
+        if (back or max(heard["d20"])) - last > MINUTE_MS
+    ]
+    assert_same_rows(lake.silence_notices.read().select("device_id", "last_heard_at", "silent_ms"), expected)
+
+
+@pytest.mark.parametrize("start", [devices.start_device_state, devices.start_silence_watch])
+def test_a_batch_of_few_devices_writes_few_rows(inbox, lake, start):
+    source = inbox(schemas.READINGS)
+    fleet = [reading(f"band-{number}") for number in range(20_000)]
+    start(source.after([*fleet, reading("clock", at_ms=5 * MINUTE_MS)]), lake).awaitTermination()
+    before = files_in(lake.root)
+    start(
+        source.after([reading(f"band-{number}", at_ms=5 * MINUTE_MS) for number in range(100)]), lake
+    ).awaitTermination()
+    assert 100 <= sum(pq.read_metadata(file).num_rows for file in files_in(lake.root) - before) <= 200
+
+
 def test_an_alert_is_flagged_once_its_five_minutes_have_passed(inbox, lake):
     alerts, results = inbox(schemas.ALERTS), inbox(schemas.COMBATS)
 
     def deliver(new_alerts: list[dict], new_results: list[dict]) -> list[tuple]:
         unanswered.start_answer_watch(alerts.after(new_alerts), results.after(new_results), lake).awaitTermination()
-        return rows_of(lake.unanswered_alerts.read().select("alert_id"))
+        return rows_of(lake.unanswered_alerts.read().orderBy("alert_id").select("alert_id"))
 
     assert deliver([alert(1), alert(2, 1), alert(3, 4 * MINUTE_MS)], [combat(1, 4 * MINUTE_MS)]) == []
     just_in_time = combat(2, created_at=instant(SATURDAY_MS + 5 * MINUTE_MS))
     assert deliver([alert(4, 6 * MINUTE_MS)], [just_in_time, combat(3, 7 * MINUTE_MS)]) == [(2,)]
+    assert deliver([alert(5), alert(6, 2)], [combat(4, 1)]) == [(2,), (6,)]
+    assert rows_of(lake.late_results.read().select("id")) == [(4,)]

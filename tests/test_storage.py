@@ -3,6 +3,7 @@
 import dataclasses
 import datetime as dt
 import math
+import re
 from collections import defaultdict
 from pathlib import Path
 from types import SimpleNamespace
@@ -18,11 +19,21 @@ from skirmish.game.curation import to_messages
 from skirmish.plans.queries import publish_positions
 from skirmish.scratch import scratch_folder, scratch_scope, store
 from skirmish.session import in_parallel, setting
+from skirmish.sources.changelog import ChangeLog
 from skirmish.sources.files import Location
 from skirmish.sources.table import AVRO, PARQUET, Table
 from skirmish.sources.topic import from_kafka, open_topic
 from tests.made_up import ODD_FACTIONS, OVERLONG_FACTIONS, reading
-from tests.support import assert_same_rows, crash_in, files_in, frame, rows_of, select
+from tests.support import (
+    assert_same_rows,
+    crash_halfway_through_a_commit,
+    crash_in,
+    files_in,
+    frame,
+    plan_of,
+    rows_of,
+    select,
+)
 
 SCHEMA = schemas.schema(id=schemas.INT, date=schemas.DATE, faction=schemas.TEXT)
 FRIDAY, SATURDAY = dt.date(2024, 1, 5), dt.date(2024, 1, 6)
@@ -92,11 +103,40 @@ def test_an_interrupted_upsert_shows_the_old_rows_or_the_new(spark, table, momen
 
 def test_an_interrupted_append_is_completed_and_never_repeated(spark, table):
     rows, staging = frame(spark, SCHEMA, STORED), table.location.parent / "staging"
-    with crash_in(Location, "move_to", skip=1):
-        table.append_once(rows, staging)
-    for _ in range(2):
+    with crash_halfway_through_a_commit(table):
         table.append_once(rows, staging)
-        assert_same_rows(table.read(), STORED)
+    assert 0 < table.read().count() < len(STORED)
+    with mock.patch.object(Location, "move_to", side_effect=AssertionError("the application renames no data file")):
+        for _ in range(2):
+            table.append_once(rows, staging)
+            assert_same_rows(table.read(), STORED)
+
+
+@pytest.mark.parametrize("partition_by", [("date",), ("date", "faction")])
+def test_a_rewrite_may_empty_a_partition(spark, table, partition_by):
+    table = dataclasses.replace(table, partition_by=partition_by)
+    table.append(frame(spark, SCHEMA, STORED))
+    table.rewrite(table.read().where("id = 2"), [str(FRIDAY), str(SATURDAY)])
+    assert_same_rows(table.read(), STORED[1:2])
+
+
+def test_an_overlong_faction_does_not_stop_filters_from_skipping_folders(spark, table):
+    table.append(frame(spark, SCHEMA, [*STORED, (4, FRIDAY, "x" * 99)]))
+    assert re.search(r"PartitionFilters: .*= red", plan_of(table.read().where("faction = 'red'")))
+
+
+def test_a_change_log_shows_the_latest_rows_and_reuses_its_slots(spark, table, monkeypatch):
+    monkeypatch.setattr("skirmish.sources.changelog.SLOTS", 2)
+    log, latest = ChangeLog(table, ("id",)), {}
+    batches = [
+        [(n, FRIDAY, "red") for n in range(5000)], [(1, FRIDAY, "a")], [], [(1, FRIDAY, "b")], [(2, FRIDAY, "c")]
+    ]
+    for number in (0, 1, 2, 3, 3, 4):
+        log.record(number, frame(spark, SCHEMA, batches[number]))
+        latest |= {row[0]: row for row in batches[number]}
+        assert_same_rows(log.read(), latest.values())
+    assert log.read(before=4).where("id = 2").first().faction == "red"
+    assert table.location.parent.count("_changes/table/[0-9]*") == 2
 
 
 def test_an_append_does_not_commit_the_files_of_a_killed_one(spark, table):
