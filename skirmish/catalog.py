@@ -10,6 +10,7 @@ import re
 from collections.abc import Callable
 from importlib import import_module
 from importlib.resources import files
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,18 +29,25 @@ _HAVERSINE = (
 def all_queries() -> dict[str, Query]:
     """Every query by name."""
     modules = [import_module(f"skirmish.{package}.queries") for package in PACKAGES]
+    return {name: query for module in modules for name, query in queries_of(module).items()}
+
+
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The queries of one module by name."""
     return {
         name: member
-        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def plain_sql(query: Query) -> str | None:
-    """A complete statement that defines the query over the snapshot's tables, if there is one."""
+def plain_sql(query: Query, shared_terms: bool = True) -> str | None:
+    """A statement that defines the query, if there is one. The `shared_terms` need all tables of a snapshot."""
     definition = files(query.__module__.removesuffix(".queries")) / "sql" / f"{query.__name__}.sql"
-    return with_shared_terms(definition.read_text("utf-8")) if definition.is_file() else None
+    if not definition.is_file():
+        return None
+    select = definition.read_text("utf-8")
+    return with_shared_terms(select) if shared_terms else select
 
 
 def with_shared_terms(select: str) -> str:

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skirmish import schemas
 from skirmish.functions.clock import date_of
 from skirmish.game import curation, detection, feed, marts
 from skirmish.game.curation import ENCOUNTER_KEY
