@@ -24,6 +24,7 @@ LAYOUTS = {
     '<main><article class="post tag-social">{article}<aside>{noise}</aside><form><label>Mail</label></form>'
     '<section id="comments"><p>{noise} {fixed}</p></section></article></main><footer>{noise}</footer>',
 }
+SCRAPS = '< > </ <p> </p> <div> </div> <li> <td> <nav> <a <b x=" & &#1 <!-- <script> <h1> <article> word'.split()
 
 
 def alone(markup: str) -> str:
@@ -52,7 +53,8 @@ def test_articles_are_told_from_each_hosts_template(spark):
 def test_odd_rows_and_a_host_of_copies(spark):
     book = [f"Line {number}." for number in range(30_000)]
     rows = [(1, "http://copies.test/", "<div><p>The one article.</p></div>")] * 6
-    rows += [(2, None, "<p>No address"), (3, "not a url", None), (None, "http://a.test", ""), (4, "//a.test", "<p>".join(book))]
+    rows += [(2, None, "<p>No address"), (3, "not a url", None), (None, "http://a.test", "")]
+    rows += [(4, "//a.test", "<p>".join(book))]
     found = extract_main_text(with_clashes(spark.createDataFrame(rows, PAGES), "host", "text", "template")).collect()
     assert len(found) == len(rows)
     assert {row.page_id: row.text for row in found} == {
@@ -78,7 +80,7 @@ def test_a_page_by_itself(markup, text):
     assert alone(markup) == text
 
 
-@given(st.lists(st.sampled_from("< > </ <p> </p> <div> </div> <li> <td> <nav> <a <b x=\" & &#1 <!-- <script> word".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_can_be_read(pieces):
     assert "\n\n" not in alone("".join(pieces))
 
