@@ -11,10 +11,14 @@ similar if their short prefixes share an n-gram. Three things keep large groups
 - Sets that share a prefix n-gram travel in *cells* of bounded size. The join on prefix n-grams pairs
   cells, and a task filters and verifies the sets of two cells. Each pair of sets lies in one pair of
   cells, so it is verified once. The task reports link counts and a spanning forest, never all pairs.
+
+Counting every link among near copies that are not twins takes time quadratic in their number. Removing
+duplicates needs only the components, so there a crowd is connected first and not compared with itself again.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +56,34 @@ def similarity_classes(
     A null text, or one without words, has an empty set and no links. Rows without an id are left out.
     Rows that share an id are compared and returned like any others. Other columns are ignored.
     """
+    return _classes(docs, width, threshold, block_bytes, partial(_all_links, cell_sets=cell_sets))
+
+
+def drop_near_duplicates(
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    block_bytes: int = census.BLOCK_BYTES,
+    cell_sets: int = CELL_SETS,
+) -> DataFrame:
+    """`docs` with only the least id of each class of `similarity_classes`, and all of its columns.
+
+    Rows without an id or without words all stay. Of rows with the same id and text, one stays.
+    """
+    classes = _classes(docs, width, threshold, block_bytes, partial(_spanning_links, cell_sets=cell_sets))
+    linked = classes.where(F.col("n_links") > 0)
+    leads = F.count_if(F.col("doc_id") == F.col("component_id")).alias("leads")
+    ids = settle(linked.groupBy("doc_id").agg(leads).where(F.col("leads") != 1), repeated=F.max("leads"))
+    kept = without(docs, ids.rows)
+    if not ids.metrics["repeated"]:
+        return kept
+    repeated = docs.join(ids.rows.where(F.col("leads") > 1), "doc_id", "left_semi")
+    return kept.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
+
+
+def _classes(
+    docs: DataFrame, width: int, threshold: float, block_bytes: int, link: Callable[[DataFrame, Fraction], DataFrame]
+) -> DataFrame:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10**6)
@@ -61,7 +93,7 @@ def similarity_classes(
         .groupBy("twins", "size", "n_shared", "home")
         .agg(F.count("*").alias("copies"), F.min("doc_id").alias("leader"), F.first("ngrams", True).alias("ngrams"))
     )
-    outcome = settle(_name_components(sets.rows, _link(sets.rows, least, cell_sets), least))
+    outcome = settle(_name_components(sets.rows, link(sets.rows, least), least))
     sets.release()
     return ranked.join(outcome.lookup, "twins", "left").select(
         "doc_id",
@@ -71,21 +103,6 @@ def similarity_classes(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """`docs` with only the least id of each class of `similarity_classes`, and all of its columns.
-
-    Rows without an id or without words all stay. Of rows with the same id and text, one stays.
-    """
-    linked = similarity_classes(docs, width, threshold).where(F.col("n_links") > 0)
-    leads = F.count_if(F.col("doc_id") == F.col("component_id")).alias("leads")
-    ids = settle(linked.groupBy("doc_id").agg(leads).where(F.col("leads") != 1), repeated=F.max("leads"))
-    kept = without(docs, ids.rows)
-    if not ids.metrics["repeated"]:
-        return kept
-    repeated = docs.join(ids.rows.where(F.col("leads") > 1), "doc_id", "left_semi")
-    return kept.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
-
-
 def _rank_rare_first(docs: DataFrame, width: int, least: Fraction, block_bytes: int) -> DataFrame:
     """Each document's set `size` and, if it can have a partner, its `twins` class and `home` n-gram.
 
@@ -143,53 +160,84 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return row[is_first], keys[is_first]
 
 
-def _link(sets: DataFrame, least: Fraction, cell_sets: int) -> DataFrame:
+def _all_links(sets: DataFrame, least: Fraction, cell_sets: int) -> DataFrame:
     """Rows that tie a set `a` to a set `b` of its component, with a share of its `partners` documents."""
+    return _join_clans(_in_cells(sets, cell_sets).withColumn("clan", F.col("cell")), least)
+
+
+def _spanning_links(sets: DataFrame, least: Fraction, cell_sets: int) -> DataFrame:
+    """Enough of `_all_links` to give the same components.
+
+    The cells of a crowded home first meet along a binary tree. What that connects becomes one clan.
+    """
+    placed = _in_cells(sets, cell_sets).withColumn("clan", F.col("cell"))
+    crowd = placed.where(F.col("pieces") > 1)
+    if crowd.isEmpty():
+        return _join_clans(placed, least)
+    parent = F.xxhash64("home", F.shiftright("piece", 1)).alias("b")
+    early = _compare(crowd, crowd.where(F.col("piece") > 0).select(F.col("cell").alias("a"), parent).distinct(), least)
+    clans = settle(
+        connected_components(early).select(F.col("node").alias("twins"), F.xxhash64("component").alias("clan"))
+    )
+    regrouped = sets.join(clans.lookup, "twins", "left").withColumn("home", F.coalesce("clan", "home"))
+    return early.union(
+        _join_clans(_in_cells(regrouped, cell_sets).withColumn("clan", F.coalesce("clan", "cell")), least)
+    )
+
+
+def _in_cells(sets: DataFrame, cell_sets: int) -> DataFrame:
+    """Each set with its `cell`. A home with too many sets, or too large ones, is cut into `pieces`."""
     weight = F.greatest(F.lit(1), F.col("n_shared") / _NGRAMS_PER_SET)
     homes = sets.groupBy("home").agg(F.ceil(F.sum(weight) / cell_sets).alias("pieces"))
-    crowded = settle(homes.where(F.col("pieces") > 1))
     piece = F.pmod(F.xxhash64("twins"), F.coalesce("pieces", F.lit(1)))
-    placed = sets.join(crowded.lookup, "home", "left").withColumn("cell", F.xxhash64("home", piece))
+    placed = sets.join(settle(homes.where(F.col("pieces") > 1)).lookup, "home", "left")
+    return placed.withColumns({"piece": piece, "cell": F.xxhash64("home", piece)})
 
+
+def _join_clans(placed: DataFrame, least: Fraction) -> DataFrame:
+    """The links within cells and between clans. A `clan` is one cell, or several whose sets are all connected."""
     postings = settle(_postings(placed, least))
-    members = F.collect_list(F.struct("twins", "copies", "size", "ngrams")).alias("members")
-    cells = settle(placed.groupBy("cell").agg(members, F.count("*").alias("n_members")))
-    apart = (
-        _cells_that_meet(postings.rows, least)
-        .join(cells.rows.select(F.col("cell").alias("a"), F.col("members").alias("left")), "a")
-        .join(cells.rows.select(F.col("cell").alias("b"), F.col("members").alias("right")), "b")
-    )
-    within = cells.rows.where(F.col("n_members") > 1).select(F.col("members").alias("left"))
-    meetings = apart.select("left", "right").unionByName(within, allowMissingColumns=True)
-    links = settle(meetings.mapInArrow(lambda batches: _verify(batches, least), "a binary, b binary, partners long"))
-    for step in (crowded, postings, cells):
-        step.release()
-    return links.rows
+    links = _compare(placed, _clans_that_meet(postings.rows, least), least)
+    postings.release()
+    return links
 
 
 def _postings(placed: DataFrame, least: Fraction) -> DataFrame:
-    """Per prefix n-gram and cell: the range of set sizes, and the most n-grams from this one on."""
+    """Per prefix n-gram and clan: the range of set sizes, and the most n-grams from this one on."""
     needed = F.expr(f"(size * {least.numerator} + {least.denominator - 1}) div {least.denominator}")
     prefix = F.slice("ngrams", 1, (F.col("n_shared") - needed + 1).cast("int"))
-    rows = placed.select("cell", "size", "n_shared", F.posexplode(prefix).alias("position", "ngram"))
-    return rows.groupBy("ngram", "cell").agg(
+    rows = placed.select("clan", "size", "n_shared", F.posexplode(prefix).alias("position", "ngram"))
+    return rows.groupBy("ngram", "clan").agg(
         F.min("size").alias("smallest"),
         F.max("size").alias("largest"),
         F.max(F.col("n_shared") - F.col("position")).alias("rest"),
     )
 
 
-def _cells_that_meet(postings: DataFrame, least: Fraction) -> DataFrame:
-    """Cells `a` < `b` that share a prefix n-gram which passes the length and positional filters."""
+def _clans_that_meet(postings: DataFrame, least: Fraction) -> DataFrame:
+    """Clans `a` < `b` that share a prefix n-gram which passes the length and positional filters."""
     # The smaller set of a pair is found by a shorter prefix, since its partner is at least as large.
     small = postings.where(is_enough(F.col("rest"), F.col("smallest"), F.col("smallest"), least)).alias("x")
     met = small.join(postings.alias("y"), "ngram").where(
-        (F.col("x.cell") != F.col("y.cell"))
+        (F.col("x.clan") != F.col("y.clan"))
         & (F.col("x.smallest") <= F.col("y.largest"))
         & (F.col("x.largest") * least.denominator >= F.col("y.smallest") * least.numerator)
         & is_enough(F.least("x.rest", "y.rest"), F.col("x.smallest"), F.col("y.smallest"), least)
     )
-    return met.select(F.least("x.cell", "y.cell").alias("a"), F.greatest("x.cell", "y.cell").alias("b")).distinct()
+    return met.select(F.least("x.clan", "y.clan").alias("a"), F.greatest("x.clan", "y.clan").alias("b")).distinct()
+
+
+def _compare(placed: DataFrame, clans: DataFrame, least: Fraction) -> DataFrame:
+    """The links within each cell, and between the cells of the `clans` named `a` and `b`."""
+    members = F.collect_list(F.struct("twins", "copies", "size", "ngrams")).alias("members")
+    cells = settle(placed.groupBy("cell", "clan").agg(members, F.count("*").alias("n_members")))
+    left = cells.rows.select(F.col("clan").alias("a"), F.col("members").alias("left"))
+    apart = clans.join(left, "a").join(left.toDF("b", "right"), "b").select("left", "right")
+    within = cells.rows.where(F.col("n_members") > 1).select(F.col("members").alias("left"))
+    meetings = apart.unionByName(within, allowMissingColumns=True)
+    links = settle(meetings.mapInArrow(lambda batches: _verify(batches, least), "a binary, b binary, partners long"))
+    cells.release()
+    return links.rows
 
 
 def _verify(batches: Iterator[pa.RecordBatch], least: Fraction) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from skirmish.llm import jaccard
 from skirmish.llm.jaccard import drop_near_duplicates, similarity_classes
 from tests.llm.made_up import ODD_TEXTS, corpus, edited, prose, with_clashes
 
@@ -52,6 +53,24 @@ def test_large_groups_and_long_texts_stay_whole(spark):
     assert sorted(map(tuple, found.collect())) == [(0, 5999, 6000), (6000, 1, 2)]
 
 
+def test_a_crowd_is_connected_without_comparing_all_of_it(spark, monkeypatch):
+    rng = random.Random(3)
+    base = prose(rng, 300)
+    texts = [edited(rng, base, 2 if number % 40 else 7) for number in range(300)] * 2
+    links_found, compare = [], jaccard._compare
+
+    def counting(*arguments):
+        links = compare(*arguments)
+        links_found.append(links.groupBy().sum("partners").first()[0] or 0)
+        return links
+
+    monkeypatch.setattr(jaccard, "_compare", counting)
+    kept = drop_near_duplicates(corpus(spark, texts), cell_sets=8)
+    expected = all_pairs(texts, 5, 0.8)
+    assert sorted(row.doc_id for row in kept.collect()) == sorted({component for _, _, component, _ in expected})
+    assert sum(links_found) < sum(n_links for *_, n_links in expected) / 8
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     rng = random.Random(2)
     text, other = prose(rng, 200), prose(rng, 200)
