@@ -69,6 +69,8 @@ _SCRIPTS, _SCRIPT_OF_RANGE = np.unique(list(SCRIPT_RANGES.values()), return_inve
 _FEATURE_BITS = 15
 _N_FEATURES = 2**_FEATURE_BITS
 _NGRAM_BYTES = (2, 4)
+# Naive Bayes counts each byte this many times, which would make it far too sure of itself.
+_FEATURES_PER_BYTE = 1 + sum(_NGRAM_BYTES)
 _SMOOTHING = 0.05
 _LEAST_SCRIPT_SHARE = 0.02
 _RULED_OUT = -1e4
@@ -109,8 +111,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     """`docs` with the `lang_spans` of each whole text, its main language `lang_pred` and a `lang_score`.
 
     Spans are in code points and run from a first word's start to a last word's end. The main language
-    covers most bytes of words, ties going to the first name, and the score is that share. A text that
-    is null or has no letter, and any text if the model knows no language, gets `und`, 0 and no spans.
+    covers most bytes of words, ties going to the first name. The score is that share, times the
+    probability that those words are in that language. A text that is null or has no letter, and any text
+    if the model knows no language, gets `und`, 0 and no spans.
     """
     languages, shared = model.languages, docs.sparkSession.sparkContext.broadcast((model.weights, model.candidates))
 
@@ -184,9 +187,14 @@ def _identify(texts: pa.Array, model: LanguageModel, switch_penalty: float) -> F
     covered = np.bincount(cell, words.stop - words.start, n_texts * n_languages).reshape(n_texts, n_languages)
     first, last = np.flatnonzero(np.diff(cell, prepend=-1)), np.flatnonzero(np.diff(cell, append=-1))
     start, stop = arrays.code_points(data, bounds[words.row[first]], words.start[first], words.stop[last])
+    main = covered.argmax(axis=1)
+    in_main = language == main[words.row]
+    evidence = np.column_stack([np.bincount(words.row, column * in_main, n_texts) for column in scores.T])
+    odds = np.exp((evidence - evidence.max(axis=1, keepdims=True)) / _FEATURES_PER_BYTE)
+    probability = odds[np.arange(n_texts), main] / odds.sum(axis=1)
     names = pa.array([*model.languages, UNDETERMINED])
     return [
-        names.take(np.where(covered.any(axis=1), covered.argmax(axis=1), n_languages)),
-        covered.max(axis=1) / np.maximum(covered.sum(axis=1), 1),
+        names.take(np.where(covered.any(axis=1), main, n_languages)),
+        probability * covered.max(axis=1) / np.maximum(covered.sum(axis=1), 1),
         arrays.lists(words.row[first], n_texts, start=start, stop=stop, lang=names.take(language[first])),
     ]
