@@ -55,7 +55,7 @@ class Blocks:
 
 
 def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
-    """Deal whole documents into blocks of about `block_bytes`. Copies of a text spread over all of them."""
+    """Deal whole documents into blocks of about `block_bytes`. Copies under different ids spread over all."""
     rows = docs.select(
         F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
     )

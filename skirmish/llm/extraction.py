@@ -108,8 +108,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _nest(tokens: list[int], classes: list[dict]) -> dict[int, dict]:
     """The host's totals for each token whose class is valid on this page.
 
-    A class is valid if its tokens come in their order each time, and if each such round lies within one
-    slot of the classes around it. An invalid class falls apart, and only its elements remain template.
+    A class is valid if its tokens come in their order each time, and if each such occurrence lies within
+    one slot of the classes around it. An invalid class falls apart, and only its elements remain template.
     """
     places = defaultdict(list)
     for place, token in enumerate(tokens):
@@ -119,8 +119,8 @@ def _nest(tokens: list[int], classes: list[dict]) -> dict[int, dict]:
         order = [member["token"] for member in group["members"]]
         own = sorted(place for token in order for place in places[token])
         is_ordered = [tokens[place] for place in own] == order * (len(own) // len(order))
-        rounds = zip(own[:: len(order)], own[len(order) - 1 :: len(order)])
-        is_valid = is_ordered and all(slot[first] == slot[last] for first, last in rounds)
+        occurrences = zip(own[:: len(order)], own[len(order) - 1 :: len(order)])
+        is_valid = is_ordered and all(slot[first] == slot[last] for first, last in occurrences)
         template |= {member["token"]: member for member in group["members"] if is_valid or not member["is_text"]}
         if is_valid and own:
             for place in own:
@@ -177,7 +177,7 @@ def _article(page: Page, body: list[Element], slots: list[Block], labels: set[Bl
     """The slots in and around the body, less the site's fixtures there, such as adverts and comments.
 
     A fixture is a branch off the body that the template labels with text of its own, or a container of the
-    template that follows the start of the text and holds nothing that only articles have.
+    template other than the lead below the title. A branch with a table, a quotation or the like is none.
     """
     region = body[0].article or (body[0] if len(body) == 1 else body[0].parent)
     roles = Counter()
@@ -196,10 +196,9 @@ def _article(page: Page, body: list[Element], slots: list[Block], labels: set[Bl
     for element in page.elements:
         if element.parent in branch:
             branch[element] = None if element in spine else branch[element.parent] or element
-    later = slots[slots.index(paragraphs[0]) :]
-    fixtures = {
-        top for block in later if (top := branch.get(block.element)) and top.tag == "div" and top.token in template
-    }
+    lead = set(slots[slots.index(titles[0]) : slots.index(paragraphs[0])] if titles else [])
+    tops = {branch.get(block.element) for block in slots if block not in lead}
+    fixtures = {top for top in tops if top and top.tag == "div" and top.token in template}
     fixtures |= {branch.get(block.element) for block in labels}
     fixtures -= {None, *(branch.get(block.element) for block in slots if _is_exhibit(block.element))}
 

@@ -130,7 +130,7 @@ def _probabilities(texts: pa.Array, network: Network) -> np.ndarray:
     chunks = _chunks(data, bounds, arrays.owners(counts), arrays.ranges(np.zeros_like(counts), counts))
     groups = (chunks[start : start + _CHUNKS_AT_ONCE] for start in range(0, len(chunks), _CHUNKS_AT_ONCE))
     pooled = np.vstack([_responses(_patches(group, network), network).max(axis=0) for group in groups])
-    return _combine(pooled, counts, network)[2].round(6)
+    return _combine(pooled, counts, network)[2]
 
 
 def _gradient(chunks: np.ndarray, counts: np.ndarray, targets: np.ndarray, network: Network) -> Network:

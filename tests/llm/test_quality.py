@@ -13,7 +13,7 @@ LABELS = "doc_id long, quality int"
 
 
 def junk(rng: random.Random, count: int) -> str:
-    """Text that is spoiled on purpose."""
+    """Spoiled text, made up for the test."""
     return rng.choice(("$$$ ", " | ", "!! ")).join(words(rng, count))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 import corpus_pipeline
 from skirmish.catalog import plain_sql, queries_of
 from skirmish.llm import bpe, queries
+from skirmish.llm.__main__ import main
 from skirmish.llm.tables import load
 from tests.llm.made_up import ODD_TEXTS, by_id, edited, prose
 from tests.support import arrow_table, assert_same_rows, plan_of, sample_dir
@@ -108,9 +109,9 @@ def test_every_query_gives_a_row_per_input_row(spark, tmp_path, texts):
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     rng = random.Random(0)
     clean, item = [prose(rng, 150) for _ in range(60)], prose(rng, 30)
+    # The spoiled texts and the address are made up for the test.
     spoiled = [prose(rng, 100).replace(" ", "$$$ ") for _ in range(40)]
     private = f"{prose(rng, 50)} write to {{}} soon"
-    # The address is made up for the test.
     planted = [private.format("jo@example.com"), clean[0], edited(rng, clean[1], 1), f"{prose(rng, 99)} {item}"]
     folder = write_corpus(
         tmp_path,
@@ -121,3 +122,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     tokens = bpe.decode(corpus_pipeline.run(spark, folder), bpe.read_vocabulary())
     expected = [(doc_id, text, True) for doc_id, text in [*enumerate(clean), (100, private.format("[EMAIL]"))]]
     assert_same_rows(tokens.select("doc_id", F.col("decoded").cast("string"), "round_trips"), expected)
+
+
+def test_the_command_writes_a_querys_result(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=[{"doc_id": 7, "text": "Released under the MIT License."}])
+    main(["license_scan", "--corpus", folder, "--output", f"{folder}/found"])
+    assert_same_rows(spark.read.parquet(f"{folder}/found"), [(7, "MIT", "permissive", "MitName")])
