@@ -33,5 +33,5 @@ def sort_by_measure(rows: DataFrame, measure: str, key: str) -> DataFrame:
 
 
 def with_place(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
-    """Number a short list, such as a report or the factions, from 1 in `place`."""
+    """Number a list of bounded length, such as a report, from 1 in `place`."""
     return rows.withColumn("place", F.row_number().over(Window.orderBy(*order)))

@@ -10,15 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skirmish import schemas
 from skirmish.game import curation
-from skirmish.operators.ranking import with_place
-from skirmish.operators.running import numbered
+from skirmish.operators.running import numbered, placed
 from skirmish.scratch import store
 from skirmish.session import setting
 from skirmish.sources.database import ALERTS, COMBAT_RESULTS
 from skirmish.sources.sandbox import Sandbox, scratch_lake
 from skirmish.sources.table import Table
 from skirmish.streaming import chains, detector, devices, factions, ingest, unanswered
-from skirmish.streaming.replay import ONE_DELIVERY, SMALL_DELIVERY_BYTES, replay
+from skirmish.streaming.replay import SMALL_DELIVERY_BYTES, replay
 
 _MESSAGES = ["position_messages"]
 _READINGS = ["position_readings"]
@@ -26,7 +25,7 @@ _RESUMED_DELIVERIES = 3
 _POLLS = 3
 
 
-def _detected(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], **cutting: float) -> Sandbox:
+def _detected(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], **cutting) -> Sandbox:
     """A sandbox whose database holds the alerts that a detector raises on the recorded messages."""
     box = Sandbox(spark, data_dir)
     replay(spark, data_dir, _MESSAGES, partial(start, database=box.database, lake=box.lake), **cutting)
@@ -86,14 +85,14 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_alerts_per_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the stateless detector stores when one trigger catches up on the whole topic."""
-    box = _detected(spark, data_dir, detector.start_trigger_detector, bytes_per_core=ONE_DELIVERY)
+    box = _detected(spark, data_dir, detector.start_trigger_detector, bytes_per_core=None)
     return box.database.read(ALERTS).select(*schemas.NEW_ALERTS.names)
 
 
 def messages_to_faction_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which faction wins most, from raw messages through detection, resolution, archive and gold."""
     box = _detected(spark, data_dir, detector.start_detector)
-    return with_place(chains.rank_detected_alerts(box.database, box.lake), F.desc("nb_wins"), "winner_faction")
+    return placed(chains.rank_detected_alerts(box.database, box.lake), F.desc("nb_wins"), "winner_faction")
 
 
 def alerts_to_live_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

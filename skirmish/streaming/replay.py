@@ -19,8 +19,6 @@ DELIVERIES_SETTING = "spark.skirmish.replay.deliveries"
 # because state only expires between batches.
 LARGE_DELIVERY_BYTES = 128 * 2**20
 SMALL_DELIVERY_BYTES = 8 * 2**20
-# For a job whose result depends on where a recording is cut.
-ONE_DELIVERY = math.inf
 
 _ARRIVAL_COLUMNS = {
     "position_messages": "kafka_ts",
@@ -39,19 +37,18 @@ def replay(
     tables: Sequence[str],
     start: Callable[..., StreamingQuery],
     min_deliveries: int = 1,
-    bytes_per_core: float = LARGE_DELIVERY_BYTES,
+    bytes_per_core: int | None = LARGE_DELIVERY_BYTES,
 ) -> StreamingQuery:
     """Call `start` with one stream per snapshot table until all is consumed; return the last query.
 
     A large recording is cut into deliveries by arrival time, and the job is stopped and resumed
     between them. `min_deliveries` or `spark.skirmish.replay.deliveries` ask for more cuts than the
-    size does.
+    size does. A job whose result would depend on the cuts passes no `bytes_per_core`, and gets none.
     """
     cores = spark.sparkContext.defaultParallelism
     nbytes = sum(snapshot.locate(spark, data_dir, table).nbytes() for table in tables)
-    deliveries = max(
-        math.ceil(nbytes / (cores * bytes_per_core)), int(spark.conf.get(DELIVERIES_SETTING, "1")), min_deliveries
-    )
+    asked = max(int(spark.conf.get(DELIVERIES_SETTING, "1")), min_deliveries)
+    deliveries = 1 if bytes_per_core is None else max(math.ceil(nbytes / (cores * bytes_per_core)), asked)
     # A stream cannot merge small partitions as it runs, so their number follows the size of a delivery.
     partitions = max(cores, nbytes // (deliveries * _BYTES_PER_PARTITION))
 
