@@ -8,7 +8,7 @@ in the `sql` folder. Nothing is shuffled.
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from importlib.resources import files
 from itertools import chain
@@ -17,6 +17,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +31,7 @@ DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 _QUERIES = ("merge_table", "contract_words", "contract_long_words", "spell_tokens")
 _LONG_WORD_BYTES = 96
 _SLICE_BYTES = 2**20
-_CACHED_BYTES = 48 * 2**20
-_CACHE_ENTRY_BYTES = 150
+_MEMO_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -44,6 +44,8 @@ class Vocabulary:
     def __post_init__(self):
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
+        if regex.compile(self.pattern).groups:
+            raise ValueError("the pattern's groups must not capture")
 
 
 def read_vocabulary(path: str | None = None, pattern: str = SPLIT_PATTERN) -> Vocabulary:
@@ -98,21 +100,44 @@ def _read_queries() -> dict[str, str]:
     return {name: (files(__package__) / "sql" / f"{name}.sql").read_text("utf-8") for name in _QUERIES}
 
 
+class _Memo:
+    """The packed ids of strings, each distinct one worked out once. It starts afresh when it is full."""
+
+    def __init__(self, work_out: Callable[[pa.Array], pa.Array]):
+        self._work_out = work_out
+        self._strings = self._ids = pa.array([], pa.large_binary())
+
+    def joined(self, strings: pa.Array, bounds: np.ndarray) -> pa.Array:
+        """The packed ids of each run of strings between two bounds."""
+        if self._strings.nbytes + self._ids.nbytes > _MEMO_BYTES:
+            self._strings = self._ids = pa.array([], pa.large_binary())
+        coded = strings.dictionary_encode()
+        asked_as = pc.index_in(self._strings, coded.dictionary)
+        place = np.full(len(coded.dictionary), -1)
+        place[asked_as.drop_null()] = np.flatnonzero(asked_as.is_valid())
+        new = coded.dictionary.filter(place < 0)
+        place[place < 0] = len(self._strings) + np.arange(len(new))
+        self._strings = pa.concat_arrays([self._strings, new])
+        self._ids = pa.concat_arrays([self._ids, self._work_out(new)])
+        packed, offsets = arrays.utf8(self._ids.take(place).take(coded.indices))
+        return arrays.cut(packed, offsets[bounds])
+
+
 class _Coder:
     """One task's database, and a bounded memory of the strings that it has encoded."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str, queries: dict[str, str]):
-        self._ranks, self._pattern, self._queries = ranks, regex.compile(pattern), queries
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._pattern, self._queries = regex.compile(pattern), queries
+        self._tokens, self._ranks = pa.array(list(ranks), pa.large_binary()), pa.array(ranks.values(), pa.int32())
+        self._stretches, self._words = _Memo(self._split), _Memo(self._contract)
         self._byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._db = duckdb.connect(config={"threads": "1", "temp_directory": ""})
         spellings = [token.decode("latin-1") for token in ranks]
-        self._db.register("ranks", pa.table({"rank": pa.array(ranks.values(), pa.int32()), "spelling": spellings}))
+        self._db.register("ranks", pa.table({"rank": self._ranks, "spelling": spellings}))
         self._db.execute("CREATE TABLE vocabulary AS FROM ranks")
         self._db.execute(queries["merge_table"])
 
-        data, bounds = arrays.utf8(pa.array(list(ranks)))
+        data, bounds = arrays.utf8(self._tokens)
         inner = np.delete(np.arange(len(data) + 1), bounds)
         self._in_a_token = np.zeros((256, 256), bool)
         self._in_a_token[data[inner - 1], data[inner]] = True
@@ -122,6 +147,7 @@ class _Coder:
 
     def __exit__(self, *_):
         self._db.close()
+        del self._stretches, self._words
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's ids start."""
@@ -132,30 +158,22 @@ class _Coder:
             is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] < 128)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        stretches = arrays.cut(data, cuts).dictionary_encode()
-        distinct = stretches.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        self._learn(distinct)
-        encoded = pa.array([self._known[stretch] for stretch in distinct], pa.large_binary())
-        packed, offsets = arrays.utf8(encoded.take(stretches.indices))
-        return packed.view("<i4"), offsets[np.searchsorted(cuts, bounds)] // 4
-
-    def _learn(self, stretches: np.ndarray) -> None:
-        known = self._known
-        if self._known_bytes > _CACHED_BYTES:
-            known.clear()
-            self._known_bytes = 0
-        split = {stretch: self._pattern.findall(stretch) for stretch in stretches if stretch not in known}
-        new = {word: word.encode() for word in chain.from_iterable(split.values()) if word not in known}
-        whole = {word: self._ranks[raw].to_bytes(4, "little") for word, raw in new.items() if raw in self._ranks}
-        composed = [word for word in new if word not in whole]
-        known |= whole
-        known |= zip(composed, self._contract(composed))
-        known |= {stretch: b"".join([known[word] for word in words]) for stretch, words in split.items()}
-        self._known_bytes += sum(_CACHE_ENTRY_BYTES + 3 * len(text) for text in split.keys() | new.keys())
-
-    def _contract(self, words: list[str]) -> np.ndarray:
-        """The packed ids of each word. A word falls apart between two bytes that no token holds together."""
-        data, bounds = arrays.utf8(pa.array(words, pa.large_string()))
+        packed, offsets = arrays.utf8(self._stretches.joined(arrays.cut(data, cuts), np.searchsorted(cuts, bounds)))
+        return packed.view("<i4"), offsets // 4
+
+    def _split(self, stretches: pa.Array) -> pa.Array:
+        words = list(map(self._pattern.findall, stretches.cast(pa.large_string()).to_numpy(zero_copy_only=False)))
+        bounds = arrays.bounds_of(np.fromiter(map(len, words), np.int64))
+        return self._words.joined(pa.array(list(chain.from_iterable(words)), pa.large_binary()), bounds)
+
+    def _contract(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word. A word that is a token stays whole.
+
+        Any other falls apart between two bytes that no token holds together, which shortens the recursion.
+        """
+        data, bounds = arrays.utf8(words)
+        whole = self._ranks.take(pc.index_in(words, self._tokens)).fill_null(-1).to_numpy()
+        is_composed = np.repeat(whole < 0, np.diff(bounds))
         begins = np.ones(len(data), bool)
         begins[1:] = ~self._in_a_token[data[:-1], data[1:]]
         begins[bounds[:-1]] = True
@@ -163,13 +181,13 @@ class _Coder:
         rows = pa.table({"word": word, "start": np.arange(len(data), dtype=np.int32), "token": self._byte_ranks[data]})
         is_long = np.bincount(word)[word] > _LONG_WORD_BYTES
         token_at = np.full(len(data), -1, "<i4")
-        for query, chosen in (("contract_words", ~is_long), ("contract_long_words", is_long)):
-            if chosen.any():
+        token_at[bounds[:-1]] = whole
+        for query, suits in (("contract_words", ~is_long), ("contract_long_words", is_long)):
+            if (chosen := is_composed & suits).any():
                 found = self._run(query, word_bytes=rows.filter(chosen))
                 token_at[found["start"].to_numpy()] = found["token"].to_numpy()
         starts = np.flatnonzero(token_at >= 0)
-        packed = arrays.cut(token_at[starts].view(np.uint8), 4 * np.searchsorted(starts, bounds))
-        return packed.to_numpy(zero_copy_only=False)
+        return arrays.cut(token_at[starts].view(np.uint8), 4 * np.searchsorted(starts, bounds))
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[bytes | None]:
         """The bytes of each sequence of ids, or None if the vocabulary lacks one of them."""
