@@ -85,7 +85,12 @@ def test_travellers_and_a_shared_id_do_not_merge_towns(spark, nb_towns):
 
     expected = [(player, min(town), len(town), False) for town in towns for player in town]
     assert_same_rows([(*row[:3], row[4]) for row in found], [*expected, ("factory", "factory", 1, True)])
-    assert all(0.4 < inside_share < 1 for *_, inside_share, is_hub in found if not is_hub)
+    home, partners = {player: town for player, town, *_ in found}, defaultdict(list)
+    for a, b in meetings:
+        partners[a].append(home[b])
+        partners[b].append(home[a])
+    shares = [(player, homes.count(home[player]) / len(homes)) for player, homes in partners.items()]
+    assert_same_rows([(row[0], row[3]) for row in found], shares)
 
 
 def test_unrelated_players_change_no_community(spark, snapshots):
