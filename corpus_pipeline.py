@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skirmish.llm import bpe, decontamination, jaccard, pii, quality
-from skirmish.llm.frames import settle
+from skirmish.llm.frames import settle, use_small_batches
 from skirmish.llm.pii_examples import labelled_examples
 from skirmish.llm.tables import in_fold, load
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on the folder's labels rejects. Without labels everything stays."""
+    use_small_batches(spark)
     labels = load(spark, sf_dir, "labels").where(~in_fold(0, of=5))
     return quality.drop_low_quality(docs, quality.fit_quality(docs, labels))
 
@@ -40,6 +41,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's `token_ids`, and whether they decode to its text. A null text has no tokens."""
+    use_small_batches(spark)
     encoded = bpe.encode(docs.select("doc_id", "text"), bpe.read_vocabulary(), round_trip=True)
     round_trips = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return encoded.select("doc_id", "n_tokens", "token_ids", round_trips.alias("round_trips"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skirmish.llm.arrays import cut, mix, utf8
-from skirmish.llm.frames import ROW_BYTES
+from skirmish.llm.frames import ROW_BYTES, return_memory
 
 BLOCK_BYTES = 2 * 2**20
 REQUESTS = "block long, bucket long, tags binary, counts binary"
@@ -67,7 +67,9 @@ def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
 
 
 def _ordered(docs: pa.Table) -> pa.RecordBatch:
-    return docs.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks().to_batches()[0]
+    [ordered] = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks().to_batches()
+    return_memory()
+    return ordered
 
 
 @dataclass(frozen=True)

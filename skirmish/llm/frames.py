@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -29,7 +29,19 @@ def text_of(column: str = "text") -> Column:
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about `limit` bytes, which bound the working memory of a task."""
-    return portions(pc.binary_length(texts).to_numpy() + ROW_BYTES, limit)
+    for part in portions(pc.binary_length(texts).to_numpy() + ROW_BYTES, limit):
+        yield part
+        return_memory()
+
+
+def return_memory() -> None:
+    """Give back what Arrow has freed. A worker outlives its task, and would keep its largest footprint."""
+    pa.default_memory_pool().release_unused()
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, hand Python a few slices at a time. That saves executors memory and changes no result."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_BYTES)
 
 
 def per_text(
@@ -43,6 +55,7 @@ def per_text(
         for columns in work(texts[part] for texts in batches for part in slices(texts, slice_bytes)):
             typed = [pa.array(column, field.type) for column, field in zip(columns, struct, strict=True)]
             yield pa.StructArray.from_arrays(typed, fields=list(struct))
+        return_memory()
 
     return F.arrow_udf(run, schema)(text_of())
 

@@ -56,6 +56,14 @@ def test_ranks_in_any_order_and_another_pattern(seed):
     assert in_one_task(shuffled, texts) == by_tiktoken(shuffled, texts)
 
 
+def test_a_full_memo_starts_afresh(vocabulary, monkeypatch):
+    monkeypatch.setattr(bpe, "_MEMO_BYTES", 20_000)
+    rng = random.Random(1)
+    with bpe._Coder(vocabulary.ranks, vocabulary.pattern, bpe._read_queries()) as coder:
+        for text in (prose(rng, 500) for _ in range(6)):
+            assert [coder.encode(pa.array([text]))[0].tolist()] == by_tiktoken(vocabulary, [text])
+
+
 def test_decoding_odd_sequences(spark, vocabulary):
     sequences = [[15496, 995], [], None, [15496, 99_999], [None]]
     rows = spark.createDataFrame(list(enumerate(sequences)), "doc_id long, token_ids array<int>")
