@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skirmish import schemas
 from skirmish.functions.clock import date_of
 from skirmish.game import curation, detection, feed, marts
 from skirmish.game.curation import ENCOUNTER_KEY
-from skirmish.operators.running import numbered
 from skirmish.plans import archive, compaction, erasure, gold, quarantine, reports, resolver, silver, weekly
-from skirmish.scratch import materialize
+from skirmish.scratch import materialize, store
 from skirmish.session import in_parallel
 from skirmish.sources.database import COMBAT_RESULTS
 from skirmish.sources.lake import Lake
@@ -77,15 +77,21 @@ def refused_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_new_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored combat and the notification of every operational alert."""
+    """The stored combat and the notification of every operational alert.
+
+    A combat that the database lacks would be missing, and one stored twice would be an extra row.
+    """
     box = Sandbox(spark, data_dir)
     box.restore("alerts")
     resolver.resolve_new_alerts(box.database, box.lake)
     notifications = resolver.released_notifications(box.database, box.lake)
-    # The nth combat is that of the nth alert, so one that was lost or stored twice would show.
-    told = numbered(notifications.select("alert_id", "notification"), "alert_id", "turn")
-    fought = numbered(materialize(box.database.read(COMBAT_RESULTS)), "id", "turn")
-    return told.join(fought, "turn", "full").select(*notifications.columns)
+    combat = schemas.NEW_COMBATS.names
+    stored = box.database.read(COMBAT_RESULTS).select(*combat, F.lit(1).alias("surplus"))
+    balance = stored.union(notifications.select(*combat, F.lit(-1))).groupBy(*combat)
+    unmatched = store(balance.agg(F.sum("surplus").alias("surplus")).where("surplus <> 0"))
+    extra = unmatched.rows.where("surplus > 0").withColumn("surplus", F.explode(F.sequence(F.lit(1), "surplus")))
+    confirmed = notifications.join(unmatched.lookup.where("surplus < 0"), combat, "left_anti")
+    return confirmed.unionByName(extra, allowMissingColumns=True).select(*notifications.columns)
 
 
 def archive_and_purge(spark: SparkSession, data_dir: str) -> DataFrame:

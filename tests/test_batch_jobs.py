@@ -8,12 +8,12 @@ import pytest
 
 from skirmish import schemas
 from skirmish.game import curation, detection
-from skirmish.plans import archive, compaction, erasure, gold, quarantine, reports, resolver, silver, weekly
+from skirmish.plans import archive, compaction, erasure, gold, quarantine, queries, reports, resolver, silver, weekly
 from skirmish.sources.database import ALERTS, COMBAT_RESULTS, Database
 from skirmish.sources.files import Location
 from skirmish.sources.table import Table
 from tests.made_up import DAY_MS, alert, combat, messages, reading
-from tests.support import assert_same_rows, crash_in, files_in, frame, rows_of
+from tests.support import assert_same_rows, crash_in, files_in, frame, rows_of, write_snapshot
 
 READINGS = [reading("a", "red", -1), reading("a", "red"), reading("b", "blue")]
 REPORTS = [
@@ -215,6 +215,17 @@ def test_combats_are_numbered_in_the_order_of_their_alerts(database, lake):
     assert times == sorted(times)
 
 
+def test_a_combat_stored_twice_shows_in_the_rehearsal(spark, tmp_path, monkeypatch):
+    append_once = Database.append_once
+
+    def doubling(database, rows, *arguments, **options):
+        return append_once(database, rows.union(rows), *arguments, **options)
+
+    monkeypatch.setattr(Database, "append_once", doubling)
+    found = queries.resolve_new_alerts(spark, write_snapshot(tmp_path, alerts=[alert(1)]))
+    assert_same_rows(found.select("alert_id", "winner_faction"), [(1, "red"), (None, "red")])
+
+
 def test_many_polls_leave_few_files_of_notifications(database, lake, monkeypatch):
     monkeypatch.setattr("skirmish.sources.table.SPARE_FILES", 2)
     for number in range(1, 5):
