@@ -157,7 +157,7 @@ def _lists_links(block: Block, template: dict[int, dict]) -> bool:
 
 
 def _body(slots: list[Block], usual: dict[int, float]) -> list[Element]:
-    """The container whose slots usually hold the most prose, or several like siblings that share it."""
+    """The container whose slots usually hold the most prose, then any like siblings that share it."""
     own = defaultdict(int)
     for block in slots:
         own[block.element.holder] += block.prose
@@ -170,7 +170,8 @@ def _body(slots: list[Block], usual: dict[int, float]) -> list[Element]:
         # The part of the template that holds the host's articles is empty or missing here.
         return []
     alike = [other for other in weights if (other.parent, other.label) == (best.parent, best.label)]
-    return alike if not best.article and weights[best] < _LEAST_SIBLING_SHARE * sum(map(weights.get, alike)) else [best]
+    is_shared = weights[best] < _LEAST_SIBLING_SHARE * sum(map(weights.get, alike))
+    return [best, *(other for other in alike if is_shared and other is not best)]
 
 
 def _article(page: Page, body: list[Element], slots: list[Block], labels: set[Block], template: dict) -> list[Block]:
@@ -180,9 +181,9 @@ def _article(page: Page, body: list[Element], slots: list[Block], labels: set[Bl
     template other than the lead below the title. A branch with a table, a quotation or the like is none.
     """
     region = body[0].article or (body[0] if len(body) == 1 else body[0].parent)
-    roles = Counter()
+    roles, holders = Counter(), set(body)
     for block in slots:
-        roles[block.element.token] += (1 + block.prose) * (block.element.holder in body)
+        roles[block.element.token] += (1 + block.prose) * (block.element.holder in holders)
     [(main_role, _)] = roles.most_common(1)
     paragraphs = [block for block in slots if block.element.token == main_role]
     titles = [block for block in slots if block.element.tag == "h1"]

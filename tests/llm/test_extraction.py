@@ -50,6 +50,14 @@ def test_articles_are_told_from_each_hosts_template(spark):
     assert [found[page_id].text for page_id in range(len(rows))] == expected
 
 
+def test_an_article_of_bare_divisions_stays_whole(spark):
+    rng = random.Random(1)
+    articles = [[prose(rng, 20) for _ in range(count)] for count in (3, 4, 5, 4, 20_000)]
+    markup = ["<article><div>" + "</div><div>".join(blocks) + "</div></article>" for blocks in articles]
+    pages = spark.createDataFrame([(number, "http://a.test", page) for number, page in enumerate(markup)], PAGES)
+    assert [row.text.split("\n") for row in extract_main_text(pages).orderBy("page_id").collect()] == articles
+
+
 def test_odd_rows_and_a_host_of_copies(spark):
     book = [f"Line {number}." for number in range(30_000)]
     rows = [(1, "http://copies.test/", "<div><p>The one article.</p></div>")] * 6
