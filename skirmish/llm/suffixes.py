@@ -32,7 +32,7 @@ _OFFSET_BITS = 32
 _OFFSET_MASK = 2**_OFFSET_BITS - 1
 _SCAN_BYTES = 2**15
 _PAIR = ("first", "second", "shift", "length")
-_SEEDS = "position long, first long, second long, lead int, n_windows int"
+_SEEDS = "position long, first long, second long, lead int, n_windows int, context long"
 _RESULT = "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, stop: long>>, kept binary"
 
 
@@ -93,6 +93,11 @@ class _Texts:
         digests = np.fromiter((digest(text[at : at + length]) for at in memoryview(offsets)), "S16", len(offsets))
         return digests.view(np.uint64).reshape(-1, 2).T
 
+    def hashes(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of the bytes of each range."""
+        pieces = (self.bytes[start:stop] for start, stop in zip(memoryview(starts), memoryview(stops)))
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(starts))
+
     def anchors(self, scale: _Scale) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each anchor whose seed fits in its text, and the first and last window that it stands for."""
         words = np.ndarray(len(self.bytes) - 7, "<u8", self.bytes, strides=(1,))
@@ -124,7 +129,7 @@ def _shared_seeds(blocks: census.Blocks, scale: _Scale) -> DataFrame:
     """The suffixes that may lie in a repeat, with their seed's hash as `first` and `second`.
 
     A window that holds a unique seed is unique. Of the windows that an anchor stands for, the
-    `n_windows` that remain begin `lead` bytes before it.
+    `n_windows` that remain begin `lead` bytes before it, and `context` is a hash of all their bytes.
     """
     count = blocks.census(keys_per_byte=4 / (scale.stretch + 1))
 
@@ -141,12 +146,15 @@ def _shared_seeds(blocks: census.Blocks, scale: _Scale) -> DataFrame:
         last = np.minimum(last, np.minimum.accumulate(barrier[::-1])[::-1] - scale.window)
         n_windows = np.maximum(last - first + 1, 0)
         reach = np.maximum.accumulate(np.where(n_windows > 0, last + scale.window, 0))
+        context = np.zeros(len(anchor), np.uint64)
+        context[n_windows > 0] = texts.hashes(first[n_windows > 0], last[n_windows > 0] + scale.window)
         columns = {
             "position": block << _OFFSET_BITS | anchor,
             "first": digests[0].astype(np.int64),
             "second": digests[1].astype(np.int64),
             "lead": (anchor - first).astype(np.int32),
             "n_windows": n_windows.astype(np.int32),
+            "context": context.astype(np.int64),
         }
         return pa.table(columns).filter(shared & (anchor + scale.seed <= reach))
 
@@ -235,20 +243,29 @@ def _union(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def _doubtful_windows(seeds: DataFrame, proven: DataFrame, window: int) -> Stored:
-    """Runs of `n_windows` windows that stick out of the proven ranges, and all that could equal them."""
+    """Runs of `n_windows` windows that stick out of the proven ranges, and the runs that could equal them.
+
+    A proven run is only needed as evidence, so two of each content are enough, however often a passage recurs.
+    """
 
     def sticking_out(runs: pa.Table, ranges: pa.Table) -> pa.Table:
         start, stop = (np.append(-1, np.sort(ranges[name].to_numpy())) for name in ("position", "stop"))
         first = runs["position"].to_numpy()
         end = first + runs["n_windows"].to_numpy() - 1 + window
-        return runs.select(["first"]).filter(stop[np.searchsorted(start, first, "right") - 1] < end)
+        return runs.drop_columns("block").filter(stop[np.searchsorted(start, first, "right") - 1] < end)
 
     runs = seeds.where(F.col("n_windows") > 0).select(
-        (F.col("position") - F.col("lead")).alias("position"), "n_windows", "first"
+        (F.col("position") - F.col("lead")).alias("position"), "n_windows", "first", "context"
     )
-    open_seeds = settle(_by_block(runs).cogroup(_by_block(proven)).applyInArrow(sticking_out, "first long").distinct())
-    doubtful = settle(runs.join(open_seeds.rows, "first", "left_semi").drop("first"), windows=F.sum("n_windows"))
-    open_seeds.release()
+    beside_ranges = _by_block(runs.drop("context")).cogroup(_by_block(proven))
+    unproven = settle(beside_ranges.applyInArrow(sticking_out, "position long, n_windows int, first long"))
+    open_seeds = settle(unproven.rows.select("first").distinct())
+    rivals = runs.join(open_seeds.lookup, "first", "left_semi").groupBy("first", "context", "n_windows")
+    two_each = rivals.agg(F.array(F.min("position"), F.max("position")).alias("positions"))
+    evidence = two_each.select(F.explode("positions").alias("position"), "n_windows")
+    doubtful = settle(evidence.union(unproven.rows.drop("first")).distinct(), windows=F.sum("n_windows"))
+    for step in (unproven, open_seeds):
+        step.release()
     return doubtful
 
 
