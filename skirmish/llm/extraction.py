@@ -59,7 +59,8 @@ def _deduce_templates(pages: DataFrame, min_support: float, min_pages: int) -> D
     )
     shared = settle(tokens.where(F.col("support") >= F.when(F.col("is_text"), min_pages).otherwise(2))).rows
     hosts = settle(shared.groupBy("host").agg(F.max("support").alias("n_pages")))
-    frequent = shared.join(hosts.lookup, "host").where(F.col("support") >= min_support * F.col("n_pages"))
+    # As a step of its own, this join may split a large host over many tasks.
+    frequent = settle(shared.join(hosts.lookup, "host").where(F.col("support") >= min_support * F.col("n_pages"))).rows
     members = F.sort_array(F.collect_list(F.struct("place", "token", "is_text", "count", "chars", "prose", "held")))
     classes = frequent.groupBy("host", "support", "count", "vector").agg(
         members.alias("members"), F.every("is_text").alias("bare")

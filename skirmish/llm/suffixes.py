@@ -260,9 +260,12 @@ def _doubtful_windows(seeds: DataFrame, proven: DataFrame, window: int) -> Store
     beside_ranges = _by_block(runs.drop("context")).cogroup(_by_block(proven))
     unproven = settle(beside_ranges.applyInArrow(sticking_out, "position long, n_windows int, first long"))
     open_seeds = settle(unproven.rows.select("first").distinct())
-    rivals = runs.join(open_seeds.lookup, "first", "left_semi").groupBy("first", "context", "n_windows")
-    two_each = rivals.agg(F.array(F.min("position"), F.max("position")).alias("positions"))
-    evidence = two_each.select(F.explode("positions").alias("position"), "n_windows")
+    # Aggregating before the join keeps the seed of a passage that most documents hold from being a hot key.
+    two_each = runs.groupBy("first", "context", "n_windows").agg(
+        F.array(F.min("position"), F.max("position")).alias("positions")
+    )
+    rivals = two_each.join(open_seeds.lookup, "first", "left_semi")
+    evidence = rivals.select(F.explode("positions").alias("position"), "n_windows")
     doubtful = settle(evidence.union(unproven.rows.drop("first")).distinct(), windows=F.sum("n_windows"))
     for step in (unproven, open_seeds):
         step.release()
