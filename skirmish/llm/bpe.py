@@ -27,11 +27,21 @@ from skirmish.llm.frames import Fields, per_text, with_fields
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
+# The code points that became letters or digits after Unicode 16. tiktoken splits them as unassigned ones.
+RECENT_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
+    16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2
+    1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
+    1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+""".split()
 
 _QUERIES = ("merge_table", "contract_words", "contract_long_words", "spell_tokens")
 _LONG_WORD_BYTES = 96
 _SLICE_BYTES = 2**20
 _MEMO_BYTES = 32 * 2**20
+_RECENT = "[" + "".join("-".join(chr(int(end, 16)) for end in run.split("-")) for run in RECENT_CODE_POINTS) + "]"
+_UNASSIGNED = "\uffff"
 
 
 @dataclass(frozen=True)
@@ -162,7 +172,12 @@ class _Coder:
         return packed.view("<i4"), offsets // 4
 
     def _split(self, stretches: pa.Array) -> pa.Array:
-        words = list(map(self._pattern.findall, stretches.cast(pa.large_string()).to_numpy(zero_copy_only=False)))
+        texts = stretches.cast(pa.large_string())
+        words = list(map(self._pattern.findall, texts.to_numpy(zero_copy_only=False)))
+        for row in np.flatnonzero(pc.match_substring_regex(texts, _RECENT)):
+            text = texts[row].as_py()
+            matches = self._pattern.finditer(regex.sub(_RECENT, _UNASSIGNED, text))
+            words[row] = [text[match.start() : match.end()] for match in matches]
         bounds = arrays.bounds_of(np.fromiter(map(len, words), np.int64))
         return self._words.joined(pa.array(list(chain.from_iterable(words)), pa.large_binary()), bounds)
 

@@ -2,6 +2,7 @@
 
 import random
 import string
+import sys
 
 import pyarrow as pa
 import pytest
@@ -41,6 +42,18 @@ def test_ids_and_round_trip(spark, vocabulary):
         assert bytes(rows[doc_id].decoded) == (text or "").encode()
 
 
+def test_every_code_point_is_split_as_tiktoken_splits_it():
+    # Each neighbour merges with the first byte of a character only if the two are in one word.
+    neighbours = "a1!"
+    tokens = [bytes([byte]) for byte in range(256)]
+    tokens += [neighbour.encode() + bytes([byte]) for neighbour in neighbours for byte in range(0xC2, 0xF5)]
+    telling = bpe.Vocabulary({token: rank for rank, token in enumerate(tokens)})
+    points = [*range(0xD800), *range(0xE000, 0x40000), *range(0x40000, sys.maxunicode, 97)]
+    texts = ["".join(neighbour + chr(point) for neighbour in neighbours) for point in points]
+    pairs = zip(points, in_one_task(telling, texts), by_tiktoken(telling, texts))
+    assert [hex(point) for point, ids, expected in pairs if ids != expected] == []
+
+
 def test_packed_ids_are_little_endian(spark, vocabulary):
     packed = bpe.encode(corpus(spark, ["Hello world"]), vocabulary, packed=True).first().token_ids
     assert bytes(packed) == (15496).to_bytes(4, "little") + (995).to_bytes(4, "little")
