@@ -6,7 +6,8 @@ counts if its slots are filled consistently: where the item repeats a value, so
 different people or units stay different.
 
 Names are told by their capitals, which a copy may lose. So each text has a second template in which
-names stay ordinary words.
+names stay ordinary words. What changes along with a value is evened out: pronouns are all one word, an
+ordinal is a number, and a currency sign follows its amount like any other unit.
 """
 
 from collections.abc import Iterator
@@ -21,11 +22,13 @@ from pyspark.sql import functions as F
 from skirmish.llm import arrays
 from skirmish.llm.frames import settle, slices, text_of, without
 
-# Numbers that are written as words.
+# Numbers that are written as words, and the endings of ordinals that are written in digits.
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
     seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand
-    million billion dozen
+    million billion dozen half twice thrice
+    first third fourth fifth sixth seventh eighth ninth tenth eleventh twelfth
+    st nd rd th
 """.split()
 # Units of length, mass, volume, time, speed, money and degree.
 UNITS = """
@@ -43,6 +46,8 @@ OPENERS = """
     he her his how i if in it its last let next now of on she since so solve suppose that the their then
     there these they this to today we what when where which while who why with yesterday you
 """.split()
+# The pronouns that change with a name.
+PRONOUNS = "he him his himself she her hers herself they them their theirs themselves".split()
 
 
 class Slot(IntEnum):
@@ -62,6 +67,7 @@ _CLASSES = bytes(
     1 if byte >= 128 or chr(byte).isalpha() else 2 if chr(byte).isdigit() else 3 if chr(byte) in "$%" else 0
     for byte in range(256)
 )
+_PRICE = r"([$£¥€₹])([0-9]+(?:[.,][0-9]+)*)"
 _WINDOWS = "id long, named boolean, length int, start int, key long, slots array<struct<kind: int, value: long>>"
 
 
@@ -200,11 +206,13 @@ class _Templates:
 def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[_Templates]:
     for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
         texts = pc.replace_substring_regex(rows["text"], r"[^\x00-\x7f\pL\pM\pN\p{Sc}]", " ")
+        texts = pc.replace_substring_regex(texts, _PRICE, r" \2 \1 ")
         # Scripts without spaces have a token per character, and so do currency signs.
         texts = pc.replace_substring_regex(texts, r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}£¥€₹]", r" \0 ")
         data, bounds = arrays.utf8(texts)
         tokens = arrays.tokenize(data, bounds, arrays.translate(data, _CLASSES))
         folded = pc.replace_substring(pc.utf8_lower(tokens.distinct), "ß", "ss")
+        folded = pc.replace_substring_regex(folded, f"^(?:{'|'.join(PRONOUNS)})$", "they")
         is_noise = pc.match_substring_regex(folded, "^[$%]{2}").to_numpy(zero_copy_only=False)[tokens.code]
         row, code = tokens.row[~is_noise], tokens.code[~is_noise]
         kind, value = _kinds(tokens.distinct, folded)[code], arrays.hashes(folded)[code]

@@ -46,6 +46,18 @@ def test_copies_and_consistent_variants_are_found(spark):
     }
 
 
+def test_pronouns_ordinals_and_prices_may_change_with_the_values(spark):
+    question = "{} pays {} for {} {} ticket of the season, so how much has {} spent on {} hobby by the {} match?"
+    item = question.format("Tom", "$1,200.50", "his", "3rd", "he", "his", "fifth")
+    variants = [
+        question.format("Ann", "40 euros", "her", "21st", "she", "her", "9th"),
+        question.format("Kim", "£7", "their", "first", "they", "their", "2nd"),
+    ]
+    other = "Ann pays 40 euros for her 21st birthday cake, and she has spent a day on her way to the 9th floor."
+    found = find_contamination(corpus(spark, [*variants, other]), benchmark(spark, [item])).collect()
+    assert sorted((row.doc_id, row.coverage) for row in found) == [(0, 1.0), (1, 1.0)]
+
+
 def test_two_variants_in_one_text_are_judged_apart(spark):
     variants = [QUESTION.format(a, 1, "km", b, 2, "km", a, b, a) for a, b in (("Bo", "Cy"), ("Di", "Ed"))]
     found = find_contamination(corpus(spark, [" and again: ".join(variants)]), benchmark(spark, [ITEM]))
