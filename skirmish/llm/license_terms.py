@@ -15,18 +15,26 @@ LEGAL_WORDS = (
     r"creative\s+commons",
     r"\bcc(?:[ -]by|0)\b",
     r"\b[al]?gpl",
+    r"advertising\s+materials",
+    "unauthori[sz]ed",
 )
 
 # Other spellings of a term, and the one that the patterns below use.
 SPELLINGS = (
     ("licence(d?)", "license$1"),
     ("(?:released|distributed|published|provided|available|shared) under", "licensed under"),
-    ("spdx license identifier", "licensed under"),
-    ("under (?:the terms (?:and conditions )?of )?(?:either )?(?:the|an?)", "under"),
+    ("under (?:the terms (?:and conditions )?of )?(?:either |both )?(?:the|an?)", "under"),
     ("(?:gnu )?(?:lesser|library) general public license|gnu lgpl", "lgpl"),
     ("(?:gnu )?affero general public license|gnu agpl", "agpl"),
     ("(?:gnu )?general public license|gnu gpl", "gpl"),
+    ("(?:gnu )?free documentation license|gnu fdl", "gfdl"),
     ("mozilla public license", "mpl"),
+    ("common development and distribution license(?: cddl)?", "cddl"),
+    ("european union public license(?: eupl)?", "eupl"),
+    ("(?:sil )?open font license", "ofl"),
+    ("(?:open data commons )?open database license(?: odbl)?", "odbl"),
+    ("server side public license", "sspl"),
+    ("business source license", "busl"),
     ("eclipse public license", "epl"),
     (r"(?:gnu )?([al]?gpl)v(\d)", "$1 $2"),
     (r"(?:version |ver |v ?)(\d)", "$1"),
@@ -37,17 +45,51 @@ SPELLINGS = (
     ("non ?commercial", "nc"),
     ("share ?alike", "sa"),
     ("no ?deriv(?:ative)?s", "nd"),
+    (r"(licensed under(?: \S+){1,3}?) and", "$1 or"),
 )
 
+# Normalised wording after which a licence is only spoken of, and not granted.
+MENTIONS = (
+    "(?:not|never|no longer|previously|formerly) (?:be |been )?licensed under",
+    "does(?: not|n t) mean",
+    "with other (?:software|works?|code) (?:that is |that are )?licensed under",
+)
+
+# Licences that go by a name and a version: the stem of their identifiers, their wording, and their SPDX name.
+FAMILIES = (
+    ("Artistic", "artistic", "Artistic"),
+    ("Busl", "busl", "BUSL"),
+    ("Cddl", "cddl", "CDDL"),
+    ("Elastic", "elastic", "Elastic"),
+    ("Epl", "epl", "EPL"),
+    ("Eupl", "eupl", "EUPL"),
+    ("Mpl", "mpl", "MPL"),
+    ("Odbl", "odbl", "ODbL"),
+    ("Ofl", "ofl", "OFL"),
+    ("Psf", "(?:psf|python software foundation)", "PSF"),
+    ("Sspl", "sspl", "SSPL"),
+)
+# The GNU licences, by the stem of their identifiers, and the dates in the titles of their versions.
+GNU_DATES = {
+    "Gpl": "february 1989|june 1991|29 june 2007",
+    "Lgpl": "june 1991|february 1999|29 june 2007",
+    "Agpl": "19 november 2007",
+    "Gfdl": "march 2000|november 2002|3 november 2008",
+}
+
 # A licence is granted if it follows "under", or follows another licence as an alternative.
-_UNDER = r"\b(?:under|or) "
+_UNDER = r"\b(?:under|or|dual) (?:the )?"
 _VERSION = r"(\d(?:\.\d)?)"
+# The identifiers between the title of a full licence text and its closing sentence.
+_BODY = " (?:[^<]{0,4000}? )??"
+_NUMBERS = ((r"(\d\.\d)", "-$1"), (r"(\d)", "-$1.0"))
 
 # The identifier of each known sentence, and its normalised wording.
 SENTENCES = {
     "AllRights": r"\ball rights reserved\b",
     "Copyright": r"\bcopyright (?:c )?\d{4}\b",
-    "MitName": rf"{_UNDER}(?:mit|expat)\b",
+    "NoCopying": r"\bunauthori[sz]ed (?:copying|reproduction|distribution)\b.{0,120} prohibited\b",
+    "MitName": rf"{_UNDER}(?:mit|expat)\b|^(?:the )?mit license(?: mit)?$",
     "MitGrant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "MitNotice": r"copyright notice and this permission notice shall be included in all copies",
     "IscName": rf"{_UNDER}isc\b",
@@ -57,22 +99,27 @@ SENTENCES = {
     "BsdGrant": r"redistribution and use in source and binary forms with or without modification are permitted",
     "BsdSource": r"redistributions of source code must retain the above copyright notice",
     "BsdBinary": r"redistributions in binary form must reproduce the above copyright notice",
+    "BsdAdvertise": r"all advertising materials mentioning features or use of this software must display",
     "BsdEndorse": r"be used to endorse or promote products derived from this software without",
+    "ZlibName": rf"{_UNDER}zlib\b",
     "ZlibGrant": r"permission is granted to anyone to use this software for any purpose including commercial",
     "BoostName": r"\bboost software license 1\b",
     "ApacheName$1": rf"{_UNDER}apache(?: software)?(?: license)? {_VERSION}\b",
     "ApacheTitle": r"\bapache license 2 january 2004\b",
     "ApacheUse": r"you may not use this file except in compliance with the license",
-    "GplName$1": rf"{_UNDER}gpl(?: license)?(?: as published by the free software foundation)?(?: either)?"
-    rf"(?: {_VERSION})?\b",
-    "LgplName$1": rf"{_UNDER}lgpl(?: license)?(?: as published by the free software foundation)?(?: either)?"
-    rf"(?: {_VERSION})?\b",
-    "AgplName$1": rf"{_UNDER}agpl(?: license)?(?: as published by the free software foundation)?(?: either)?"
-    rf"(?: {_VERSION})?\b",
-    "GplTitle$1": rf"\bgpl {_VERSION} (?:29 )?june (?:1991|2007)\b",
+    **{
+        f"{stem}Name$1": rf"{_UNDER}{stem.lower()}(?: license)?(?: as published by the free software foundation)?"
+        rf"(?: either)?(?: {_VERSION})?\b"
+        for stem in GNU_DATES
+    },
+    **{f"{stem}Title$1": rf"\b{stem.lower()} {_VERSION} (?:{dates})\b" for stem, dates in GNU_DATES.items()},
+    "LgplProxy": r"a proxy can decide whether future versions of the lgpl shall apply",
     "OrLater": r"\bor (?:at your option )?(?:any )?later\b",
-    "MplName$1": rf"(?:{_UNDER}|terms of the )mpl {_VERSION}\b",
-    "EplName$1": rf"{_UNDER}epl {_VERSION}\b",
+    **{
+        f"{stem}Name$1$2": rf"(?:{_UNDER}|(?:terms of|subject to) the ){words}(?: license)? {_VERSION}\b"
+        rf"|^(?:the )?{words}(?: license)? {_VERSION}$"
+        for stem, words, _ in FAMILIES
+    },
     "CcBy$1$2$3": rf"\bcc by(?: (nc))?(?: (sa|nd))?(?: {_VERSION})?\b",
     "Cc0": r"\bcc0\b",
     "Unlicense": rf"free and unencumbered software released into the public domain|{_UNDER}unlicense\b",
@@ -82,6 +129,14 @@ SENTENCES = {
 
 # Sequences of identifiers, and the licence that each amounts to. An earlier rule takes its sentences first.
 RULES = (
+    # A full GNU text names other licences, and closes with a sample notice that grants nothing.
+    (f"LgplTitle3{_BODY}LgplProxy", "LGPL-3.0"),
+    *(
+        (rf"{stem}Title{version}{_BODY}{stem}Name\1 OrLater", f"{stem.upper()}{number}")
+        for stem in GNU_DATES
+        for version, number in _NUMBERS
+    ),
+    ("BsdGrant BsdSource BsdBinary BsdAdvertise (?:Unknown )?BsdEndorse", "BSD-4-Clause"),
     ("BsdGrant BsdSource BsdBinary (?:Unknown )?BsdEndorse", "BSD-3-Clause"),
     ("BsdGrant BsdSource BsdBinary", "BSD-2-Clause"),
     ("BsdGrant BsdSource", "BSD-1-Clause"),
@@ -90,21 +145,20 @@ RULES = (
     ("MitGrant NoWarranty", "MIT-0"),
     ("IscGrant IscNotice|IscName", "ISC"),
     ("IscGrant", "0BSD"),
-    ("ZlibGrant", "Zlib"),
+    ("ZlibGrant|ZlibName", "Zlib"),
     ("BoostName", "BSL-1.0"),
     ("ApacheName2(?: ApacheUse)?|ApacheTitle", "Apache-2.0"),
     *(
-        (f"{sentence}{version}{later}", f"{family}{number}{scope}")
-        for sentence, family in (("Gpl(?:Name|Title)", "GPL"), ("LgplName", "LGPL"), ("AgplName", "AGPL"))
-        for version, number in ((r"(\d\.\d)", "-$1"), (r"(\d)", "-$1.0"), ("", ""))
+        (f"{stem}(?:Name|Title){version}{later}", f"{stem.upper()}{number}{scope}")
+        for stem in GNU_DATES
+        for version, number in (*_NUMBERS, ("", ""))
         for later, scope in ((" OrLater", "-or-later"), ("", ""))
     ),
     *(
         (f"{sentence}{version}", f"{family}{number}")
         for sentence, family in (
             ("ApacheName", "Apache"),
-            ("MplName", "MPL"),
-            ("EplName", "EPL"),
+            *((f"{stem}Name", family) for stem, _, family in FAMILIES),
             ("CcBy", "CC-BY"),
             ("CcBysa", "CC-BY-SA"),
             ("CcBynd", "CC-BY-ND"),
@@ -112,18 +166,18 @@ RULES = (
             ("CcByncsa", "CC-BY-NC-SA"),
             ("CcByncnd", "CC-BY-NC-ND"),
         )
-        for version, number in ((r"(\d\.\d)", "-$1"), (r"(\d)", "-$1.0"), ("", ""))
+        for version, number in (*_NUMBERS, ("", ""))
     ),
     ("Cc0", "CC0-1.0"),
     ("Unlicense", "Unlicense"),
     ("PublicDomain", "Public-Domain"),
-    (r"(?<=^ )(?=[^<]*+$)[^<]*?\bAllRights", "Proprietary"),
+    (r"(?<=^ )(?=[^<]*+$)[^<]*?\b(?:AllRights|NoCopying)", "Proprietary"),
 )
 
 # What the names of each category's licences look like, the most restrictive category first.
 CATEGORIES = {
     "proprietary": "^Proprietary",
-    "restricted": "^CC-BY-N[CD]",
-    "copyleft": "^(?:[AL]?GPL|MPL|EPL|CC-BY-SA)",
+    "restricted": "^(?:CC-BY-N[CD]|BUSL|Elastic|SSPL)",
+    "copyleft": "^(?:[AL]?GPL|GFDL|MPL|EPL|EUPL|CDDL|OFL|ODbL|Artistic|CC-BY-SA)",
     "permissive": ".",
 }

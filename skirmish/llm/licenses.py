@@ -13,14 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skirmish.llm.frames import text_of, with_fields
-from skirmish.llm.license_terms import CATEGORIES, LEGAL_WORDS, RULES, SENTENCES, SPELLINGS
+from skirmish.llm.license_terms import CATEGORIES, LEGAL_WORDS, MENTIONS, RULES, SENTENCES, SPELLINGS
 
 UNKNOWN = "Unknown"
 
 _COMMENT_MARKS = r"(?m)^[ \t]*+(?:[/*#;%>]++|--|<!--)|\*/|-->"
-_SENTENCE_END = r"(?<=[.:])(?<!\b[vV]\.)(?<!-(?i:identifier):)[^\s\p{L}\p{N}]{0,8}+\s|\n[ \t\r]*+\n"
-_TAG_LINE = r"(?i)(spdx-license-identifier:[^\n]*+)"
-_DENIAL = r"\b(?:not|never|no longer) (?:be |been )?licensed under\b.*"
+_SENTENCE_END = r"(?<=[.:])(?<!\b[vV]\.)[^\s\p{L}\p{N}]{0,8}+\s|\n[ \t\r]*+\n"
+_TAG_LINE = r'(?im)(?:spdx-license-identifier:|@licen[cs]e\b|^[ \t]*+"?licen[cs]e"?[ \t]*+[:=])([^\n]*+)'
+_MENTION = rf"\b(?:{'|'.join(MENTIONS)})\b.*?(?=\b(?:but|now|instead)\b|$)"
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -30,6 +30,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     `copyleft`, `restricted` and `proprietary` among them, `unknown` for legal wording that no rule
     explains, or `none`. `license_sentences` are the identifiers of the legal sentences in order. "All
     rights reserved" beside a grant is only part of a copyright line, and alone makes a text `Proprietary`.
+    A licence that a text denies, or that the full text of another licence speaks of, is not granted.
 
     A null or empty text has no licence. Each row is scanned by itself.
     """
@@ -40,7 +41,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
 def _sentence_identifiers(text: Column) -> Column:
     legal = f"(?i){'|'.join(LEGAL_WORDS)}"
-    plain = F.regexp_replace(F.regexp_replace(text, _COMMENT_MARKS, " "), _TAG_LINE, "\n\n$1\n\n")
+    plain = F.regexp_replace(F.regexp_replace(text, _COMMENT_MARKS, " "), _TAG_LINE, "\n\nLicensed under $1\n\n")
     sentences = F.filter(F.split(plain, _SENTENCE_END), lambda sentence: sentence.rlike(legal))
     identifiers = F.flatten(F.transform(F.transform(sentences, _normalise), _identify))
     return F.when(text.rlike(legal), identifiers).otherwise(F.array().cast("array<string>"))
@@ -50,7 +51,7 @@ def _normalise(sentence: Column) -> Column:
     """Lower-case words and version numbers between single spaces, with one spelling for each term."""
     bare = F.trim(F.regexp_replace(F.lower(sentence), r"(?:[^a-z0-9.]|(?<![0-9])\.|\.(?![0-9]))++", " "))
     spelled = reduce(lambda text, change: F.regexp_replace(text, rf"\b(?:{change[0]})\b", change[1]), SPELLINGS, bare)
-    return F.regexp_replace(spelled, _DENIAL, "")
+    return F.regexp_replace(spelled, _MENTION, "")
 
 
 def _identify(sentence: Column) -> Column:
@@ -78,7 +79,8 @@ def _apply_rules(identifiers: Column) -> Column:
     sequence = F.concat(F.lit(" "), F.array_join(identifiers, " "), F.lit(" "))
     for pattern, name in RULES:
         sequence = F.regexp_replace(sequence, f"(?<= )(?:{pattern})(?= )", f"<{name}>")
-    return F.sort_array(F.array_distinct(F.regexp_extract_all(sequence, F.lit("<([^>]+)>"))))
+    names = F.sort_array(F.array_distinct(F.regexp_extract_all(sequence, F.lit("<([^>]+)>"))))
+    return F.when(F.size(identifiers) > 0, names).otherwise(identifiers)
 
 
 def _category(licenses: Column, identifiers: Column) -> Column:

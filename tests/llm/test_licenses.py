@@ -29,6 +29,24 @@ NOTICES = {
     "Copyright 2021 Nobody. All rights reserved. All rights reserved.": (["Proprietary"], "proprietary"),
     "This is not released under the MIT License.": ([], "unknown"),
     "A driving licence is required.": ([], "unknown"),
+    "\n".join([*BSD[:3], "All advertising materials mentioning features or use of this software must display it."])
+    + f"\n{BSD[3]}": (["BSD-4-Clause"], "permissive"),
+    '{\n  "license": "Zlib",\n}': (["Zlib"], "permissive"),
+    "License: MIT AND EUPL-1.2": (["EUPL-1.2", "MIT"], "copyleft"),
+    "/** @license BUSL-1.1 */": (["BUSL-1.1"], "restricted"),
+    "Licensed under the MIT License or the Apache License, Version 2.0.": (["Apache-2.0", "MIT"], "permissive"),
+    "This font is licensed under the SIL Open Font License, Version 1.1.": (["OFL-1.1"], "copyleft"),
+    "Unauthorized copying of this file, by any means, is strictly prohibited.": (["Proprietary"], "proprietary"),
+    "Previously released under the GPL, but now under the MIT License.": (["MIT"], "permissive"),
+    "\nPYTHON SOFTWARE FOUNDATION LICENSE VERSION 2\n\nThat doesn't mean that it comes under the GPL. It may be "
+    "combined with other software that is released under the GPL.": (["PSF-2.0"], "permissive"),
+    "\nMOZILLA PUBLIC LICENSE\nVersion 1.1\n\nAll Rights Reserved.": (["MPL-1.1"], "copyleft"),
+    "\nThe Mozilla Public License 2.0 is shorter than its forerunner.": ([], "unknown"),
+    "GNU Free Documentation License\nVersion 1.3, 3 November 2008\n\nA wiki may move to CC-BY-SA. Write: under the "
+    "terms of the GNU Free Documentation License, Version 1.3 or any later version.": (["GFDL-1.3"], "copyleft"),
+    "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nYou may convey a copy under the GNU GPL. A proxy "
+    "can decide whether future versions of the GNU Lesser General Public License shall apply.\n\n"
+    "The rest is licensed under the ISC license.": (["ISC", "LGPL-3.0"], "copyleft"),
 }
 
 
