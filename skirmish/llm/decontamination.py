@@ -67,7 +67,7 @@ _CLASSES = bytes(
     1 if byte >= 128 or chr(byte).isalpha() else 2 if chr(byte).isdigit() else 3 if chr(byte) in "$%" else 0
     for byte in range(256)
 )
-_PRICE = r"([$£¥€₹])([0-9]+(?:[.,][0-9]+)*)"
+_PRICE = r"(^|[^$])([$£¥€₹]) ?([0-9]+(?:[.,][0-9]+)*)"
 _WINDOWS = "id long, named boolean, length int, start int, key long, slots array<struct<kind: int, value: long>>"
 
 
@@ -206,7 +206,7 @@ class _Templates:
 def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[_Templates]:
     for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
         texts = pc.replace_substring_regex(rows["text"], r"[^\x00-\x7f\pL\pM\pN\p{Sc}]", " ")
-        texts = pc.replace_substring_regex(texts, _PRICE, r" \2 \1 ")
+        texts = pc.replace_substring_regex(texts, _PRICE, r"\1 \3 \2 ")
         # Scripts without spaces have a token per character, and so do currency signs.
         texts = pc.replace_substring_regex(texts, r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}£¥€₹]", r" \0 ")
         data, bounds = arrays.utf8(texts)

@@ -52,10 +52,11 @@ def test_pronouns_ordinals_and_prices_may_change_with_the_values(spark):
     variants = [
         question.format("Ann", "40 euros", "her", "21st", "she", "her", "9th"),
         question.format("Kim", "£7", "their", "first", "they", "their", "2nd"),
+        item.replace("$", "$ ").replace("his", "his$$"),
     ]
     other = "Ann pays 40 euros for her 21st birthday cake, and she has spent a day on her way to the 9th floor."
     found = find_contamination(corpus(spark, [*variants, other]), benchmark(spark, [item])).collect()
-    assert sorted((row.doc_id, row.coverage) for row in found) == [(0, 1.0), (1, 1.0)]
+    assert sorted((row.doc_id, row.coverage) for row in found) == [(0, 1.0), (1, 1.0), (2, 1.0)]
 
 
 def test_two_variants_in_one_text_are_judged_apart(spark):
