@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from skirmish.operators.proximity import pairs_within
-from skirmish.operators.tiles import tiled_candidates
+from skirmish.operators.tiles import _per_tile, tiled_candidates
+from skirmish.scratch import store
 from tests.made_up import TOWNS
 from tests.support import assert_same_rows, displaced, frame, metres, rows_of
 
@@ -85,6 +86,15 @@ def test_neither_copies_of_one_row_nor_their_blocks_are_compared_with_each_other
     assert compared <= 16 * (copies + 1)
 
 
+def test_the_lone_opponent_of_a_heap_is_copied_by_many_tasks(spark):
+    count = 400_000
+    tiles = store(spark.range(count).selectExpr("0L AS block", "id AS partner"))
+    copies = _per_tile(frame(spark, "block LONG, name STRING", [(0, "lone")]), tiles, ["block"], "partner", tasks=8)
+    shares = [share for _, share in rows_of(copies.groupBy(F.spark_partition_id()).count())]
+    assert sum(shares) == copies.select("partner").distinct().count() == count
+    assert max(shares) <= count / 4
+
+
 def test_a_crowd_is_shared_out_among_tasks(spark):
     size = 2_000
     crowd = spark.range(size).select("id", F.lit(1.0).alias("latitude"), F.lit(1.0).alias("longitude"))
