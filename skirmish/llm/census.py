@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skirmish.llm.arrays import cut, mix, utf8
-from skirmish.llm.frames import ROW_BYTES, return_memory
+from skirmish.llm.frames import ROW_BYTES, return_memory, settle
 
 BLOCK_BYTES = 2 * 2**20
 REQUESTS = "block long, bucket long, tags binary, counts binary"
@@ -55,17 +55,43 @@ class Blocks:
 
 
 def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
-    """Deal whole documents into blocks of about `block_bytes`. Copies under different ids spread over all."""
+    """Deal whole documents into blocks of about `block_bytes`. Copies spread over all, even those under one id."""
     rows = docs.select(
         F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
-    )
-    nbytes = rows.agg(F.sum(F.length("text").cast("long") + ROW_BYTES)).first()[0] or 1
-    count = math.ceil(nbytes / block_bytes)
+    ).withColumn("key", F.xxhash64("doc_id", "text"))
+    heaps = settle(_heaps(rows, block_bytes), total=F.sum("nbytes"), found=F.count("key"))
+    count = math.ceil((heaps.metrics["total"] or 1) / block_bytes)
     tasks = max(count // _BLOCKS_PER_TASK, min(count, 3 * docs.sparkSession.sparkContext.defaultParallelism))
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
+    if heaps.metrics["found"]:
+        heaped = rows.join(heaps.lookup, "key", "left_semi")
+        rows = rows.join(heaps.lookup, "key", "left_anti").unionByName(_told_apart(heaped, tasks))
+    dealt = rows.select("doc_id", "text", F.pmod("key", F.lit(count)).alias("block"))
     return Blocks(dealt.repartition(tasks, "block"), count)
 
 
+def _heaps(rows: DataFrame, block_bytes: int) -> DataFrame:
+    """The `nbytes` of each `key` whose repeated rows overfill a block, and of all other rows under a null key."""
+    sizes = rows.groupBy("key").agg(
+        F.count("*").alias("copies"), F.sum(F.length("text").cast("long") + ROW_BYTES).alias("nbytes")
+    )
+    is_heap = (F.col("copies") > 1) & (F.col("nbytes") > block_bytes)
+    return sizes.groupBy(F.when(is_heap, F.col("key")).alias("key")).agg(F.sum("nbytes").alias("nbytes"))
+
+
+def _told_apart(rows: DataFrame, tasks: int) -> DataFrame:
+    """The same rows, with a `key` of its own for each copy.
+
+    Equal rows are counted and made anew by number, so a retry gives the same keys. That takes two
+    steps, in each of which one row grows into about the square root of its copies.
+    """
+    counted = rows.groupBy("key", "doc_id", "text").agg(F.count("*").alias("copies"))
+    step = F.ceil(F.sqrt("copies"))
+    runs = counted.withColumn("first", F.explode(F.sequence(F.lit(1), "copies", step)))
+    numbers = F.sequence("first", F.least(F.col("first") + step - 1, "copies"))
+    numbered = runs.repartition(tasks, "key", "first").withColumn("number", F.explode(numbers))
+    return numbered.select("doc_id", "text", F.xxhash64("key", "number").alias("key"))
+
+
 def _ordered(docs: pa.Table) -> pa.RecordBatch:
     [ordered] = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks().to_batches()
     return_memory()

@@ -30,3 +30,13 @@ def test_levels_follow_the_counts(spark, monkeypatch, fan_in):
     seen = Counter(texts)
     assert 16 < blocks.count <= 64
     assert dict(found.collect()) == {doc_id: math.ceil(2 * math.log2(seen[text])) for doc_id, text in enumerate(texts)}
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_heap_of_equal_rows_spreads_over_the_blocks_alike_on_every_run(spark, doc_id):
+    texts = words(random.Random(0), 2000) + ["hot " * 10] * 1001
+    docs = corpus(spark, texts, [*range(2000), *[doc_id] * 1001])
+    dealt, again = (census.in_blocks(rows, block_bytes=10_000).rows.collect() for rows in (docs, docs.repartition(3)))
+    assert Counter((row.doc_id, row.text.decode()) for row in dealt) == Counter(map(tuple, docs.collect()))
+    assert Counter(dealt) == Counter(again)
+    assert max(Counter(row.block for row in dealt).values()) < 200
