@@ -68,12 +68,14 @@ def calibrate_rules(
     `max_false_rejection` of the good documents that pass the base rules. `labels` has a `quality` of 0 or
     1 for a random holdout of ids. A rule stays off where labels are too few to certify it, or where it
     would not help. Null labels are ignored, and an id with any good label is good. Null is a stratum.
+    The rows of one id in a stratum are a single trial, which a rule fails if it rejects any of them.
     """
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("quality").cast("int")).alias("good")).dropna()
-    steps = F.create_map(*(part for rule, step in _grid_steps().items() for part in (F.lit(rule), step)))
-    holdout = measured.where(~F.col("base_failed")).join(verdicts, "doc_id")
+    steps = F.create_map(*(part for rule, step in _grid_steps().items() for part in (F.lit(rule), F.max(step))))
+    labelled = measured.where(~F.col("base_failed")).join(verdicts, "doc_id")
+    holdout = labelled.groupBy("doc_id", "stratum", "good").agg(steps.alias("steps"))
     histogram = store(
-        holdout.select("stratum", "good", F.explode(steps).alias("rule", "step"))
+        holdout.select("stratum", "good", F.explode("steps").alias("rule", "step"))
         .groupBy("stratum", "rule", "step")
         .agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad"))
     ).rows

@@ -69,6 +69,12 @@ def test_each_stratum_gets_the_cutoff_that_its_labels_certify(spark):
     assert rejected["murky", 1] <= 0.1 / len(rules.RULES) and rejected["murky", 0] > 0.45
 
 
+def test_repeated_rows_are_no_further_evidence(spark):
+    measured, labels = made_up_measures(spark, [("few", 10, 1)] * 20 + [("few", 500, 0)] * 20)
+    repeated = measured.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100))))
+    assert rules.calibrate_rules(repeated, labels).collect() == []
+
+
 def test_empty_tables(spark):
     measured, labels = made_up_measures(spark, [("any", 900, None)])
     assert rules.apply_rules(measured, rules.calibrate_rules(measured, labels.limit(0))).first().kept
