@@ -7,6 +7,7 @@ different places. Broken markup is read the way browsers mostly read it, and nev
 import html
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from xxhash import xxh3_64_intdigest
@@ -31,7 +32,10 @@ FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pagination popup promo related replies reply share sidebar social sponsor sponsored "
     "subscribe toolbar topbar widget".split()
 )
+# Those of both that sites also put on a wrapper of the whole page, as in "content-sidebar-wrap".
+LAYOUT_HINTS = frozenset("form menu nav navbar navigation sidebar widget".split())
 
+_MOST_UNWRAPPED_SHARE = 0.1
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)|(script|style|title|textarea)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"""|(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|[!?/][^>]*+>?)""",
@@ -54,6 +58,7 @@ class Element:
     article: "Element | None" = None
     in_main: bool = False
     furniture: bool = False
+    hints: frozenset[str] = frozenset()
     n_unnamed: int = 0
 
 
@@ -78,6 +83,36 @@ class Page:
 
 def read_page(markup: str) -> Page:
     """Comments, scripts and styles are left out. References are decoded and white space is made single."""
+    page = _read(markup, set())
+    wrappers = _wrappers(page)
+    return _read(markup, wrappers) if wrappers else page
+
+
+def _wrappers(page: Page) -> set[int]:
+    """The tokens of containers that look like furniture but lay out the page, such as a form around all of it.
+
+    A wrapper holds both a title and other furniture, on a page that has next to no content without it.
+    """
+    content = [block for block in page.blocks if not block.element.furniture]
+    if any(block.element.tag == "h1" or block.element.in_main for block in content):
+        return set()
+    if sum(block.prose for block in content) > _MOST_UNWRAPPED_SHARE * sum(block.prose for block in page.blocks):
+        return set()
+    titled = _ancestors(element for element in page.elements if element.tag == "h1")
+    furnished = _ancestors(element for element in page.elements if element.hints and element.tag in BLOCKS)
+    hinted = (element for element in titled & furnished if element.hints and element.tag in CONTAINERS)
+    return {element.token for element in hinted if element.hints <= LAYOUT_HINTS}
+
+
+def _ancestors(elements: Iterable[Element]) -> set[Element]:
+    found = set()
+    for element in elements:
+        while (element := element.parent) and element not in found:
+            found.add(element)
+    return found
+
+
+def _read(markup: str, wrappers: set[int]) -> Page:
     root = Element("")
     root.holder = root
     page, stack, n_open = Page([root], [], [root.token]), [root], Counter()
@@ -114,7 +149,7 @@ def read_page(markup: str) -> Page:
             while tag in BLOCKS and (n_open["p"] or stack[-1].tag in IMPLIED_ENDS.get(tag, "").split()):
                 end_element()
             if tag in BLOCKS or not attributes.endswith("/"):
-                stack.append(element := _child(stack[-1], tag, attributes))
+                stack.append(element := _child(stack[-1], tag, attributes, wrappers))
                 n_open[tag] += 1
                 page.elements.append(element)
                 page.tokens += [element.token] * (tag in BLOCKS)
@@ -126,19 +161,20 @@ def _token(parent: Element, name: str) -> int:
     return xxh3_64_intdigest(name.encode(), seed=parent.token) >> 1
 
 
-def _child(parent: Element, tag: str, attributes: str) -> Element:
+def _child(parent: Element, tag: str, attributes: str, wrappers: set[int]) -> Element:
     names, hidden = _names(attributes) if attributes and tag not in ("html", "body") else ([], False)
     label = role = " ".join([tag, *names[:3]])
     if tag in CONTAINERS and not names:
         # Only its place among its siblings tells a bare container from the others.
         parent.n_unnamed += 1
         role = f"{tag} {parent.n_unnamed}"
+    token = _token(parent, f"<{role}") if tag in BLOCKS else parent.token
     hints = FURNITURE_WORDS.intersection(names) | FURNITURE_TAGS.intersection([tag])
-    is_hinted = bool(hints - {"header"} if parent.article else hints)
+    is_wrapper = tag in CONTAINERS and token in wrappers
+    is_hinted = bool(hints - {"header"} if parent.article else hints) and not is_wrapper
     furniture = hidden or tag != "main" and (parent.furniture or is_hinted)
-    token = _token(parent, f"<{role}") if tag in BLOCKS else parent.token
     in_main = parent.in_main or tag in ("main", "article")
-    element = Element(tag, label, token, parent, parent.holder, parent.article, in_main, furniture)
+    element = Element(tag, label, token, parent, parent.holder, parent.article, in_main, furniture, hints)
     if tag in CONTAINERS:
         element.holder = element
     if tag == "article":

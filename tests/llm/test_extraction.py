@@ -50,6 +50,31 @@ def test_articles_are_told_from_each_hosts_template(spark):
     assert [found[page_id].text for page_id in range(len(rows))] == expected
 
 
+@pytest.mark.parametrize("wrapper", ["<form id=page>", '<div class="content-sidebar-wrap">'])
+def test_a_wrapper_of_the_whole_page_is_no_furniture(spark, wrapper):
+    rng = random.Random(2)
+    layout = (
+        "{0}<nav><a href=/>Home</a></nav><div class=post><h1>{1}</h1><p><span class=lead>{2}</span><p>{3}</div>"
+        "<div class=sidebar><p>{noise}</div><div class=box><form><p>Search</form></div>"
+    )
+    articles = [[prose(rng, count) for count in (4, 30, 20)] for _ in range(6)]
+    markup = [layout.format(wrapper, *blocks, noise=prose(rng, 80)) for blocks in articles]
+    pages = spark.createDataFrame([(number, "http://a.test", page) for number, page in enumerate(markup)], PAGES)
+    assert [row.text.split("\n") for row in extract_main_text(pages).orderBy("page_id").collect()] == articles
+
+
+@pytest.mark.parametrize(
+    "markup",
+    [
+        "<form><h1>Sign in</h1><p>Members only.</p><label>Name</label></form>",
+        "<div class=header><h1>Site</h1><nav>Home</nav><p>All the news.</p></div>",
+        "<div id=comments><h1>Comments</h1><div class=reply><p>First!</div></div>",
+    ],
+)
+def test_furniture_with_a_title_is_still_no_article(markup):
+    assert alone(markup) == ""
+
+
 def test_an_article_of_bare_divisions_stays_whole(spark):
     rng = random.Random(1)
     articles = [[prose(rng, 20) for _ in range(count)] for count in (3, 4, 5, 4, 20_000)]
