@@ -127,7 +127,9 @@ def _check_slots(matches: DataFrame, window: int) -> DataFrame:
     pair = ["doc_id", "item_id", "named", "length"]
     in_order = Window.partitionBy(*pair).orderBy("offset")
     jumps = F.coalesce(F.col("offset") - F.lag("offset").over(in_order) > window // 2, F.lit(True))
-    numbered = matches.withColumn("jumps", jumps).withColumn("occurrence", F.count_if("jumps").over(in_order))
+    # Repeated rows repeat their matches, which would all meet in one window.
+    once = matches.distinct()
+    numbered = once.withColumn("jumps", jumps).withColumn("occurrence", F.count_if("jumps").over(in_order))
     occurrence = [*pair, "occurrence"]
     tokens = numbered.select(*occurrence, "start", F.posexplode(F.arrays_zip("asked", "given")).alias("at", "slot"))
     fills = F.struct("slot.asked.kind", F.col("slot.asked.value").alias("old"), F.col("slot.given.value").alias("new"))
