@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from skirmish.functions.payload import parse_position
@@ -22,24 +22,33 @@ log = logging.getLogger(__name__)
 
 DORMANCY = timedelta(hours=168)
 
+_NAMED = ("path", "date", "names", "at_us")
 
-def erase_dormant_players(lake: Lake, dormancy: timedelta = DORMANCY, feed: Location | None = None) -> int:
+
+def erase_dormant_players(
+    lake: Lake, dormancy: timedelta = DORMANCY, feed: Location | None = None, inventory: Stored | None = None
+) -> int:
     """Erase every row that names a dormant device, and return the number of those devices.
 
     A device is dormant if all bronze rows that name it arrived more than `dormancy` before the newest
     one. Only partitions that hold such a row are rewritten. Erasing a fight can make its other player look
     dormant too, so the devices are stored first, and a run after a stop finishes with the same ones.
+    A caller that has taken the lake's `inventory` since its last write may pass it in.
     """
+    inventory = inventory or take_inventory(lake)
     progress = lake.checkpoint("erasure") / "unfinished.json"
     if not (progress.exists() and json.loads(progress.read_text())):
-        lake.devices_to_erase.replace(_dormant_devices(lake, dormancy))
+        lake.devices_to_erase.replace(_dormant_devices(inventory, dormancy))
         progress.write_text(json.dumps(True))
     devices = store(lake.devices_to_erase.read())
     if devices.count:
-        _erase_silver_positions(lake, devices)
+        messages, readings = lake.bronze_positions, lake.silver_positions
         fights = (lake.bronze_alerts, lake.bronze_combats, lake.silver_alerts, lake.silver_combats)
-        jobs = {str(table.location): partial(_erase, table, _fighters(), devices) for table in fights}
-        in_parallel(lake.spark, messages=partial(_erase, lake.bronze_positions, _senders(), devices), **jobs)
+        touched = _partitions_naming(devices, inventory, (messages, readings, *fights))
+        _erase_silver_positions(lake, devices, touched[_path(readings)], touched["relayed"])
+        jobs = {_path(table): partial(_erase, table, _fighters(), devices, touched[_path(table)]) for table in fights}
+        jobs["messages"] = partial(_erase, messages, _senders(), devices, touched[_path(messages)])
+        in_parallel(lake.spark, **jobs)
         if lake.silver_positions.exists():
             build_marts(lake, feed)
     progress.write_text(json.dumps(False))
@@ -48,6 +57,46 @@ def erase_dormant_players(lake: Lake, dormancy: timedelta = DORMANCY, feed: Loca
     return devices.count
 
 
+def take_inventory(lake: Lake) -> Stored:
+    """Which devices the partitions of bronze and silver name, from one pass over each table.
+
+    One row per `date` and `device_id`, null included. `at_us` is the device's last arrival, which only bronze
+    knows, and `relays` whether another device's reading came under its key. Each table has a column, called by
+    its path, that is null unless it names the device. It counts the rows in which the device is named first.
+    """
+    unknown = F.lit(None).cast("timestamp")
+    sources = (
+        (lake.bronze_positions, _senders(), F.col("kafka_ts")),
+        (lake.bronze_alerts, _fighters(), F.col("created_at")),
+        (lake.bronze_combats, _fighters(), F.col("created_at")),
+        (lake.silver_positions, [F.col("device_id")], unknown),
+        (lake.silver_alerts, _fighters(), unknown),
+        (lake.silver_combats, _fighters(), unknown),
+    )
+    messages, *others = (_named(*source) for source in sources)
+    named = [_with_relayed(messages), *(rows.select(*_NAMED, F.lit(False).alias("relayed")) for rows in others)]
+    mentions = reduce(DataFrame.union, named).select("*", F.posexplode_outer("names").alias("position", "device_id"))
+    paths, is_first = [_path(table) for table, *_ in sources], F.col("position") == 0
+    inventory = mentions.groupBy("date", "device_id").agg(
+        F.max("at_us").alias("at_us"),
+        F.bool_or(is_first & F.col("relayed")).alias("relays"),
+        *(F.sum(F.when(F.col("path") == path, is_first.cast("int"))).alias(path) for path in paths),
+    )
+    return store(inventory, newest_us=F.max("at_us"))
+
+
+def partition_sizes(inventory: Stored) -> DataFrame:
+    """The `nb_rows` of each `zone`, `lake_table` and `date` when the inventory was taken."""
+    counts = inventory.rows.drop("device_id", "at_us", "relays").unpivot("date", None, "path", "nb_rows")
+    sizes = counts.dropna(subset="nb_rows").groupBy("path", "date").agg(F.sum("nb_rows").alias("nb_rows"))
+    folders = F.split("path", "/")
+    return sizes.select(folders[0].alias("zone"), folders[1].alias("lake_table"), "date", "nb_rows")
+
+
+def _path(table: Table) -> str:
+    return f"{table.location.parent.name}/{table.location.name}"
+
+
 def _senders() -> list[Column]:
     return [F.col("msg_key"), parse_position("msg_value")["deviceId"]]
 
@@ -56,20 +105,39 @@ def _fighters() -> list[Column]:
     return [F.col("device_a"), F.col("device_b")]
 
 
-def _dormant_devices(lake: Lake, dormancy: timedelta) -> DataFrame:
-    sources = (
-        (lake.bronze_positions, _senders(), "kafka_ts"),
-        (lake.bronze_alerts, _fighters(), "created_at"),
-        (lake.bronze_combats, _fighters(), "created_at"),
-    )
-    mentions = (
-        table.read_or_empty().select(F.explode(F.array(*names)).alias("device_id"), F.unix_micros(time).alias("at_us"))
-        for table, names, time in sources
+def _named(table: Table, names: Sequence[Column], arrival: Column) -> DataFrame:
+    """The table's rows with its `path`, their partition as `date`, their `names` and their arrival as `at_us`."""
+    return table.read_or_empty().withColumns(
+        {
+            "path": F.lit(_path(table)),
+            "date": F.col(table.partition_by[0]),
+            "names": F.array(*names),
+            "at_us": F.unix_micros(arrival),
+        }
     )
-    latest = reduce(DataFrame.union, mentions).groupBy("device_id").agg(F.max("at_us").alias("at_us"))
-    seen = store(latest, newest_us=F.max("at_us"))
-    idle_us = F.lit(seen.metrics["newest_us"]) - F.col("at_us")
-    return seen.rows.where(idle_us > dormancy // timedelta(microseconds=1)).dropna()
+
+
+def _with_relayed(messages: DataFrame) -> DataFrame:
+    """Named messages with `relayed`: whether silver would take them for readings of another device than their key.
+
+    Only payloads that do not name their key are decoded whole. A damaged one may yield its device only that way.
+    """
+    key, sender = F.col("names")[0], F.col("names")[1]
+    in_doubt = messages.withColumn("msg_value", F.when(sender.isNull() | (sender != key), F.col("msg_value")))
+    return decode_positions(in_doubt, *_NAMED).select(*_NAMED, (F.col("device_id") != key).alias("relayed"))
+
+
+def _dormant_devices(inventory: Stored, dormancy: timedelta) -> DataFrame:
+    latest = inventory.rows.groupBy("device_id").agg(F.max("at_us").alias("at_us"))
+    idle_us = F.lit(inventory.metrics["newest_us"]) - F.col("at_us")
+    return latest.where(idle_us > dormancy // timedelta(microseconds=1)).dropna()
+
+
+def _partitions_naming(devices: Stored, inventory: Stored, tables: Sequence[Table]) -> Row:
+    """Each table's partitions that name one of the devices, by its path, and those in which one `relayed`."""
+    wanted = {path: F.col(path).isNotNull() for path in map(_path, tables)} | {"relayed": F.col("relays")}
+    lists = [partition_list(F.when(condition, F.col("date"))).alias(name) for name, condition in wanted.items()]
+    return inventory.rows.join(devices.lookup, "device_id", "left_semi").agg(*lists).first()
 
 
 def _marked(rows: DataFrame, names: Sequence[Column], devices: Stored) -> DataFrame:
@@ -83,9 +151,9 @@ def _marked(rows: DataFrame, names: Sequence[Column], devices: Stored) -> DataFr
     return marked
 
 
-def _erase(table: Table, names: Sequence[Column], devices: Stored) -> None:
+def _erase(table: Table, names: Sequence[Column], devices: Stored, touched: Sequence[str]) -> None:
     table.recover()
-    if touched := _partitions_of(_marked(table.read_or_empty(), names, devices).where("erased"), table):
+    if touched:
         table.rewrite(_marked(table.read(touched), names, devices).where(~F.col("erased")), touched)
 
 
@@ -93,23 +161,29 @@ def _partitions_of(rows: DataFrame, table: Table) -> list[str]:
     return rows.agg(partition_list(table.partition_by[0])).first()[0]
 
 
-def _erase_silver_positions(lake: Lake, devices: Stored) -> None:
+def _erase_silver_positions(lake: Lake, devices: Stored, touched: Sequence[str], relayed_on: Sequence[str]) -> None:
     """Besides the devices' own readings, take back those of others that were sent under their keys.
 
     Such a reading is replaced by the best copy that stays in bronze, so bronze must not be erased first.
+    The own readings are in the `touched` partitions, and the others arrived on the days `relayed_on`.
     """
-    silver, key, own = lake.silver_positions, list(READING_KEY), [F.col("device_id")]
+    bronze, silver, key = lake.bronze_positions, lake.silver_positions, list(READING_KEY)
+    if not relayed_on:
+        _erase(silver, [F.col("device_id")], devices, touched)
+        return
+
+    def sent(days: Sequence[str] | None = None) -> DataFrame:
+        return _marked(decode_positions(bronze.read(days), "msg_key"), [F.col("msg_key")], devices)
+
     silver.recover()
-    sent = _marked(decode_positions(lake.bronze_positions.read_or_empty(), "msg_key"), [F.col("msg_key")], devices)
-    relayed = sent.where(F.col("erased") & (F.col("msg_key") != F.col("device_id")))
+    relayed = sent(relayed_on).where(F.col("erased") & (F.col("msg_key") != F.col("device_id")))
     doubted = store(relayed.select(*key).distinct().join(devices.lookup, "device_id", "left_anti"))
-    leaving = _marked(silver.read_or_empty(), own, devices).where("erased").select("date")
     copies = silver.read_or_empty().limit(0)
     if doubted.count:
         held = store(silver.read_or_empty().join(doubted.lookup, key, "left_semi").select(*silver.schema.names))
-        copies = store(curate_readings(sent.where(~F.col("erased")).join(held.lookup, key, "left_semi"))).rows
-        leaving = leaving.union(held.rows.exceptAll(copies).select("date"))
-    if touched := _partitions_of(leaving, silver):
+        copies = store(curate_readings(sent().where(~F.col("erased")).join(held.lookup, key, "left_semi"))).rows
+        touched = sorted({*touched, *_partitions_of(held.rows.exceptAll(copies), silver)})
+    if touched:
         of_others = silver.read(touched).join(devices.lookup, "device_id", "left_anti")
         kept = of_others.join(doubted.lookup, key, "left_anti")
         silver.rewrite(kept.unionByName(copies.where(silver.is_in(touched))), touched)

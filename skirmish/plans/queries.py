@@ -241,6 +241,7 @@ def erase_dormant_players(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = marts.stack("zone", {zone: dates(tables) for zone, tables in zones.items()})
         return rows.groupBy(*day).agg(F.count("*").alias(name))
 
-    before = materialize(sizes("nb_before"))
-    erasure.erase_dormant_players(lake)
+    inventory = erasure.take_inventory(lake)
+    before = materialize(erasure.partition_sizes(inventory).withColumnRenamed("nb_rows", "nb_before"))
+    erasure.erase_dormant_players(lake, inventory=inventory)
     return before.join(sizes("nb_after"), day, "left").fillna(0, ["nb_after"])

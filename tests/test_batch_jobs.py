@@ -2,6 +2,7 @@
 
 import json
 import threading
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -12,7 +13,7 @@ from skirmish.plans import archive, compaction, erasure, gold, quarantine, queri
 from skirmish.sources.database import ALERTS, COMBAT_RESULTS, Database
 from skirmish.sources.files import Location
 from skirmish.sources.table import Table
-from tests.made_up import DAY_MS, alert, combat, messages, reading
+from tests.made_up import BROKEN_PAYLOADS, DAY_MS, alert, combat, messages, reading
 from tests.support import assert_same_rows, crash_in, files_in, frame, rows_of, write_snapshot
 
 READINGS = [reading("a", "red", -1), reading("a", "red"), reading("b", "blue")]
@@ -255,3 +256,41 @@ def test_a_stopped_erasure_finishes_with_the_same_devices(spark, lake):
     assert lake.bronze_combats.read().isEmpty() and lake.devices_to_erase.read().isEmpty()
     assert json.loads(lake.feed.read_text())["faction_ranking"] == []
     assert untouched and untouched <= files_in(lake.root)
+
+
+def test_an_erasure_reads_each_whole_table_once(spark, lake, monkeypatch):
+    land(lake, [reading("gone"), reading("a", at_ms=9 * DAY_MS)])
+    lake.bronze_alerts.append(frame(spark, schemas.BRONZE_ALERTS, [alert(1, device_b="gone")]))
+    lake.bronze_combats.append(frame(spark, schemas.BRONZE_COMBATS, [combat(1, 9 * DAY_MS)]))
+    silver.rebuild_silver(lake)
+    whole_reads, read = [], Table.read
+
+    def counting(table, only=None):
+        if only is None and table.partition_by:
+            whole_reads.append(str(table.location))
+        return read(table, only)
+
+    monkeypatch.setattr(Table, "read", counting)
+    monkeypatch.setattr(erasure, "build_marts", lambda *_: None)
+    assert erasure.erase_dormant_players(lake) == 1
+    assert list(Counter(whole_reads).values()) == [1] * 6
+
+
+def test_an_erasure_copes_with_null_keys_repeats_and_damaged_payloads(spark, lake, monkeypatch):
+    # The damage is made up for the test. This payload lacks its last quote, but silver accepts it.
+    [relayed] = messages([reading("a", at_ms=DAY_MS)])
+    relayed |= {"msg_key": "gone", "msg_value": relayed["msg_value"].removesuffix('"}') + "\n}"}
+    unkeyed, recent = messages([reading("gone"), reading("a", at_ms=9 * DAY_MS)])
+    unkeyed["msg_key"] = None
+    staying = [recent, *(unkeyed | {"msg_value": text} for text in BROKEN_PAYLOADS[:8])] * 2
+    lake.bronze_positions.append(frame(spark, schemas.BRONZE_POSITIONS, [relayed, unkeyed, unkeyed, *staying]))
+    silver.rebuild_silver(lake)
+    # This result reached silver without passing through bronze.
+    silver.merge_combats(lake, frame(spark, schemas.COMBATS, [combat(1, 3 * DAY_MS, device_b="gone")]))
+    assert lake.silver_positions.read().count() == 3
+
+    monkeypatch.setattr(erasure, "build_marts", lambda *_: None)
+    assert erasure.erase_dormant_players(lake) == 1
+    assert_same_rows(lake.bronze_positions.read(), frame(spark, schemas.BRONZE_POSITIONS, staying))
+    assert_same_rows(lake.silver_positions.read().select("device_id", "date"), [("a", date(2024, 1, 15))])
+    assert lake.silver_combats.read().isEmpty()
