Shuffle the readings of play_sessions once

Symptom: play_sessions shuffled every reading twice, once to drop repeats and once to find the reading before it.
Evidence: On 0.04 GB it wrote and read 50 MB of shuffle in 4 exchanges, of which those two wrote 20 and 21 MB.
Fix: with_recent can now drop repeats in its own shuffle: each task gathers the distinct times per device and 20-minute block, so copies still go before the shuffle and a busy device stays spread out.
Effect: at 1 GB of input CPU 244 -> 232 s, shuffle 0.53 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 170 -> 136 MB; at 6 GB of input CPU 800 -> 658 s, shuffle 3.35 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 537 -> 772 MB; with hot keys, at 1 GB of input CPU 236 -> 239 s, shuffle 0.53 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 203 -> 170 MB.

@@ -23,10 +23,10 @@ def missed_reports(gap_ms: Column) -> Column:
 
 def play_sessions(readings: DataFrame) -> DataFrame:
     """Each device's stretches of play, and how many reports went missing in them."""
-    reports = valid_positions(readings).select(*READING_KEY).distinct()
+    reports = valid_positions(readings).select(*READING_KEY)
     gap = F.coalesce(F.col("ts") - F.col("prev_ts"), F.lit(0))
     return sessions(
-        with_recent(reports, ["device_id"], [], SESSION_GAP_MS),
+        with_recent(reports, ["device_id"], [], SESSION_GAP_MS, distinct=True),
         ["device_id"],
         SESSION_GAP_MS,
         nb_readings=(F.sum, F.lit(1)),

@@ -17,6 +17,8 @@ type Measure = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
 
 # A key with one row per millisecond at most fits an hour into one task. Others get shorter blocks.
 _SHORT_BLOCK_MS = 5 * MINUTE_MS
+# A set of times cannot spill, so its block is kept to 1.2 million possible values.
+_SET_BLOCK_MS = 20 * MINUTE_MS
 
 
 def _in_own_block(rows: DataFrame, order: str, block: int) -> DataFrame:
@@ -33,14 +35,37 @@ def _without_lent_rows(rows: DataFrame, order: str = "ts", block: int = HOUR_MS)
     return rows.where(F.col("_block") == floor_div(order, block)).drop("_block")
 
 
+def _distinct_times(lent: DataFrame, keys: Sequence[str], block_ms: int) -> DataFrame:
+    """Each block's own times once, and the last one lent to it, partitioned as a window over the block needs them.
+
+    Like `distinct`, this drops copies in every task before the shuffle, but it takes no shuffle of its own.
+    """
+    is_own = F.col("_block") == floor_div("ts", block_ms)
+    own, last_lent = F.collect_set(F.when(is_own, F.col("ts"))), F.max(F.when(~is_own, F.col("ts")))
+    blocks = lent.groupBy("_block", *keys).agg(F.array_append(own, last_lent).alias("ts"))
+    return blocks.withColumn("ts", F.explode("ts")).where(F.col("ts").isNotNull())
+
+
 def with_recent(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], max_gap_ms: int, depth: int = 1
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    max_gap_ms: int,
+    depth: int = 1,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add `prev_ts` and `prev_<column>` from the key's previous row, if at most `max_gap_ms` older.
 
     With a greater `depth`, `prev2_*` and so on come from the rows before that one, the n-th being
-    at most n gaps old. A key has at most one row per `ts`.
+    at most n gaps old. A key has at most one row per `ts`, unless `distinct` is set, which first
+    reduces the rows to their distinct keys and times.
     """
+    if distinct and (columns or depth > 1):
+        raise ValueError("distinct times have no other columns, and look back one step")
+    block_ms = _SET_BLOCK_MS if distinct else HOUR_MS
+    lent = _lent_forward(rows, depth * max_gap_ms, block_ms)
+    if distinct:
+        lent = _distinct_times(lent, keys, block_ms)
     in_block = Window.partitionBy("_block", *keys).orderBy("ts")
     earlier = {}
     for steps in range(1, depth + 1):
@@ -48,7 +73,7 @@ def with_recent(
         recent = F.col("ts") - F.lag("ts", steps).over(in_block) <= steps * max_gap_ms
         for name in ("ts", *columns):
             earlier[f"{prefix}_{name}"] = F.when(recent, F.lag(name, steps).over(in_block))
-    return _without_lent_rows(_lent_forward(rows, depth * max_gap_ms).withColumns(earlier))
+    return _without_lent_rows(lent.withColumns(earlier), block=block_ms)
 
 
 def with_previous(

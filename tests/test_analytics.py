@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skirmish import schemas
-from skirmish.analytics import encounters, estimates, intake, queries
+from skirmish.analytics import encounters, engagement, estimates, intake, queries
 from skirmish.catalog import plain_sql
 from skirmish.functions.geo import EARTH_RADIUS_M
 from skirmish.operators.polyline import douglas_peucker
@@ -126,3 +126,12 @@ def test_estimated_delays_of_a_very_busy_hour(spark):
     readings = spark.range(400_000).selectExpr("-id AS ts", "timestamp_millis(0) AS received_at")
     [estimate] = rows_of(estimates.arrival_delay(readings))
     assert_close_in_rank(estimate, list(range(400_000)))
+
+
+def test_sessions_ignore_repeats_and_readings_without_a_device_or_time(spark):
+    times = {"a": [-300_000, -300_000, 0, 0, 22_500, 322_501, None], "": [7, 7], None: [1, 2]}
+    rows = [{"device_id": device, "ts": ts} for device in times for ts in times[device]]
+    assert_same_rows(
+        engagement.play_sessions(frame(spark, schemas.READINGS, rows)),
+        [("a", 1, -300_000, 22_500, 3, 300_000, 20), ("a", 2, 322_501, 322_501, 1, 0, 0), ("", 1, 7, 7, 1, 0, 0)],
+    )

@@ -20,6 +20,7 @@ ROWS = 200_000
 OPERATORS = {
     "previous row": lambda rows: sequences.with_previous(rows, ["key"], []),
     "recent rows": lambda rows: sequences.with_recent(rows, ["key"], [], 60_000),
+    "recent distinct times": lambda rows: sequences.with_recent(rows.union(rows), ["key"], [], 60_000, distinct=True),
     "latest fact": lambda rows: sequences.with_latest(rows, rows, ["key"], 60_000),
     "trailing counts": lambda rows: sequences.trailing_counts(rows, ["key"], 60_000),
     "running total": lambda rows: with_running_total(rows, ["key"], "ts", F.lit(1), 1_000_000),

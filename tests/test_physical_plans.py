@@ -37,6 +37,13 @@ def test_copies_are_dropped_before_the_only_shuffle_of_a_deduplication(plan):
     assert count_nodes(text, "Exchange") == 1 and "row_number(), 1, Partial" in text
 
 
+def test_sessions_shuffle_their_readings_once_and_without_copies(plan):
+    text = plan("play_sessions")
+    before_gaps = re.split(r"^\(\d+\) Window", text, flags=re.MULTILINE)[0]
+    assert (count_nodes(before_gaps, "Exchange"), count_nodes(text, "Exchange")) == (1, 3)
+    assert "partial_collect_set" in before_gaps
+
+
 def test_a_payload_is_parsed_once(spark, snapshots):
     text = plan_of(curation.curate_positions(load(spark, snapshots["sample"], "bronze_positions")))
     assert text.count("from_json") == 1 and "ReadSchema: struct<msg_value:string>" in text

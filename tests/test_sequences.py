@@ -70,6 +70,20 @@ def test_recent_rows_only_within_the_gap(events, histories):
     assert_same_rows(sequences.with_recent(events, ["key"], ["value"], MINUTE_MS, depth=2), expected)
 
 
+@pytest.mark.parametrize("max_gap_ms", [MINUTE_MS, HOUR_MS])
+def test_recent_distinct_times_are_those_of_the_distinct_rows(spark, events, max_gap_ms):
+    odd = frame(spark, EVENTS, [(None, -1, 0), (None, 0, 0), (None, 0, 1), ("busy", None, 0)])
+    rows = events.union(events).union(odd)
+    expected = sequences.with_recent(rows.select("key", "ts").distinct(), ["key"], [], max_gap_ms)
+    assert_same_rows(sequences.with_recent(rows, ["key"], [], max_gap_ms, distinct=True), expected)
+
+
+@pytest.mark.parametrize(("columns", "depth"), [(["value"], 1), ([], 2)])
+def test_distinct_times_refuse_other_columns_and_a_longer_look_back(events, columns, depth):
+    with pytest.raises(ValueError, match="distinct times"):
+        sequences.with_recent(events, ["key"], columns, MINUTE_MS, depth, distinct=True)
+
+
 def test_latest_fact_includes_both_ends_of_the_span(spark, events, histories):
     asked = [
         (key, ts + offset)
