@@ -261,16 +261,20 @@ class Table:
         return written
 
     def _publish(self, rewrite: Rewrite) -> int:
-        written = self._write(rewrite.rows, "overwrite", "dynamic")
+        prefix = f"part-{secrets.token_hex(8)}"
+        written = self._write(rewrite.rows, "overwrite", "dynamic", prefix)
         if self.partition_by:
-            # A dynamic overwrite leaves alone a folder that has lost its last row. Such a partition is
-            # replaced once more, as a table of its own.
-            folders = self._filed(rewrite.rows).select(*self.partition_by).distinct()
-            expected = dict(folders.groupBy(self._label).count().collect())
+            # A dynamic overwrite leaves alone a folder that has lost its last row, so it holds no new file.
+            # Such a partition is replaced once more, as a table of its own.
+            outer = self.schema[self.partition_by[0]]
             for label in self.partitions(rewrite.partitions):
                 inner = self._as_table(label)
-                if (len(inner.partitions()) if inner.partition_by else 1) > expected.get(label, 0):
-                    inner._write(rewrite.rows.where(self.is_in([label])), "overwrite")
+                new_files = inner.location.glob("*=*/" * len(inner.partition_by) + f"{prefix}-*")
+                refilled = {file.parent.name for file in new_files}
+                if (len(inner.partitions()) if inner.partition_by else 1) > len(refilled):
+                    # Compared in its own type, the value lets Parquet skip the rest of the journal.
+                    is_inside = F.col(outer.name) == F.lit(label).try_cast(outer.dataType)
+                    inner._write(rewrite.rows.where(is_inside), "overwrite")
         self._journal.settle()
         return written
 

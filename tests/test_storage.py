@@ -4,6 +4,7 @@ import dataclasses
 import datetime as dt
 import math
 import re
+import uuid
 from collections import defaultdict
 from pathlib import Path
 from types import SimpleNamespace
@@ -120,6 +121,39 @@ def test_a_rewrite_may_empty_a_partition(spark, table, partition_by):
     assert_same_rows(table.read(), STORED[1:2])
 
 
+def test_a_rewrite_runs_no_job_besides_its_two_writes(spark, table):
+    def count_jobs(write) -> int:
+        group = uuid.uuid4().hex
+
+        def in_group() -> None:
+            spark.sparkContext.setJobGroup(group, "counted")
+            write()
+
+        in_parallel(spark, counted=in_group)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    rows = frame(spark, SCHEMA, STORED)
+    one_write = count_jobs(lambda: table.append(rows))
+    assert count_jobs(lambda: table.rewrite(rows, [str(FRIDAY), str(SATURDAY)])) == one_write + 1
+
+
+def test_a_partition_that_loses_a_folder_rereads_only_its_own_rows(spark, table):
+    table.append(frame(spark, SCHEMA, STORED))
+    with mock.patch.object(Table, "_write", autospec=True, side_effect=Table._write) as write:
+        table.rewrite(table.read().where("id < 3"), [str(FRIDAY), str(SATURDAY)])
+    assert write.call_count == 2 and f"EqualTo(date,{SATURDAY})" in plan_of(write.call_args.args[1])
+
+
+def test_a_rewrite_keeps_odd_factions_and_dates_beside_an_emptied_folder(spark, table):
+    factions = [None, "a,b}", "*", *ODD_FACTIONS[1:], *OVERLONG_FACTIONS]
+    days = [(1, day, faction) for day in (-1, 3_000_000) for faction in ("gone", *factions * 2)]
+    rows = frame(spark, "id INT, day INT, faction STRING", days).withColumn("date", F.date_from_unix_date("day"))
+    table.append(rows)
+    table.rewrite(table.read().where(~F.col("faction").eqNullSafe("gone")), table.partitions())
+    kept = table.read().select("id", F.unix_date("date"), "faction")
+    assert_same_rows(kept, [row for row in days if row[2] != "gone"])
+
+
 def test_an_overlong_faction_does_not_stop_filters_from_skipping_folders(spark, table):
     table.append(frame(spark, SCHEMA, [*STORED, (4, FRIDAY, "x" * 99)]))
     assert re.search(r"PartitionFilters: .*= red", plan_of(table.read().where("faction = 'red'")))
